@@ -1,17 +1,15 @@
 """Models of the job runner: how likely a first try is to fail, and how long a job takes.
 
-Both see only what is known when a file is submitted: its size, its campaign and the local hour.
-Categories are hashed, so there is no dictionary to collect and an unseen campaign just gets the
-average effect.
+Both see only what is known when a file is submitted. A generalised linear model learns the effect
+of its size and of the local hour. What it leaves unexplained for a campaign becomes that campaign's
+own effect, kept as a table and joined, so the model does not grow with the number of campaigns.
 """
 
 import math
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,9 +18,8 @@ from offerlink.functions.status import is_success
 from offerlink.handler import WAIT_SECONDS
 from offerlink.sources.folders import materialize
 
-_HASHED_FEATURES = 1 << 14
-_MAX_ITERATIONS = 30
-_TOLERANCE = 1e-4
+# Every campaign starts with this much evidence for "no effect", so rare ones stay near average.
+_PRIOR_WEIGHT = 2.0
 
 
 def first_try_failures(attempts: DataFrame, score_from: datetime) -> DataFrame:
@@ -33,14 +30,12 @@ def first_try_failures(attempts: DataFrame, score_from: datetime) -> DataFrame:
     training = training.withColumn("label", F.col("failed").cast("double"))
     seen = _describe(training)
 
-    if not seen.rows:
-        probability = F.lit(0.5)
-    elif seen.lowest == seen.highest:
-        probability = F.lit((seen.lowest * seen.rows + 1) / (seen.rows + 2))
+    if seen.lowest == seen.highest:
+        # No rows or one outcome only leave nothing to fit; this is the rule of succession.
+        probability = F.lit(((seen.lowest or 0) * seen.rows + 1) / (seen.rows + 2))
     else:
-        model = LogisticRegression(**_settings(seen)).fit(_with_features(training, seen))
-        scored = model.transform(_with_features(scored, seen))
-        probability = vector_to_array(F.col("probability"))[1]
+        scored = _fit_and_score(training, scored, seen, "binomial")
+        probability = 1 / (1 + F.exp(-F.col("score")))
     return scored.select(
         "attempt_id", "campaign_id", "failed", probability.alias("failure_probability")
     )
@@ -58,22 +53,18 @@ def job_durations(attempts: DataFrame, score_from: datetime) -> DataFrame:
     training = training.withColumn("label", F.log("actual_seconds"))
     seen = _describe(training)
 
-    if not seen.rows:
-        predicted = F.lit(float(WAIT_SECONDS))
-    elif seen.lowest == seen.highest:
-        predicted = F.lit(math.exp(seen.lowest))
+    if seen.lowest == seen.highest:
+        predicted = F.lit(math.exp(seen.lowest) if seen.rows else float(WAIT_SECONDS))
     else:
-        model = LinearRegression(**_settings(seen)).fit(_with_features(training, seen))
-        scored = model.transform(_with_features(scored, seen))
-        within_range = F.least(F.greatest("prediction", F.lit(seen.lowest)), F.lit(seen.highest))
-        predicted = F.exp(within_range)
+        scored = _fit_and_score(training, scored, seen, "gaussian")
+        predicted = F.exp(F.least(F.greatest("score", F.lit(seen.lowest)), F.lit(seen.highest)))
     return scored.select(
         "attempt_id", "campaign_id", "actual_seconds", predicted.alias("predicted_seconds")
     )
 
 
-def _split(attempts: DataFrame, target: Column, score_from: datetime) -> tuple[DataFrame, DataFrame]:
-    """The distinct campaign attempts that started before the instant, and the rest."""
+def _split(attempts: DataFrame, target: Column, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The distinct campaign attempts that started before the moment, and the rest."""
     size = F.when(F.col("file_bytes") >= 0, F.log1p("file_bytes"))
     examples = (
         attempts.where(F.col("campaign_id").isNotNull())
@@ -81,7 +72,7 @@ def _split(attempts: DataFrame, target: Column, score_from: datetime) -> tuple[D
         .distinct()
     )
     examples = materialize(examples, "examples")
-    earlier = F.col("started_at") < F.lit(score_from)
+    earlier = F.col("started_at") < F.lit(moment)
     return examples.where(earlier), examples.where(~earlier)
 
 
@@ -91,30 +82,28 @@ def _describe(training: DataFrame) -> Row:
         F.min("label").alias("lowest"),
         F.max("label").alias("highest"),
         F.avg("log_size").alias("size_mean"),
-        F.stddev("log_size").alias("size_spread"),
     ).first()
 
 
-def _settings(seen: Row) -> dict:
-    """A ridge penalty that fades as rows grow: rare campaigns are pulled to the average."""
-    return {
-        "regParam": 1 / seen.rows,
-        "standardization": False,
-        "maxIter": _MAX_ITERATIONS,
-        "tol": _TOLERANCE,
-    }
-
-
-def _with_features(examples: DataFrame, seen: Row) -> DataFrame:
-    """Add `features`. An unknown size is taken to be the usual size of the training rows."""
-    size = F.zeroifnull((F.col("log_size") - seen.size_mean) / (seen.size_spread or 1.0))
-    inputs = {
-        "size": size,
-        "size_squared": size * size,
-        "campaign": F.col("campaign_id").cast("string"),
-        "hour": F.hour(wall_clock(F.col("started_at"))).cast("string"),
-    }
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features"
+def _fit_and_score(training: DataFrame, scored: DataFrame, seen: Row, family: str) -> DataFrame:
+    """Add `score`, the prediction on the link scale. An unseen campaign has no effect of its own."""
+    size = F.zeroifnull(F.col("log_size") - seen.size_mean)
+    hour = F.hour(wall_clock(F.col("started_at")))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda each: (each == hour).cast("double"))
+    features = array_to_vector(F.concat(F.array(size, size * size), hours))
+    training = training.withColumn("features", features)
+
+    model = GeneralizedLinearRegression(
+        family=family, regParam=1 / seen.rows, tol=1e-2, linkPredictionCol="shared_score"
+    ).fit(training)
+
+    # One Newton step on each campaign's own intercept.
+    fitted = F.col("prediction")
+    curvature = fitted * (1 - fitted) if family == "binomial" else F.lit(1.0)
+    effect = F.sum(F.col("label") - fitted) / (F.sum(curvature) + _PRIOR_WEIGHT)
+    effects = model.transform(training).groupBy("campaign_id").agg(effect.alias("effect"))
+    return (
+        model.transform(scored.withColumn("features", features))
+        .join(effects, "campaign_id", "left")
+        .withColumn("score", F.col("shared_score") + F.zeroifnull("effect"))
     )
-    return hasher.transform(examples.withColumns(inputs))

@@ -1,6 +1,6 @@
 """Following links back to where they start, for chains of any length, with forks and loops."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlink.sources.folders import materialize
@@ -16,31 +16,34 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     one way in. Links thus double in reach, and a chain of n nodes takes about log2(n) passes.
     No pass adds links or gathers a chain in one task, and each is written out before the next.
     """
-    paths, seen = _settle(links.withColumn("is_new", F.lit(True)))
-    longest = seen["hops"]
-    while seen["open"] and seen["improved"]:
-        paths, seen = _settle(_extend(paths).where(F.col("hops") <= longest))
+    paths = _shortest(links.withColumn("is_new", F.lit(True)))
+    progress = _progress(paths)
+    # No shortest path is longer than all links together. This keeps loops from doubling for ever.
+    longest = progress.total_hops
+    while progress.open_links and progress.improved:
+        paths = _shortest(_extend(paths).where(F.col("hops") <= longest))
+        progress = _progress(paths)
     return paths.where(F.col("parent").isNull()).select("node", "root", "hops")
 
 
-def _settle(candidates: DataFrame) -> tuple[DataFrame, dict]:
-    """Keep the shortest way from each parent to each node, and count what is left to do."""
-    reached = F.col("parent").isNull()
-    before = F.min(F.when(~F.col("is_new"), F.col("hops")))
-    seen = Observation()
+def _shortest(candidates: DataFrame) -> DataFrame:
+    """The shortest way from each parent to each node. A new way must be strictly shorter to win."""
     paths = (
         candidates.where(~F.col("parent").eqNullSafe(F.col("node")))
         .groupBy("node", "parent")
-        .agg(F.min(F.struct("hops", "root")).alias("best"), before.alias("before"))
-        .select("node", "parent", "best.*", "before")
-        .observe(
-            seen,
-            F.count("parent").alias("open"),
-            F.count_if(reached & ~F.col("hops").eqNullSafe(F.col("before"))).alias("improved"),
-            F.try_sum("hops").alias("hops"),
-        )
+        .agg(F.min(F.struct("hops", "is_new", "root")).alias("best"))
+        .select("node", "parent", "best.*")
     )
-    return materialize(paths.drop("before"), "paths"), seen.get
+    return materialize(paths, "paths")
+
+
+def _progress(paths: DataFrame) -> Row:
+    """Once a pass improves no distance, none ever will: what is still open cannot be reached."""
+    return paths.agg(
+        F.count("parent").alias("open_links"),
+        F.count_if(F.col("parent").isNull() & F.col("is_new")).alias("improved"),
+        F.try_sum("hops").alias("total_hops"),
+    ).first()
 
 
 def _extend(paths: DataFrame) -> DataFrame:

@@ -66,11 +66,11 @@ def accumulate(
 def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
     """The rows with `_slice` and `_position`, which rises by one from row to row in a slice.
 
-    A tie-breaker lets even a run of equal rows span several slices. Range bounds come from a
-    sample, so the result is written out: every reader and every retry must see the same cut.
+    The partition that a row came from breaks ties, so even a run of equal rows can span slices.
+    Range bounds come from a sample, so the result is written out for all readers to see one cut.
     """
     sliced = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_tie")
         .sortWithinPartitions(*group, *order)
         .select(

@@ -20,6 +20,11 @@ _LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a mounted file system, Hadoop would put a checksum file beside each piece that a handler gets.
+_PIECES_ONLY = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class CampaignFiles:
@@ -36,13 +41,16 @@ class CampaignFiles:
     def write(self, rows: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> None:
         """Write one record per row. The root must not exist yet.
 
-        Rebalancing gives a small campaign one piece and spreads a large one over many tasks.
+        Each task takes an equal range of rows, so a small campaign usually gets one piece and a
+        large one is spread over many tasks.
         """
-        accounts = rows.select(*self.layout.names, "account_id")
+        columns = [*self.layout.names, "account_id"]
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            accounts.hint("rebalance", *self.layout.names)
+            rows.select(columns)
+            .repartitionByRange(tasks, *columns)
             .write.partitionBy(self.layout.names)
-            .options(maxRecordsPerFile=records_per_piece, **_LOSSLESS_CSV)
+            .options(maxRecordsPerFile=records_per_piece, **_LOSSLESS_CSV, **_PIECES_ONLY)
             .csv(self.root)
         )
 
@@ -63,7 +71,7 @@ class CampaignFiles:
     def _pieces(self) -> DataFrame:
         """Each piece as one text. The CSV reader would skip blank records and byte order marks."""
         schema = schemas.columns(self.layout, value=schemas.TEXT)
-        if not folders.exists(self.spark, self.root):
+        if not folders.exists(self.spark, f"{self.root}/{self.layout.names[0]}=*"):
             return empty_rows(self.spark, schema)
         return self.spark.read.schema(schema).text(self.root, wholetext=True)
 

@@ -51,10 +51,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether the file or folder is there."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path or pattern."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
