@@ -104,9 +104,10 @@ def _parser() -> argparse.ArgumentParser:
 def _logging_to(file: Path) -> Iterator[None]:
     file.parent.mkdir(parents=True, exist_ok=True)
     handlers = [logging.FileHandler(file, encoding="utf-8"), logging.StreamHandler()]
+    layout = logging.Formatter("{asctime} {levelname} {name}: {message}", style="{")
     log.setLevel(logging.INFO)
     for handler in handlers:
-        handler.setFormatter(logging.Formatter("{asctime} {levelname} {name}: {message}", style="{"))
+        handler.setFormatter(layout)
         log.addHandler(handler)
     try:
         yield

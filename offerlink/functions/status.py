@@ -30,7 +30,7 @@ OUTCOME_LABELS = {
 
 
 def has_status(status: Column, expected: str) -> Column:
-    """Whether the status is `expected` in any case. Padding counts, and the answer is never null."""
+    """Whether the status is `expected` in any case. Padding counts; never null."""
     return F.upper(status).eqNullSafe(expected)
 
 

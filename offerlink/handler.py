@@ -6,17 +6,15 @@ imports nothing else from the package, so executors need no installation of thei
 
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from datetime import datetime, timezone
-from typing import Any
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 MAX_ATTEMPTS = 50
 MAX_CONCURRENT = 5
 WAIT_SECONDS = 600
 
 
-@dataclass(frozen=True)
-class Delivery:
+class Delivery(NamedTuple):
     """One try at handing one account file to the runner.
 
     The file is either inline, in `csv_text`, or a `folder` of CSV pieces. `campaign_id` is None
@@ -52,16 +50,28 @@ class RetryPolicy:
             raise ValueError("A pause cannot be negative")
 
 
+class Try(NamedTuple):
+    """One call of the handler. Times are microseconds since the epoch."""
+
+    attempt_no: int
+    started_at: int
+    ended_at: int
+    status: str | None
+    log: str | None
+    error_text: str | None
+    is_last: bool
+
+
 def try_until_done(
     handler: Handler, delivery: Delivery, policy: RetryPolicy, success: str
-) -> Iterator[dict[str, Any]]:
+) -> Iterator[Try]:
     """Call the handler until it answers `success`, raises or uses up its tries; yield each try."""
     pause = policy.pause_seconds
     for attempt_no in range(1, policy.max_attempts + 1):
-        started_at = datetime.now(timezone.utc)
+        started_at = time.time_ns() // 1000
         status = log = error_text = None
         try:
-            status, log = map(_as_text, handler(replace(delivery, attempt_no=attempt_no)))
+            status, log = map(_as_text, handler(delivery._replace(attempt_no=attempt_no)))
         except Exception as error:
             error_text = _as_text(f"{type(error).__name__}: {error}")
         is_last = (
@@ -69,15 +79,7 @@ def try_until_done(
             or (status or "").upper() == success
             or attempt_no == policy.max_attempts
         )
-        yield {
-            "attempt_no": attempt_no,
-            "started_at": started_at,
-            "ended_at": datetime.now(timezone.utc),
-            "status": status,
-            "log": log,
-            "error_text": error_text,
-            "is_last": is_last,
-        }
+        yield Try(attempt_no, started_at, time.time_ns() // 1000, status, log, error_text, is_last)
         if is_last:
             return
         if pause:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlink.sources.folders import materialize
@@ -12,9 +12,9 @@ def forecast_sizes(audience: DataFrame, forecast_from: date) -> DataFrame:
     """The actual and the predicted number of accounts on each due date from `forecast_from` on.
 
     Customers keep their billing day, so a size is the usual size of its day of the month times a
-    level that all days share and that follows a straight line over time. Usual sizes and monthly
-    levels are medians, so one bad load in the past does not bend the forecast. A day of the month
-    on which nobody was due before is expected to stay empty.
+    level that all days share and that follows a straight line over time. Every part is a median,
+    so one bad load in the past does not bend the forecast. A day of the month on which nobody was
+    due before is expected to stay empty.
     """
     sizes = (
         audience.where(F.col("due_date").isNotNull())
@@ -31,15 +31,33 @@ def forecast_sizes(audience: DataFrame, forecast_from: date) -> DataFrame:
     # Large days are measured more precisely, so they weigh more in a month's level.
     level = F.percentile(F.try_divide("actual_accounts", "usual"), 0.5, F.ceil("usual"))
     levels = past.join(days, "day").groupBy("month").agg(level.alias("level"))
-    line = F.struct(
-        F.zeroifnull(F.regr_slope("level", "month")).alias("slope"),
-        F.coalesce(F.regr_intercept("level", "month"), F.lit(1.0)).alias("intercept"),
-    )
     trend = F.col("line.intercept") + F.col("line.slope") * F.col("month")
     predicted = F.greatest(F.col("usual") * trend, F.lit(0.0))
     return (
         sizes.where(~is_past)
         .join(days, "day", "left")
-        .withColumn("line", levels.agg(line).scalar())
+        .withColumn("line", _median_line(levels).scalar())
         .select("due_date", "actual_accounts", predicted.alias("predicted_accounts"))
     )
+
+
+def _median_line(levels: DataFrame) -> DataFrame:
+    """One row with the line through the monthly levels whose slope is their median step."""
+    points, slope = F.col("points"), F.col("slope")
+
+    def step(point: Column, position: Column) -> Column:
+        previous = F.get(points, position - 1)
+        return (point.level - previous.level) / (point.month - previous.month)
+
+    intercepts = F.transform(points, lambda point: point.level - slope * point.month)
+    return (
+        levels.dropna()
+        .agg(F.sort_array(F.collect_list(F.struct("month", "level"))).alias("points"))
+        .withColumn("slope", F.zeroifnull(_median(F.transform(points, step))))
+        .select(F.struct(slope, _median(intercepts).alias("intercept")))
+    )
+
+
+def _median(numbers: Column) -> Column:
+    ordered = F.sort_array(F.array_compact(numbers))
+    return F.get(ordered, (F.size(ordered) / 2).cast("int"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import seconds_between, wall_clock
 from offerlink.functions.status import is_success
 from offerlink.handler import WAIT_SECONDS
+from offerlink.operators.joins import look_up
 from offerlink.sources.folders import materialize
 
 # Every campaign starts with this much evidence for "no effect", so rare ones stay near average.
@@ -65,10 +66,11 @@ def job_durations(attempts: DataFrame, score_from: datetime) -> DataFrame:
 
 def _split(attempts: DataFrame, target: Column, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The distinct campaign attempts that started before the moment, and the rest."""
-    size = F.when(F.col("file_bytes") >= 0, F.log1p("file_bytes"))
+    size = F.when(F.col("file_bytes") >= 0, F.log1p("file_bytes")).alias("log_size")
+    hour = F.hour(wall_clock(F.col("started_at"))).alias("hour")
     examples = (
         attempts.where(F.col("campaign_id").isNotNull())
-        .select("attempt_id", "campaign_id", "started_at", size.alias("log_size"), target)
+        .select("attempt_id", "campaign_id", "started_at", size, hour, target)
         .distinct()
     )
     examples = materialize(examples, "examples")
@@ -86,24 +88,33 @@ def _describe(training: DataFrame) -> Row:
 
 
 def _fit_and_score(training: DataFrame, scored: DataFrame, seen: Row, family: str) -> DataFrame:
-    """Add `score`, the prediction on the link scale. An unseen campaign has no effect of its own."""
+    """Add `score`, the prediction on the link scale. An unseen campaign counts as average."""
     size = F.zeroifnull(F.col("log_size") - seen.size_mean)
-    hour = F.hour(wall_clock(F.col("started_at")))
-    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda each: (each == hour).cast("double"))
+    hours = F.array_insert(F.array_repeat(F.lit(0.0), 23), F.col("hour") + 1, F.lit(1.0))
     features = array_to_vector(F.concat(F.array(size, size * size), hours))
-    training = training.withColumn("features", features)
 
+    # Attempts of one campaign, one hour and nearly one size become one weighted row, so the
+    # iterations of the fit cost the same however long the history is.
+    cells = training.groupBy("campaign_id", "hour", F.floor(F.col("log_size") * 2)).agg(
+        F.avg("log_size").alias("log_size"),
+        F.avg("label").alias("label"),
+        F.count("*").alias("weight"),
+    )
+    cells = cells.select("campaign_id", "label", "weight", features.alias("features"))
+    cells = materialize(cells, "cells")
     model = GeneralizedLinearRegression(
-        family=family, regParam=1 / seen.rows, tol=1e-2, linkPredictionCol="shared_score"
-    ).fit(training)
+        family=family,
+        weightCol="weight",
+        regParam=1 / seen.rows,
+        tol=0.05,
+        linkPredictionCol="shared_score",
+    ).fit(cells)
 
     # One Newton step on each campaign's own intercept.
-    fitted = F.col("prediction")
-    curvature = fitted * (1 - fitted) if family == "binomial" else F.lit(1.0)
-    effect = F.sum(F.col("label") - fitted) / (F.sum(curvature) + _PRIOR_WEIGHT)
-    effects = model.transform(training).groupBy("campaign_id").agg(effect.alias("effect"))
-    return (
-        model.transform(scored.withColumn("features", features))
-        .join(effects, "campaign_id", "left")
-        .withColumn("score", F.col("shared_score") + F.zeroifnull("effect"))
-    )
+    fitted, weight = F.col("prediction"), F.col("weight")
+    curvature = weight * fitted * (1 - fitted) if family == "binomial" else weight
+    effect = F.sum(weight * (F.col("label") - fitted)) / (F.sum(curvature) + _PRIOR_WEIGHT)
+    effects = model.transform(cells).groupBy("campaign_id").agg(effect.alias("effect"))
+    scored = model.transform(scored.withColumn("features", features))
+    score = F.col("shared_score") + F.zeroifnull("effect")
+    return look_up(scored, effects, ["campaign_id"], "left").withColumn("score", score)

@@ -51,17 +51,19 @@ def resolve_attempts(attempts: DataFrame, caps: Sequence[int] = (MAX_ATTEMPTS,))
     )
 
 
-def collect_logs(log_lines: DataFrame) -> DataFrame:
+def collect_logs(log_lines: DataFrame, of_attempts: DataFrame | None = None) -> DataFrame:
     """Each attempt's whole `log`: its distinct lines in order, with null text as an empty line.
 
     Lines are first sorted and joined in blocks of bounded size, spread over the cluster. The last
-    step only glues an attempt's finished blocks into the one value that the result needs.
+    step only glues the finished blocks of the wanted attempts into the one value each needs.
     """
     line = F.struct("line_no", F.coalesce("line_text", F.lit("")).alias("text"))
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
     blocks = log_lines.groupBy("attempt_id", block).agg(
         F.array_join(F.sort_array(F.collect_set(line))["text"], "\n").alias("text")
     )
+    if of_attempts is not None:
+        blocks = blocks.join(of_attempts, "attempt_id", "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))
     return blocks.groupBy("attempt_id").agg(F.array_join(in_order["text"], "\n").alias("log"))
 
@@ -70,8 +72,7 @@ def delivery_results(attempts: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Each past delivery's `status` and the `log` of its successful attempt, else an empty log."""
     resolved = resolve_attempts(attempts)
     successes = resolved.where(F.col("status") == SUCCEEDED).select("attempt_id")
-    logs = collect_logs(log_lines.join(successes, "attempt_id", "left_semi"))
-    return resolved.join(logs, "attempt_id", "left").select(
+    return resolved.join(collect_logs(log_lines, successes), "attempt_id", "left").select(
         *DELIVERY, "status", F.coalesce("log", F.lit("")).alias("log")
     )
 

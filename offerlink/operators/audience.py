@@ -40,13 +40,20 @@ def for_cutoffs(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def clean_audiences(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each cutoff's distinct pairs with a usable campaign, next to the cutoff's own columns.
 
-    Works on a stream of audience rows too. Rows that no cutoff wants are dropped before the one
-    shuffle, whose key includes the account, so a large campaign or date makes no large task.
+    Rows that no cutoff wants are dropped before the one shuffle. Its key includes the account, so
+    a large campaign or date makes no large task.
     """
     selected = for_cutoffs(clean_campaign_ids(audience.select(PAIR)), cutoffs)
     return selected.distinct()
 
 
+def unseen_pairs(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cleaned pairs that their cutoff has not stored yet. Null accounts equal each other."""
+    key = ("cutoff_date", "account_id", "campaign_id_raw")
+    same = [cleaned[name].eqNullSafe(stored[name]) for name in key]
+    return cleaned.join(stored, same, "left_anti")
+
+
 def offer_rows(audience: DataFrame) -> DataFrame:
     """The source rows that name a due date, a usable campaign and an account, repeats included.
 

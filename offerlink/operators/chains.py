@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from offerlink.operators.joins import look_up
 from offerlink.sources.folders import materialize
 
 
@@ -49,7 +50,7 @@ def _progress(paths: DataFrame) -> Row:
 def _extend(paths: DataFrame) -> DataFrame:
     """Replace each link by what is known about its parent."""
     reached = F.col("parent").isNull()
-    parents = paths.groupBy(F.col("node").alias("above")).agg(
+    parents = paths.groupBy(F.col("node").alias("parent")).agg(
         F.min(F.when(reached, F.struct("hops", "root"))).alias("rooted"),
         F.min(F.when(~reached, F.struct("hops", "parent"))).alias("way_in"),
         F.count("parent").alias("ways_in"),
@@ -62,7 +63,7 @@ def _extend(paths: DataFrame) -> DataFrame:
         F.when(F.col("rooted").isNotNull(), inherited),
         F.when(ways_in == 1, shortcut).when(ways_in > 1, unchanged),
     )
-    extended = paths.join(parents, F.col("parent") == F.col("above")).select(
+    extended = look_up(paths.where(~reached), parents, ["parent"]).select(
         "node", F.inline(F.array_compact(successors))
     )
     return extended.unionByName(paths.where(reached).withColumn("is_new", F.lit(False)))
@@ -70,5 +71,8 @@ def _extend(paths: DataFrame) -> DataFrame:
 
 def _path(parent: Column, hops: Column, root: Column, is_new: bool) -> Column:
     return F.struct(
-        parent.alias("parent"), hops.alias("hops"), root.alias("root"), F.lit(is_new).alias("is_new")
+        parent.alias("parent"),
+        hops.alias("hops"),
+        root.alias("root"),
+        F.lit(is_new).alias("is_new"),
     )

@@ -1,7 +1,7 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,13 +18,15 @@ from offerlink.handler import (
     Delivery,
     Handler,
     RetryPolicy,
+    Try,
     try_until_done,
 )
 from offerlink.operators.audience import campaign_sizes
+from offerlink.operators.joins import look_up
 
 cloudpickle.register_pickle_by_value(handler_module)
 
-_HANDED_OVER = [each.name for each in fields(Delivery) if each.name != "attempt_no"]
+_HANDED_OVER = [name for name in Delivery._fields if name != "attempt_no"]
 _KEPT_WITH_TRY = ["run_id", "campaign_id", "removal_id", "idempotency_key", "file_bytes"]
 
 
@@ -63,7 +65,7 @@ def call_handler(deliveries: DataFrame, runner: Runner) -> DataFrame:
     """
     if runner.options is not None:
         key = [name for name in runner.options.columns if name != "options"]
-        deliveries = deliveries.join(runner.options, key, "left")
+        deliveries = look_up(deliveries, runner.options, key, "left")
     if "csv_text" in deliveries.columns:
         deliveries = deliveries.withColumn("file_bytes", F.octet_length("csv_text"))
     needed = [name for name in deliveries.columns if name in {*_HANDED_OVER, *_KEPT_WITH_TRY}]
@@ -75,10 +77,12 @@ def call_handler(deliveries: DataFrame, runner: Runner) -> DataFrame:
         for batch in batches:
             tries = []
             for row in batch.to_pylist():
-                delivery = Delivery(**{name: row.get(name) for name in _HANDED_OVER})
-                kept = {name: row.get(name) for name in _KEPT_WITH_TRY}
-                tries += [kept | one for one in try_until_done(handler, delivery, retry, SUCCEEDED)]
-            yield pa.RecordBatch.from_pylist(tries, schema)
+                delivery = Delivery(*map(row.get, _HANDED_OVER))
+                kept = tuple(map(row.get, _KEPT_WITH_TRY))
+                tries += [kept + one for one in try_until_done(handler, delivery, retry, SUCCEEDED)]
+            if tries:
+                columns = dict(zip([*_KEPT_WITH_TRY, *Try._fields], zip(*tries)))
+                yield pa.RecordBatch.from_pydict(columns, schema)
 
     task = F.pmod("lane", F.lit(tasks)).cast("int")
     return deliveries.repartitionById(tasks, task).select(needed).mapInArrow(deliver, schemas.TRIES)
@@ -90,7 +94,7 @@ def unfinished(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataF
 
 
 def with_outcomes(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataFrame:
-    """Add `status`, `tries`, `log` and `file_bytes` from the stored tries; never tried is failed."""
+    """Add `status`, `tries`, `log` and `file_bytes` from the tries; never tried is failed."""
     succeeded = is_success(F.col("status")).alias("succeeded")
     last_try = F.struct(succeeded, "attempt_no", "log", "file_bytes")
     endings = tries.where("is_last").groupBy(key).agg(F.max(last_try).alias("last"))

@@ -1,16 +1,34 @@
-"""The warehouse's replies to ledger batches, and what they say was stored."""
+"""Ledger batches for a warehouse: the requests, the replies, and what they say was stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlink import schemas
+from offerlink.functions.clock import utc_text
 from offerlink.functions.json_text import accepted_reply, json_list
-from offerlink.operators.ledger import rows_per_run
+from offerlink.operators.ledger import BATCH_ROWS, assign_batches, rows_per_run
 
 _REFUSED_ROW = "struct<errors: array<struct<reason: string, location: string>>>"
 
 
+def insert_requests(ledger: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """The JSON `body` of each batch, for copying the ledger to a warehouse that limits requests.
+
+    A request asks the warehouse to skip rows it finds invalid and keep the rest of the batch.
+    """
+    stamped = assign_batches(ledger, batch_rows).withColumn(
+        "collected_at", utc_text(F.col("collected_at"))
+    )
+    row = F.struct(F.struct(*schemas.LEDGER.names).alias("json"))
+    rows = F.sort_array(F.collect_list(F.to_json(row, {"ignoreNullFields": "false"})))
+    body = F.format_string('{"skipInvalidRows":true,"rows":[%s]}', F.array_join(rows, ","))
+    return stamped.groupBy("campaign_id", "batch_no").agg(
+        F.count("*").alias("rows_sent"), body.alias("body")
+    )
+
+
 def batch_accounting(replies: DataFrame) -> DataFrame:
-    """Each run's rows sent, refused and inserted. A failed batch inserts none and harms no other."""
+    """Each run's rows sent, refused and inserted. A failed batch just inserts nothing."""
     accepted = F.col("accepted")
     refused = F.zeroifnull(F.array_size(json_list(F.col("body"), "insertErrors", _REFUSED_ROW)))
     return (

@@ -1,0 +1,19 @@
+"""Looking values up for rows whose key may be hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to `table` on `key`, in a way that lets Spark split a hot key of `rows`.
+
+    While `table` is under the broadcast threshold this is an ordinary broadcast join. Beyond it,
+    adaptive execution splits a skewed partition only if the join shares its shuffles with no other
+    step, and an aggregation on the same key just before or after would share them. Joining on a
+    struct of the key gives the join shuffles of its own. Nulls in the key equal each other.
+    """
+    packed = F.struct(*key).alias("_key")
+    values = table.select(packed, *[name for name in table.columns if name not in key])
+    return rows.select("*", packed).join(values, "_key", how).drop("_key")

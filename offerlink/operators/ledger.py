@@ -10,6 +10,7 @@ from offerlink import schemas
 from offerlink.context import RunContext
 from offerlink.functions.status import UNKNOWN
 from offerlink.operators.audience import OFFER
+from offerlink.operators.joins import look_up
 from offerlink.operators.ordering import number_rows
 from offerlink.operators.staged import DELIVERY
 
@@ -22,7 +23,7 @@ def attach_status(snapshots: DataFrame, statuses: DataFrame) -> DataFrame:
 
     `statuses` must have at most one row per run and campaign.
     """
-    joined = snapshots.join(statuses.select(*DELIVERY, "status"), DELIVERY, "left")
+    joined = look_up(snapshots, statuses.select(*DELIVERY, "status"), DELIVERY, "left")
     return joined.select(
         *snapshots.columns, F.coalesce("status", F.lit(UNKNOWN)).alias("job_status")
     )
@@ -51,8 +52,12 @@ def rows_per_run(ledger: DataFrame, name: str) -> DataFrame:
 
 
 def assign_batches(ledger: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add `batch_no`, from 0: each campaign's rows in account order, `batch_rows` at a time."""
-    numbered = number_rows(ledger, ["campaign_id"], ["account_id"], "batch_no")
+    """Add `batch_no`, from 0: each campaign's rows in account order, `batch_rows` at a time.
+
+    The other columns break ties, so the same rows always give the same batches.
+    """
+    ties = [name for name in ledger.columns if name not in ("campaign_id", "account_id")]
+    numbered = number_rows(ledger, ["campaign_id"], ["account_id", *ties], "batch_no")
     return numbered.withColumn("batch_no", F.call_function("div", "batch_no", F.lit(batch_rows)))
 
 
@@ -83,14 +88,15 @@ def is_open(job_status: Column) -> Column:
 
 def open_rows(ledger: DataFrame, name: str) -> DataFrame:
     """Each run and campaign's number of rows without a known status, as `name`."""
-    return ledger.where(is_open(F.col("job_status"))).groupBy(DELIVERY).agg(F.count("*").alias(name))
+    waiting = ledger.where(is_open(F.col("job_status")))
+    return waiting.groupBy(DELIVERY).agg(F.count("*").alias(name))
 
 
 def fill_statuses(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
     """The whole ledger, with open rows taking their delivery's `status` where there is one."""
     old = F.col("job_status")
     filled = F.when(is_open(old), F.coalesce("status", old)).otherwise(old)
-    joined = ledger.join(statuses.select(*DELIVERY, "status"), DELIVERY, "left")
+    joined = look_up(ledger, statuses.select(*DELIVERY, "status"), DELIVERY, "left")
     return joined.withColumn("job_status", filled).select(ledger.columns)
 
 

@@ -56,6 +56,27 @@ def coverage(audience: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_links(audience: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The successful links whose offer has since left the source: candidates for a removal.
+
+    The source drops old due dates altogether, so only dates that it still holds are judged.
+    """
+    still_held = audience.select("due_date").distinct()
+    links = _linked(ledger).join(materialize(still_held, "dates"), "due_date", "left_semi")
+    offers = offer_rows(audience).select(OFFER)
+    return (
+        links.select(*OFFER, "collected_at")
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy(OFFER)
+        .agg(
+            F.max("collected_at").alias("linked_at"),
+            F.every(F.col("collected_at").isNotNull()).alias("withdrawn"),
+        )
+        .where("withdrawn")
+        .drop("withdrawn")
+    )
+
+
 def repeated_deliveries(ledger: DataFrame) -> DataFrame:
     """The offers that two or more runs linked successfully."""
     return (

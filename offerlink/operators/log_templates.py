@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlink.functions.text import trim_space
+from offerlink.operators.joins import look_up
 from offerlink.sources.folders import materialize
 
 VARIABLE = "<*>"
@@ -39,23 +40,20 @@ def message_templates(log_lines: DataFrame, attempts: DataFrame) -> DataFrame:
         .groupBy("attempt_id", template_of(F.col("line_text")).alias("template"))
         .agg(F.count("*").alias("lines"), F.min("line_text").alias("example"))
     )
+    campaigns = attempts.select("attempt_id", "campaign_id").distinct()
     patterns = (
-        per_attempt.join(attempts.select("attempt_id", "campaign_id").distinct(), "attempt_id", "left")
+        per_attempt.join(campaigns, "attempt_id", "left")
         .groupBy("campaign_id", "template")
         .agg(
             F.sum("lines").alias("lines"),
             F.count("*").alias("attempts"),
             F.min("example").alias("example"),
         )
-        .withColumn("scope", F.struct("campaign_id", level_of(F.col("template")).alias("level")))
+        .withColumn("level", level_of(F.col("template")))
     )
-    patterns = materialize(patterns, "patterns")
-    totals = patterns.groupBy("scope").agg(F.sum("lines").alias("level_lines"))
-    return patterns.join(totals, "scope").select(
-        "scope.*",
-        "template",
-        "lines",
-        "attempts",
-        (F.col("lines") / F.col("level_lines")).alias("level_share"),
-        "example",
+    patterns, scope = materialize(patterns, "patterns"), ["campaign_id", "level"]
+    totals = patterns.groupBy(scope).agg(F.sum("lines").alias("level_lines"))
+    share = (F.col("lines") / F.col("level_lines")).alias("level_share")
+    return look_up(patterns, totals, scope).select(
+        *scope, "template", "lines", "attempts", share, "example"
     )

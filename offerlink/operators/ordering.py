@@ -14,7 +14,7 @@ from offerlink.sources.folders import materialize
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence, name: str) -> DataFrame:
     """Add each row's position within its group, counted from 0. Group columns must not be null."""
-    sliced = _sorted_slices(rows, group, order)
+    sliced = sorted_slices(rows, group, order)
     shifts = (
         sliced.groupBy(*group, "_slice")
         .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
@@ -42,7 +42,7 @@ def accumulate(
 
     `aggregate` must be able to combine its own results, as `sum`, `min` and `max` can.
     """
-    sliced = _sorted_slices(rows, group, order)
+    sliced = sorted_slices(rows, group, order)
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(aggregate(value).alias(value))
@@ -63,7 +63,7 @@ def accumulate(
     )
 
 
-def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
+def sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
     """The rows with `_slice` and `_position`, which rises by one from row to row in a slice.
 
     The partition that a row came from breaks ties, so even a run of equal rows can span slices.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.json_text import accepted_reply, json_list
 from offerlink.functions.text import to_boolean, to_count, to_double, to_long
 from offerlink.operators.chains import trace_to_roots
+from offerlink.operators.joins import look_up
 from offerlink.sources.folders import materialize
 
 # The warehouse's type names, by the value column they fill. Every other type stays text.
@@ -45,7 +46,10 @@ def describe_queries(pages: DataFrame) -> DataFrame:
     return (
         describe_pages(pages)
         .groupBy("query_id")
-        .agg(F.min_by("fields", with_fields).alias("fields"), (~F.every("readable")).alias("failed"))
+        .agg(
+            F.min_by("fields", with_fields).alias("fields"),
+            F.bool_or(~F.col("readable")).alias("failed"),
+        )
     )
 
 
@@ -56,10 +60,9 @@ def union_pages(pages: DataFrame, queries: DataFrame) -> DataFrame:
     """
     readable = accepted_reply(F.col("http_status"), F.col("payload")).isNotNull()
     rows = F.when(readable, json_list(F.col("payload"), "rows", _ROW))
+    once = pages.select("page_id", "query_id", "http_status", "payload").dropDuplicates(["page_id"])
     return (
-        pages.select("page_id", "query_id", "http_status", "payload")
-        .dropDuplicates(["page_id"])
-        .join(queries, "query_id")
+        look_up(once, queries, ["query_id"])
         .select("page_id", *queries.columns, F.posexplode(rows).alias("position", "row"))
         .select(
             "page_id",
@@ -189,15 +192,12 @@ def follow_tokens(pages: DataFrame) -> DataFrame:
     requested = slim.select(
         "query_id", F.col("request_token").alias("next_token"), F.lit(True).alias("requested")
     ).distinct()
-    return (
-        slim.join(reached, ["query_id", "request_token"], "left")
-        .join(requested, ["query_id", "next_token"], "left")
-        .select(
-            "page_id",
-            "query_id",
-            F.when(is_first, 0).otherwise(F.col("hops")).alias("hops"),
-            (F.col("next_token").isNotNull() & F.col("requested").isNull()).alias("next_missing"),
-        )
+    placed = look_up(slim, reached, ["query_id", "request_token"], "left")
+    return look_up(placed, requested, ["query_id", "next_token"], "left").select(
+        "page_id",
+        "query_id",
+        F.when(is_first, 0).otherwise(F.col("hops")).alias("hops"),
+        (F.col("next_token").isNotNull() & F.col("requested").isNull()).alias("next_missing"),
     )
 
 

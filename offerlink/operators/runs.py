@@ -12,6 +12,7 @@ from offerlink.functions.clock import LOCAL_ZONE
 from offerlink.functions.status import ExitCode, is_success, outcome_label
 from offerlink.functions.text import is_blank, to_date, trim_space
 from offerlink.operators.chains import trace_to_roots
+from offerlink.operators.joins import look_up
 from offerlink.operators.ledger import rows_per_run
 
 # Run modes: started by the schedule, or on somebody's request.
@@ -44,7 +45,7 @@ def finished(runs: DataFrame) -> DataFrame:
 
 
 def with_cutoff(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Add `cutoff_date`, `is_default` and `is_valid`. A blank argument means the run's local day."""
+    """Add `cutoff_date`, `is_default` and `is_valid`. A blank argument means the local day."""
     is_default = is_blank(F.col("cutoff_text"))
     today = clock.local_date(F.col("started_at"), zone)
     cutoff = F.when(is_default, today).otherwise(to_date(F.col("cutoff_text")))
@@ -61,7 +62,7 @@ def stamp(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         clock.utc_text(F.col("ended_at")).alias("collected_text"),
     )
     sharing = stamped.groupBy("run_stamp").agg(F.count("*").alias("runs_with_stamp"))
-    return stamped.join(sharing, "run_stamp").select(*stamped.columns, "runs_with_stamp")
+    return look_up(stamped, sharing, ["run_stamp"])
 
 
 def tally(statuses: DataFrame) -> DataFrame:
@@ -120,6 +121,35 @@ def metrics(runs: DataFrame, context: RunContext, tables: Sequence[str] = JOB_TA
     )
 
 
+def notifications(summaries: DataFrame, context: RunContext) -> DataFrame:
+    """The message that reports each finished run, ready for any mail or chat sender.
+
+    A success goes to the `subscribers`. Anything else, a day without data included, goes to the
+    `operators`, who may have to act.
+    """
+    lines = {
+        "Run": F.col("run_id"),
+        "Started": clock.local_time_text(F.col("started_at"), context.zone),
+        "Ended": clock.local_time_text(F.col("ended_at"), context.zone),
+        "Elapsed": clock.elapsed_text(F.col("started_at"), F.col("ended_at")),
+        "Audience": F.col("audience_text"),
+        "Processed": F.col("processed_rows"),
+        "Inserted": F.col("inserted_rows"),
+        "Ignored": F.col("ignored_rows"),
+    }
+    body = [
+        F.concat(F.lit(f"{label}: "), F.coalesce(value.cast("string"), F.lit("-")))
+        for label, value in lines.items()
+    ]
+    succeeded = F.col("exit_code") == ExitCode.SUCCESS.value
+    return with_report_counts(classify(finished(summaries))).select(
+        "run_id",
+        F.when(succeeded, "subscribers").otherwise("operators").alias("recipients"),
+        F.concat(F.lit(f"{context.automation}: "), "status").alias("subject"),
+        F.concat_ws("\n", *body).alias("body"),
+    )
+
+
 def missed_cutoffs(
     calendar: DataFrame, runs: DataFrame, today: date, zone: str = LOCAL_ZONE
 ) -> DataFrame:

@@ -32,9 +32,9 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 def frequent_accounts(audience: DataFrame, one_in: int = 1000) -> DataFrame:
     """The accounts that hold one row in `one_in` or more, which are usually placeholders.
 
-    A frequent-items sketch with 8 counters for each `one_in` is off by less than a quarter of that
-    share. Reporting from three quarters of it therefore misses no such account, and includes none
-    with less than half the share.
+    A frequent-items sketch with 16 times `one_in` counters is off by less than a quarter of that
+    share, in any row order. Reporting from three quarters of the share therefore misses no such
+    account, and includes none with less than half of it.
     """
     counters = F.lit(16 * one_in)
     parts = (
@@ -45,14 +45,14 @@ def frequent_accounts(audience: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = parts.agg(
+    # Grouped, because an aggregate over no rows at all has no sketch to merge and fails.
+    merged = parts.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("rows").alias("rows"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
-        merged.where(F.col("rows") > 0)
-        .select("rows", F.inline(top).alias("account_id", "approx_rows"))
+        merged.select("rows", F.inline(top).alias("account_id", "approx_rows"))
         .where(F.col("approx_rows") >= 0.75 * F.col("rows") / one_in)
         .drop("rows")
     )

@@ -11,6 +11,7 @@ from offerlink.functions.account_csv import (
     split_records,
 )
 from offerlink.operators.audience import campaign_sizes
+from offerlink.operators.joins import look_up
 from offerlink.sources.folders import materialize
 
 DELIVERY = ["run_id", "campaign_id"]
@@ -116,17 +117,24 @@ def version_diff(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("run_id").alias("rerun_id"),
         F.posexplode(F.array("source_run_id", "run_id")).alias("is_after", "run_id"),
     )
+    sides = materialize(sides, "reruns")
+    # Counted before the join, which repeats a source run's accounts for each of its reruns.
+    counts = (
+        look_up(snapshots, sides.select("run_id"), ["run_id"], "left_semi")
+        .groupBy(*DELIVERY, "account_id")
+        .agg(F.count("*").alias("rows"))
+    )
     change = (
         F.when(F.col("rows_before") == 0, "added")
         .when(F.col("rows_after") == 0, "removed")
         .otherwise("recounted")
     )
     return (
-        snapshots.join(materialize(sides, "reruns"), "run_id")
+        counts.join(sides, "run_id")
         .groupBy(F.col("rerun_id").alias("run_id"), "campaign_id", "account_id")
         .agg(
-            F.count_if(F.col("is_after") == 0).alias("rows_before"),
-            F.count_if(F.col("is_after") == 1).alias("rows_after"),
+            F.sum(F.col("rows") * (1 - F.col("is_after"))).alias("rows_before"),
+            F.sum(F.col("rows") * F.col("is_after")).alias("rows_after"),
         )
         .where(F.col("rows_before") != F.col("rows_after"))
         .withColumn("change_kind", change)

@@ -49,7 +49,8 @@ def deliver_removals(workspace: Workspace, runner: Runner, removal_files: DataFr
     removal = ["removal_id"]
     present = ~is_blank(F.col("file_name")) & F.col("csv_text").isNotNull()
     pending = dispatch.unfinished(removal_files.where(present), workspace.tries.read(), removal)
-    ready = pending.select("*", _idempotency_key("remove", *removal), F.hash(*removal).alias("lane"))
+    lane = F.hash(*removal).alias("lane")
+    ready = pending.select("*", _idempotency_key("remove", *removal), lane)
     workspace.tries.journal(dispatch.call_handler(ready, runner))
 
     records = F.when(present, count_records(F.col("csv_text"))).alias("records")

@@ -2,41 +2,38 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerlink import schemas
 from offerlink.context import RunContext
-from offerlink.functions.status import SUCCEEDED, ExitCode
+from offerlink.functions.status import OUTCOME_LABELS, SUCCEEDED, ExitCode
 from offerlink.operators import runs as run_ops
 from offerlink.operators import staged
 from offerlink.operators.attempts import delivery_statuses
 from offerlink.operators.audience import campaign_sizes, raw_counts, select_due
-from offerlink.operators.calendar import resolve_cutoffs
+from offerlink.operators.calendar import filter_calendar, resolve_cutoffs
 from offerlink.operators.dispatch import Runner
+from offerlink.operators.joins import look_up
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
 from offerlink.plans.delivery import deliver
 from offerlink.plans.recording import record
 from offerlink.sources.folders import materialize
+from offerlink.sources.frames import empty_rows, one_row, pad
 from offerlink.sources.inputs import Sources
-from offerlink.sources.tables import empty_rows
 from offerlink.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_REQUEST = schemas.columns(
-    run_id=schemas.TEXT,
-    started_at=schemas.TIMESTAMP,
-    cutoff_text=schemas.TEXT,
-    source_run_id=schemas.TEXT,
-)
+
+class RunIdInUseError(ValueError):
+    """The run id already belongs to a run of another cutoff, or to a replay of another run."""
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,7 @@ class LinkJob:
     """
 
     def __init__(self, workspace: Workspace, runner: Runner, context: RunContext | None = None):
+        self.spark = workspace.spark
         self.workspace = workspace
         self.runner = runner
         self.context = context or RunContext()
@@ -70,55 +68,68 @@ class LinkJob:
     ) -> RunReport:
         """Link one cutoff, today's by default, or deliver and record the run `replay_of` again.
 
-        A summary and a metrics record are stored whatever happens. A replay reads no source and
-        must name its run, so that a stale audience is never sent by default.
+        A summary and a metrics record are stored whatever the outcome. A replay reads no source
+        and must name its run, so that a stale audience is never sent by default.
         """
-        request = self._request(cutoff, replay_of)
+        run = {"run_id": self.context.run_id, "cutoff_text": cutoff, "source_run_id": replay_of}
+        run["cutoff_date"] = self._parse_cutoff(cutoff) if replay_of is None else None
+        self._claim_run_id(run["cutoff_date"], replay_of)
         try:
-            if replay_of is None:
-                summary = self._link(self._plan_day(request, sources), sources)
-            else:
-                summary = self._replay_stored(request)
-            return RunReport(summary.first())
+            if replay_of is not None:
+                return RunReport(self._replay_stored(run).first())
+            run |= self._look_up(sources, run["cutoff_date"])
+            if not run.get("due_date"):
+                return RunReport(self._close(self._single(run)).first())
+            audience = select_due(sources.read("audience_raw"), run["due_date"])
+            own = F.col("run_id") == run["run_id"]
+            return RunReport(self._link(self._single(run), audience, own).first())
         except Exception as error:
-            log.exception("Run %s failed", self.context.run_id)
-            return RunReport(self._close_failed(request).first(), error)
+            log.exception("Run %s failed", run["run_id"])
+            return RunReport(self._close(self._single(run | {"errored": True})).first(), error)
 
     def backfill(self, sources: Sources) -> DataFrame:
-        """Link every cutoff in the calendar, each as the run `<run id>_<cutoff>`.
+        """Link every cutoff in the calendar, each as the run `<run id>@<cutoff>`.
 
         Returns their summaries. Restarting under the same run id skips the runs that succeeded
         and the deliveries on record.
         """
-        run_id = F.concat_ws("_", F.lit(self.context.run_id), "cutoff_date")
-        runs = resolve_cutoffs(sources.read("cutoff_calendar")).select(
-            run_id.alias("run_id"),
-            F.col("cutoff_date").cast("string").alias("cutoff_text"),
-            "cutoff_date",
-            "due_date",
-            "calendar_rows",
-            F.col("due_date").isNull().alias("errored"),
+        prefix = f"{self.context.run_id}@"
+        own = F.col("run_id").startswith(prefix)
+        cutoff_text = F.col("cutoff_date").cast("string")
+        runs = resolve_cutoffs(sources.read("cutoff_calendar")).withColumns(
+            {
+                "run_id": F.concat(F.lit(prefix), cutoff_text),
+                "cutoff_text": cutoff_text,
+                "errored": F.col("due_date").isNull(),
+            }
         )
+        succeeded = F.col("status") == OUTCOME_LABELS[ExitCode.SUCCESS]
+        done = self.workspace.metrics.read(own).where(succeeded)
+        runs = pad(runs.join(done, "run_id", "left_anti"), schemas.PLANNED_RUNS)
         runs = materialize(runs, "runs")
-        done = self.workspace.summaries.read(runs).where(F.col("exit_code") == 0)
-        unfinished = runs.join(done, "run_id", "left_anti")
-        self._guard(unfinished, lambda: self._link(unfinished, sources))
-        return self.workspace.summaries.read(runs)
+        with self._closing_on_failure(runs):
+            self._link(runs, sources.read("audience_raw"), own, done)
+        return self.workspace.summaries.read(own)
 
     def replay(
         self, snapshots: DataFrame, staged_files: DataFrame, suffix: str = "_replay"
     ) -> DataFrame:
         """Deliver and record every saved run again, under its id plus `suffix`.
 
-        Every campaign is sent, whatever became of it before. Returns the replays' summaries.
+        Every campaign is sent, whatever became of it in the saved run. Using a suffix again
+        restarts that replay. Returns the replays' summaries.
         """
         new_id = F.concat("run_id", F.lit(suffix))
-        sizes = campaign_sizes(snapshots, ["run_id"])
-        sizes = materialize(sizes.withColumns({"source_run_id": F.col("run_id"), "run_id": new_id}), "sizes")
-        runs = sizes.select("run_id", "source_run_id").distinct()
-        rows = snapshots.withColumn("run_id", new_id)
-        files = staged.campaign_files(staged_files).withColumn("run_id", new_id)
-        return self._guard(runs, lambda: self._send_and_record(runs, rows, sizes, files))
+        sizes = materialize(campaign_sizes(snapshots, ["run_id"]), "sizes")
+        runs = sizes.select(new_id.alias("run_id"), F.col("run_id").alias("source_run_id"))
+        runs = pad(runs.distinct(), schemas.PLANNED_RUNS)
+        with self._closing_on_failure(runs):
+            return self._send_and_record(
+                runs,
+                snapshots.withColumn("run_id", new_id),
+                sizes.withColumn("run_id", new_id),
+                staged.campaign_files(staged_files).withColumn("run_id", new_id),
+            )
 
     def resume(
         self, runs: DataFrame, snapshots: DataFrame, staged_files: DataFrame, attempts: DataFrame
@@ -128,17 +139,16 @@ class LinkJob:
         Returns what was done for each of their campaigns, and its rows in the ledger.
         """
         stopped = runs.where(F.col("ended_at").isNull()).select("run_id")
-        rows = snapshots.join(stopped, "run_id", "left_semi")
-        earlier = delivery_statuses(attempts.join(stopped, "run_id", "left_semi"), None)
+        rows = look_up(snapshots, stopped, ["run_id"])
+        files = look_up(staged.campaign_files(staged_files), stopped, ["run_id"])
         campaigns = (
             staged.distinct_campaigns(rows)
-            .join(earlier, DELIVERY, "left")
+            .join(delivery_statuses(attempts, max_attempts=None), DELIVERY, "left")
             .select(*DELIVERY, F.col("status").eqNullSafe(SUCCEEDED).alias("kept"))
         )
         campaigns = materialize(campaigns, "campaigns")
-        kept, tries = F.col("kept"), F.col("tries")
 
-        files = staged.campaign_files(staged_files).join(stopped, "run_id", "left_semi")
+        kept, tries = F.col("kept"), F.col("tries")
         outcomes = (
             deliver(self.workspace, self.runner, campaigns.where(~kept), files)
             .unionByName(campaigns.where(kept), allowMissingColumns=True)
@@ -155,60 +165,80 @@ class LinkJob:
             F.zeroifnull("snapshot_rows").alias("ledger_rows"),
         )
 
-    def _request(self, cutoff: str | None, replay_of: str | None) -> DataFrame:
-        """The call's arguments as a table of one run."""
-        values = (self.context.run_id, self.context.clock, cutoff, replay_of)
-        row = pa.Table.from_pylist([dict(zip(_REQUEST.names, values))], to_arrow_schema(_REQUEST))
-        request = self.workspace.spark.createDataFrame(row, _REQUEST)
-        return request if replay_of is not None else run_ops.with_cutoff(request, self.context.zone)
-
-    def _plan_day(self, request: DataFrame, sources: Sources) -> DataFrame:
-        """Look the cutoff up. No calendar row means no data; an unreadable date means failure."""
-        valid, listed = F.col("is_valid"), F.col("calendar_rows").isNotNull()
-        cutoffs = resolve_cutoffs(sources.read("cutoff_calendar"))
-        runs = request.join(cutoffs, "cutoff_date", "left").select(
-            "run_id",
-            "cutoff_text",
-            "cutoff_date",
-            "due_date",
-            F.when(valid, F.zeroifnull("calendar_rows")).alias("calendar_rows"),
-            (~valid | (listed & F.col("due_date").isNull())).alias("errored"),
+    def _parse_cutoff(self, text: str | None) -> date | None:
+        call = one_row(self.spark, schemas.RUNS, cutoff_text=text, started_at=self.context.clock)
+        return run_ops.with_cutoff(call, self.context.zone).first().cutoff_date
+
+    def _claim_run_id(self, cutoff: date | None, replay_of: str | None) -> None:
+        """Allow an id to be used again only to restart the same work, lest that run's be hidden."""
+        own = F.col("run_id") == self.context.run_id
+        earlier = self.workspace.manifests.read(own).unionByName(
+            self.workspace.summaries.read(own).where(F.col("clean_rows") > 0),
+            allowMissingColumns=True,
         )
-        return materialize(runs, "runs")
+        same = F.col("source_run_id").eqNullSafe(replay_of)
+        if replay_of is None:
+            same &= F.col("cutoff_date").eqNullSafe(cutoff)
+        if not earlier.where(~same).isEmpty():
+            raise RunIdInUseError(f"Run id {self.context.run_id} belongs to another run")
 
-    def _link(self, runs: DataFrame, sources: Sources) -> DataFrame:
-        """Stage, deliver and record the runs that have a due date, and close all of them."""
-        first, last = runs.agg(F.min("due_date"), F.max("due_date")).first()
-        if first is None:
-            return self._close(runs)
+    @staticmethod
+    def _look_up(sources: Sources, cutoff: date | None) -> dict:
+        """A cutoff that the calendar lacks means no data; an unreadable date means failure."""
+        if cutoff is None:
+            log.error("The cutoff is not a real year-month-day date")
+            return {"errored": True}
+        found = resolve_cutoffs(filter_calendar(sources.read("cutoff_calendar"), cutoff)).first()
+        if found is None:
+            return {"calendar_rows": 0}
+        if found.due_date is None:
+            log.error("The calendar's due date for %s is unreadable: %r", cutoff, found.due_text)
+            return {"calendar_rows": found.calendar_rows, "errored": True}
+        return {"calendar_rows": found.calendar_rows, "due_date": found.due_date}
+
+    def _single(self, run: dict) -> DataFrame:
+        return one_row(self.spark, schemas.PLANNED_RUNS, **run)
+
+    def _link(
+        self, runs: DataFrame, audience: DataFrame, own: Column, done: DataFrame | None = None
+    ) -> DataFrame:
+        """Stage, deliver, record and close `runs`: those that `own` selects, less those `done`."""
         workspace = self.workspace
-        dated = F.col("due_date").isNotNull()
-        audience = select_due(sources.read("audience_raw"), first, last)
-
         # A restarted run that has begun to deliver keeps its staging, so that the ledger
         # describes the files that were really sent.
-        unsent = runs.where(dated).join(workspace.tries.read(), "run_id", "left_anti")
+        unsent = runs.join(workspace.tries.read(own), "run_id", "left_anti")
         staging.stage(workspace, audience, unsent, self.context.run_id)
-        snapshots = workspace.snapshots.read(runs.where(dated))
-        manifest = workspace.manifests.read(runs.where(dated))
-
-        counted = runs.join(raw_counts(audience), "due_date", "left")
-        counted = counted.withColumn("raw_rows", F.when(dated, F.zeroifnull("raw_rows")))
-        return self._send_and_record(counted, snapshots, manifest, staging.listed_files(manifest))
+        snapshots, manifest = workspace.snapshots.read(own), workspace.manifests.read(own)
+        if done is not None:
+            snapshots = snapshots.join(done, "run_id", "left_anti")
+            manifest = manifest.join(done, "run_id", "left_anti")
+
+        raw_rows = F.when(F.col("due_date").isNotNull(), F.zeroifnull("raw_rows"))
+        counted = runs.drop("raw_rows").join(raw_counts(audience), "due_date", "left")
+        files = staging.listed_files(workspace, manifest)
+        return self._send_and_record(
+            counted.withColumn("raw_rows", raw_rows), snapshots, manifest, files
+        )
 
-    def _replay_stored(self, request: DataFrame) -> DataFrame:
+    def _replay_stored(self, run: dict) -> DataFrame:
         """Replay one run of this workspace from the files that are still on disk."""
-        source = request.select(F.col("source_run_id").alias("run_id"))
-        run_id = F.lit(self.context.run_id)
-        rows = self.workspace.snapshots.read(source).withColumn("run_id", run_id)
-        manifest = staging.recount_files(self.workspace, self.workspace.manifests.read(source))
-        manifest = materialize(manifest.withColumn("run_id", run_id), "manifest")
-        dates = manifest.select("run_id", "cutoff_date", "due_date").distinct()
-        if dates.count() > 1:
+        workspace = self.workspace
+        source = F.col("run_id") == run["source_run_id"]
+        manifest = workspace.manifests.read(source).withColumn("run_id", F.lit(run["run_id"]))
+        dates = manifest.select("cutoff_date", "due_date").distinct().take(2)
+        if not dates:
+            return self._close(self._single(run | {"clean_rows": 0}))
+        if len(dates) > 1:
             raise ValueError("A run that staged several cutoffs cannot be replayed as one")
+
+        manifest = materialize(staging.recount_files(workspace, manifest), "manifest")
         staging.warn_of_mismatches(manifest)
-        runs = request.join(dates, "run_id", "left")
-        return self._send_and_record(runs, rows, manifest, staging.listed_files(manifest))
+        return self._send_and_record(
+            self._single(run | dates[0].asDict()),
+            workspace.snapshots.read(source).withColumn("run_id", F.lit(run["run_id"])),
+            manifest,
+            staging.listed_files(workspace, manifest),
+        )
 
     def _send_and_record(
         self, runs: DataFrame, snapshots: DataFrame, sizes: DataFrame, files: DataFrame
@@ -217,51 +247,45 @@ class LinkJob:
         statuses = self._save_results(deliver(self.workspace, self.runner, sizes, files))
         ledger = record(self.workspace, self.context, snapshots, statuses)
         cleaned = sizes.groupBy("run_id").agg(F.sum("snapshot_rows").alias("clean_rows"))
-        clean_rows = F.when(~self._errored(runs), F.zeroifnull("clean_rows"))
-        runs = runs.join(cleaned, "run_id", "left").withColumn("clean_rows", clean_rows)
-        return self._close(runs, statuses, ledger)
+        clean_rows = F.when(F.col("errored"), None).otherwise(F.zeroifnull("clean_rows"))
+        counted = runs.drop("clean_rows").join(cleaned, "run_id", "left")
+        return self._close(counted.withColumn("clean_rows", clean_rows), statuses, ledger)
 
     def _save_results(self, outcomes: DataFrame) -> DataFrame:
         """Store each campaign's status and log, and return the statuses as stored."""
         results = self.workspace.results.replace(outcomes)
         return results.select("run_id", F.col("campaign_id").cast("long"), "status")
 
-    def _guard(self, runs: DataFrame, work: Callable[[], DataFrame]) -> DataFrame:
-        """Do the work; if it raises, put the runs' failure on record first."""
+    @contextmanager
+    def _closing_on_failure(self, runs: DataFrame) -> Iterator[None]:
         try:
-            return work()
+            yield
         except Exception:
-            self._close_failed(runs)
+            self._close(runs.withColumn("errored", F.lit(True)))
             raise
 
-    def _close_failed(self, runs: DataFrame) -> DataFrame:
-        return self._close(runs.withColumn("errored", F.lit(True)))
-
     def _close(
         self, runs: DataFrame, statuses: DataFrame | None = None, ledger: DataFrame | None = None
     ) -> DataFrame:
-        """Store the runs' metrics and, as the sign that they are over, their summaries."""
+        """Store and return the runs' summaries. Their metrics go last, as the sign of the end."""
         workspace, context = self.workspace, self.context
         ended_at = context.clock + timedelta(seconds=time.monotonic() - self._began)
-        blank = empty_rows(workspace.spark, schemas.SUMMARY).drop(*run_ops.TALLIES)
-        ended = blank.unionByName(runs, allowMissingColumns=True).withColumns(
+        ended = runs.withColumns(
             {
                 "started_at": F.lit(context.clock),
                 "ended_at": F.lit(ended_at),
                 "is_replay": F.col("source_run_id").isNotNull(),
-                "errored": self._errored(runs),
-                "run_mode": F.lit(context.mode).cast("string"),
-                "run_note": F.lit(context.note).cast("string"),
-                "run_user": F.lit(context.user).cast("string"),
+                "errored": F.col("errored").eqNullSafe(True),
+                "run_mode": F.lit(context.mode),
+                "run_note": F.lit(context.note),
+                "run_user": F.lit(context.user),
                 "target_table": F.lit(workspace.ledger.path),
             }
         )
         if statuses is None:
-            statuses = empty_rows(workspace.spark, schemas.DELIVERIES)
-            ledger = empty_rows(workspace.spark, schemas.LEDGER)
-        workspace.metrics.replace(run_ops.metrics(ended, context))
-        return workspace.summaries.replace(run_ops.summarize(ended, statuses, ledger))
-
-    @staticmethod
-    def _errored(runs: DataFrame) -> Column:
-        return F.col("errored") if "errored" in runs.columns else F.lit(False)
+            statuses = empty_rows(self.spark, schemas.DELIVERIES)
+            ledger = empty_rows(self.spark, schemas.LEDGER)
+        summaries = workspace.summaries.replace(run_ops.summarize(ended, statuses, ledger))
+        metrics = run_ops.metrics(summaries, context)
+        workspace.metrics.replace(metrics.withColumn("log_path", F.lit(context.log_path)))
+        return summaries

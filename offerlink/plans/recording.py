@@ -8,7 +8,7 @@ from offerlink.context import RunContext
 from offerlink.operators import ledger as ledger_ops
 from offerlink.operators.staged import DELIVERY
 from offerlink.sources.folders import materialize
-from offerlink.sources.tables import empty_rows
+from offerlink.sources.frames import empty_rows
 from offerlink.sources.workspace import Workspace
 
 
@@ -27,7 +27,9 @@ def record(
     return workspace.ledger.replace(valid)
 
 
-def record_undelivered(workspace: Workspace, context: RunContext, snapshots: DataFrame) -> DataFrame:
+def record_undelivered(
+    workspace: Workspace, context: RunContext, snapshots: DataFrame
+) -> DataFrame:
     """Record runs whose statuses are not known yet, and report the effect on every stored run."""
     before = workspace.ledger.read()
     written = record(workspace, context, snapshots, empty_rows(workspace.spark, schemas.DELIVERIES))
@@ -46,9 +48,11 @@ def screen_snapshots(workspace: Workspace, snapshots: DataFrame) -> tuple[DataFr
 def merge_increment(workspace: Workspace, increment: DataFrame) -> None:
     """Upsert ledger rows into the current links. Only the due dates they touch are rewritten."""
     table = workspace.current_links
-    touched = materialize(increment.select("due_date").distinct(), "touched")
-    candidates = table.read(touched).unionByName(increment.select(schemas.CURRENT_LINKS.names))
-    table.replace(ledger_ops.latest_links(candidates), touched)
+    # One value per calendar day at most. As a literal list it also prunes the stored files.
+    touched = increment.agg(F.collect_set("due_date")).first()[0]
+    stored = table.read(F.col("due_date").isin(touched))
+    candidates = stored.unionByName(increment.select(schemas.CURRENT_LINKS.names))
+    table.replace(ledger_ops.latest_links(candidates))
 
 
 def merge_ledger(workspace: Workspace, ledger: DataFrame, increments: int = 2) -> DataFrame:
@@ -67,7 +71,7 @@ def merge_ledger(workspace: Workspace, ledger: DataFrame, increments: int = 2) -
 
 
 def repair_statuses(workspace: Workspace, ledger: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Store the ledger with its unknown statuses filled in, and report on the rows that were open."""
+    """Store the ledger with its unknown statuses filled in, and report on the open rows."""
     found = ledger_ops.open_rows(ledger, "open_rows").join(statuses, DELIVERY, "left")
     found = materialize(found, "open")
     corrected = workspace.ledger.replace(ledger_ops.fill_statuses(ledger, found))

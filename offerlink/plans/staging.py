@@ -4,19 +4,22 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerlink import schemas
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.operators import staged
 from offerlink.operators.audience import campaign_manifest, clean_audiences
+from offerlink.operators.joins import look_up
 from offerlink.operators.staged import DELIVERY
-from offerlink.sources.campaign_files import CampaignFiles, campaign_folder
-from offerlink.sources.folders import fresh_path, materialize
-from offerlink.sources.tables import empty_rows
+from offerlink.sources.campaign_files import BY_CUTOFF, CampaignFiles, campaign_folder
+from offerlink.sources.folders import fresh_name, materialize
+from offerlink.sources.frames import pad
 from offerlink.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+EXPORTS = "campaign_files"
 MAX_INLINE_BYTES = 32 * 1024 * 1024
 
 
@@ -33,21 +36,22 @@ def stage(workspace: Workspace, audience: DataFrame, runs: DataFrame, label: str
     changes meanwhile. Staging a run id again replaces that run's staging and no other.
     """
     snapshots = save_snapshots(workspace, audience, runs)
-    files = new_export(workspace, label)
+    export_name = fresh_name(label)
+    files = export(workspace, export_name)
     files.write(snapshots)
     manifest = (
         campaign_manifest(snapshots, ["run_id", "cutoff_date", "due_date"])
         .join(files.count_records(), files.layout.names, "left")
-        .withColumn("export_folder", F.lit(files.root))
+        .withColumn("export", F.lit(export_name))
     )
     manifest = workspace.manifests.replace(manifest, runs)
     warn_of_mismatches(manifest)
     return manifest
 
 
-def new_export(workspace: Workspace, label: str) -> CampaignFiles:
-    """A place for campaign files that leaves every earlier export as it is."""
-    return CampaignFiles(workspace.spark, fresh_path(workspace.path("campaign_files"), label))
+def export(workspace: Workspace, name: str, layout: StructType = BY_CUTOFF) -> CampaignFiles:
+    """The campaign files that the workspace keeps under a name."""
+    return CampaignFiles(workspace.spark, workspace.path(f"{EXPORTS}/{name}"), layout)
 
 
 def warn_of_mismatches(manifest: DataFrame) -> None:
@@ -57,22 +61,19 @@ def warn_of_mismatches(manifest: DataFrame) -> None:
         log.warning("%d campaign files do not match their snapshot's row count", differing)
 
 
-def listed_files(manifest: DataFrame) -> DataFrame:
+def listed_files(workspace: Workspace, manifest: DataFrame) -> DataFrame:
     """The manifest's files that were found on disk, with the `folder` of each."""
-    folder = campaign_folder(F.col("export_folder")).alias("folder")
-    return manifest.where(F.col("file_records").isNotNull()).select(*DELIVERY, "file_name", folder)
+    folder = campaign_folder(F.concat_ws("/", F.lit(workspace.path(EXPORTS)), "export"))
+    found = manifest.where(F.col("file_records").isNotNull())
+    return found.select(*DELIVERY, "file_name", folder.alias("folder"))
 
 
 def recount_files(workspace: Workspace, manifest: DataFrame) -> DataFrame:
-    """An earlier manifest with `file_records` counted afresh; null where a file is gone."""
-    counts = empty_rows(workspace.spark, schemas.MANIFEST)
-    key = ["export_folder", "cutoff_date", "campaign_id"]
-    counts = counts.select(*key, "file_records")
-    # One folder per call of `stage`, however many runs and campaigns it held.
-    for (root,) in manifest.select("export_folder").distinct().collect():
-        found = CampaignFiles(workspace.spark, root).count_records()
-        counts = counts.unionByName(found.withColumn("export_folder", F.lit(root)))
-    return manifest.drop("file_records").join(counts, key, "left")
+    """One earlier run's manifest with `file_records` counted afresh; null where a file is gone."""
+    name, cutoff = manifest.select("export", "cutoff_date").first()
+    files = export(workspace, name)
+    counts = files.count_records().where(F.col("cutoff_date") == cutoff)
+    return manifest.drop("file_records").join(counts, files.layout.names, "left")
 
 
 def repair_files(
@@ -88,23 +89,22 @@ def repair_files(
     """
     report = materialize(staged.compare_accounts(snapshots, staged_files), "comparison")
     broken = report.where(F.col("action") == "rebuilt").select(DELIVERY)
-    rows = snapshots.join(broken, DELIVERY, "left_semi")
+    rows = look_up(snapshots, broken, DELIVERY)
     sizes = staged.file_sizes(rows).withColumn("file_no", F.monotonically_increasing_id())
     sizes = materialize(sizes, "sizes")
     fits = F.col("file_bytes") <= max_inline_bytes
 
-    rebuilt = staged.render_files(snapshots.join(sizes.where(fits), DELIVERY, "left_semi"))
+    rebuilt = staged.render_files(look_up(snapshots, sizes.where(fits), DELIVERY))
     large = sizes.where(~fits)
     if not large.isEmpty():
-        root = fresh_path(workspace.path("campaign_files"), "repair")
-        pieces = CampaignFiles(workspace.spark, root, schemas.columns(file_no=schemas.LONG))
-        pieces.write(snapshots.join(large, DELIVERY))
-        folder = campaign_folder(F.lit(root), pieces.layout).alias("folder")
+        pieces = export(workspace, fresh_name("repair"), schemas.columns(file_no=schemas.LONG))
+        pieces.write(look_up(snapshots, large, DELIVERY))
+        folder = campaign_folder(F.lit(pieces.root), pieces.layout).alias("folder")
         rebuilt = rebuilt.unionByName(large.select(*DELIVERY, folder), allowMissingColumns=True)
 
     file_name = campaign_file_name(F.col("campaign_id")).alias("file_name")
-    kept = staged_files.join(broken.select("run_id", file_name), ["run_id", "file_name"], "left_anti")
-    kept = kept.withColumn("folder", F.lit(None).cast("string"))
-    rebuilt = rebuilt.select("*", file_name).drop("campaign_id")
-    workspace.repaired_files.replace(kept.unionByName(rebuilt, allowMissingColumns=True))
+    replaced = broken.select("run_id", file_name)
+    kept = pad(staged_files.join(replaced, replaced.columns, "left_anti"), schemas.REPAIRED_FILES)
+    rebuilt = pad(rebuilt.select("*", file_name), schemas.REPAIRED_FILES)
+    workspace.repaired_files.replace(kept.unionByName(rebuilt))
     return report

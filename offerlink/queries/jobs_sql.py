@@ -56,8 +56,9 @@ campaigns AS (
     FROM staged_snapshots
     WHERE run_id IN (SELECT run_id FROM link_runs WHERE ended_at IS NULL)
     GROUP BY run_id, campaign_id
-), done AS (SELECT DISTINCT run_id, campaign_id, true AS kept FROM job_attempts WHERE {succeeded()}),
-actions AS (
+), done AS (
+    SELECT DISTINCT run_id, campaign_id, true AS kept FROM job_attempts WHERE {succeeded()}
+), actions AS (
     SELECT *, CASE WHEN kept THEN 'kept' WHEN csv_text IS NULL THEN 'no_file' ELSE 'sent' END
               AS action
     FROM campaigns

@@ -43,6 +43,11 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.describe_batches(ledger.assign_batches(rows))
 
 
+def ledger_insert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger as JSON insert requests of at most 1,000 rows each."""
+    return inserts.insert_requests(Sources(spark, data_dir).read("link_ledger"))
+
+
 def batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's inserted rows, worked out from the warehouse's replies to its batches."""
     return inserts.batch_accounting(Sources(spark, data_dir).read("insert_replies"))
@@ -96,6 +101,12 @@ def ledger_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.coverage(sources.read("audience_raw"), sources.read("link_ledger"))
 
 
+def withdrawn_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successful links whose offer the source has since withdrawn."""
+    sources = Sources(spark, data_dir)
+    return ledger_reports.withdrawn_links(sources.read("audience_raw"), sources.read("link_ledger"))
+
+
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that several runs linked to one campaign for the same invoice."""
     return ledger_reports.repeated_deliveries(Sources(spark, data_dir).read("link_ledger"))

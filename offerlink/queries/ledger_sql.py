@@ -154,6 +154,14 @@ FROM offers AS o FULL JOIN entries AS e USING (due_date, campaign_id, account_id
 GROUP BY ALL
 """
 
+WITHDRAWN_LINKS = f"""
+WITH {_LINKED}, {OFFERS}
+SELECT due_date, campaign_id, account_id, max(collected_at) AS linked_at
+FROM linked ANTI JOIN offers USING (due_date, campaign_id, account_id)
+WHERE due_date IN (SELECT due_date FROM audience_raw)
+GROUP BY ALL
+"""
+
 REPEATED_DELIVERIES = f"""
 WITH {_LINKED}
 SELECT due_date, campaign_id, account_id, count(DISTINCT run_id) AS runs,

@@ -53,6 +53,11 @@ def report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recipients, subject and text of the message that reports each finished run."""
+    return runs.notifications(_finished_with_inserted(Sources(spark, data_dir)), CONTEXT)
+
+
 def append_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a metrics record for every finished run, and return the records as stored."""
     table = Workspace.scratch(spark).metrics

@@ -57,6 +57,18 @@ SELECT run_id, coalesce(clean_rows, 0) AS processed_rows, coalesce(n, 0) AS inse
 FROM link_runs LEFT JOIN inserted USING (run_id) WHERE ended_at IS NOT NULL
 """
 
+RUN_NOTIFICATIONS = f"""
+WITH {_RUNS}
+SELECT run_id, CASE exit_code WHEN 0 THEN 'subscribers' ELSE 'operators' END AS recipients,
+       'campaign_links: ' || status AS subject,
+       concat_ws(chr(10), 'Run: ' || run_id, 'Started: ' || strftime(local_start, '%H:%M:%S'),
+                 'Ended: ' || strftime({local("ended_at")}, '%H:%M:%S'),
+                 'Elapsed: ' || coalesce(elapsed, '-'), 'Audience: ' || audience_text,
+                 'Processed: ' || processed_rows, 'Inserted: ' || inserted_rows,
+                 'Ignored: ' || ignored_rows) AS body
+FROM runs JOIN ({REPORT_COUNTS}) USING (run_id)
+"""
+
 APPEND_RUN_METRICS = f"""
 WITH {_RUNS}
 SELECT run_id, 'campaign_links' AS automation, 'AUDIENCE_ENGINE' AS script, status, elapsed,

@@ -14,11 +14,11 @@ from offerlink.sources.workspace import Workspace
 
 def extract_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every cutoff's snapshot and campaign files, and return the manifest of files."""
-    sources = Sources(spark, data_dir)
+    sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)
     manifest = staging.stage(
-        Workspace.scratch(spark), sources.read("audience_raw"), _all_cutoffs(sources), CONTEXT.run_id
+        workspace, sources.read("audience_raw"), _all_cutoffs(sources), CONTEXT.run_id
     )
-    return manifest.drop("run_id", "export_folder")
+    return manifest.drop("run_id", "export")
 
 
 def audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def export_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every cutoff's campaign files, and return the accounts as read back from them."""
     sources = Sources(spark, data_dir)
     cutoffs = due_dates(sources.read("cutoff_calendar"))
-    files = staging.new_export(Workspace.scratch(spark), CONTEXT.run_id)
+    files = staging.export(Workspace.scratch(spark), CONTEXT.run_id)
     files.write(audience.clean_audiences(sources.read("audience_raw"), cutoffs))
     return files.read_accounts()
 

@@ -17,7 +17,7 @@ def stream_clean_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, streams = _open(spark, data_dir)
     cutoffs = due_dates(sources.read("cutoff_calendar"))
     streams.clean_audience(sources.stream("audience_raw"), cutoffs).awaitTermination()
-    return streams.live_snapshot()
+    return streams.workspace.live_snapshot.read()
 
 
 def stream_campaign_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,17 @@ INPUTS = {
     "insert_replies": INSERT_REPLIES,
 }
 
+PLANNED_RUNS = columns(
+    run_id=TEXT,
+    cutoff_text=TEXT,
+    source_run_id=TEXT,
+    cutoff_date=DATE,
+    due_date=DATE,
+    errored=BOOLEAN,
+    calendar_rows=LONG,
+    raw_rows=LONG,
+    clean_rows=LONG,
+)
 MANIFEST = columns(
     run_id=TEXT,
     cutoff_date=DATE,
@@ -108,7 +119,7 @@ MANIFEST = columns(
     file_name=TEXT,
     snapshot_rows=LONG,
     file_records=LONG,
-    export_folder=TEXT,
+    export=TEXT,
 )
 TRIES = columns(
     run_id=TEXT,

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from offerlink import schemas
 from offerlink.functions.account_csv import count_records, decode_account, split_records
 from offerlink.sources import folders
-from offerlink.sources.tables import empty_rows
+from offerlink.sources.frames import empty_rows
 
 BY_CUTOFF = schemas.columns(cutoff_date=schemas.DATE, campaign_id=schemas.LONG)
 RECORDS_PER_PIECE = 500_000

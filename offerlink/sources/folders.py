@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def fresh_path(parent: str, label: str) -> str:
-    """A path under `parent` that nothing has used yet."""
-    return f"{parent.rstrip('/')}/{re.sub(r'[^0-9A-Za-z_]+', '-', label)}-{uuid4().hex[:12]}"
+def fresh_name(label: str) -> str:
+    """A folder name that starts like the label and that nothing has used yet."""
+    return f"{re.sub(r'[^0-9A-Za-z]+', '_', label).strip('_')[:64]}-{uuid4().hex[:12]}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,7 +24,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlink-"))
         root = context.getCheckpointDir()
-    return fresh_path(root, label)
+    return f"{root.rstrip('/')}/{fresh_name(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

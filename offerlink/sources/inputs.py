@@ -5,29 +5,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from offerlink import schemas
 from offerlink.sources.folders import exact_glob
-
-
-class MissingColumnsError(ValueError):
-    """A table lacks columns that its declared schema has."""
-
-
-def require_columns(rows: DataFrame, schema: StructType, table: str) -> None:
-    """Raise unless the rows have every declared column."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in schema.names if name.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"{table} has no column {', '.join(missing)}")
-
-
-def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Exactly the declared columns, in their order and types."""
-    require_columns(rows, schema, table)
-    return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+from offerlink.sources.frames import conform, require_columns
 
 
 @dataclass(frozen=True)

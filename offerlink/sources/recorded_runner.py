@@ -1,5 +1,7 @@
 """Runners that answer from a table of recorded replies, to rehearse a job without sending."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,18 +35,18 @@ def removal_runner(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Run
 
 
 def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> Runner:
-    """The replies are joined to the deliveries, at most `max_attempts` to each."""
-    reply = F.struct("attempt_no", "status", log.alias("log"))
+    """The replies are joined to the deliveries, as a JSON object of at most `max_attempts`."""
+    reply = F.struct("attempt_no", F.array("status", log))
     options = (
         replies.where(F.col("attempt_no").between(1, max_attempts))
         .groupBy(key)
-        .agg(F.collect_set(reply).alias("options"))
+        .agg(F.to_json(F.map_from_entries(F.collect_set(reply))).alias("options"))
     )
 
     def answer(delivery: Delivery) -> tuple[str | None, str | None]:
-        for recorded in delivery.options or ():
-            if recorded["attempt_no"] == delivery.attempt_no:
-                return recorded["status"], recorded["log"]
-        raise LookupError(f"no reply to try {delivery.attempt_no}")
+        recorded = json.loads(delivery.options or "{}").get(str(delivery.attempt_no))
+        if recorded is None:
+            raise LookupError(f"no reply to try {delivery.attempt_no}")
+        return tuple(recorded)
 
     return Runner(answer, RetryPolicy(max_attempts, pause_seconds=0), options=options)

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlink.sources import folders
-from offerlink.sources.inputs import conform
-
-
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with the given columns."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+from offerlink.sources.frames import conform, empty_rows
 
 
 class _Load(NamedTuple):
@@ -53,23 +47,29 @@ class Table:
         """Create the table if it is absent. An existing one keeps its rows."""
         folders.make_folder(self.spark, f"{self.path}/commits")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of those in `keys`. An absent table is empty."""
+    def is_new(self) -> bool:
+        """Whether nothing has been written to the table yet."""
+        return not self._loads()
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key columns meet `where`. An absent table is empty."""
         loads = self._loads()
         newest_copy = max((n for n, load in enumerate(loads) if load.kind == "copy"), default=0)
         loads = loads[newest_copy:]
         replacing = [load for load in loads if load.kind == "replace"]
         if not replacing:
-            return self._only(self._scan("rows", loads), keys).drop("load")
+            return self._scan("rows", loads, where).drop("load")
 
-        newest = self._only(self._scan("keys", replacing), keys).groupBy(self.key)
+        newest = self._scan("keys", replacing, where).groupBy(self.key)
         newest = newest.agg(F.max("load").alias("since"))
-        # At most one name per load. Loads that hold nothing current are never opened.
+        # At most one name per load. Loads that hold nothing wanted are never opened.
         current = {row.since for row in newest.select("since").distinct().collect()}
         loads = [load for load in loads if load.kind != "replace" or load.name in current]
-        rows = self._only(self._scan("rows", loads), keys).alias("own")
-        hidden = [*self._same_key(), F.col("load") < F.col("since")]
-        return rows.join(newest.alias("other"), hidden, "left_anti").drop("load")
+        rows = self._scan("rows", loads, where)
+        if current:
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+            rows = rows.join(newest, [*same_key, rows.load < newest.since], "left_anti")
+        return rows.drop("load")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Make `rows` the only rows of their keys, and return them as stored.
@@ -102,7 +102,7 @@ class Table:
         self._write(rows, load, {"mapreduce.fileoutputcommitter.algorithm.version": "2"})
 
     def compact(self) -> None:
-        """Copy the current rows into one load, where later reads start. Run it with no other writer."""
+        """Copy the current rows into one load, where later reads start. Stop writers first."""
         load = self._next_load(self._loads(), "copy")
         self._write(self.read().hint("rebalance"), load)
         self._commit(load)
@@ -127,19 +127,11 @@ class Table:
     def _folder(self, part: str, load: _Load) -> str:
         return f"{self.path}/{part}/load={load.name}"
 
-    def _scan(self, part: str, loads: list[_Load]) -> DataFrame:
+    def _scan(self, part: str, loads: list[_Load], where: Column | None = None) -> DataFrame:
         names = self.key if part == "keys" else self.schema.names
         schema = StructType([self.schema[name] for name in names]).add("load", "string")
         if not loads:
             return empty_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*[self._folder(part, load) for load in loads])
-
-    def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        if keys is None:
-            return rows
-        wanted = keys.select(self.key).alias("other")
-        return rows.alias("own").join(wanted, self._same_key(), "left_semi")
-
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.key]
+        rows = reader.parquet(*[self._folder(part, load) for load in loads])
+        return rows if where is None else rows.where(where)

@@ -39,6 +39,7 @@ class Workspace:
         self.query_quarantine = table("query_quarantine", schemas.QUERY_QUARANTINE, "query_id")
         self.reach = table("reach", schemas.REACH_SKETCHES, "campaign_id", "due_month")
 
+        self.live_snapshot = table("live_snapshot", schemas.LIVE_SNAPSHOT, "due_date")
         self.volumes = table("volumes", schemas.CAMPAIGN_VOLUMES, "due_date", "campaign_id")
         self.states = table("delivery_states", schemas.DELIVERY_STATES, "run_id", "campaign_id")
         self.failure_hours = table("failure_hours", schemas.FAILURE_HOURS, "hour_start")

@@ -22,7 +22,8 @@ from offerlink.operators import staged
 from offerlink.operators.dispatch import Runner
 from offerlink.plans.delivery import deliver_staged
 from offerlink.sources import folders
-from offerlink.sources.tables import Table, empty_rows
+from offerlink.sources.frames import empty_rows
+from offerlink.sources.tables import Table
 from offerlink.sources.workspace import Workspace
 
 _STATE_ON_DISK = {
@@ -46,20 +47,31 @@ class Streams:
         self.interval = interval
 
     def clean_audience(self, audience: DataFrame, cutoffs: DataFrame) -> StreamingQuery:
-        """Append each cutoff's cleaned pairs to the live snapshot, each the first time it is seen."""
-        pairs = audience_ops.clean_audiences(audience, folders.materialize(cutoffs, "cutoffs"))
-        return self._append(pairs.select(schemas.LIVE_SNAPSHOT.names), "live_snapshot")
+        """Append each cutoff's cleaned pairs to `workspace.live_snapshot`, once each.
 
-    def live_snapshot(self) -> DataFrame:
-        """What `clean_audience` has stored so far."""
-        return self._appended("live_snapshot", schemas.LIVE_SNAPSHOT)
+        The audience is too large to hold a second time as stream state. Each batch is reduced to
+        its distinct pairs and checked against the stored rows of the due dates it touches. A
+        repeated batch thus finds nothing new.
+        """
+        table = self.workspace.live_snapshot
+        cutoffs = folders.materialize(cutoffs, "cutoffs")
+
+        def append_new(batch: DataFrame, _: int) -> None:
+            pairs = audience_ops.clean_audiences(batch, cutoffs)
+            if not table.is_new():
+                touched = batch.agg(F.collect_set("due_date")).first()[0]
+                stored = table.read(F.col("due_date").isin(touched))
+                pairs = audience_ops.unseen_pairs(pairs, stored)
+            table.append(pairs.sortWithinPartitions("due_date"))
+
+        return self._each_batch(audience, "live_snapshot", append_new)
 
     def campaign_volumes(self, audience: DataFrame) -> StreamingQuery:
         """Keep `workspace.volumes` at the number of rows loaded per due date and campaign."""
         return self._upsert(audience_ops.campaign_volumes(audience), self.workspace.volumes)
 
     def dispatch_files(self, staged_files: DataFrame, runner: Runner) -> StreamingQuery:
-        """Deliver each campaign file as it lands, and keep its outcome in `workspace.deliveries`."""
+        """Deliver each campaign file as it lands; outcomes go to `workspace.deliveries`."""
 
         def deliver_batch(files: DataFrame, _: int) -> None:
             deliveries = staged.distinct_campaigns(staged.campaign_files(files))
@@ -70,7 +82,7 @@ class Streams:
     def append_ledger(
         self, snapshots: DataFrame, statuses: DataFrame, context: RunContext
     ) -> StreamingQuery:
-        """Append staged rows to the ledger with their job status, and invalid ones to the rejects."""
+        """Append staged rows with their status to the ledger, and invalid ones to the rejects."""
         rows = ledger_ops.build_rows(snapshots, folders.materialize(statuses, "statuses"), context)
 
         def append_batch(batch: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,6 @@ All content, the corrupted CSV and JSON included, is made up for the tests.
 """
 
 import json
-from datetime import timedelta
 from random import Random
 
 from tests.support import day, utc
@@ -202,7 +201,8 @@ def _page(random: Random, page_id: int) -> tuple:
     if random.random() < 0.06:
         payload = random.choice(NOT_OBJECTS)
     status = 500 if random.random() < 0.02 else 200
-    return page_id, random.randrange(50), random.choice([None, *tokens]), INSTANTS[0], status, payload
+    query_id, request_token = random.randrange(50), random.choice([None, *tokens])
+    return page_id, query_id, request_token, INSTANTS[0], status, payload
 
 
 def _insert_body(random: Random) -> str | None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from offerlink import Sources, Workspace
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import CallLog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,12 +47,26 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def data_dir(request, data_root) -> str:
+    """Each set of input tables in turn."""
+    if request.param == "generated":
+        return str(data_root / "sf0.01")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     """An empty workspace."""
     return Workspace(spark, str(tmp_path / "workspace"))
 
 
+@pytest.fixture
+def call_log(tmp_path) -> CallLog:
+    """A record of the handler calls that the test causes."""
+    return CallLog(tmp_path / "calls")
+
+
 @pytest.fixture
 def make_sources(spark, tmp_path_factory):
     """Write the given rows as input tables; those not named are empty."""

@@ -1,8 +1,11 @@
 """Helpers for building small tables and reading results."""
 
+import json
+import time
 from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offerlink import schemas
+from offerlink import RetryPolicy, Runner, schemas
 
 
 def day(text: str) -> date:
@@ -59,3 +62,36 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(
         rows._jdf.queryExecution(), "formatted"
     )
+
+
+class CallLog:
+    """Lets a handler in a Python worker leave a record of each call for the test to read."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+        folder.mkdir()
+
+    def runner(self, answer=None, seconds: float = 0, max_attempts: int = 3, **settings) -> Runner:
+        """A runner whose calls take `seconds` and end as `answer` says, by default in success."""
+        folder = self.folder
+
+        def handler(delivery):
+            began = time.time()
+            time.sleep(seconds)
+            pieces = sorted(Path(delivery.folder).iterdir()) if delivery.folder else []
+            content = delivery.csv_text or "".join(piece.read_text() for piece in pieces)
+            call = delivery._asdict() | {"began": began, "ended": time.time(), "content": content}
+            (folder / uuid4().hex).write_text(json.dumps(call))
+            return answer(delivery) if answer else ("SUCCEEDED", "done")
+
+        return Runner(handler, RetryPolicy(max_attempts, pause_seconds=0), **settings)
+
+    @property
+    def calls(self) -> list[dict]:
+        """All calls so far, earliest first."""
+        calls = [json.loads(file.read_text()) for file in self.folder.iterdir()]
+        return sorted(calls, key=lambda call: call["began"])
+
+    def count(self, field: str) -> Counter:
+        """How often the handler saw each value of a field."""
+        return Counter(call[field] for call in self.calls)

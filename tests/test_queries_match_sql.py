@@ -43,13 +43,6 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
-def data_dir(request) -> str:
-    if request.param == "generated":
-        return str(request.getfixturevalue("data_root") / "sf0.01")
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_query_matches_sql(spark, data_dir, query, statement):
     with duckdb.connect() as database:
