@@ -98,9 +98,9 @@ def month_changes(audience: DataFrame) -> DataFrame:
 
     Each membership is counted in its own month and again, as last month's, in the following one.
     """
-    offers = offer_rows(audience)
     memberships = (
-        offers.groupBy("campaign_id", "account_id")
+        offer_rows(audience)
+        .groupBy("campaign_id", "account_id")
         .agg(F.collect_set(month_of(F.col("due_date"))).alias("months"))
         .select("campaign_id", "months", F.explode("months").alias("month"))
         .groupBy("campaign_id", "month")
@@ -109,15 +109,16 @@ def month_changes(audience: DataFrame) -> DataFrame:
             F.count_if(F.array_contains("months", F.add_months("month", -1))).alias("stayed"),
         )
     )
+    memberships = materialize(memberships, "memberships")
     both_months = F.stack(
         F.lit(2),
         *(F.col("month"), F.col("members"), F.col("stayed"), F.lit(None)),
         *(F.add_months("month", 1), F.lit(None), F.lit(None), F.col("members")),
     ).alias("due_month", "members", "stayed", "before")
-    last_due_date = offers.select(F.max("due_date")).scalar()
+    last_month = memberships.select(F.max("month")).scalar()
     return (
         memberships.select("campaign_id", both_months)
-        .where(F.col("due_month") <= last_due_date)
+        .where(F.col("due_month") <= last_month)
         .groupBy("campaign_id", "due_month")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("members", "stayed", "before")])
         .select(

@@ -1,5 +1,7 @@
 """Delivering files to the runner, with every try on record."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from offerlink.operators.dispatch import Runner
 from offerlink.operators.staged import DELIVERY
 from offerlink.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+REMOVAL = ["removal_id"]
 SKIPPED = "SKIPPED"
 
 
@@ -22,12 +27,11 @@ def deliver(
     without a call. One whose last try is already stored is not sent again, so a stopped job can
     simply be restarted. Outcomes come from the stored tries: reading them calls no handler.
     """
-    wanted = deliveries.select(DELIVERY)
-    pending = dispatch.unfinished(wanted, workspace.tries.read(), DELIVERY)
-    ready = dispatch.with_lanes(pending, runner.max_concurrent).join(sendable(files), DELIVERY)
-    key = _idempotency_key("link", *DELIVERY)
-    workspace.tries.journal(dispatch.call_handler(ready.select("*", key), runner))
-    return dispatch.with_outcomes(deliveries, workspace.tries.read(), DELIVERY)
+    earlier = _earlier_tries(workspace, deliveries, "run_id")
+    pending = dispatch.unfinished(deliveries.select(DELIVERY), earlier, DELIVERY)
+    ready = dispatch.with_lanes(pending, runner.max_concurrent).join(_sendable(files), DELIVERY)
+    tries = _send(workspace, runner, ready.select("*", _idempotency_key("link", DELIVERY)))
+    return dispatch.with_outcomes(deliveries, earlier.unionByName(tries), DELIVERY)
 
 
 def deliver_staged(
@@ -46,25 +50,40 @@ def deliver_removals(workspace: Workspace, runner: Runner, removal_files: DataFr
     A list without a name or without content is skipped. Removals belong to no run, so each has a
     lane of its own.
     """
-    removal = ["removal_id"]
     present = ~is_blank(F.col("file_name")) & F.col("csv_text").isNotNull()
-    pending = dispatch.unfinished(removal_files.where(present), workspace.tries.read(), removal)
-    lane = F.hash(*removal).alias("lane")
-    ready = pending.select("*", _idempotency_key("remove", *removal), lane)
-    workspace.tries.journal(dispatch.call_handler(ready, runner))
+    earlier = _earlier_tries(workspace, removal_files, "removal_id")
+    ready = dispatch.unfinished(removal_files.where(present), earlier, REMOVAL).select(
+        "*", _idempotency_key("remove", REMOVAL), F.hash("removal_id").alias("lane")
+    )
+    tries = _send(workspace, runner, ready)
 
     records = F.when(present, count_records(F.col("csv_text"))).alias("records")
-    counted = removal_files.select(*removal, records)
+    counted = removal_files.select(*REMOVAL, records)
+    outcomes = dispatch.with_outcomes(counted, earlier.unionByName(tries), REMOVAL)
     outcome = F.when(F.col("records").isNull(), SKIPPED).otherwise(F.col("status"))
-    outcomes = dispatch.with_outcomes(counted, workspace.tries.read(), removal)
     return workspace.removals.replace(outcomes.withColumn("outcome", outcome))
 
 
-def sendable(files: DataFrame) -> DataFrame:
+def _send(workspace: Workspace, runner: Runner, ready: DataFrame) -> DataFrame:
+    """Call the handler in exactly one Spark action, and return the tries as stored."""
+    if workspace.spark.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("spark.speculation is on, so a slow delivery may be sent twice at once")
+    return workspace.tries.journal(dispatch.call_handler(ready, runner))
+
+
+def _earlier_tries(workspace: Workspace, wanted: DataFrame, column: str) -> DataFrame:
+    """The stored tries in the range of the wanted ids, which lets the scan skip other runs."""
+    if workspace.tries.is_new():
+        return workspace.tries.read()
+    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+    return workspace.tries.read(F.col(column).between(lowest, highest))
+
+
+def _sendable(files: DataFrame) -> DataFrame:
     """The campaign files that have content, inline or in a folder. An empty file counts."""
     content = [name for name in ("csv_text", "folder") if name in files.columns]
     return files.where(F.coalesce(*content).isNotNull()).select(*DELIVERY, "file_name", *content)
 
 
-def _idempotency_key(job: str, *key: str) -> Column:
+def _idempotency_key(job: str, key: list[str]) -> Column:
     return F.concat_ws("/", F.lit(job), *key).alias("idempotency_key")

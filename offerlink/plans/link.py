@@ -142,7 +142,7 @@ class LinkJob:
         rows = look_up(snapshots, stopped, ["run_id"])
         files = look_up(staged.campaign_files(staged_files), stopped, ["run_id"])
         campaigns = (
-            staged.distinct_campaigns(rows)
+            look_up(staged.distinct_campaigns(snapshots), stopped, ["run_id"])
             .join(delivery_statuses(attempts, max_attempts=None), DELIVERY, "left")
             .select(*DELIVERY, F.col("status").eqNullSafe(SUCCEEDED).alias("kept"))
         )

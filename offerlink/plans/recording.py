@@ -9,6 +9,7 @@ from offerlink.operators import ledger as ledger_ops
 from offerlink.operators.staged import DELIVERY
 from offerlink.sources.folders import materialize
 from offerlink.sources.frames import empty_rows
+from offerlink.sources.tables import Table
 from offerlink.sources.workspace import Workspace
 
 
@@ -48,11 +49,18 @@ def screen_snapshots(workspace: Workspace, snapshots: DataFrame) -> tuple[DataFr
 def merge_increment(workspace: Workspace, increment: DataFrame) -> None:
     """Upsert ledger rows into the current links. Only the due dates they touch are rewritten."""
     table = workspace.current_links
-    # One value per calendar day at most. As a literal list it also prunes the stored files.
-    touched = increment.agg(F.collect_set("due_date")).first()[0]
-    stored = table.read(F.col("due_date").isin(touched))
-    candidates = stored.unionByName(increment.select(schemas.CURRENT_LINKS.names))
-    table.replace(ledger_ops.latest_links(candidates))
+    stored = rows_of_same_due_dates(table, increment)
+    table.replace(ledger_ops.latest_links(stored.unionByName(increment.select(stored.columns))))
+
+
+def rows_of_same_due_dates(table: Table, rows: DataFrame) -> DataFrame:
+    """What the table holds for the due dates in `rows`.
+
+    The dates, one per calendar day at most, become a literal list that prunes the stored files.
+    """
+    if table.is_new():
+        return table.read()
+    return table.read(F.col("due_date").isin(rows.agg(F.collect_set("due_date")).first()[0]))
 
 
 def merge_ledger(workspace: Workspace, ledger: DataFrame, increments: int = 2) -> DataFrame:

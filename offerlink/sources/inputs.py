@@ -36,7 +36,8 @@ class Sources:
         schema = schemas.INPUTS[name]
         if name in self.overrides:
             return conform(self.overrides[name], schema, name)
-        reader = self.spark.readStream.schema(schema)
+        # By default, a file written a week before the newest one would be skipped in silence.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may also match a single file.

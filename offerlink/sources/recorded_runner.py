@@ -42,11 +42,15 @@ def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> R
         .groupBy(key)
         .agg(F.to_json(F.map_from_entries(F.collect_set(reply))).alias("options"))
     )
+    current: dict[str, list] = {}
 
     def answer(delivery: Delivery) -> tuple[str | None, str | None]:
-        recorded = json.loads(delivery.options or "{}").get(str(delivery.attempt_no))
-        if recorded is None:
+        # A task makes all tries of one delivery before it starts the next.
+        nonlocal current
+        if delivery.attempt_no == 1:
+            current = json.loads(delivery.options or "{}")
+        if str(delivery.attempt_no) not in current:
             raise LookupError(f"no reply to try {delivery.attempt_no}")
-        return tuple(recorded)
+        return tuple(current[str(delivery.attempt_no)])
 
     return Runner(answer, RetryPolicy(max_attempts, pause_seconds=0), options=options)

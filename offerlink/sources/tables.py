@@ -94,12 +94,12 @@ class Table:
         self._write(rows, load)
         self._commit(load)
 
-    def journal(self, rows: DataFrame) -> None:
+    def journal(self, rows: DataFrame) -> DataFrame:
         """Add the rows task by task, so that finished tasks stay on record if the job stops."""
         load = self._next_load(self._loads(), "append")
         folders.make_folder(self.spark, self._folder("rows", load))
         self._commit(load)
-        self._write(rows, load, {"mapreduce.fileoutputcommitter.algorithm.version": "2"})
+        return self._write(rows, load, {"mapreduce.fileoutputcommitter.algorithm.version": "2"})
 
     def compact(self) -> None:
         """Copy the current rows into one load, where later reads start. Stop writers first."""

@@ -21,17 +21,18 @@ from offerlink.operators import ledger as ledger_ops
 from offerlink.operators import staged
 from offerlink.operators.dispatch import Runner
 from offerlink.plans.delivery import deliver_staged
+from offerlink.plans.recording import rows_of_same_due_dates
 from offerlink.sources import folders
 from offerlink.sources.frames import empty_rows
 from offerlink.sources.tables import Table
 from offerlink.sources.workspace import Workspace
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -58,11 +59,8 @@ class Streams:
 
         def append_new(batch: DataFrame, _: int) -> None:
             pairs = audience_ops.clean_audiences(batch, cutoffs)
-            if not table.is_new():
-                touched = batch.agg(F.collect_set("due_date")).first()[0]
-                stored = table.read(F.col("due_date").isin(touched))
-                pairs = audience_ops.unseen_pairs(pairs, stored)
-            table.append(pairs.sortWithinPartitions("due_date"))
+            new = audience_ops.unseen_pairs(pairs, rows_of_same_due_dates(table, batch))
+            table.append(new.sortWithinPartitions("due_date"))
 
         return self._each_batch(audience, "live_snapshot", append_new)
 
@@ -83,17 +81,18 @@ class Streams:
         self, snapshots: DataFrame, statuses: DataFrame, context: RunContext
     ) -> StreamingQuery:
         """Append staged rows with their status to the ledger, and invalid ones to the rejects."""
-        rows = ledger_ops.build_rows(snapshots, folders.materialize(statuses, "statuses"), context)
+        statuses = folders.materialize(statuses, "statuses")
 
         def append_batch(batch: DataFrame, batch_id: int) -> None:
             # The query id lives in the checkpoint, so it tells this stream's batches from others'.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            valid, rejects = ledger_ops.split_invalid(batch)
+            rows = ledger_ops.build_rows(batch, statuses, context)
+            valid, rejects = ledger_ops.split_invalid(rows)
             self.workspace.ledger.append(valid, f"{query_id}_{batch_id}")
             self.workspace.rejects.append(rejects, f"{query_id}_{batch_id}")
 
         self.workspace.ledger.create()
-        return self._each_batch(rows, "ledger", append_batch)
+        return self._each_batch(snapshots, "ledger", append_batch)
 
     def delivery_states(self, attempts: DataFrame) -> StreamingQuery:
         """Keep each delivery's state in `workspace.states`, in whatever order attempts arrive."""
@@ -134,16 +133,18 @@ class Streams:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{name}"))
-        with _defaults(self.workspace.spark, _STATE_ON_DISK):
+        with _state_on_disk(self.workspace.spark):
             return writer.trigger(**trigger).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB for a query started meanwhile, unless the session names a state store itself."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    if _STATE_STORE not in unset:
+        unset = []
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
