@@ -1,7 +1,7 @@
 """The boundary to the outside job runner: what a handler is given, and how it is retried.
 
-This is the only module that runs in Python on the executors. It travels with the task and
-imports nothing else from the package, so executors need no installation of their own.
+This module runs in Python on the executors. It travels with the task and imports nothing else from
+the package, so executors need no installation of their own.
 """
 
 import time

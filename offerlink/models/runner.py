@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import seconds_between, wall_clock
 from offerlink.functions.status import is_success
 from offerlink.handler import WAIT_SECONDS
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.sources.folders import materialize
 
 # Every campaign starts with this much evidence for "no effect", so rare ones stay near average.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import MICROS_PER_SECOND, micros_between, utc_hour
 from offerlink.functions.status import FAILED, SUCCEEDED, is_success, status_of, tidy_status
 from offerlink.handler import MAX_ATTEMPTS, MAX_CONCURRENT, WAIT_SECONDS
+from offerlink.operators.hot_keys import drop_copies
 from offerlink.operators.ordering import accumulate
 from offerlink.operators.staged import DELIVERY
 
@@ -161,7 +162,7 @@ def delivery_states(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
     return (
         campaign_attempts(attempts, max_attempts)
         .select(*DELIVERY, "attempt_id", "attempt_no", "started_at", "succeeded", gave_up)
-        .dropDuplicates(["attempt_id"])
+        .transform(drop_copies, ["attempt_id"])
         .groupBy(DELIVERY)
         .agg(
             F.count("*").alias("attempts"),
@@ -182,7 +183,7 @@ def hourly_failures(attempts: DataFrame) -> DataFrame:
             (~is_success(F.col("status"))).alias("failed"),
             F.col("error_text").isNotNull().alias("has_error"),
         )
-        .dropDuplicates(["attempt_id"])
+        .transform(drop_copies, ["attempt_id"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("attempts"),
@@ -201,14 +202,14 @@ def tag_log_lines(
     Works on two streams. A streaming join cannot split a hot key, so the attempt is first matched
     to each block of its lines, and the lines then join on the block.
     """
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    lines = log_lines.withColumn("block", block)
-    owners = attempts.select("attempt_id", *DELIVERY, "started_at").dropDuplicates(["attempt_id"])
-    blocks = lines.select("attempt_id", "block").distinct().join(owners, "attempt_id")
+    block = ["attempt_id", "block"]
+    lines = log_lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    owners = drop_copies(attempts.select("attempt_id", *DELIVERY, "started_at"), ["attempt_id"])
+    blocks = drop_copies(lines.select(block), block).join(owners, "attempt_id")
     waited = micros_between(F.col("started_at"), F.col("logged_at"))
     return (
-        lines.dropDuplicates(["attempt_id", "line_no"])
-        .join(blocks, ["attempt_id", "block"])
+        drop_copies(lines, ["attempt_id", "line_no"])
+        .join(blocks, block)
         .where(waited.between(0, wait_seconds * MICROS_PER_SECOND))
         .select("attempt_id", "line_no", *DELIVERY, "logged_at", "line_text")
     )

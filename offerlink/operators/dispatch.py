@@ -22,7 +22,7 @@ from offerlink.handler import (
     try_until_done,
 )
 from offerlink.operators.audience import campaign_sizes
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 
 cloudpickle.register_pickle_by_value(handler_module)
 

@@ -10,7 +10,7 @@ from offerlink import schemas
 from offerlink.context import RunContext
 from offerlink.functions.status import UNKNOWN
 from offerlink.operators.audience import OFFER
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.operators.ordering import number_rows
 from offerlink.operators.staged import DELIVERY
 

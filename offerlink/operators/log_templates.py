@@ -1,20 +1,26 @@
-"""Grouping the runner's free-text log lines into recurring message patterns."""
+"""Grouping the runner's free-text log lines into recurring message patterns.
+
+Words that look like values are masked first. Values that look like words, such as names, are then
+found from the data: they are the rare words at a place where similar lines have many different
+ones. A handful of alternatives, such as the reasons for a warning, stay separate patterns.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlink.functions.text import trim_space
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.sources.folders import materialize
 
 VARIABLE = "<*>"
+MAX_ALTERNATIVES = 12
 
 _LEVEL = r"(?i)\A(?:<\*> )?\W*(DEBUG|INFO|WARN|ERROR|FATAL)(?:ING)?\b"
 # A word that is a value: it holds a digit or is an address, a path or an assignment.
 _VALUE = r"(?=[^ ]*?[\p{Nd}@/=])[^ ]++"
 
 
-def template_of(line: Column) -> Column:
+def mask_values(line: Column) -> Column:
     """The whole line with its white space evened out and each run of values replaced by `<*>`."""
     words = F.regexp_replace(trim_space(line), r"(?U)\s++", " ")
     return F.regexp_replace(words, f"(?<![^ ]){_VALUE}(?: {_VALUE})*+", VARIABLE)
@@ -26,7 +32,9 @@ def level_of(template: Column) -> Column:
     return F.when(named == "", "INFO").otherwise(named)
 
 
-def message_templates(log_lines: DataFrame, attempts: DataFrame) -> DataFrame:
+def message_templates(
+    log_lines: DataFrame, attempts: DataFrame, max_alternatives: int = MAX_ALTERNATIVES
+) -> DataFrame:
     """Each campaign's message patterns, with how many lines and attempts show them.
 
     `level_share` is a pattern's share of the campaign's lines of the same level, which shows the
@@ -34,19 +42,22 @@ def message_templates(log_lines: DataFrame, attempts: DataFrame) -> DataFrame:
     campaign, and blank lines under an empty template, so `lines` adds up to all distinct lines.
     """
     text = F.coalesce("line_text", F.lit("")).alias("line_text")
-    per_attempt = (
+    masked = (
         log_lines.select("attempt_id", "line_no", text)
         .distinct()
-        .groupBy("attempt_id", template_of(F.col("line_text")).alias("template"))
+        .groupBy("attempt_id", mask_values(F.col("line_text")).alias("masked"))
         .agg(F.count("*").alias("lines"), F.min("line_text").alias("example"))
     )
+    masked = materialize(masked, "masked")
+    templates = _mask_rare_words(masked, max_alternatives)
     campaigns = attempts.select("attempt_id", "campaign_id").distinct()
     patterns = (
-        per_attempt.join(campaigns, "attempt_id", "left")
-        .groupBy("campaign_id", "template")
+        look_up(masked, templates, ["masked"], "left")
+        .join(campaigns, "attempt_id", "left")
+        .groupBy("campaign_id", F.coalesce("template", "masked").alias("template"))
         .agg(
             F.sum("lines").alias("lines"),
-            F.count("*").alias("attempts"),
+            F.count_distinct("attempt_id").alias("attempts"),
             F.min("example").alias("example"),
         )
         .withColumn("level", level_of(F.col("template")))
@@ -57,3 +68,40 @@ def message_templates(log_lines: DataFrame, attempts: DataFrame) -> DataFrame:
     return look_up(patterns, totals, scope).select(
         *scope, "template", "lines", "attempts", share, "example"
     )
+
+
+def _mask_rare_words(masked: DataFrame, max_alternatives: int) -> DataFrame:
+    """The `template` of each `masked` line in which further words turn out to be values.
+
+    Lines are similar if they have the same level, first word and number of words. A word is rare
+    if it has less than an even share among `max_alternatives`.
+    """
+    words = F.split("masked", " ")
+    shape = F.xxhash64(level_of(F.col("masked")), F.get(words, 0), F.size(words)).alias("shape")
+    place = ["shape", "position"]
+    uses = (
+        masked.groupBy("masked")
+        .agg(F.sum("lines").alias("lines"))
+        .select("masked", "lines", shape)
+    )
+    uses = materialize(uses.withColumn("digest", F.sha2("masked", 256)), "uses")
+    placed = uses.select("digest", "lines", "shape", F.posexplode(words).alias("position", "word"))
+    counts = placed.groupBy(*place, "word").agg(F.sum("lines").alias("lines"))
+    crowded = (
+        counts.groupBy(place)
+        .agg(F.count("*").alias("alternatives"), F.sum("lines").alias("all_lines"))
+        .where(F.col("alternatives") > max_alternatives)
+    )
+    is_rare = F.col("lines") * max_alternatives < F.col("all_lines")
+    rare = look_up(counts, crowded, place).where(is_rare)
+    variables = (
+        look_up(placed, rare, [*place, "word"], "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_list("position").alias("positions"))
+    )
+
+    def blank(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("positions", position), VARIABLE).otherwise(word)
+
+    template = F.array_join(F.transform(words, blank), " ")
+    return uses.join(variables, "digest").select("masked", template.alias("template"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.json_text import accepted_reply, json_list
 from offerlink.functions.text import to_boolean, to_count, to_double, to_long
 from offerlink.operators.chains import trace_to_roots
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.sources.folders import materialize
 
 # The warehouse's type names, by the value column they fill. Every other type stays text.

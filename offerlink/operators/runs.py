@@ -12,7 +12,7 @@ from offerlink.functions.clock import LOCAL_ZONE
 from offerlink.functions.status import ExitCode, is_success, outcome_label
 from offerlink.functions.text import is_blank, to_date, trim_space
 from offerlink.operators.chains import trace_to_roots
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.operators.ledger import rows_per_run
 
 # Run modes: started by the schedule, or on somebody's request.

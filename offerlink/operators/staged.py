@@ -11,7 +11,7 @@ from offerlink.functions.account_csv import (
     split_records,
 )
 from offerlink.operators.audience import campaign_sizes
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.sources.folders import materialize
 
 DELIVERY = ["run_id", "campaign_id"]
@@ -63,17 +63,15 @@ def reconcile_counts(snapshots: DataFrame, staged_files: DataFrame) -> DataFrame
     )
 
 
-def compare_accounts(snapshots: DataFrame, staged_files: DataFrame) -> DataFrame:
-    """Compare each campaign's file with its snapshot, counting repeats and ignoring order.
+def compare_accounts(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+    """Compare each campaign's file records with its snapshot, counting repeats, in any order.
 
     A file cannot tell a null account from an empty one, so the two are equal here.
     """
     wanted = snapshots.select(
         *DELIVERY, F.nullif("account_id", F.lit("")).alias("account_id"), F.lit(1).alias("weight")
     )
-    found = file_accounts(campaign_files(staged_files), DELIVERY).select(
-        *DELIVERY, "account_id", F.lit(-1).alias("weight")
-    )
+    found = records.select(*DELIVERY, "account_id", F.lit(-1).alias("weight"))
     balance = F.col("balance")
     differs = (F.col("missing_records") + F.col("extra_records")) > 0
     return (

@@ -19,7 +19,7 @@ from offerlink.operators.attempts import delivery_statuses
 from offerlink.operators.audience import campaign_sizes, raw_counts, select_due
 from offerlink.operators.calendar import filter_calendar, resolve_cutoffs
 from offerlink.operators.dispatch import Runner
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
 from offerlink.plans.delivery import deliver
@@ -112,16 +112,25 @@ class LinkJob:
         return self.workspace.summaries.read(own)
 
     def replay(
-        self, snapshots: DataFrame, staged_files: DataFrame, suffix: str = "_replay"
+        self,
+        snapshots: DataFrame,
+        staged_files: DataFrame,
+        only: DataFrame | None = None,
+        suffix: str = "_replay",
     ) -> DataFrame:
-        """Deliver and record every saved run again, under its id plus `suffix`.
+        """Deliver and record saved runs again, each under its id plus `suffix`.
 
-        Every campaign is sent, whatever became of it in the saved run. Using a suffix again
-        restarts that replay. Returns the replays' summaries.
+        All runs are replayed, or those whose `run_id` is in `only`; one without a snapshot ends
+        with no data. Every campaign is sent, whatever became of it in the saved run. Using a
+        suffix again restarts that replay. Returns the replays' summaries.
         """
-        new_id = F.concat("run_id", F.lit(suffix))
+        if only is not None:
+            snapshots = look_up(snapshots, only, ["run_id"], "left_semi")
         sizes = materialize(campaign_sizes(snapshots, ["run_id"]), "sizes")
-        runs = sizes.select(new_id.alias("run_id"), F.col("run_id").alias("source_run_id"))
+        new_id = F.concat("run_id", F.lit(suffix))
+        runs = (sizes if only is None else only).select(
+            new_id.alias("run_id"), F.col("run_id").alias("source_run_id")
+        )
         runs = pad(runs.distinct(), schemas.PLANNED_RUNS)
         with self._closing_on_failure(runs):
             return self._send_and_record(
@@ -204,10 +213,10 @@ class LinkJob:
     ) -> DataFrame:
         """Stage, deliver, record and close `runs`: those that `own` selects, less those `done`."""
         workspace = self.workspace
-        # A restarted run that has begun to deliver keeps its staging, so that the ledger
-        # describes the files that were really sent.
-        unsent = runs.join(workspace.tries.read(own), "run_id", "left_anti")
-        staging.stage(workspace, audience, unsent, self.context.run_id)
+        # A restarted run keeps a finished staging, even if the source has changed since. Some of
+        # its files may have been sent, and the ledger must describe those.
+        unstaged = runs.join(workspace.manifests.read(own), "run_id", "left_anti")
+        staging.stage(workspace, audience, unstaged, self.context.run_id)
         snapshots, manifest = workspace.snapshots.read(own), workspace.manifests.read(own)
         if done is not None:
             snapshots = snapshots.join(done, "run_id", "left_anti")

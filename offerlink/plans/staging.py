@@ -10,7 +10,7 @@ from offerlink import schemas
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.operators import staged
 from offerlink.operators.audience import campaign_manifest, clean_audiences
-from offerlink.operators.joins import look_up
+from offerlink.operators.hot_keys import look_up
 from offerlink.operators.staged import DELIVERY
 from offerlink.sources.campaign_files import BY_CUTOFF, CampaignFiles, campaign_folder
 from offerlink.sources.folders import fresh_name, materialize
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 EXPORTS = "campaign_files"
 MAX_INLINE_BYTES = 32 * 1024 * 1024
+# Run ids may hold anything, so the folders of rebuilt files are numbered.
+_BY_NUMBER = schemas.columns(file_no=schemas.LONG)
 
 
 def save_snapshots(workspace: Workspace, audience: DataFrame, runs: DataFrame) -> DataFrame:
@@ -76,6 +78,21 @@ def recount_files(workspace: Workspace, manifest: DataFrame) -> DataFrame:
     return manifest.drop("file_records").join(counts, files.layout.names, "left")
 
 
+def staged_records(staged_files: DataFrame) -> DataFrame:
+    """The run, campaign and account of every record in campaign files, inline or in folders."""
+    files = staged.campaign_files(staged_files)
+    records = staged.file_accounts(files, DELIVERY).drop("record_no")
+    if "folder" not in files.columns:
+        return records
+    folders = files.select(*DELIVERY, "folder").dropna()
+    # One root for each earlier repair that wrote pieces.
+    for (root,) in folders.select(F.regexp_replace("folder", "/[^/]+$", "")).distinct().collect():
+        accounts = CampaignFiles(files.sparkSession, root, _BY_NUMBER).read_accounts()
+        accounts = accounts.withColumn("folder", campaign_folder(F.lit(root), _BY_NUMBER))
+        records = records.union(look_up(accounts, folders, ["folder"]).select(records.columns))
+    return records
+
+
 def repair_files(
     workspace: Workspace,
     snapshots: DataFrame,
@@ -87,7 +104,8 @@ def repair_files(
     Returns the comparison made before the repair. A rebuilt file larger than `max_inline_bytes`
     is not gathered in one task: it is written as CSV pieces, and its row names their `folder`.
     """
-    report = materialize(staged.compare_accounts(snapshots, staged_files), "comparison")
+    report = staged.compare_accounts(snapshots, staged_records(staged_files))
+    report = materialize(report, "comparison")
     broken = report.where(F.col("action") == "rebuilt").select(DELIVERY)
     rows = look_up(snapshots, broken, DELIVERY)
     sizes = staged.file_sizes(rows).withColumn("file_no", F.monotonically_increasing_id())
@@ -97,7 +115,7 @@ def repair_files(
     rebuilt = staged.render_files(look_up(snapshots, sizes.where(fits), DELIVERY))
     large = sizes.where(~fits)
     if not large.isEmpty():
-        pieces = export(workspace, fresh_name("repair"), schemas.columns(file_no=schemas.LONG))
+        pieces = export(workspace, fresh_name("repair"), _BY_NUMBER)
         pieces.write(look_up(snapshots, large, DELIVERY))
         folder = campaign_folder(F.lit(pieces.root), pieces.layout).alias("folder")
         rebuilt = rebuilt.unionByName(large.select(*DELIVERY, folder), allowMissingColumns=True)

@@ -212,6 +212,17 @@ def test_saved_runs_are_replayed_under_new_ids(spark, job, workspace, call_log):
     assert workspace.metrics.read().count() == 2
 
 
+def test_a_chosen_run_without_a_snapshot_ends_with_no_data(spark, job, workspace, call_log):
+    summaries = job().replay(
+        frame(spark, schemas.SNAPSHOT, [("other", CUTOFF, DUE, "001", 7)]),
+        frame(spark, schemas.STAGED_FILES, [("other", "7.csv", "001"), ("lost", "7.csv", "001")]),
+        only=frame(spark, schemas.RUNS, [("lost",)]),
+    )
+
+    assert values(summaries, "run_id", "exit_code") == [("lost_replay", ExitCode.NO_DATA)]
+    assert workspace.ledger.read().isEmpty() and not call_log.calls
+
+
 def test_resuming_sends_only_what_has_not_succeeded(spark, job, workspace, call_log):
     start = CONTEXT.clock
     runs = frame(spark, schemas.RUNS, [("stopped", start, None), ("ended", start, start)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from offerlink import Sources, schemas
 from offerlink.operators.log_templates import message_templates
 from offerlink.queries.deliveries import log_message_templates
-from tests.support import bag, frame
+from tests.support import bag, frame, values
 
 
 def test_lines_that_differ_only_in_values_share_a_pattern(spark):
@@ -37,6 +37,24 @@ def test_lines_that_differ_only_in_values_share_a_pattern(spark):
     )
 
 
+def test_names_are_learnt_to_be_values_but_a_few_reasons_are_not(spark):
+    # The log lines are made up for the test.
+    names = [first + second for first in "abcdef" for second in "uvwxyz"]
+    texts = [f"user {name} of {name[::-1]} is {why}" for name in names for why in ("new", "late")]
+    texts += ["user root of all is new"] * 20
+    lines = [(1, n, None, text) for n, text in enumerate(texts)]
+
+    patterns = message_templates(
+        frame(spark, schemas.LOG_LINES, lines), frame(spark, schemas.ATTEMPTS, [(1, "r", 7)])
+    )
+
+    assert sorted(values(patterns, "template", "lines", "attempts")) == [
+        ("user <*> of <*> is late", 36, 1),
+        ("user <*> of <*> is new", 36, 1),
+        ("user root of all is new", 20, 1),
+    ]
+
+
 def test_few_patterns_account_for_every_distinct_line(spark, data_dir):
     patterns = log_message_templates(spark, data_dir)
 

@@ -42,6 +42,11 @@ def accounts_by_hand(text: str) -> list[str | None]:
     return accounts
 
 
+def actions(snapshots, files) -> set[str]:
+    comparison = staged.compare_accounts(snapshots, staging.staged_records(files))
+    return {action for (action,) in values(comparison, "action")}
+
+
 def test_every_short_text_splits_as_a_character_by_character_reader_splits_it(spark):
     texts = ["".join(parts) for size in range(7) for parts in product('a"\r\n', repeat=size)]
     texts += ['"a"' * 200_000 + "\nb", "x" * 500_000, '"' + "\n" * 100_000]
@@ -110,7 +115,7 @@ def test_repaired_files_pass_the_check_and_sound_ones_are_untouched(spark, works
 
     report = values(comparison, "run_id", "campaign_id", "action")
     repaired = workspace.repaired_files.read()
-    assert set(bag(staged.compare_accounts(snapshots, repaired), "action")) == {("kept",)}
+    assert actions(snapshots, repaired) == {"kept"}
     rebuilt = {(run, f"{campaign}.csv") for run, campaign, action in report if action == "rebuilt"}
     before, after = values(files), values(repaired.drop("folder"))
     assert 0 < len(rebuilt) < len(report)
@@ -128,5 +133,6 @@ def test_a_large_file_is_rebuilt_in_pieces_and_can_be_sent(spark, workspace, cal
     deliver_staged(workspace, call_log.runner(), staged.distinct_campaigns(snapshots), repaired)
 
     assert dict(values(repaired, "file_name", "csv_text")) == {"7.csv": None, "8.csv": '""\n'}
+    assert actions(snapshots, repaired) == {"kept"}
     sent = {call["campaign_id"]: sorted(call["content"].split()) for call in call_log.calls}
     assert sent == {7: accounts, 8: ['""']}
