@@ -43,7 +43,9 @@ def split_invalid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     required = [name for name in REQUIRED if name in rows.columns]
     complete = reduce(and_, [F.col(name).isNotNull() for name in required])
     reason = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
-    return rows.where(complete), rows.where(~complete).withColumn("reject_reason", reason)
+    # Rejects are thinly spread; without rebalancing, every task would write a tiny file of them.
+    rejects = rows.where(~complete).withColumn("reject_reason", reason).hint("rebalance")
+    return rows.where(complete), rejects
 
 
 def rows_per_run(ledger: DataFrame, name: str) -> DataFrame:

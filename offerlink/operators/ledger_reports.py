@@ -12,19 +12,25 @@ from offerlink.sources.folders import materialize
 
 
 def pending_links(audience: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offers that no run has linked successfully, and how often they were tried."""
-    tried = ledger.groupBy(*OFFER, "run_id").agg(
-        F.bool_or(is_success(F.col("job_status"))).alias("linked"),
-        F.max("collected_at").alias("collected_at"),
+    """The offers that no run has linked successfully, and how often they were tried.
+
+    A pending offer has no successful row, so only the other rows need to be told apart by run.
+    """
+    tried = (
+        ledger.where(~is_success(F.col("job_status")))
+        .groupBy(*OFFER, "run_id")
+        .agg(F.max("collected_at").alias("tried_at"))
     )
-    offered = offer_rows(audience).select(*OFFER, F.lit(False).alias("linked"))
+    offered = offer_rows(audience).select(*OFFER, F.lit(True).alias("pending"))
+    linked = _linked(ledger).select(*OFFER, F.lit(False).alias("pending"))
     return (
-        offered.unionByName(tried, allowMissingColumns=True)
+        offered.unionByName(linked)
+        .unionByName(tried, allowMissingColumns=True)
         .groupBy(OFFER)
         .agg(
-            F.count("run_id").alias("runs_tried"),
-            F.max("collected_at").alias("last_tried_at"),
-            (F.bool_or(F.col("run_id").isNull()) & ~F.bool_or("linked")).alias("pending"),
+            F.count("tried_at").alias("runs_tried"),
+            F.max("tried_at").alias("last_tried_at"),
+            F.every("pending").alias("pending"),
         )
         .where("pending")
         .drop("pending")

@@ -12,10 +12,12 @@ from offerlink.sources.frames import empty_rows
 BY_CUTOFF = schemas.columns(cutoff_date=schemas.DATE, campaign_id=schemas.LONG)
 RECORDS_PER_PIECE = 500_000
 
-# By default Spark skips a row whose only value is null, trims values and escapes with a backslash.
+# By default Spark skips a row whose only value is null, trims values, escapes with a backslash
+# and quotes a value that starts with the comment character, `#`.
 _LOSSLESS_CSV = {
     "nullValue": '""',
     "escape": '"',
+    "comment": ",",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -38,9 +38,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def exact_glob(path: str) -> str:
-    """A pattern that matches this path and no other."""
-    return f"{path[:-1]}[{path[-1]}]"
+def streamable_path(spark: SparkSession, location: str) -> str:
+    """A file stream takes a folder or a pattern, so anything else becomes a pattern for itself."""
+    file_system, path = _locate(spark, location)
+    return location if file_system.isDirectory(path) else f"{location[:-1]}[{location[-1]}]"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,13 +1,15 @@
 """The input tables, read as batches, as streams or through a caller's SQL."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlink import schemas
-from offerlink.sources.folders import exact_glob
+from offerlink.sources.folders import streamable_path
 from offerlink.sources.frames import conform, require_columns
 
 
@@ -29,19 +31,21 @@ class Sources:
             return conform(self.overrides[name], schema, name)
         # Parquet would fill a missing column with nulls, which looks like a day without data.
         require_columns(self.spark.read.parquet(self._path(name)), schema, name)
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(self._path(name)).selectExpr(schema.names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, under its declared schema."""
         schema = schemas.INPUTS[name]
         if name in self.overrides:
             return conform(self.overrides[name], schema, name)
+        # There is nothing to check until the first file has arrived.
+        with suppress(AnalysisException):
+            require_columns(self.spark.read.parquet(self._path(name)), schema, name)
         # By default, a file written a week before the newest one would be skipped in silence.
         reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path would have to be a folder; a pattern may also match a single file.
-        return reader.parquet(exact_glob(self._path(name)))
+        return reader.parquet(streamable_path(self.spark, self._path(name))).selectExpr(schema.names)
 
     def query(
         self, text: str, tables: Iterable[str], parameters: Mapping[str, Any] | None = None

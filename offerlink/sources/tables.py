@@ -18,11 +18,11 @@ class _Load(NamedTuple):
     number: str
     kind: str
     nonce: str
-    batch: str
+    batch: str = ""
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return "-".join(part for part in self if part)
 
 
 class Table:

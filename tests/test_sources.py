@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from offerlink import Sources
+from offerlink import Sources, Streams
 from offerlink.sources.folders import scratch_path
-from tests.support import day, frame, values
+from offerlink.sources.frames import MissingColumnsError
+from tests.support import bag, day, frame, values
 
 DUE = day("2024-03-10")
 
@@ -43,6 +44,27 @@ def test_unknown_names_and_commands_are_errors(sources, text):
         sources.query(text, ["audience_raw"])
 
 
+@pytest.mark.parametrize("open_table", [Sources.read, Sources.stream])
+def test_a_missing_column_is_an_error(spark, sources, tmp_path, open_table):
+    narrow = sources.read("audience_raw").drop("campaign_id_raw")
+    narrow.write.parquet(str(tmp_path / "audience_raw.parquet"))
+
+    with pytest.raises(MissingColumnsError, match="campaign_id_raw"):
+        open_table(Sources(spark, str(tmp_path)), "audience_raw")
+
+
+def test_a_table_may_be_partitioned_by_due_date(spark, sources, workspace, tmp_path):
+    rows = sources.read("audience_raw")
+    rows.write.partitionBy("due_date").parquet(str(tmp_path / "audience_raw.parquet"))
+    partitioned = Sources(spark, str(tmp_path))
+
+    Streams(workspace).campaign_volumes(partitioned.stream("audience_raw", 1)).awaitTermination()
+
+    assert bag(partitioned.read("audience_raw")) == bag(rows)
+    volumes = bag(workspace.volumes.read(), "due_date", "campaign_id")
+    assert set(volumes) == {(DUE, 7), (DUE, 8), (None, 7)}
+
+
 def test_numeric_ids_from_another_system_become_text_without_a_decimal_point(spark):
     schema = "DUE_DATE date, account_id long, campaign_id_raw int, loaded_at timestamp"
     table = frame(spark, schema, [(DUE, 2**53 + 1, 7), (DUE, None, 7)])

@@ -89,6 +89,8 @@ def test_files_on_disk_are_plain_csv_and_read_back_whole(spark, workspace):
         campaign = int(piece.parent.name.removeprefix("campaign_id="))
         on_disk.update((campaign, account or None) for (account,) in records)
     assert on_disk == expected
+    (plain,) = Path(files.root).glob(f"*/campaign_id={accounts.index('#1')}/*")
+    assert plain.read_text() == "#1\n"
 
 
 def test_staging_a_run_again_replaces_only_that_run(spark, workspace):
