@@ -4,7 +4,8 @@ from offerlink.context import RunContext
 from offerlink.functions.status import ExitCode
 from offerlink.handler import Delivery, RetryPolicy
 from offerlink.operators.dispatch import Runner
-from offerlink.plans.link import LinkJob, RunReport
+from offerlink.plans.link import LinkJob
+from offerlink.plans.run_log import RunReport
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
 from offerlink.streaming.jobs import Streams

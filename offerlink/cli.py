@@ -1,7 +1,8 @@
-"""The command line: `python -m offerlink link` and `python -m offerlink backfill`."""
+"""The command line: `python -m offerlink link`, `backfill` and `query`."""
 
 import argparse
 import getpass
+import inspect
 import logging
 import pkgutil
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from offerlink.handler import MAX_ATTEMPTS, MAX_CONCURRENT, RetryPolicy
 from offerlink.operators.dispatch import Runner
 from offerlink.operators.runs import ON_REQUEST, SCHEDULED
 from offerlink.plans.link import LinkJob
+from offerlink.queries import ready_made
 from offerlink.sources.inputs import Sources
 from offerlink.sources.recorded_runner import campaign_runner
 from offerlink.sources.workspace import Workspace
@@ -27,6 +29,8 @@ log = logging.getLogger("offerlink")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code: 0 for success, 1 for failure, 2 for no data."""
     options = _parser().parse_args(arguments)
+    if options.command == "query":
+        return _query(options).value
     context = RunContext(
         run_id=options.run_id,
         user=options.user or getpass.getuser(),
@@ -60,6 +64,16 @@ def _run(options: argparse.Namespace, context: RunContext) -> ExitCode:
     return ExitCode.SUCCESS if ExitCode.SUCCESS in runs_by_code else ExitCode.NO_DATA
 
 
+def _query(options: argparse.Namespace) -> ExitCode:
+    spark = SparkSession.builder.appName(f"offerlink {options.name}").getOrCreate()
+    result = ready_made()[options.name](spark, options.sources)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return ExitCode.SUCCESS
+
+
 def _runner(options: argparse.Namespace, sources: Sources) -> Runner:
     if options.rehearse:
         runner = campaign_runner(sources.read("runner_replies"), options.max_attempts)
@@ -97,6 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     what.add_argument("cutoff", nargs="?", help="year-month-day; today if left out")
     what.add_argument("--replay", metavar="RUN_ID", help="send this run's staging again")
     commands.add_parser("backfill", parents=[shared], help="link every cutoff in the calendar")
+    query = commands.add_parser("query", help="run a ready-made report or rehearsal")
+    names = query.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, function in ready_made().items():
+        named = names.add_parser(name, help=inspect.getdoc(function))
+        named.add_argument("--sources", required=True, help="folder of the input tables")
+        named.add_argument("--output", help="new folder for the result; else a preview is shown")
     return parser
 
 

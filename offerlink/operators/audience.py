@@ -12,9 +12,9 @@ PAIR = ["due_date", "account_id", "campaign_id_raw"]
 OFFER = ["due_date", "campaign_id", "account_id"]
 
 
-def select_due(audience: DataFrame, first: date, last: date | None = None) -> DataFrame:
-    """The rows due on one date or in a span of dates. The bounds reach the scan as a filter."""
-    return audience.where(F.col("due_date").between(first, last or first))
+def select_due(audience: DataFrame, due_date: date) -> DataFrame:
+    """The rows due on one date. The date reaches the scan as a filter."""
+    return audience.where(F.col("due_date") == F.lit(due_date))
 
 
 def distinct_pairs(audience: DataFrame) -> DataFrame:

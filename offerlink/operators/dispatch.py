@@ -1,5 +1,6 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +27,7 @@ from offerlink.operators.hot_keys import look_up
 
 cloudpickle.register_pickle_by_value(handler_module)
 
+_MAX_TASKS = 100_000
 _HANDED_OVER = [name for name in Delivery._fields if name != "attempt_no"]
 _KEPT_WITH_TRY = ["run_id", "campaign_id", "removal_id", "idempotency_key", "file_bytes"]
 
@@ -35,17 +37,19 @@ class Runner:
     """An outside job, and how hard it may be pressed.
 
     `options` is an optional table with one row per `campaign_id` (or `removal_id`) and a column
-    `options`, which the handler receives with each delivery.
+    `options`, which the handler receives with each delivery. Tries go on record when their task
+    ends, so a small `deliveries_per_task` keeps down what a stop or a lost executor repeats.
     """
 
     handler: Handler
     retry: RetryPolicy = field(default_factory=RetryPolicy)
     max_concurrent: int = MAX_CONCURRENT
     options: DataFrame | None = None
+    deliveries_per_task: int = 5
 
     def __post_init__(self) -> None:
-        if self.max_concurrent < 1:
-            raise ValueError("At least one delivery must be allowed at a time")
+        if min(self.max_concurrent, self.deliveries_per_task) < 1:
+            raise ValueError("At least one delivery must be allowed at a time and in a task")
 
 
 def with_lanes(deliveries: DataFrame, lanes_per_run: int) -> DataFrame:
@@ -63,13 +67,13 @@ def call_handler(deliveries: DataFrame, runner: Runner) -> DataFrame:
 
     `deliveries` needs `lane`, `idempotency_key`, `file_name`, and `csv_text` or `folder`.
     """
+    tasks = _task_count(deliveries, runner)
     if runner.options is not None:
         key = [name for name in runner.options.columns if name != "options"]
         deliveries = look_up(deliveries, runner.options, key, "left")
     if "csv_text" in deliveries.columns:
         deliveries = deliveries.withColumn("file_bytes", F.octet_length("csv_text"))
     needed = [name for name in deliveries.columns if name in {*_HANDED_OVER, *_KEPT_WITH_TRY}]
-    tasks = max(runner.max_concurrent, deliveries.sparkSession.sparkContext.defaultParallelism)
     handler, retry, schema = runner.handler, runner.retry, to_arrow_schema(schemas.TRIES)
 
     # Arrow keeps nullable 64-bit ids exact, where pandas would turn them into floats.
@@ -88,6 +92,14 @@ def call_handler(deliveries: DataFrame, runner: Runner) -> DataFrame:
     return deliveries.repartitionById(tasks, task).select(needed).mapInArrow(deliver, schemas.TRIES)
 
 
+def _task_count(deliveries: DataFrame, runner: Runner) -> int:
+    """Enough tasks to keep a run's lanes apart, to use the cluster and to keep each task short."""
+    count = deliveries.count()
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    short_tasks = min(math.ceil(count / runner.deliveries_per_task), _MAX_TASKS)
+    return max(runner.max_concurrent, min(count, cores), short_tasks)
+
+
 def unfinished(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataFrame:
     """The deliveries whose last try is not on record."""
     return deliveries.join(tries.where("is_last").select(key), key, "left_anti")

@@ -1,52 +1,47 @@
 """The link job from end to end: daily, as a backfill, as a replay, or after a stop."""
 
 import logging
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlink import schemas
 from offerlink.context import RunContext
-from offerlink.functions.status import OUTCOME_LABELS, SUCCEEDED, ExitCode
-from offerlink.operators import runs as run_ops
+from offerlink.functions.status import SUCCEEDED
 from offerlink.operators import staged
 from offerlink.operators.attempts import delivery_statuses
 from offerlink.operators.audience import campaign_sizes, raw_counts, select_due
 from offerlink.operators.calendar import filter_calendar, resolve_cutoffs
 from offerlink.operators.dispatch import Runner
 from offerlink.operators.hot_keys import look_up
+from offerlink.operators.runs import with_cutoff
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
 from offerlink.plans.delivery import deliver
 from offerlink.plans.recording import record
+from offerlink.plans.run_log import RunLog, RunReport
 from offerlink.sources.folders import materialize
-from offerlink.sources.frames import empty_rows, one_row, pad
+from offerlink.sources.frames import one_row, pad
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-class RunIdInUseError(ValueError):
-    """The run id already belongs to a run of another cutoff, or to a replay of another run."""
-
-
 @dataclass(frozen=True)
-class RunReport:
-    """A single run's stored summary, and the exception that ended it, if one did."""
-
-    summary: Row
-    error: Exception | None = None
+class _Run:
+    """What is known about a single run so far; one row of `schemas.PLANNED_RUNS`."""
 
-    @property
-    def exit_code(self) -> ExitCode:
-        """0 for success, 1 for failure, 2 if there was nothing to link."""
-        return ExitCode(self.summary.exit_code)
+    run_id: str
+    cutoff_text: str | None
+    source_run_id: str | None
+    cutoff_date: date | None = None
+    due_date: date | None = None
+    calendar_rows: int | None = None
+    clean_rows: int | None = None
+    errored: bool = False
 
 
 class LinkJob:
@@ -61,7 +56,7 @@ class LinkJob:
         self.workspace = workspace
         self.runner = runner
         self.context = context or RunContext()
-        self._began = time.monotonic()
+        self._run_log = RunLog(workspace, self.context)
 
     def run(
         self, sources: Sources, cutoff: str | None = None, replay_of: str | None = None
@@ -71,21 +66,21 @@ class LinkJob:
         A summary and a metrics record are stored whatever the outcome. A replay reads no source
         and must name its run, so that a stale audience is never sent by default.
         """
-        run = {"run_id": self.context.run_id, "cutoff_text": cutoff, "source_run_id": replay_of}
-        run["cutoff_date"] = self._parse_cutoff(cutoff) if replay_of is None else None
-        self._claim_run_id(run["cutoff_date"], replay_of)
+        run = _Run(self.context.run_id, cutoff, replay_of)
+        if replay_of is None:
+            run = replace(run, cutoff_date=self._parse_cutoff(cutoff))
+        self._run_log.check_run_id(run.cutoff_date, replay_of)
         try:
-            if replay_of is not None:
-                return RunReport(self._replay_stored(run).first())
-            run |= self._look_up(sources, run["cutoff_date"])
-            if not run.get("due_date"):
-                return RunReport(self._close(self._single(run)).first())
-            audience = select_due(sources.read("audience_raw"), run["due_date"])
-            own = F.col("run_id") == run["run_id"]
-            return RunReport(self._link(self._single(run), audience, own).first())
+            if replay_of is None:
+                run = _with_due_date(run, sources)
+                summary = self._link_one(run, sources)
+            else:
+                summary = self._replay_one(run)
+            return RunReport(summary.first())
         except Exception as error:
-            log.exception("Run %s failed", run["run_id"])
-            return RunReport(self._close(self._single(run | {"errored": True})).first(), error)
+            log.exception("Run %s failed", run.run_id)
+            failed = self._as_table(replace(run, errored=True))
+            return RunReport(self._run_log.close_early(failed).first(), error)
 
     def backfill(self, sources: Sources) -> DataFrame:
         """Link every cutoff in the calendar, each as the run `<run id>@<cutoff>`.
@@ -103,12 +98,12 @@ class LinkJob:
                 "errored": F.col("due_date").isNull(),
             }
         )
-        succeeded = F.col("status") == OUTCOME_LABELS[ExitCode.SUCCESS]
-        done = self.workspace.metrics.read(own).where(succeeded)
-        runs = pad(runs.join(done, "run_id", "left_anti"), schemas.PLANNED_RUNS)
-        runs = materialize(runs, "runs")
-        with self._closing_on_failure(runs):
-            self._link(runs, sources.read("audience_raw"), own, done)
+        # At most one id per day of the calendar.
+        done = self._run_log.succeeded(own).agg(F.collect_list("run_id")).first()[0]
+        open_runs = own & ~F.col("run_id").isin(done)
+        runs = materialize(pad(runs.where(open_runs), schemas.PLANNED_RUNS), "runs")
+        with self._run_log.closing_on_failure(runs):
+            self._link(runs, sources.read("audience_raw"), open_runs)
         return self.workspace.summaries.read(own)
 
     def replay(
@@ -132,7 +127,7 @@ class LinkJob:
             new_id.alias("run_id"), F.col("run_id").alias("source_run_id")
         )
         runs = pad(runs.distinct(), schemas.PLANNED_RUNS)
-        with self._closing_on_failure(runs):
+        with self._run_log.closing_on_failure(runs):
             return self._send_and_record(
                 runs,
                 snapshots.withColumn("run_id", new_id),
@@ -176,75 +171,51 @@ class LinkJob:
 
     def _parse_cutoff(self, text: str | None) -> date | None:
         call = one_row(self.spark, schemas.RUNS, cutoff_text=text, started_at=self.context.clock)
-        return run_ops.with_cutoff(call, self.context.zone).first().cutoff_date
-
-    def _claim_run_id(self, cutoff: date | None, replay_of: str | None) -> None:
-        """Allow an id to be used again only to restart the same work, lest that run's be hidden."""
-        own = F.col("run_id") == self.context.run_id
-        earlier = self.workspace.manifests.read(own).unionByName(
-            self.workspace.summaries.read(own).where(F.col("clean_rows") > 0),
-            allowMissingColumns=True,
-        )
-        same = F.col("source_run_id").eqNullSafe(replay_of)
-        if replay_of is None:
-            same &= F.col("cutoff_date").eqNullSafe(cutoff)
-        if not earlier.where(~same).isEmpty():
-            raise RunIdInUseError(f"Run id {self.context.run_id} belongs to another run")
-
-    @staticmethod
-    def _look_up(sources: Sources, cutoff: date | None) -> dict:
-        """A cutoff that the calendar lacks means no data; an unreadable date means failure."""
-        if cutoff is None:
-            log.error("The cutoff is not a real year-month-day date")
-            return {"errored": True}
-        found = resolve_cutoffs(filter_calendar(sources.read("cutoff_calendar"), cutoff)).first()
-        if found is None:
-            return {"calendar_rows": 0}
-        if found.due_date is None:
-            log.error("The calendar's due date for %s is unreadable: %r", cutoff, found.due_text)
-            return {"calendar_rows": found.calendar_rows, "errored": True}
-        return {"calendar_rows": found.calendar_rows, "due_date": found.due_date}
-
-    def _single(self, run: dict) -> DataFrame:
-        return one_row(self.spark, schemas.PLANNED_RUNS, **run)
-
-    def _link(
-        self, runs: DataFrame, audience: DataFrame, own: Column, done: DataFrame | None = None
-    ) -> DataFrame:
-        """Stage, deliver, record and close `runs`: those that `own` selects, less those `done`."""
+        return with_cutoff(call, self.context.zone).first().cutoff_date
+
+    def _as_table(self, run: _Run) -> DataFrame:
+        return one_row(self.spark, schemas.PLANNED_RUNS, **asdict(run))
+
+    def _link_one(self, run: _Run, sources: Sources) -> DataFrame:
+        if run.due_date is None:
+            return self._run_log.close_early(self._as_table(run))
+        audience = select_due(sources.read("audience_raw"), run.due_date)
+        return self._link(self._as_table(run), audience, F.col("run_id") == run.run_id)
+
+    def _link(self, runs: DataFrame, audience: DataFrame, own: Column) -> DataFrame:
+        """Stage, deliver, record and close `runs`, whose stored rows the filter `own` selects."""
         workspace = self.workspace
         # A restarted run keeps a finished staging, even if the source has changed since. Some of
         # its files may have been sent, and the ledger must describe those.
         unstaged = runs.join(workspace.manifests.read(own), "run_id", "left_anti")
         staging.stage(workspace, audience, unstaged, self.context.run_id)
-        snapshots, manifest = workspace.snapshots.read(own), workspace.manifests.read(own)
-        if done is not None:
-            snapshots = snapshots.join(done, "run_id", "left_anti")
-            manifest = manifest.join(done, "run_id", "left_anti")
+        manifest = workspace.manifests.read(own)
 
         raw_rows = F.when(F.col("due_date").isNotNull(), F.zeroifnull("raw_rows"))
         counted = runs.drop("raw_rows").join(raw_counts(audience), "due_date", "left")
-        files = staging.listed_files(workspace, manifest)
         return self._send_and_record(
-            counted.withColumn("raw_rows", raw_rows), snapshots, manifest, files
+            counted.withColumn("raw_rows", raw_rows),
+            workspace.snapshots.read(own),
+            manifest,
+            staging.listed_files(workspace, manifest),
         )
 
-    def _replay_stored(self, run: dict) -> DataFrame:
-        """Replay one run of this workspace from the files that are still on disk."""
+    def _replay_one(self, run: _Run) -> DataFrame:
+        """Replay a run of this workspace from the files that are still on disk."""
         workspace = self.workspace
-        source = F.col("run_id") == run["source_run_id"]
-        manifest = workspace.manifests.read(source).withColumn("run_id", F.lit(run["run_id"]))
+        source = F.col("run_id") == run.source_run_id
+        manifest = workspace.manifests.read(source).withColumn("run_id", F.lit(run.run_id))
         dates = manifest.select("cutoff_date", "due_date").distinct().take(2)
         if not dates:
-            return self._close(self._single(run | {"clean_rows": 0}))
+            return self._run_log.close_early(self._as_table(replace(run, clean_rows=0)))
         if len(dates) > 1:
             raise ValueError("A run that staged several cutoffs cannot be replayed as one")
 
         manifest = materialize(staging.recount_files(workspace, manifest), "manifest")
         staging.warn_of_mismatches(manifest)
         return self._send_and_record(
-            self._single(run | dates[0].asDict()),
-            workspace.snapshots.read(source).withColumn("run_id", F.lit(run["run_id"])),
+            self._as_table(replace(run, **dates[0].asDict())),
+            workspace.snapshots.read(source).withColumn("run_id", F.lit(run.run_id)),
             manifest,
             staging.listed_files(workspace, manifest),
         )
@@ -258,43 +229,24 @@ class LinkJob:
         cleaned = sizes.groupBy("run_id").agg(F.sum("snapshot_rows").alias("clean_rows"))
         clean_rows = F.when(F.col("errored"), None).otherwise(F.zeroifnull("clean_rows"))
         counted = runs.drop("clean_rows").join(cleaned, "run_id", "left")
-        return self._close(counted.withColumn("clean_rows", clean_rows), statuses, ledger)
+        return self._run_log.close(counted.withColumn("clean_rows", clean_rows), statuses, ledger)
 
     def _save_results(self, outcomes: DataFrame) -> DataFrame:
         """Store each campaign's status and log, and return the statuses as stored."""
         results = self.workspace.results.replace(outcomes)
         return results.select("run_id", F.col("campaign_id").cast("long"), "status")
 
-    @contextmanager
-    def _closing_on_failure(self, runs: DataFrame) -> Iterator[None]:
-        try:
-            yield
-        except Exception:
-            self._close(runs.withColumn("errored", F.lit(True)))
-            raise
 
-    def _close(
-        self, runs: DataFrame, statuses: DataFrame | None = None, ledger: DataFrame | None = None
-    ) -> DataFrame:
-        """Store and return the runs' summaries. Their metrics go last, as the sign of the end."""
-        workspace, context = self.workspace, self.context
-        ended_at = context.clock + timedelta(seconds=time.monotonic() - self._began)
-        ended = runs.withColumns(
-            {
-                "started_at": F.lit(context.clock),
-                "ended_at": F.lit(ended_at),
-                "is_replay": F.col("source_run_id").isNotNull(),
-                "errored": F.col("errored").eqNullSafe(True),
-                "run_mode": F.lit(context.mode),
-                "run_note": F.lit(context.note),
-                "run_user": F.lit(context.user),
-                "target_table": F.lit(workspace.ledger.path),
-            }
-        )
-        if statuses is None:
-            statuses = empty_rows(self.spark, schemas.DELIVERIES)
-            ledger = empty_rows(self.spark, schemas.LEDGER)
-        summaries = workspace.summaries.replace(run_ops.summarize(ended, statuses, ledger))
-        metrics = run_ops.metrics(summaries, context)
-        workspace.metrics.replace(metrics.withColumn("log_path", F.lit(context.log_path)))
-        return summaries
+def _with_due_date(run: _Run, sources: Sources) -> _Run:
+    """A cutoff that the calendar lacks means no data; an unreadable date means failure."""
+    if run.cutoff_date is None:
+        log.error("The cutoff %r is not a real year-month-day date", run.cutoff_text)
+        return replace(run, errored=True)
+    calendar = filter_calendar(sources.read("cutoff_calendar"), run.cutoff_date)
+    found = resolve_cutoffs(calendar).first()
+    if found is None:
+        return replace(run, calendar_rows=0)
+    if found.due_date is None:
+        log.error("The due date %r of cutoff %s is unreadable", found.due_text, run.cutoff_date)
+        return replace(run, calendar_rows=found.calendar_rows, errored=True)
+    return replace(run, calendar_rows=found.calendar_rows, due_date=found.due_date)

@@ -60,7 +60,7 @@ def warn_of_mismatches(manifest: DataFrame) -> None:
     """Log how many files disagree with their snapshot. That alone does not stop a run."""
     differing = manifest.where(~F.col("file_records").eqNullSafe(F.col("snapshot_rows"))).count()
     if differing:
-        log.warning("%d campaign files do not match their snapshot's row count", differing)
+        log.warning("%d campaign files do not match their snapshot; see the manifest", differing)
 
 
 def listed_files(workspace: Workspace, manifest: DataFrame) -> DataFrame:

@@ -4,3 +4,30 @@ Those that write use a fresh workspace under `spark.checkpoint.dir`, and those t
 recorded runner, so they can be tried on any copy of the tables without touching anything else.
 Next to each module, `<module>_sql.py` states the same results in DuckDB's SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerlink.queries import (
+    audience,
+    deliveries,
+    estimates,
+    jobs,
+    ledger,
+    pages,
+    runs,
+    staging,
+    streams,
+)
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions that these modules define."""
+    return {
+        name: function
+        for module in (jobs, audience, staging, deliveries, ledger, runs, pages, streams, estimates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

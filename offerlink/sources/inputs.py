@@ -45,7 +45,8 @@ class Sources:
         reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(streamable_path(self.spark, self._path(name))).selectExpr(schema.names)
+        rows = reader.parquet(streamable_path(self.spark, self._path(name)))
+        return rows.selectExpr(schema.names)
 
     def query(
         self, text: str, tables: Iterable[str], parameters: Mapping[str, Any] | None = None

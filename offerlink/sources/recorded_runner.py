@@ -53,4 +53,5 @@ def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> R
             raise LookupError(f"no reply to try {delivery.attempt_no}")
         return tuple(current[str(delivery.attempt_no)])
 
-    return Runner(answer, RetryPolicy(max_attempts, pause_seconds=0), options=options)
+    retry = RetryPolicy(max_attempts, pause_seconds=0)
+    return Runner(answer, retry, options=options, deliveries_per_task=50_000)

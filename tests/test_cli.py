@@ -49,6 +49,15 @@ def test_exit_codes(run, words, code):
     assert run(*words) == code
 
 
+def test_a_ready_made_query_writes_its_result(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+
+    assert main(["query", "first_due_date", "--sources", awkward_dir, "--output", output]) == 0
+
+    due_dates = dict(values(spark.read.parquet(output), "cutoff_date", "due_date"))
+    assert (due_dates[day("2019-01-31")], due_dates[day("2018-11-30")]) == (day("2019-02-10"), None)
+
+
 def test_bad_usage_is_a_failure_and_not_a_day_without_data(run):
     with pytest.raises(SystemExit, match="1"):
         run("link")

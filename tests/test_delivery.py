@@ -75,7 +75,9 @@ def test_a_run_uses_its_concurrency_but_never_more(send, call_log, limit):
 
 def test_the_limit_holds_for_each_of_many_runs(send, call_log):
     runs = "abcdef"
-    send(call_log.runner(seconds=0.1, max_concurrent=2), [(r, n) for r in runs for n in range(8)])
+    runner = call_log.runner(seconds=0.1, max_concurrent=2, deliveries_per_task=1)
+
+    send(runner, [(run, campaign) for run in runs for campaign in range(8)])
 
     for run in runs:
         calls = [call for call in call_log.calls if f"/{run}/" in call["idempotency_key"]]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlink import ExitCode, LinkJob, RunContext, Sources, schemas
 from offerlink.operators.runs import STAGE_COUNTS
-from offerlink.plans.link import RunIdInUseError
+from offerlink.plans.run_log import RunIdInUseError
 from offerlink.sources.campaign_files import CampaignFiles
 from offerlink.sources.frames import MissingColumnsError
 from tests.support import bag, day, frame, utc, values

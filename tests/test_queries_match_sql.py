@@ -1,50 +1,30 @@
 """Every ready-made query with an exact result gives the same rows and types as its SQL."""
 
+from importlib import import_module
+
 import duckdb
 import pytest
 
 from offerlink import schemas
-from offerlink.queries import (
-    audience,
-    audience_sql,
-    deliveries,
-    deliveries_sql,
-    jobs,
-    jobs_sql,
-    ledger,
-    ledger_sql,
-    pages,
-    pages_sql,
-    runs,
-    runs_sql,
-    staging,
-    staging_sql,
-    streams,
-    streams_sql,
-)
-
-MODULES = [
-    (audience, audience_sql),
-    (deliveries, deliveries_sql),
-    (jobs, jobs_sql),
-    (ledger, ledger_sql),
-    (pages, pages_sql),
-    (runs, runs_sql),
-    (staging, staging_sql),
-    (streams, streams_sql),
-]
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for module, statements in MODULES
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__
-    and not name.startswith("_")
-    and hasattr(statements, name.upper())
-]
-
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_sql(spark, data_dir, query, statement):
+from offerlink.queries import ready_made
+
+# These have no single right answer, or none that SQL can state. Other tests check them.
+WITHOUT_SQL = {
+    "approx_attempt_durations",
+    "approx_campaign_reach",
+    "approx_frequent_accounts",
+    "attempt_failure_model",
+    "audience_size_forecast",
+    "job_duration_model",
+    "ledger_insert_requests",
+    "log_message_templates",
+}
+
+
+@pytest.mark.parametrize("name", sorted(ready_made().keys() - WITHOUT_SQL))
+def test_query_matches_sql(spark, data_dir, name):
+    query = ready_made()[name]
+    statement = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     with duckdb.connect() as database:
         for name in schemas.INPUTS:
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
