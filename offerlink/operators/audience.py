@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.functions.text import to_long
+from offerlink.operators.hot_keys import look_up
 
 PAIR = ["due_date", "account_id", "campaign_id_raw"]
 OFFER = ["due_date", "campaign_id", "account_id"]
@@ -48,10 +49,13 @@ def clean_audiences(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def unseen_pairs(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cleaned pairs that their cutoff has not stored yet. Null accounts equal each other."""
-    key = ("cutoff_date", "account_id", "campaign_id_raw")
-    same = [cleaned[name].eqNullSafe(stored[name]) for name in key]
-    return cleaned.join(stored, same, "left_anti")
+    """The cleaned pairs that their cutoff has not stored yet. Null accounts equal each other.
+
+    The stored rows are narrowed to the new pairs first. While those are few enough to broadcast,
+    the stored rows are thus only scanned and never shuffled.
+    """
+    key = ["cutoff_date", "account_id", "campaign_id_raw"]
+    return look_up(cleaned, look_up(stored, cleaned, key, "left_semi"), key, "left_anti")
 
 
 def offer_rows(audience: DataFrame) -> DataFrame:

@@ -95,11 +95,14 @@ def open_rows(ledger: DataFrame, name: str) -> DataFrame:
 
 
 def fill_statuses(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The whole ledger, with open rows taking their delivery's `status` where there is one."""
-    old = F.col("job_status")
-    filled = F.when(is_open(old), F.coalesce("status", old)).otherwise(old)
-    joined = look_up(ledger, statuses.select(*DELIVERY, "status"), DELIVERY, "left")
-    return joined.withColumn("job_status", filled).select(ledger.columns)
+    """The whole ledger, with open rows taking their delivery's `status` where there is one.
+
+    Only the open rows go through the join, so the bulk of the ledger is never shuffled.
+    """
+    waiting = is_open(F.col("job_status"))
+    joined = look_up(ledger.where(waiting), statuses.select(*DELIVERY, "status"), DELIVERY, "left")
+    filled = joined.withColumn("job_status", F.coalesce("status", "job_status")).drop("status")
+    return ledger.where(~waiting).unionByName(filled)
 
 
 def stored_counts(ledger: DataFrame, rejects: DataFrame) -> DataFrame:

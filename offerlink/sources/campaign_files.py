@@ -44,13 +44,14 @@ class CampaignFiles:
         """Write one record per row. The root must not exist yet.
 
         Each task takes an equal range of rows, so a small campaign usually gets one piece and a
-        large one is spread over many tasks.
+        large one is spread over many tasks, even if its rows are all one account.
         """
         columns = [*self.layout.names, "account_id"]
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.select(columns)
-            .repartitionByRange(tasks, *columns)
+            rows.select(*columns, F.spark_partition_id().alias("origin"))
+            .repartitionByRange(tasks, *columns, "origin")
+            .drop("origin")
             .write.partitionBy(self.layout.names)
             .options(maxRecordsPerFile=records_per_piece, **_LOSSLESS_CSV, **_PIECES_ONLY)
             .csv(self.root)

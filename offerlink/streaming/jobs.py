@@ -1,8 +1,9 @@
 """The streaming jobs of one workspace.
 
-None of them sets a watermark. Source rows turn up weeks late and must still count exactly once,
-so state is kept for good, on disk in RocksDB. Each job has its checkpoint in the workspace and a
-sink that ignores a repeated batch, so a restart loses nothing and doubles nothing.
+None of them sets a watermark. Source rows turn up weeks late and must still count exactly once, so
+state is kept for good, in RocksDB or in the output table itself. Each job has its checkpoint in the
+workspace and a sink that a repeated batch cannot harm, so a restart loses and doubles nothing.
+Static inputs, such as the calendar, are pinned when a job starts.
 """
 
 from collections.abc import Callable, Iterator
@@ -58,8 +59,10 @@ class Streams:
 
         def append_new(batch: DataFrame, _: int) -> None:
             pairs = audience_ops.clean_audiences(batch, cutoffs)
-            new = audience_ops.unseen_pairs(pairs, rows_of_same_due_dates(table, batch))
-            table.append(new.sortWithinPartitions("due_date"))
+            if not table.is_new():
+                pairs = folders.materialize(pairs, "pairs")
+                pairs = audience_ops.unseen_pairs(pairs, rows_of_same_due_dates(table, pairs))
+            table.append(pairs.sortWithinPartitions("due_date"))
 
         return self._each_batch(audience, "live_snapshot", append_new)
 

@@ -63,6 +63,18 @@ def test_reach_is_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(len(exact[campaign, month]), rel=0.05, abs=2)
 
 
+def test_stored_sketches_of_separate_loads_combine(spark, workspace):
+    def load(due: str, accounts: range) -> None:
+        rows = [(day(due), str(account), "7") for account in accounts]
+        workspace.reach.replace(sketches.reach_sketches(frame(spark, schemas.AUDIENCE, rows)))
+
+    load("2019-01-10", range(30_000))
+    load("2019-02-10", range(20_000, 40_000))
+
+    reach = {row[:2]: row[2] for row in values(sketches.estimate_reach(workspace.reach.read()))}
+    assert reach[7, None] == pytest.approx(40_000, rel=0.05)
+
+
 def test_frequent_accounts_are_all_found(spark, data_dir):
     accounts = [row["account_id"] for row in read(data_dir, "audience_raw", "account_id")]
 

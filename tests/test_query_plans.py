@@ -1,16 +1,19 @@
 """Properties of the plans that decide whether the jobs still work on very large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from offerlink import Sources
+from offerlink import Sources, Streams
 from offerlink.operators import audience, calendar, ledger, pages
 from offerlink.operators.attempts import delivery_statuses
+from offerlink.plans import staging
 from offerlink.queries import audience as audience_queries
 from offerlink.queries import ledger as ledger_queries
-from tests.support import day, plan_of
+from offerlink.queries import ready_made
+from tests.support import day, plan_of, utc, values
 
 HOT = "CASE WHEN id % 3 = 0 THEN 0 ELSE id END"
 
@@ -46,6 +49,41 @@ def test_source_and_ledger_are_compared_without_a_join(spark, awkward_dir):
         assert "Join" not in plan_of(query(spark, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stage_counts", "read_campaign_files", "decode_result_rows", "insert_error_reasons"]
+    + ["stamp_runs", "run_health_daily", "retry_rounds", "account_link_history"],
+)
+def test_reports_need_no_python_no_cross_join_and_no_window(spark, awkward_dir, name):
+    plan = plan_of(ready_made()[name](spark, awkward_dir))
+
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
+
+
+def test_a_hot_campaign_is_written_by_many_tasks(spark, workspace):
+    rows = spark.range(9000, numPartitions=8).selectExpr(
+        "DATE '2024-03-01' AS cutoff_date", "7L AS campaign_id", "'0' AS account_id"
+    )
+    files = staging.export(workspace, "hot")
+
+    files.write(rows)
+
+    sizes = [len(piece.read_text().split()) for piece in Path(files.root).glob("*/*/*.csv")]
+    assert sum(sizes) == 9000 and max(sizes) <= 9000 / 4
+
+
+def test_copies_in_a_stream_are_thinned_out_before_they_reach_its_state(make_sources, workspace):
+    started = utc("2024-03-01 12:00")
+    sources = make_sources(job_attempts=[(1, "r", 7, None, 1, None, started, started)] * 20_000)
+
+    query = Streams(workspace).hourly_failures(sources.stream("job_attempts"))
+    query.awaitTermination()
+
+    assert values(workspace.failure_hours.read(), "attempts") == [(1,)]
+    (state,) = [each for each in query.lastProgress.stateOperators if each.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_hot_campaign_is_split_when_statuses_are_too_many_to_broadcast(spark, as_if_large):
     rows = spark.range(30_000, numPartitions=8)
     snapshots = rows.selectExpr(
