@@ -54,6 +54,19 @@ def with_cutoff(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def with_calendar(runs: DataFrame, calendar: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each run's id with the calendar rows of its cutoff. A run without any is left out."""
+    cutoffs = with_cutoff(runs, zone).select("run_id", "cutoff_date")
+    return look_up(cutoffs.dropna(), calendar, ["cutoff_date"])
+
+
+def replay_sources(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The `snapshot_rows` that each replay finds under its source run; 0 if that is not saved."""
+    saved = rows_per_run(snapshots, "snapshot_rows").withColumnRenamed("run_id", "source_run_id")
+    replays = runs.where("is_replay").select("run_id", "source_run_id")
+    return look_up(replays, saved, ["source_run_id"], "left").fillna(0)
+
+
 def stamp(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each run's default id and collection stamp, and how many runs would share that id."""
     stamped = runs.select(

@@ -13,6 +13,16 @@ from offerlink.sources.tables import Table
 from offerlink.sources.workspace import Workspace
 
 
+def adopt_ledger(workspace: Workspace, history: DataFrame) -> DataFrame:
+    """Create the ledger if it is absent, start it with an existing ledger's rows, and return it.
+
+    Doing so again changes nothing.
+    """
+    workspace.ledger.create()
+    workspace.ledger.append(history, batch="history")
+    return workspace.ledger.read()
+
+
 def record(
     workspace: Workspace, context: RunContext, snapshots: DataFrame, statuses: DataFrame
 ) -> DataFrame:

@@ -29,11 +29,17 @@ def split_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.unionByName(rejects, allowMissingColumns=True)
 
 
+def ensure_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the ledger, take over the history into it, and count each run's stored rows."""
+    history = Sources(spark, data_dir).read("link_ledger")
+    stored = recording.adopt_ledger(Workspace.scratch(spark), history)
+    return ledger.rows_per_run(stored, "ledger_rows")
+
+
 def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged runs into a copy of the ledger, and say what became of every run."""
     sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)
-    workspace.ledger.create()
-    workspace.ledger.append(sources.read("link_ledger"))
+    recording.adopt_ledger(workspace, sources.read("link_ledger"))
     return recording.record_undelivered(workspace, CONTEXT, sources.read("staged_snapshots"))
 
 

@@ -45,6 +45,8 @@ SELECT *, nullif(concat_ws(',', CASE WHEN cutoff_date IS NULL THEN 'cutoff_date'
 FROM staged_snapshots
 """
 
+ENSURE_LEDGER = "SELECT run_id, count(*) AS ledger_rows FROM link_ledger GROUP BY run_id"
+
 APPEND_LEDGER = f"""
 WITH held AS (
     SELECT run_id, count(*) AS n, count(*) FILTER (job_status = 'UNKNOWN') AS unknown_rows

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import elapsed_text
 from offerlink.operators import runs
 from offerlink.operators.attempts import delivery_statuses
+from offerlink.operators.calendar import resolve_cutoffs
 from offerlink.operators.ledger import rows_per_run
 from offerlink.queries.defaults import CONTEXT
 from offerlink.sources.inputs import Sources
@@ -23,6 +24,20 @@ def parse_cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("run_id", "cutoff_date", "is_default", "is_valid")
 
 
+def filter_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar rows that each run's cutoff selects."""
+    sources = Sources(spark, data_dir)
+    return runs.with_calendar(sources.read("link_runs"), sources.read("cutoff_calendar"))
+
+
+def normalize_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The due date that each run's cutoff leads to, as trimmed text and as a date."""
+    sources = Sources(spark, data_dir)
+    cutoffs = resolve_cutoffs(sources.read("cutoff_calendar"))
+    dated = runs.with_calendar(sources.read("link_runs"), cutoffs)
+    return dated.select("run_id", "cutoff_date", "due_text", "due_date")
+
+
 def stamp_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's default id and collection stamp, and the runs whose default ids collide."""
     return runs.stamp(_runs(spark, data_dir))

@@ -27,6 +27,16 @@ PARSE_CUTOFF_DATE = f"""
 WITH {_RUNS} SELECT run_id, cutoff_date, is_default, cutoff_date IS NOT NULL AS is_valid FROM runs
 """
 
+FILTER_CALENDAR = f"""
+WITH {_RUNS}
+SELECT run_id, cutoff_date, seq, due_date_raw FROM runs JOIN cutoff_calendar USING (cutoff_date)
+"""
+
+NORMALIZE_DUE_DATE = f"""
+SELECT run_id, cutoff_date, {trimmed("due_date_raw")} AS due_text, {as_date("due_text")} AS due_date
+FROM ({FILTER_CALENDAR}) QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq) = 1
+"""
+
 STAMP_RUNS = f"""
 WITH {_RUNS}
 SELECT run_id, strftime(local_start, '%Y%m%d_%H%M%S') AS run_stamp,

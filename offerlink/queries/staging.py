@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlink.operators import audience, staged
-from offerlink.operators.calendar import due_dates
+from offerlink.operators.calendar import due_dates, filter_calendar
+from offerlink.operators.runs import replay_sources
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
 from offerlink.queries.defaults import CONTEXT
@@ -28,6 +29,19 @@ def audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.snapshots.read().drop("run_id")
 
 
+def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the snapshot of today's run without delivering it, and return it as stored."""
+    sources = Sources(spark, data_dir)
+    today = filter_calendar(_all_cutoffs(sources), CONTEXT.local_clock.date())
+    return staging.save_snapshots(Workspace.scratch(spark), sources.read("audience_raw"), today)
+
+
+def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many saved rows each replay can load; an absent snapshot gives none."""
+    sources = Sources(spark, data_dir)
+    return replay_sources(sources.read("link_runs"), sources.read("staged_snapshots"))
+
+
 def version_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a new run's snapshot beside those of past runs, and count each run's stored rows."""
     sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)

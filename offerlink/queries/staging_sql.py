@@ -16,6 +16,17 @@ AUDIENCE_SNAPSHOT = f"""
 WITH {CLEANED} SELECT cutoff_date, due_date, account_id, campaign_id FROM cleaned
 """
 
+SNAPSHOT_WRITE = f"""
+SELECT '20190131_233000' AS run_id, * FROM ({AUDIENCE_SNAPSHOT})
+WHERE cutoff_date = DATE '2019-01-31'
+"""
+
+SNAPSHOT_READ = """
+SELECT replays.run_id, source_run_id, count(saved.run_id) AS snapshot_rows
+FROM link_runs AS replays LEFT JOIN staged_snapshots AS saved ON saved.run_id = source_run_id
+WHERE is_replay GROUP BY ALL
+"""
+
 VERSION_STAGING = f"""
 WITH {CLEANED}
 SELECT run_id, count(*) AS snapshot_rows

@@ -84,6 +84,17 @@ def test_recording_a_run_again_replaces_its_rows_and_its_rejects(spark, workspac
     assert values(workspace.rejects.read(), "run_id") == [("b",)]
 
 
+def test_adopting_a_ledger_and_writing_runs_twice_changes_nothing(spark, workspace, awkward_dir):
+    sources = Sources(spark, awkward_dir)
+
+    def write() -> Counter:
+        recording.adopt_ledger(workspace, sources.read("link_ledger"))
+        recording.record_undelivered(workspace, CONTEXT, sources.read("staged_snapshots"))
+        return bag(workspace.ledger.read())
+
+    assert write() == write()
+
+
 def test_current_links_do_not_depend_on_the_order_or_repeats_of_increments(
     spark, workspace, awkward_dir
 ):
