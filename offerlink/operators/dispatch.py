@@ -25,6 +25,7 @@ from offerlink.handler import (
 from offerlink.operators.audience import campaign_sizes
 from offerlink.operators.hot_keys import look_up
 
+# Sends the module's code along with each task, in place of an import on the executors.
 cloudpickle.register_pickle_by_value(handler_module)
 
 _MAX_TASKS = 100_000

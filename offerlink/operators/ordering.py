@@ -15,16 +15,11 @@ from offerlink.sources.folders import materialize
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence, name: str) -> DataFrame:
     """Add each row's position within its group, counted from 0. Group columns must not be null."""
     sliced = sorted_slices(rows, group, order)
+    rows_before = F.zeroifnull(F.sum("size").over(_earlier_slices(group)))
     shifts = (
         sliced.groupBy(*group, "_slice")
         .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-        .select(
-            *group,
-            "_slice",
-            (F.sum("size").over(_up_to_slice(group, 0)) - F.col("size") - F.col("start")).alias(
-                "_shift"
-            ),
-        )
+        .select(*group, "_slice", (rows_before - F.col("start")).alias("_shift"))
     )
     return sliced.join(materialize(shifts, "shifts"), [*group, "_slice"]).select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
@@ -46,7 +41,7 @@ def accumulate(
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(aggregate(value).alias(value))
-        .withColumn(value, aggregate(value).over(_up_to_slice(group, -1)))
+        .withColumn(value, aggregate(value).over(_earlier_slices(group)))
         .where(F.col(value).isNotNull())
     )
     # A carried row has no position, so it sorts to the head of its slice.
@@ -82,6 +77,6 @@ def sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> Dat
     return materialize(sliced, "slices")
 
 
-def _up_to_slice(group: Sequence[str], offset: int) -> WindowSpec:
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
     by_slice = Window.partitionBy(*group).orderBy("_slice")
-    return by_slice.rowsBetween(Window.unboundedPreceding, offset)
+    return by_slice.rowsBetween(Window.unboundedPreceding, -1)

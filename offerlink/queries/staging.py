@@ -52,10 +52,10 @@ def version_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every cutoff's campaign files, and return the accounts as read back from them."""
-    sources = Sources(spark, data_dir)
-    cutoffs = due_dates(sources.read("cutoff_calendar"))
-    files = staging.export(Workspace.scratch(spark), CONTEXT.run_id)
-    files.write(audience.clean_audiences(sources.read("audience_raw"), cutoffs))
+    sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)
+    saved = staging.save_snapshots(workspace, sources.read("audience_raw"), _all_cutoffs(sources))
+    files = staging.export(workspace, CONTEXT.run_id)
+    files.write(saved)
     return files.read_accounts()
 
 

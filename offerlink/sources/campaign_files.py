@@ -1,5 +1,7 @@
 """Account files on disk: one folder of headerless CSV pieces for each campaign."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from offerlink.sources.frames import empty_rows
 
 BY_CUTOFF = schemas.columns(cutoff_date=schemas.DATE, campaign_id=schemas.LONG)
 RECORDS_PER_PIECE = 500_000
+# Creating a small file takes longer than filling it, so even a small export gets several tasks.
+_MIN_TASKS = 8
 
 # By default Spark skips a row whose only value is null, trims values, escapes with a backslash
 # and quotes a value that starts with the comment character, `#`.
@@ -41,13 +45,14 @@ class CampaignFiles:
         self.layout = layout
 
     def write(self, rows: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> None:
-        """Write one record per row. The root must not exist yet.
+        """Write one record per row of a stored table. The root must not exist yet.
 
         Each task takes an equal range of rows, so a small campaign usually gets one piece and a
         large one is spread over many tasks, even if its rows are all one account.
         """
         columns = [*self.layout.names, "account_id"]
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(_MIN_TASKS, math.ceil(rows.count() / records_per_piece))
+        tasks = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         (
             rows.select(*columns, F.spark_partition_id().alias("origin"))
             .repartitionByRange(tasks, *columns, "origin")

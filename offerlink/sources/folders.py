@@ -33,7 +33,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and pins the rows. It also gives the planner their true size, so that
     later joins broadcast them only while they are under the session's threshold.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a path that must not exist yet, and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

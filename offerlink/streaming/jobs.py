@@ -55,7 +55,7 @@ class Streams:
         repeated batch thus finds nothing new.
         """
         table = self.workspace.live_snapshot
-        cutoffs = folders.materialize(cutoffs, "cutoffs")
+        cutoffs = self._pin(cutoffs, "cutoffs")
 
         def append_new(batch: DataFrame, _: int) -> None:
             pairs = audience_ops.clean_audiences(batch, cutoffs)
@@ -83,7 +83,7 @@ class Streams:
         self, snapshots: DataFrame, statuses: DataFrame, context: RunContext
     ) -> StreamingQuery:
         """Append staged rows with their status to the ledger, and invalid ones to the rejects."""
-        statuses = folders.materialize(statuses, "statuses")
+        statuses = self._pin(statuses, "statuses")
 
         def append_batch(batch: DataFrame, batch_id: int) -> None:
             # The query id lives in the checkpoint, so it tells this stream's batches from others'.
@@ -112,6 +112,11 @@ class Streams:
         """What `tag_log_lines` has stored so far."""
         return self._appended("tagged_lines", schemas.TAGGED_LINES)
 
+    def _pin(self, rows: DataFrame, label: str) -> DataFrame:
+        """Copy a static input to the workspace; scratch space may expire while a stream runs."""
+        path = self.workspace.path(f"pinned/{folders.fresh_name(label)}")
+        return folders.write_and_read(rows, path)
+
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", self.workspace.path(name))
         return self._start(writer, name)

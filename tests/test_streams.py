@@ -1,5 +1,6 @@
 """Streams fed in shuffled increments, with a stop in between, end as if fed all at once."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -26,7 +27,8 @@ def static(spark, awkward_dir) -> Sources:
 @pytest.fixture
 def feed(spark, workspace, awkward_dir, tmp_path):
     """Run a stream once per increment. The second run's commit is lost, as in a crash, after
-    its output was written, so the third run has to repeat that batch."""
+    its output was written, so the third run has to repeat that batch. Each file is dated a
+    month before the one that it follows."""
 
     def run(start, *names: str) -> Streams:
         streams, arriving = Streams(workspace), Sources(spark, str(tmp_path))
@@ -36,7 +38,9 @@ def feed(spark, workspace, awkward_dir, tmp_path):
                 order = Random(name).sample(range(len(rows)), len(rows))
                 folder = tmp_path / f"{name}.parquet"
                 folder.mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[increment::INCREMENTS]), folder / f"{increment}.pq")
+                file = folder / f"{increment}.parquet"
+                pq.write_table(rows.take(order[increment::INCREMENTS]), file)
+                os.utime(file, (0, file.stat().st_mtime - increment * 30 * 86_400))
             start(streams, *[arriving.stream(name) for name in names]).awaitTermination()
             if increment == 1:
                 commits = list(Path(workspace.root).glob("checkpoints/*/commits/*1*"))
@@ -83,6 +87,20 @@ def test_append_ledger(spark, feed, workspace, static):
     assert bag(stored_counts(workspace.ledger.read(), workspace.rejects.read())) == bag(expected)
 
 
+def test_a_stream_with_an_interval_keeps_running_and_names_its_batches(workspace, static):
+    statuses = delivery_statuses(static.read("job_attempts"))
+    streams = Streams(workspace, interval="1 second")
+
+    query = streams.append_ledger(static.stream("staged_snapshots"), statuses, CONTEXT)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+
+    assert len(list(Path(workspace.ledger.path).glob(f"commits/*{query.id}_0"))) == 1
+
+
 def test_delivery_states(spark, feed, workspace, static):
     feed(Streams.delivery_states, "job_attempts")
 
