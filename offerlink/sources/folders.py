@@ -48,6 +48,12 @@ def streamable_path(spark: SparkSession, location: str) -> str:
     return location if file_system.isDirectory(path) else f"{location[:-1]}[{location[-1]}]"
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme spelled out, for tasks that open it without Hadoop."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, path = _locate(spark, folder)
