@@ -3,15 +3,39 @@
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlink.llm import decontamination, mixing, near_dedup, quality, sharding
+from offerlink.llm import (
+    decontamination,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    quality,
+    sharding,
+    toxicity,
+    url_filter,
+    warc,
+)
+from offerlink.llm.frames import store
+from offerlink.operators.hot_keys import look_up
+from offerlink.sources.folders import scratch_path
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SIZE = 1.5
 MAX_PASSES = 2
+TOXIC_FROM = 0.7
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+# Scripts, styles and comments with their content, and then any tag. An unclosed one runs to the end.
+_MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^>]*>?)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +50,34 @@ def mix_targets(sizes: dict[mixing.Source, int]) -> dict[mixing.Source, float]:
     return mixing.share_out(MIX_SIZE * sum(sizes.values()), weights, limits)
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of so many folds that models never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier one."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in scratch space, and describe each record as it is read back."""
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
+    measured = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    records = store(warc.read_records(index).withColumns(measured).drop("payload"), "records")
+    responses = records.where(F.col("record_type") == "response")
+    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *measured)
+    revisits = records.where(F.col("record_type") == "revisit").select(
+        "page_id", "record_type", F.col("refers_to").alias("record_id")
+    )
+    columns = ["page_id", *measured, "record_type", "refers_to"]
+    resolved = look_up(revisits, originals.distinct(), ["record_id"]).select(columns)
+    return resolved.union(responses.withColumn("refers_to", F.lit(None)).select(columns))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32")
@@ -47,6 +99,47 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.find_near_duplicates(docs, near_dedup.MinHash(shingle_words=2))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(3))
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(3), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL: by `URL_RULES`, else by how its template's pages turned out.
+
+    A page counts as bad if the quality rules reject the text between its tags.
+    """
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id",
+        "url",
+        F.col("html").isNotNull().alias("fetched"),
+        F.regexp_replace("html", _MARKUP, "\n").alias("text"),
+    )
+    rejected = quality.first_rejection(quality.plan_cascade(pages)).isNotNull()
+    return url_filter.judge_urls(pages, URL_RULES, is_bad=F.when(F.col("fetched"), rejected))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under PPM and word unigrams, learned from four fifths."""
+    docs = read_table(spark, data_dir, "documents")
+    training = docs.where(~is_held_out(5))
+    words = lm_scoring.train_unigrams(training)
+    models = {"words": words, "ppm": lm_scoring.train_ppm(training)}
+    return lm_scoring.score_documents(docs, models).select(
+        "doc_id",
+        is_held_out(5),
+        F.col("words.units").alias("n_tokens"),
+        F.col("words.known").alias("n_known"),
+        F.lit(words.training_units()).cast("long").alias("train_tokens"),
+        F.col("words.log_prob").alias("base_score"),
+        F.col("ppm.log_prob").alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix to the `mix_targets` takes, repeats counted."""
     mixer = mixing.Mixer(read_table(spark, data_dir, "documents"))
