@@ -147,9 +147,12 @@ def _build_trie(leaves: DataFrame, order: int) -> DataFrame:
 
 
 def _escape_costs(trie: DataFrame) -> DataFrame:
-    """For each context, its escape probability over what exclusion leaves of the shorter one."""
+    """For each context, its escape probability over what exclusion leaves of the shorter one.
+
+    Below the empty context, all 256 symbols are equally likely.
+    """
     shorter = trie.select("key", "count", "weight").toDF("shorter", "excluded", "shorter_weight")
-    left_over = 1 - F.zeroifnull(F.sum("excluded") / F.max("shorter_weight"))
+    left_over = 1 - F.coalesce(F.sum("excluded") / F.max("shorter_weight"), F.count("*") / 256)
     return (
         trie.join(shorter, "shorter", "left")
         .groupBy(F.col("parent").alias("context"))
