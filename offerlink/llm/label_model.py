@@ -1,8 +1,8 @@
 """A generative model of noisy, correlated voters, fitted by expectation-maximisation.
 
-Given the hidden label, each voter depends on at most one other. The dependencies are the tree of
-greatest conditional mutual information (Chow and Liu, 1968), so voters that echo each other do not
-count twice. Fitting needs only how often each combination of votes occurs, which Spark counts.
+Given the hidden label, each voter depends on at most one other. The dependencies are the forest of
+the strongest correlations (after Chow and Liu, 1968), so voters that echo each other do not count
+twice. Fitting needs only how often each combination of votes occurs, which Spark counts.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.1
-_PASSES = 50
+_PASSES = 100
+# Weaker dependencies are left out, or they would explain the agreement that reveals the label.
+_MIN_CORRELATION = 0.5
 
 
 @dataclass(frozen=True)
@@ -56,33 +58,36 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     joint = np.einsum("yn,nia,njb->yijab", weights, sides, sides, optimize=True) + _SMOOTHING
     totals = joint.sum(axis=(3, 4), keepdims=True)
     expected = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / totals
-    parents = _spanning_tree((joint * np.log(joint / expected)).sum(axis=(0, 3, 4)))
+    covariances = (joint - expected)[..., 1, 1].sum(axis=0)
+    spreads = np.sqrt(np.maximum(np.diag(covariances), 0) + 1)
+    correlations = covariances / np.outer(spreads, spreads)
+    parents = _spanning_forest(np.abs(correlations))
 
     given = np.eye(2)[_parent_votes(votes, parents)]
     cases = np.einsum("yn,nip->yip", weights, given)
     fired = np.einsum("yn,nip->yip", weights, given * votes[:, :, None])
     # Smoothing towards the voter's overall rate leaves a voter that never fires without a say.
     overall = (fired.sum(axis=0) + _SMOOTHING) / (cases.sum(axis=0) + 2 * _SMOOTHING)
-    covariances = (joint - expected)[..., 1, 1].sum(axis=0)
-    spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
     total = weights.sum() + 2 * _SMOOTHING
     return LabelModel(
         prior=(weights[1].sum() + _SMOOTHING) / total,
         parents=parents,
         fires=(fired + overall) / (cases + 1),
         accuracies=(weights[0] @ sides[..., 0] + weights[1] @ sides[..., 1]) / total,
-        correlations=covariances / np.outer(spreads, spreads),
+        correlations=correlations,
     )
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the heaviest spanning tree, by Prim's algorithm."""
-    parents = np.zeros(len(information), np.int64)
-    inside = np.arange(len(information)) == 0
+def _spanning_forest(strengths: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the strongest spanning tree, by Prim's algorithm, without weak links."""
+    parents = np.arange(len(strengths))
+    inside = parents == 0
     while not inside.all():
-        crossing = np.where(np.outer(inside, ~inside), information, -np.inf)
+        crossing = np.where(np.outer(inside, ~inside), strengths, -1)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if strengths[parent, child] >= _MIN_CORRELATION:
+            parents[child] = parent
     return parents
 
 
