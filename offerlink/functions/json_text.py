@@ -1,17 +1,20 @@
 """Strict reading of stored HTTP replies whose bodies should be JSON objects."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
+# Drawn anew by each process, so that no stored text can hold it.
+_END_MARK = f"end_{token_hex(16)}"
 
 
 def json_object(text: Column, *members: str) -> Column:
     """A struct with the named members as text; null unless the text is one well-formed object.
 
     `from_json` stops after the first value and so overlooks anything that trails it. The text is
-    therefore parsed as the first element of a list whose second element is a known end mark.
+    therefore parsed as the first element of a list whose second element is a secret end mark.
     """
     fields = ", ".join(f"`{name}`: string" for name in (*members, _END_MARK))
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))

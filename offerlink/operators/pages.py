@@ -4,7 +4,7 @@ A page is readable if its status is 200 and its payload is a well-formed JSON ob
 stored more than once; each `page_id` counts once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,36 +40,66 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def describe_queries(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, with `readable`, `fields` and the cells of its `rows`.
+
+    Pages are parsed where they are read, so that only their cells are shuffled.
+    """
+    rows = F.transform(json_list(F.col("payload"), "rows", _ROW), lambda row: row.f.v)
+    rows = F.when(F.col("readable"), rows).alias("rows")
+    return describe_pages(pages).select("page_id", "query_id", "readable", "fields", rows).distinct()
+
+
+def describe_queries(parsed: DataFrame) -> DataFrame:
     """Per query, its `fields`, from the first page that has any, and whether it `failed`."""
     with_fields = F.when(F.array_size("fields") > 0, F.col("page_id"))
-    return (
-        describe_pages(pages)
-        .groupBy("query_id")
-        .agg(
-            F.min_by("fields", with_fields).alias("fields"),
-            F.bool_or(~F.col("readable")).alias("failed"),
-        )
+    return parsed.groupBy("query_id").agg(
+        F.min_by("fields", with_fields).alias("fields"),
+        F.bool_or(~F.col("readable")).alias("failed"),
     )
 
 
-def union_pages(pages: DataFrame, queries: DataFrame) -> DataFrame:
-    """The result rows of the given queries, over all their readable pages. Equal rows all stay.
+def union_pages(parsed: DataFrame) -> DataFrame:
+    """The result rows of all readable pages, with `row_no` from 1 and the array `cells`.
 
-    Each has its `page_id`, `row_no` from 1, the array `cells` and its query's columns.
+    Equal rows all stay. Columns that were added to the parsed pages are kept.
     """
-    readable = accepted_reply(F.col("http_status"), F.col("payload")).isNotNull()
-    rows = F.when(readable, json_list(F.col("payload"), "rows", _ROW))
-    once = pages.select("page_id", "query_id", "http_status", "payload").dropDuplicates(["page_id"])
-    return (
-        look_up(once, queries, ["query_id"])
-        .select("page_id", *queries.columns, F.posexplode(rows).alias("position", "row"))
-        .select(
-            "page_id",
-            (F.col("position").cast("long") + 1).alias("row_no"),
-            *queries.columns,
-            F.col("row.f.v").alias("cells"),
-        )
+    kept = parsed.drop("page_id", "readable", "fields", "rows").columns
+    # An inner generator would have Spark parse each page once more, to filter out empty ones.
+    rows = parsed.select("page_id", *kept, F.posexplode_outer("rows").alias("position", "cells"))
+    row_no = (F.col("position").cast("long") + 1).alias("row_no")
+    return rows.dropna(subset="position").select("page_id", row_no, *kept, "cells")
+
+
+def cast_rows(pages: DataFrame) -> DataFrame:
+    """The rows of all whole queries, with every field cast leniently to its own declared type.
+
+    Queries differ in their fields, so these are maps by name, one per type: `long_values`,
+    `double_values`, `bool_values` and `text_values`. A name that is missing, that an earlier field
+    has or that holds `#` is followed by `#` and the field's position, from 1.
+    """
+
+    def label(name: Column, position: Column) -> Column:
+        is_clear = (F.array_position("fields.name", name) == position + 1) & ~name.contains("#")
+        numbered = F.concat(F.coalesce(name, F.lit("")), F.lit("#"), (position + 1).cast("string"))
+        return F.when(is_clear, name).otherwise(numbered)
+
+    def declare(field: Column, position: Column) -> Column:
+        kinds = [F.when(field.type.isin(names), kind) for kind, (names, _) in _CASTS.items()]
+        kind = F.coalesce(*kinds, F.lit("text_value")).alias("kind")
+        return F.struct(label(field["name"], position).alias("label"), position.alias("at"), kind)
+
+    def values(kind: str, cast: Callable[[Column], Column]) -> Column:
+        own = F.filter("declared", lambda field: field.kind == kind)
+        entries = F.transform(own, lambda field: F.struct(field.label, cast(F.get("cells", field.at))))
+        return F.map_from_entries(entries).alias(f"{kind}s")
+
+    parsed = materialize(parse_pages(pages), "pages")
+    whole = describe_queries(parsed).where(~F.col("failed") & F.col("fields").isNotNull())
+    declared = whole.select("query_id", F.transform("fields", declare).alias("declared"))
+    typed = [values(kind, cast) for kind, (_, cast) in _CASTS.items()]
+    return union_pages(look_up(parsed, declared, ["query_id"])).select(
+        "page_id", "row_no", "query_id", *typed, values("text_value", lambda cell: cell)
     )
 
 
@@ -107,7 +137,7 @@ def cast_losses(pages: DataFrame) -> DataFrame:
     )
 
 
-def screen_queries(pages: DataFrame, field_names: list[str]) -> DataFrame:
+def screen_queries(parsed: DataFrame, field_names: list[str]) -> DataFrame:
     """Per query, its `fields` and the `reason` why it cannot supply the named ones, else null."""
     absent = F.array_except(F.lit(field_names), "fields.name")
     reason = (
@@ -115,10 +145,10 @@ def screen_queries(pages: DataFrame, field_names: list[str]) -> DataFrame:
         .when(F.col("fields").isNull(), "no_schema")
         .when(F.size(absent) > 0, F.concat(F.lit("missing_fields:"), F.array_join(absent, ",")))
     )
-    return describe_queries(pages).select("query_id", "fields", reason.alias("reason"))
+    return describe_queries(parsed).select("query_id", "fields", reason.alias("reason"))
 
 
-def typed_table(pages: DataFrame, queries: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def typed_table(parsed: DataFrame, queries: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The rows of the screened queries that passed, with one typed column per named field.
 
     `types` maps field names to warehouse type names. Queries may order their fields differently;
@@ -126,7 +156,8 @@ def typed_table(pages: DataFrame, queries: DataFrame, types: Mapping[str, str])
     """
     positions = [F.array_position("fields.name", name).cast("int") for name in types]
     passed = queries.where(F.col("reason").isNull())
-    rows = union_pages(pages, passed.select("query_id", F.array(positions).alias("positions")))
+    passed = passed.select("query_id", F.array(positions).alias("positions"))
+    rows = union_pages(look_up(parsed, passed, ["query_id"]))
     values = [
         cast_as(F.try_element_at("cells", F.col("positions")[n]), type_name).alias(name.lower())
         for n, (name, type_name) in enumerate(types.items())
@@ -203,10 +234,11 @@ def follow_tokens(pages: DataFrame) -> DataFrame:
 
 def _cells(pages: DataFrame) -> DataFrame:
     """One row per result row and field. Missing cells are null and surplus cells ignored."""
-    queries = describe_queries(pages).select("query_id", "fields").dropna()
+    parsed = materialize(parse_pages(pages), "pages")
+    queries = describe_queries(parsed).select("query_id", F.col("fields").alias("declared"))
     return (
-        union_pages(pages, queries)
-        .select("*", F.posexplode("fields").alias("position", "field"))
+        union_pages(look_up(parsed, queries.dropna(), ["query_id"]))
+        .select("*", F.posexplode("declared").alias("position", "field"))
         .select(
             "page_id",
             "row_no",

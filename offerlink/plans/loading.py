@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.operators.pages import screen_queries, typed_table
+from offerlink.operators.pages import parse_pages, screen_queries, typed_table
 from offerlink.sources.folders import materialize
 from offerlink.sources.workspace import Workspace
 
@@ -17,6 +17,7 @@ def load_query_results(workspace: Workspace, pages: DataFrame) -> DataFrame:
     Half an audience is worse than none, so one unreadable page sends the whole query to the
     quarantine, as does the lack of either field.
     """
-    queries = materialize(screen_queries(pages, list(AUDIENCE_FIELDS)), "queries")
+    parsed = materialize(parse_pages(pages), "pages")
+    queries = materialize(screen_queries(parsed, list(AUDIENCE_FIELDS)), "queries")
     workspace.query_quarantine.replace(queries.where(F.col("reason").isNotNull()), queries)
-    return workspace.query_rows.replace(typed_table(pages, queries, AUDIENCE_FIELDS), queries)
+    return workspace.query_rows.replace(typed_table(parsed, queries, AUDIENCE_FIELDS), queries)

@@ -8,9 +8,6 @@ from offerlink.plans import loading
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
 
-# The fields of an account query, with their warehouse types.
-ACCOUNT_FIELDS = {"ACCOUNT_ID": "STRING", "ACTIVE": "BOOL", "BALANCE": "NUMERIC", "RATE": "FLOAT64"}
-
 
 def load_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the accounts and campaigns of all whole queries; quarantine the others."""
@@ -19,16 +16,13 @@ def load_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable pages, with their cells still in order, as a JSON list."""
-    stored = _pages(spark, data_dir)
-    rows = pages.union_pages(stored, stored.select("query_id").distinct())
+    rows = pages.union_pages(pages.parse_pages(_pages(spark, data_dir)))
     return rows.withColumn("cells", F.to_json("cells"))
 
 
 def cast_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all whole account queries, with one typed column per field."""
-    stored = _pages(spark, data_dir)
-    queries = pages.screen_queries(stored, list(ACCOUNT_FIELDS))
-    return pages.typed_table(stored, queries, ACCOUNT_FIELDS)
+    """The rows of all whole queries, with every field cast to the type its query declares."""
+    return pages.cast_rows(_pages(spark, data_dir))
 
 
 def decode_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:

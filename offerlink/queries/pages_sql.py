@@ -68,15 +68,6 @@ UNION_RESULT_PAGES = f"""
 WITH {_ROWS} SELECT page_id, row_no, query_id, to_json(cells)::VARCHAR AS cells FROM result_rows
 """
 
-CAST_BY_SCHEMA = f"""
-WITH {_ROWS}
-SELECT page_id, row_no, query_id, {_cell("ACCOUNT_ID")} AS account_id,
-       {_as_boolean(_cell("ACTIVE"))} AS active, {_as_double(_cell("BALANCE"))} AS balance,
-       {_as_double(_cell("RATE"))} AS rate
-FROM result_rows
-WHERE NOT failed AND list_has_all(names, ['ACCOUNT_ID', 'ACTIVE', 'BALANCE', 'RATE'])
-"""
-
 DECODE_RESULT_ROWS = f"""
 WITH {_CELLS} SELECT * EXCLUDE (declared_type, cell, kind) FROM decoded
 """

@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "approx_frequent_accounts",
     "attempt_failure_model",
     "audience_size_forecast",
+    "cast_by_schema",
     "job_duration_model",
     "ledger_insert_requests",
     "log_message_templates",
