@@ -1,46 +1,60 @@
-"""The command line: `python -m offerlink link`, `backfill` and `query`."""
+"""The command line: `link`, `backfill`, `resume`, `remove`, `withdraw`, `publish`, `query`."""
 
 import argparse
 import getpass
 import inspect
+import io
 import logging
 import pkgutil
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import replace
-from pathlib import Path
+from itertools import chain, count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offerlink.context import RunContext
 from offerlink.functions.status import OUTCOME_LABELS, ExitCode
-from offerlink.handler import MAX_ATTEMPTS, MAX_CONCURRENT, RetryPolicy
+from offerlink.handler import MAX_ATTEMPTS, MAX_CONCURRENT, WAIT_SECONDS, RetryPolicy
 from offerlink.operators.dispatch import Runner
 from offerlink.operators.runs import ON_REQUEST, SCHEDULED
+from offerlink.plans.delivery import SKIPPED, deliver_removals
 from offerlink.plans.link import LinkJob
+from offerlink.plans.removal import REMOVAL_FAILED, remove_withdrawn
 from offerlink.queries import ready_made
+from offerlink.sources import folders
 from offerlink.sources.inputs import Sources
-from offerlink.sources.recorded_runner import campaign_runner
+from offerlink.sources.recorded_runner import accepting_runner, campaign_runner, removal_runner
 from offerlink.sources.workspace import Workspace
 
 log = logging.getLogger("offerlink")
 
+Options = argparse.Namespace
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code: 0 for success, 1 for failure, 2 for no data."""
     options = _parser().parse_args(arguments)
+    spark = SparkSession.builder.appName(f"offerlink {options.command}").getOrCreate()
     if options.command == "query":
-        return _query(options).value
+        return _query(spark, options).value
+    workspace = Workspace(spark, options.workspace)
+    if options.command == "publish":
+        workspace.ledger.publish(options.database, options.table)
+        return ExitCode.SUCCESS.value
+
     context = RunContext(
         run_id=options.run_id,
         user=options.user or getpass.getuser(),
         mode=SCHEDULED if options.on_request is None else ON_REQUEST,
         note=options.on_request,
-        log_folder=options.log_folder,
+        log_folder=options.log_folder or workspace.path("logs"),
+        success_recipients=options.notify,
+        operators=options.operators,
     )
-    with _logging_to(Path(context.log_path)):
+    with _logging_to(spark, context.log_path):
         try:
-            code = _run(options, context)
+            code = options.run(options, Sources(spark, options.sources), workspace, context)
         except Exception:
             log.exception("Run %s failed", context.run_id)
             code = ExitCode.FAILURE
@@ -48,24 +62,56 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return code.value
 
 
-def _run(options: argparse.Namespace, context: RunContext) -> ExitCode:
-    spark = SparkSession.builder.appName(f"offerlink {options.command}").getOrCreate()
-    sources = Sources(spark, options.sources)
-    job = LinkJob(Workspace(spark, options.workspace), _runner(options, sources), context)
-    if options.command == "link":
-        report = job.run(sources, options.cutoff, options.replay)
-        log.info("Summary: %s", report.summary.asDict())
-        return report.exit_code
-
-    runs_by_code = dict(job.backfill(sources).groupBy("exit_code").count().collect())
-    log.info("Runs by exit code: %s", runs_by_code)
-    if ExitCode.FAILURE in runs_by_code:
+def _link(options: Options, sources: Sources, workspace: Workspace, context: RunContext) -> ExitCode:
+    job = LinkJob(workspace, _linker(options, sources), context)
+    report = job.run(sources, options.cutoff, options.replay)
+    log.info("Summary: %s", report.summary.asDict())
+    return report.exit_code
+
+
+def _backfill(
+    options: Options, sources: Sources, workspace: Workspace, context: RunContext
+) -> ExitCode:
+    job = LinkJob(workspace, _linker(options, sources), context)
+    codes = _tally(job.backfill(sources), "exit_code")
+    if ExitCode.FAILURE in codes:
         return ExitCode.FAILURE
-    return ExitCode.SUCCESS if ExitCode.SUCCESS in runs_by_code else ExitCode.NO_DATA
+    return ExitCode.SUCCESS if ExitCode.SUCCESS in codes else ExitCode.NO_DATA
 
 
-def _query(options: argparse.Namespace) -> ExitCode:
-    spark = SparkSession.builder.appName(f"offerlink {options.name}").getOrCreate()
+def _resume(
+    options: Options, sources: Sources, workspace: Workspace, context: RunContext
+) -> ExitCode:
+    job = LinkJob(workspace, _linker(options, sources), context)
+    history = ("link_runs", "staged_snapshots", "staged_files", "job_attempts")
+    campaigns = job.resume(*map(sources.read, history)) if options.history else job.resume_own()
+    return ExitCode.SUCCESS if _tally(campaigns, "action") else ExitCode.NO_DATA
+
+
+def _remove(options: Options, sources: Sources, workspace: Workspace, _: RunContext) -> ExitCode:
+    remover = _runner(
+        options,
+        options.handler,
+        lambda: removal_runner(sources.read("job_attempts"), options.max_attempts),
+    )
+    outcomes = _tally(deliver_removals(workspace, remover, sources.read("removal_files")), "outcome")
+    return ExitCode.SUCCESS if outcomes.keys() - {SKIPPED} else ExitCode.NO_DATA
+
+
+def _withdraw(
+    options: Options, sources: Sources, workspace: Workspace, context: RunContext
+) -> ExitCode:
+    if not (options.rehearse or options.removal_handler):
+        raise ValueError("Withdrawing needs --removal-handler as well as --handler")
+    remover = _runner(options, options.removal_handler, accepting_runner)
+    links = remove_withdrawn(workspace, context, sources, remover, _linker(options, sources))
+    outcomes = _tally(links, "outcome")
+    if REMOVAL_FAILED in outcomes:
+        return ExitCode.FAILURE
+    return ExitCode.SUCCESS if outcomes else ExitCode.NO_DATA
+
+
+def _query(spark: SparkSession, options: Options) -> ExitCode:
     result = ready_made()[options.name](spark, options.sources)
     if options.output:
         result.write.parquet(options.output)
@@ -74,13 +120,27 @@ def _query(options: argparse.Namespace) -> ExitCode:
     return ExitCode.SUCCESS
 
 
-def _runner(options: argparse.Namespace, sources: Sources) -> Runner:
+def _tally(rows: DataFrame, column: str) -> dict:
+    counts = dict(rows.groupBy(column).count().collect())
+    log.info("By %s: %s", column, counts)
+    return counts
+
+
+def _linker(options: Options, sources: Sources) -> Runner:
+    return _runner(
+        options,
+        options.handler,
+        lambda: campaign_runner(sources.read("runner_replies"), options.max_attempts),
+    )
+
+
+def _runner(options: Options, handler: str | None, rehearsal: Callable[[], Runner]) -> Runner:
     if options.rehearse:
-        runner = campaign_runner(sources.read("runner_replies"), options.max_attempts)
-    else:
-        retry = RetryPolicy(options.max_attempts, options.pause_seconds)
-        runner = Runner(pkgutil.resolve_name(options.handler), retry)
-    return replace(runner, max_concurrent=options.max_concurrent)
+        return replace(rehearsal(), max_concurrent=options.max_concurrent)
+    retry = RetryPolicy(
+        options.max_attempts, options.pause_seconds, timeout_seconds=options.timeout_seconds
+    )
+    return Runner(pkgutil.resolve_name(handler), retry, options.max_concurrent)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -95,22 +155,41 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--workspace", required=True, help="shared folder for all outputs")
     runner = shared.add_mutually_exclusive_group(required=True)
     runner.add_argument("--handler", metavar="MODULE:FUNCTION", help="what delivers a file")
-    runner.add_argument("--rehearse", action="store_true", help="answer from runner_replies")
+    runner.add_argument("--rehearse", action="store_true", help="answer from recorded replies")
     shared.add_argument("--max-attempts", type=int, default=MAX_ATTEMPTS, help="tries per file")
     shared.add_argument("--pause-seconds", type=float, default=1.0, help="first pause of a retry")
+    shared.add_argument("--timeout-seconds", type=float, default=WAIT_SECONDS, help="limit per try")
     shared.add_argument("--max-concurrent", type=int, default=MAX_CONCURRENT, help="files at once")
     shared.add_argument("--run-id", default="", help="an earlier run's id restarts that run")
     shared.add_argument("--user", help="who is running the job")
     shared.add_argument("--on-request", nargs="?", const="", metavar="NOTE", help="not scheduled")
-    shared.add_argument("--log-folder", default="logs", help="local folder for the run's log")
+    shared.add_argument("--notify", metavar="A,B", help="who is told of a success")
+    shared.add_argument("--operators", default="operators", help="who is told of anything else")
+    shared.add_argument("--log-folder", help="shared folder for the run's log; else the workspace")
 
     parser = _Parser(prog="offerlink", description="Link accounts to instalment campaigns.")
     commands = parser.add_subparsers(dest="command", required=True)
-    link = commands.add_parser("link", parents=[shared], help="link one cutoff, or replay a run")
+
+    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared], help=summary)
+        command.set_defaults(run=run)
+        return command
+
+    link = job("link", _link, "link one cutoff, or replay a run")
     what = link.add_mutually_exclusive_group()
     what.add_argument("cutoff", nargs="?", help="year-month-day; today if left out")
     what.add_argument("--replay", metavar="RUN_ID", help="send this run's staging again")
-    commands.add_parser("backfill", parents=[shared], help="link every cutoff in the calendar")
+    job("backfill", _backfill, "link every cutoff in the calendar")
+    resume = job("resume", _resume, "finish the workspace's runs that were killed")
+    resume.add_argument("--history", action="store_true", help="finish those in link_runs instead")
+    job("remove", _remove, "deliver the removal files")
+    withdraw = job("withdraw", _withdraw, "remove accounts whose offers were withdrawn")
+    withdraw.add_argument("--removal-handler", metavar="MODULE:FUNCTION", help="what removes them")
+
+    publish = commands.add_parser("publish", help="offer the ledger to plain SQL under a name")
+    publish.add_argument("database")
+    publish.add_argument("table")
+    publish.add_argument("--workspace", required=True, help="shared folder for all outputs")
     query = commands.add_parser("query", help="run a ready-made report or rehearsal")
     names = query.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in ready_made().items():
@@ -121,9 +200,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 @contextmanager
-def _logging_to(file: Path) -> Iterator[None]:
-    file.parent.mkdir(parents=True, exist_ok=True)
-    handlers = [logging.FileHandler(file, encoding="utf-8"), logging.StreamHandler()]
+def _logging_to(spark: SparkSession, file: str) -> Iterator[None]:
+    """Log to the console, and at the end to a shared file. A restart's file gets a number."""
+    text = io.StringIO()
+    handlers = [logging.StreamHandler(text), logging.StreamHandler()]
     layout = logging.Formatter("{asctime} {levelname} {name}: {message}", style="{")
     log.setLevel(logging.INFO)
     for handler in handlers:
@@ -134,4 +214,7 @@ def _logging_to(file: Path) -> Iterator[None]:
     finally:
         for handler in handlers:
             log.removeHandler(handler)
-            handler.close()
+        for name in chain([file], (f"{file}.{number}" for number in count(2))):
+            with suppress(FileExistsError):
+                folders.write_text(spark, name, text.getvalue())
+                break

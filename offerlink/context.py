@@ -16,6 +16,9 @@ class RunContext:
 
     `run_id` defaults to the local clock, as in `20190131_233000`. Runs that may start within the
     same second need ids of their own; passing an earlier run's id restarts that run.
+
+    A success is reported to `success_recipients`, separated by commas or semicolons. Anything else,
+    and a success that has none, is reported to the `operators`.
     """
 
     clock: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
@@ -27,6 +30,8 @@ class RunContext:
     mode: str | None = None
     note: str | None = None
     log_folder: str = "logs"
+    success_recipients: str | None = None
+    operators: str = "operators"
 
     def __post_init__(self) -> None:
         if self.clock.tzinfo is None:

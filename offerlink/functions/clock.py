@@ -46,6 +46,12 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
+def utc_week(instant: Column) -> Column:
+    """The Monday of the instant's week in UTC."""
+    days = F.floor(F.unix_seconds(instant) / (24 * 60 * 60)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "week")
+
+
 def month_of(day: Column) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -7,6 +7,8 @@ the package, so executors need no installation of their own.
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from threading import Thread, get_ident
 from typing import Any, NamedTuple
 
 MAX_ATTEMPTS = 50
@@ -18,8 +20,8 @@ class Delivery(NamedTuple):
     """One try at handing one account file to the runner.
 
     The file is either inline, in `csv_text`, or a `folder` of CSV pieces. `campaign_id` is None
-    for a removal. A lost executor makes Spark run its deliveries again, so a handler should pass
-    on `idempotency_key`, which is the same for every try of a delivery.
+    for a removal. A delivery that is under way when its executor is lost is made again, so a
+    handler should pass on `idempotency_key`, which is the same for every try of a delivery.
     """
 
     idempotency_key: str
@@ -32,24 +34,34 @@ class Delivery(NamedTuple):
 
 
 # Returns the job's status and log. To give the delivery up without further tries, it raises.
+# It is called from several threads at once.
 Handler = Callable[[Delivery], tuple[str | None, str | None]]
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a failed status is retried. The pause doubles after each try, up to a limit."""
+    """How long one try may take and how often a failed one is repeated, after doubling pauses."""
 
     max_attempts: int = MAX_ATTEMPTS
     pause_seconds: float = 1.0
     max_pause_seconds: float = 60.0
+    timeout_seconds: float = WAIT_SECONDS
 
     def __post_init__(self) -> None:
-        if self.max_attempts < 1:
-            raise ValueError("A delivery needs at least one attempt")
+        if self.max_attempts < 1 or self.timeout_seconds <= 0:
+            raise ValueError("A delivery needs at least one attempt, and some time for it")
         if min(self.pause_seconds, self.max_pause_seconds) < 0:
             raise ValueError("A pause cannot be negative")
 
 
+class Reply(NamedTuple):
+    """What a handler answered, or the error that it raised."""
+
+    status: str | None = None
+    log: str | None = None
+    error_text: str | None = None
+
+
 class Try(NamedTuple):
     """One call of the handler. Times are microseconds since the epoch."""
 
@@ -59,27 +71,69 @@ class Try(NamedTuple):
     status: str | None
     log: str | None
     error_text: str | None
+    timed_out: bool
     is_last: bool
 
 
+class Clock:
+    """Real time."""
+
+    def now(self) -> int:
+        """Microseconds since the epoch."""
+        return time.time_ns() // 1000
+
+    def wait_for(self, call: Callable[[], Reply], seconds: float) -> Reply | None:
+        """The call's reply, or None after `seconds`. A thread cannot be killed, so it is left."""
+        replies = []
+        thread = Thread(target=lambda: replies.append(call()), daemon=True)
+        thread.start()
+        thread.join(seconds)
+        return replies[0] if replies else None
+
+
+class RehearsalClock(Clock):
+    """Time that passes only when a handler says so, for each thread on its own."""
+
+    def __init__(self) -> None:
+        self._times: dict[int, float] = {}
+
+    def now(self) -> int:
+        """Microseconds that this thread has spent."""
+        return self._times.get(get_ident(), 0)
+
+    def spend(self, micros: float) -> None:
+        """Let some time pass, which may be infinite."""
+        self._times[get_ident()] = self.now() + micros
+
+    def wait_for(self, call: Callable[[], Reply], seconds: float) -> Reply | None:
+        """The call's reply, or None if it spent more than `seconds`."""
+        deadline = self.now() + round(seconds * 1_000_000)
+        reply = call()
+        if self.now() <= deadline:
+            return reply
+        self._times[get_ident()] = deadline
+        return None
+
+
 def try_until_done(
-    handler: Handler, delivery: Delivery, policy: RetryPolicy, success: str
+    handler: Handler, delivery: Delivery, policy: RetryPolicy, success: str, clock: Clock = Clock()
 ) -> Iterator[Try]:
-    """Call the handler until it answers `success`, raises or uses up its tries; yield each try."""
+    """Call the handler until it answers `success`, raises or uses up its tries; yield each try.
+
+    A call that outlasts the policy's limit is given up and counts as one failed try.
+    """
     pause = policy.pause_seconds
     for attempt_no in range(1, policy.max_attempts + 1):
-        started_at = time.time_ns() // 1000
-        status = log = error_text = None
-        try:
-            status, log = map(_as_text, handler(delivery._replace(attempt_no=attempt_no)))
-        except Exception as error:
-            error_text = _as_text(f"{type(error).__name__}: {error}")
+        started_at = clock.now()
+        call = partial(_ask, handler, delivery._replace(attempt_no=attempt_no))
+        answer = clock.wait_for(call, policy.timeout_seconds)
+        reply = answer or Reply()
         is_last = (
-            error_text is not None
-            or (status or "").upper() == success
+            reply.error_text is not None
+            or (reply.status or "").upper() == success
             or attempt_no == policy.max_attempts
         )
-        yield Try(attempt_no, started_at, time.time_ns() // 1000, status, log, error_text, is_last)
+        yield Try(attempt_no, started_at, clock.now(), *reply, answer is None, is_last)
         if is_last:
             return
         if pause:
@@ -87,6 +141,14 @@ def try_until_done(
             pause = max(pause, min(pause * 2, policy.max_pause_seconds))
 
 
+def _ask(handler: Handler, delivery: Delivery) -> Reply:
+    try:
+        status, log = map(_as_text, handler(delivery))
+    except (Exception, SystemExit) as error:
+        return Reply(error_text=_as_text(f"{type(error).__name__}: {error}"))
+    return Reply(status, log)
+
+
 def _as_text(value: Any) -> str | None:
     """Whatever a handler returns must be storable, or one odd reply would fail the whole task."""
     return None if value is None else str(value).encode(errors="replace").decode()

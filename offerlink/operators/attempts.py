@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import MICROS_PER_SECOND, micros_between, utc_hour
 from offerlink.functions.status import FAILED, SUCCEEDED, is_success, status_of, tidy_status
 from offerlink.handler import MAX_ATTEMPTS, MAX_CONCURRENT, WAIT_SECONDS
-from offerlink.operators.hot_keys import drop_copies
+from offerlink.operators.hot_keys import drop_copies, look_up
 from offerlink.operators.ordering import accumulate
 from offerlink.operators.staged import DELIVERY
+from offerlink.sources.folders import materialize
 
+LINE = ["attempt_id", "line_no"]
 LINES_PER_BLOCK = 4096
 
 
@@ -58,20 +60,20 @@ def collect_logs(log_lines: DataFrame, of_attempts: DataFrame | None = None) ->
     Lines are first sorted and joined in blocks of bounded size, spread over the cluster. The last
     step only glues the finished blocks of the wanted attempts into the one value each needs.
     """
+    if of_attempts is not None:
+        log_lines = look_up(log_lines, of_attempts, ["attempt_id"], "left_semi")
     line = F.struct("line_no", F.coalesce("line_text", F.lit("")).alias("text"))
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
     blocks = log_lines.groupBy("attempt_id", block).agg(
         F.array_join(F.sort_array(F.collect_set(line))["text"], "\n").alias("text")
     )
-    if of_attempts is not None:
-        blocks = blocks.join(of_attempts, "attempt_id", "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))
     return blocks.groupBy("attempt_id").agg(F.array_join(in_order["text"], "\n").alias("log"))
 
 
 def delivery_results(attempts: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Each past delivery's `status` and the `log` of its successful attempt, else an empty log."""
-    resolved = resolve_attempts(attempts)
+    resolved = materialize(resolve_attempts(attempts), "resolved")
     successes = resolved.where(F.col("status") == SUCCEEDED).select("attempt_id")
     return resolved.join(collect_logs(log_lines, successes), "attempt_id", "left").select(
         *DELIVERY, "status", F.coalesce("log", F.lit("")).alias("log")
@@ -197,19 +199,11 @@ def hourly_failures(attempts: DataFrame) -> DataFrame:
 def tag_log_lines(
     attempts: DataFrame, log_lines: DataFrame, wait_seconds: int = WAIT_SECONDS
 ) -> DataFrame:
-    """The distinct lines logged while their attempt was waited for, with its run and campaign.
+    """The lines logged while their attempt was waited for, with its run and campaign.
 
-    Works on two streams. A streaming join cannot split a hot key, so the attempt is first matched
-    to each block of its lines, and the lines then join on the block.
+    `attempts` must hold each attempt once.
     """
-    block = ["attempt_id", "block"]
-    lines = log_lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-    owners = drop_copies(attempts.select("attempt_id", *DELIVERY, "started_at"), ["attempt_id"])
-    blocks = drop_copies(lines.select(block), block).join(owners, "attempt_id")
+    owners = attempts.select("attempt_id", *DELIVERY, "started_at")
     waited = micros_between(F.col("started_at"), F.col("logged_at"))
-    return (
-        drop_copies(lines, ["attempt_id", "line_no"])
-        .join(blocks, block)
-        .where(waited.between(0, wait_seconds * MICROS_PER_SECOND))
-        .select("attempt_id", "line_no", *DELIVERY, "logged_at", "line_text")
-    )
+    tagged = look_up(log_lines, owners, ["attempt_id"])
+    return tagged.where(waited.between(0, wait_seconds * MICROS_PER_SECOND)).drop("started_at")

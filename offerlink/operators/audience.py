@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.functions.text import to_long
-from offerlink.operators.hot_keys import look_up
 
 PAIR = ["due_date", "account_id", "campaign_id_raw"]
 OFFER = ["due_date", "campaign_id", "account_id"]
 
 
-def select_due(audience: DataFrame, due_date: date) -> DataFrame:
-    """The rows due on one date. The date reaches the scan as a filter."""
+def select_due(audience: DataFrame, due_date: date | None) -> DataFrame:
+    """The rows due on one date, and none without one. The date reaches the scan as a filter."""
     return audience.where(F.col("due_date") == F.lit(due_date))
 
 
@@ -48,16 +47,6 @@ def clean_audiences(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return selected.distinct()
 
 
-def unseen_pairs(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cleaned pairs that their cutoff has not stored yet. Null accounts equal each other.
-
-    The stored rows are narrowed to the new pairs first. While those are few enough to broadcast,
-    the stored rows are thus only scanned and never shuffled.
-    """
-    key = ["cutoff_date", "account_id", "campaign_id_raw"]
-    return look_up(cleaned, look_up(stored, cleaned, key, "left_semi"), key, "left_anti")
-
-
 def offer_rows(audience: DataFrame) -> DataFrame:
     """The source rows that name a due date, a usable campaign and an account, repeats included.
 
@@ -104,7 +93,8 @@ def stage_counts(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
     Counts are rolled up from pair to campaign to date, so no step needs a distinct count.
     """
     usable = F.col("campaign_id").isNotNull()
-    spellings = with_campaign_id(audience.groupBy(PAIR).agg(F.count("*").alias("raw_rows")))
+    wanted = audience.join(cutoffs, "due_date", "left_semi")
+    spellings = with_campaign_id(wanted.groupBy(PAIR).agg(F.count("*").alias("raw_rows")))
     pairs = spellings.groupBy(OFFER).agg(
         F.sum("raw_rows").alias("raw_rows"), F.count("*").alias("distinct_rows")
     )

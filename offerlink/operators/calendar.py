@@ -41,3 +41,9 @@ def resolve_cutoffs(calendar: DataFrame) -> DataFrame:
 def due_dates(calendar: DataFrame) -> DataFrame:
     """`cutoff_date` and `due_date` of every cutoff that leads to a real date."""
     return resolve_cutoffs(calendar).select("cutoff_date", "due_date").dropna()
+
+
+def due_date_of(calendar: DataFrame, cutoff: date) -> date | None:
+    """The due date of one cutoff, as a value that can filter a scan; None if it has none."""
+    found = due_dates(filter_calendar(calendar, cutoff)).first()
+    return found and found.due_date

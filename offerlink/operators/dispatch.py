@@ -1,104 +1,137 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
-import math
-from collections.abc import Iterator
+import secrets
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerlink import handler as handler_module
+from offerlink import journal as journal_module
 from offerlink import schemas
+from offerlink.functions.account_csv import count_records
+from offerlink.functions.clock import micros_between
 from offerlink.functions.status import SUCCEEDED, is_success, status_of
 from offerlink.handler import (
     MAX_ATTEMPTS,
     MAX_CONCURRENT,
+    Clock,
     Delivery,
     Handler,
     RetryPolicy,
-    Try,
     try_until_done,
 )
+from offerlink.journal import Journal
 from offerlink.operators.audience import campaign_sizes
 from offerlink.operators.hot_keys import look_up
 
-# Sends the module's code along with each task, in place of an import on the executors.
+# Sends the modules' code along with each task, in place of an import on the executors.
 cloudpickle.register_pickle_by_value(handler_module)
+cloudpickle.register_pickle_by_value(journal_module)
 
-_MAX_TASKS = 100_000
 _HANDED_OVER = [name for name in Delivery._fields if name != "attempt_no"]
-_KEPT_WITH_TRY = ["run_id", "campaign_id", "removal_id", "idempotency_key", "file_bytes"]
+_KEPT_WITH_TRY = ["run_id", "campaign_id", "removal_id", "idempotency_key", "file_bytes", "records"]
+_TRIES_PER_BATCH = 1_000
 
 
 @dataclass(frozen=True)
 class Runner:
-    """An outside job, and how hard it may be pressed.
+    """An outside job, and how hard each run may press it.
 
-    `options` is an optional table with one row per `campaign_id` (or `removal_id`) and a column
-    `options`, which the handler receives with each delivery. Tries go on record when their task
-    ends, so a small `deliveries_per_task` keeps down what a stop or a lost executor repeats.
+    `options` is an optional table with a column `options`, which the handler receives with each
+    delivery. Its other columns are the key: `campaign_id`, with or without `run_id`, or
+    `removal_id`.
     """
 
     handler: Handler
     retry: RetryPolicy = field(default_factory=RetryPolicy)
     max_concurrent: int = MAX_CONCURRENT
     options: DataFrame | None = None
-    deliveries_per_task: int = 5
+    clock: Clock = field(default_factory=Clock)
 
     def __post_init__(self) -> None:
-        if min(self.max_concurrent, self.deliveries_per_task) < 1:
-            raise ValueError("At least one delivery must be allowed at a time and in a task")
+        if self.max_concurrent < 1:
+            raise ValueError("At least one delivery must be allowed at a time")
 
 
-def with_lanes(deliveries: DataFrame, lanes_per_run: int) -> DataFrame:
-    """Deal each run's campaigns out to `lanes_per_run` neighbouring values of `lane`.
+def with_files(keys: DataFrame, files: DataFrame, runner: Runner) -> DataFrame:
+    """The deliveries that have a file, with it and their options, partitioned by the first key.
 
-    A lane ends up in one task and a task delivers one file at a time, so a run never has more
-    deliveries going than it has lanes. The window sees one short row per campaign.
+    That puts each run in one task, which is what limits its deliveries at once. A join would
+    shuffle the file bodies by the whole key first; merging after the one shuffle does not.
     """
-    turn = F.row_number().over(Window.partitionBy("run_id").orderBy("campaign_id"))
-    return deliveries.withColumn("lane", F.hash("run_id").cast("long") + turn % lanes_per_run)
+    spark, key = keys.sparkSession, keys.columns
+    wanted = keys.withColumn("wanted", F.lit(True))
+    if runner.options is not None:
+        wanted = look_up(wanted, runner.options, runner.options.drop("options").columns, "left")
+    if "csv_text" in files.columns:
+        body = F.col("csv_text")
+        files = files.withColumns({"file_bytes": F.octet_length(body), "records": count_records(body)})
+    both = wanted.unionByName(files, allowMissingColumns=True)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        both.repartition(tasks, key[0])
+        .groupBy(key)
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in both.drop(*key).columns])
+        .where(F.col("wanted") & F.col("file_name").isNotNull())
+    )
 
 
-def call_handler(deliveries: DataFrame, runner: Runner) -> DataFrame:
-    """One row of `schemas.TRIES` per handler call. Write it once: every action calls again.
+def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> DataFrame:
+    """One row of `schemas.TRIES` per handler call.
 
-    `deliveries` needs `lane`, `idempotency_key`, `file_name`, and `csv_text` or `folder`.
+    Each try is noted in the journal as it ends. A task that Spark runs again takes over the notes
+    of its lost attempts, and repeats only the deliveries that were under way.
     """
-    tasks = _task_count(deliveries, runner)
-    if runner.options is not None:
-        key = [name for name in runner.options.columns if name != "options"]
-        deliveries = look_up(deliveries, runner.options, key, "left")
-    if "csv_text" in deliveries.columns:
-        deliveries = deliveries.withColumn("file_bytes", F.octet_length("csv_text"))
-    needed = [name for name in deliveries.columns if name in {*_HANDED_OVER, *_KEPT_WITH_TRY}]
-    handler, retry, schema = runner.handler, runner.retry, to_arrow_schema(schemas.TRIES)
-
-    # Arrow keeps nullable 64-bit ids exact, where pandas would turn them into floats.
+    attempt = partial(
+        try_until_done, runner.handler, policy=runner.retry, success=SUCCEEDED, clock=runner.clock
+    )
+    at_once, schema = runner.max_concurrent, to_arrow_schema(schemas.TRIES)
+
+    def deliver_one(journal: Journal, row: dict) -> list[dict]:
+        kept, notes = {name: row.get(name) for name in _KEPT_WITH_TRY}, []
+        for one in attempt(Delivery(*map(row.get, _HANDED_OVER))):
+            notes.append({"attempt_id": secrets.randbits(63), **kept, **one._asdict()})
+            journal.write(notes[-1])
+        return notes
+
+    def deliver_all(journal: Journal, rows: Iterable[dict]) -> Iterator[dict]:
+        finished = set()
+        for note in journal.earlier_notes():
+            if note["is_last"]:
+                finished.add(note["idempotency_key"])
+            yield note
+        open_rows = (row for row in rows if row["idempotency_key"] not in finished)
+        for notes in _in_threads(partial(deliver_one, journal), open_rows, at_once):
+            yield from notes
+
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tries = []
-            for row in batch.to_pylist():
-                delivery = Delivery(*map(row.get, _HANDED_OVER))
-                kept = tuple(map(row.get, _KEPT_WITH_TRY))
-                tries += [kept + one for one in try_until_done(handler, delivery, retry, SUCCEEDED)]
-            if tries:
-                columns = dict(zip([*_KEPT_WITH_TRY, *Try._fields], zip(*tries)))
-                yield pa.RecordBatch.from_pydict(columns, schema)
+        with closing(Journal(f"{journal_uri}/{TaskContext.get().partitionId()}")) as journal:
+            notes = deliver_all(journal, (row for batch in batches for row in batch.to_pylist()))
+            while some := list(islice(notes, _TRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
 
-    task = F.pmod("lane", F.lit(tasks)).cast("int")
-    return deliveries.repartitionById(tasks, task).select(needed).mapInArrow(deliver, schemas.TRIES)
+    return deliveries.mapInArrow(deliver, schemas.TRIES)
 
 
-def _task_count(deliveries: DataFrame, runner: Runner) -> int:
-    """Enough tasks to keep a run's lanes apart, to use the cluster and to keep each task short."""
-    count = deliveries.count()
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    short_tasks = min(math.ceil(count / runner.deliveries_per_task), _MAX_TASKS)
-    return max(runner.max_concurrent, min(count, cores), short_tasks)
+def _in_threads(work: Callable, items: Iterable, threads: int) -> Iterator:
+    """The results in any order. Whichever thread is free takes the next item, and none waits."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = set()
+        for item in items:
+            if len(running) == threads:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in done)
+            running.add(pool.submit(work, item))
+        yield from (future.result() for future in running)
 
 
 def unfinished(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataFrame:
@@ -107,9 +140,9 @@ def unfinished(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataF
 
 
 def with_outcomes(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataFrame:
-    """Add `status`, `tries`, `log` and `file_bytes` from the tries; never tried is failed."""
+    """Add `status`, `tries`, `log`, `file_bytes` and `records`; never tried is failed."""
     succeeded = is_success(F.col("status")).alias("succeeded")
-    last_try = F.struct(succeeded, "attempt_no", "log", "file_bytes")
+    last_try = F.struct(succeeded, "started_at", "attempt_no", "log", "file_bytes", "records")
     endings = tries.where("is_last").groupBy(key).agg(F.max(last_try).alias("last"))
     last = F.col("last")
     return deliveries.join(endings, key, "left").select(
@@ -117,7 +150,19 @@ def with_outcomes(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> Da
         status_of(last.succeeded).alias("status"),
         F.zeroifnull(last.attempt_no).alias("tries"),
         F.coalesce(F.when(last.succeeded, last.log), F.lit("")).alias("log"),
-        last.file_bytes.alias("file_bytes"),
+        "last.file_bytes",
+        "last.records",
+    )
+
+
+def waiting_times(tries: DataFrame, key: list[str]) -> DataFrame:
+    """Each tried delivery's `status`, `tries`, `timeouts` and whole milliseconds `waited_ms`."""
+    millis = F.call_function("div", micros_between(F.col("started_at"), F.col("ended_at")), F.lit(1000))
+    return tries.groupBy(key).agg(
+        status_of(F.bool_or(is_success(F.col("status")))).alias("status"),
+        F.count("*").alias("tries"),
+        F.count_if("timed_out").alias("timeouts"),
+        F.sum(millis).alias("waited_ms"),
     )
 
 

@@ -20,6 +20,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.select("*", packed).join(values, "_key", how).drop("_key")
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` is not among the stored rows. Nulls equal each other.
+
+    The stored rows are narrowed to the new keys first. While those are few enough to broadcast,
+    the stored rows are thus only scanned and never shuffled.
+    """
+    return look_up(rows, look_up(stored, rows, key, "left_semi"), key, "left_anti")
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per `key`, for rows that are exact copies wherever their keys are equal.
 

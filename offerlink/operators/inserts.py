@@ -6,24 +6,100 @@ from pyspark.sql import functions as F
 from offerlink import schemas
 from offerlink.functions.clock import utc_text
 from offerlink.functions.json_text import accepted_reply, json_list
-from offerlink.operators.ledger import BATCH_ROWS, assign_batches, rows_per_run
+from offerlink.functions.text import to_long
+from offerlink.operators.hot_keys import look_up
+from offerlink.operators.ledger import BATCH_ROWS, is_complete, rows_per_run
+from offerlink.operators.ordering import number_rows
+from offerlink.sources.folders import materialize
 
+BATCH = ["run_id", "batch_no"]
+_ENTRY = ["run_id", "campaign_id", "account_id"]
 _REFUSED_ROW = "struct<errors: array<struct<reason: string, location: string>>>"
 
 
-def insert_requests(ledger: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """The JSON `body` of each batch, for copying the ledger to a warehouse that limits requests.
+def run_batches(outbox: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add `batch_no` and `position`, from 0: each run's rows by `row_id`, a batch at a time.
+
+    A run's `batch_size` holds if it is from 1 to 1,000; else the size is 1,000.
+    """
+    sizes = settings.where(F.col("batch_size").between(1, BATCH_ROWS)).select("run_id", "batch_size")
+    numbered = look_up(number_rows(outbox, ["run_id"], ["row_id"], "n"), sizes, ["run_id"], "left")
+    size = F.coalesce("batch_size", F.lit(BATCH_ROWS))
+    batch_no, position = F.call_function("div", "n", size), F.col("n") % size
+    return numbered.select(*outbox.columns, batch_no.alias("batch_no"), position.alias("position"))
+
+
+def insert_requests(batched: DataFrame) -> DataFrame:
+    """The JSON `body` of each of the `run_batches`, keyed like the warehouse's reply to it.
 
     A request asks the warehouse to skip rows it finds invalid and keep the rest of the batch.
     """
-    stamped = assign_batches(ledger, batch_rows).withColumn(
-        "collected_at", utc_text(F.col("collected_at"))
-    )
+    stamped = batched.withColumn("collected_at", utc_text(F.col("collected_at")))
     row = F.struct(F.struct(*schemas.LEDGER.names).alias("json"))
-    rows = F.sort_array(F.collect_list(F.to_json(row, {"ignoreNullFields": "false"})))
+    text = F.to_json(row, {"ignoreNullFields": "false"}).alias("text")
+    rows = F.sort_array(F.collect_list(F.struct("position", text)))["text"]
     body = F.format_string('{"skipInvalidRows":true,"rows":[%s]}', F.array_join(rows, ","))
-    return stamped.groupBy("campaign_id", "batch_no").agg(
-        F.count("*").alias("rows_sent"), body.alias("body")
+    return stamped.groupBy(BATCH).agg(F.count("*").alias("rows_sent"), body.alias("body"))
+
+
+def repair_batches(batched: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger as the valid `run_batches` should have left it, and the changes that this takes.
+
+    In sending order, each valid row claims one stored row of its run, campaign and account, and is
+    restored if it finds none. Unclaimed rows with the same values are dropped, and count under the
+    batch of the last claim. Only entries whose counts differ are put in order. A change has a batch
+    and either the `position` of a restored row or a number of `dropped_rows`.
+    """
+    valid = batched.where(is_complete(batched))
+    uneven = (
+        valid.select(*_ENTRY, "batch_no")
+        .unionByName(ledger.select(_ENTRY), allowMissingColumns=True)
+        .groupBy(_ENTRY)
+        .agg(
+            F.count("batch_no").alias("claims"),
+            F.count_if(F.col("batch_no").isNull()).alias("stored"),
+            F.max("batch_no").alias("last_batch"),
+        )
+        .where("claims > 0 AND claims != stored")
+    )
+    uneven = materialize(uneven, "uneven")
+    short, doubled = uneven.where("stored < claims"), uneven.where("stored > claims")
+
+    names = schemas.LEDGER.names
+    restored = number_rows(look_up(valid, short, _ENTRY), _ENTRY, ["row_id"], "n").where("n >= stored")
+    others = [name for name in names if name not in _ENTRY]
+    claimed = number_rows(look_up(ledger, doubled, _ENTRY), _ENTRY, others, "n").where("n < claims")
+    untouched = look_up(ledger, doubled, _ENTRY, "left_anti")
+    dropped = doubled.selectExpr("run_id", "last_batch AS batch_no", "stored - claims AS dropped_rows")
+    return (
+        untouched.select(names).union(claimed.select(names)).union(restored.select(names)),
+        restored.select(*BATCH, "position").unionByName(dropped, allowMissingColumns=True),
+    )
+
+
+def describe_repair(batched: DataFrame, changes: DataFrame, replies: DataFrame) -> DataFrame:
+    """What `repair_batches` changed in each batch, and which losses its `reply` had not told of."""
+    sizes = batched.groupBy(BATCH).agg(
+        F.count("*").alias("batch_rows"), F.count_if(~is_complete(batched)).alias("invalid_rows")
+    )
+    changes = changes.groupBy(BATCH).agg(
+        F.collect_list("position").alias("restored"), F.sum("dropped_rows").alias("dropped_rows")
+    )
+    accepted, restored = F.col("accepted"), F.coalesce("restored", F.array())
+    refused = json_list(F.col("body"), "insertErrors", "struct<index: string>")["index"]
+    refused = F.coalesce(F.transform(refused, to_long), F.array()).alias("refused")
+    answers = _with_accepted(replies).select(*BATCH, accepted, refused)
+    silent = F.when(accepted, F.size(F.array_except(restored, "refused"))).otherwise(0)
+    return (
+        sizes.join(changes, BATCH, "left")
+        .join(answers, BATCH, "left")
+        .select(
+            *sizes.columns,
+            F.size(restored).cast("long").alias("restored_rows"),
+            F.zeroifnull("dropped_rows").alias("dropped_rows"),
+            F.when(accepted, "accepted").when(~accepted, "failed").otherwise("unsent").alias("reply"),
+            silent.cast("long").alias("silent_losses"),
+        )
     )
 
 

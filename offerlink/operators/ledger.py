@@ -35,13 +35,18 @@ def build_rows(snapshots: DataFrame, statuses: DataFrame, context: RunContext) -
     return attach_status(snapshots, statuses).withColumns(constants).select(schemas.LEDGER.names)
 
 
+def is_complete(rows: DataFrame) -> Column:
+    """Whether a row has a value in each required ledger column that the rows have."""
+    return reduce(and_, [F.col(name).isNotNull() for name in REQUIRED if name in rows.columns])
+
+
 def split_invalid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that the ledger accepts, and the rest with their null columns in `reject_reason`.
 
     Parquet does not enforce NOT NULL, so the required columns that the rows have are checked here.
     """
     required = [name for name in REQUIRED if name in rows.columns]
-    complete = reduce(and_, [F.col(name).isNotNull() for name in required])
+    complete = is_complete(rows)
     reason = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
     # Rejects are thinly spread; without rebalancing, every task would write a tiny file of them.
     rejects = rows.where(~complete).withColumn("reject_reason", reason).hint("rebalance")

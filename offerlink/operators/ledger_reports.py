@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlink.functions.clock import month_of
 from offerlink.functions.status import FAILED, has_status, is_success
 from offerlink.operators.audience import OFFER, offer_rows
+from offerlink.operators.hot_keys import look_up
 from offerlink.operators.ordering import accumulate
 from offerlink.operators.staged import file_accounts
 from offerlink.sources.folders import materialize
@@ -62,25 +63,48 @@ def coverage(audience: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def withdrawn_links(audience: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The successful links whose offer has since left the source: candidates for a removal.
+def links_in_force(audience: DataFrame, ledger: DataFrame, removed: DataFrame) -> DataFrame:
+    """The successful links that no removal has ended, and whether their offer is `withdrawn`.
 
-    The source drops old due dates altogether, so only dates that it still holds are judged.
+    `linked_at` and `cutoff_date` are those of the latest success, and a removal of the account
+    that was requested after it ends the link. The source drops old due dates altogether, so only
+    offers of dates that it still holds can count as withdrawn.
     """
-    still_held = audience.select("due_date").distinct()
-    links = _linked(ledger).join(materialize(still_held, "dates"), "due_date", "left_semi")
-    offers = offer_rows(audience).select(OFFER)
-    return (
-        links.select(*OFFER, "collected_at")
-        .unionByName(offers, allowMissingColumns=True)
+    still_held = materialize(audience.select("due_date", F.lit(True).alias("held")).distinct(), "dates")
+    last_removals = removed.groupBy("account_id").agg(F.max("requested_at").alias("removed_at"))
+    success = F.struct(F.col("collected_at").alias("linked_at"), "cutoff_date").alias("success")
+    offers = offer_rows(audience).join(ledger.select("due_date").distinct(), "due_date", "left_semi")
+    links = (
+        _linked(ledger)
+        .select(*OFFER, success)
+        .unionByName(offers.select(OFFER), allowMissingColumns=True)
         .groupBy(OFFER)
-        .agg(
-            F.max("collected_at").alias("linked_at"),
-            F.every(F.col("collected_at").isNotNull()).alias("withdrawn"),
-        )
-        .where("withdrawn")
-        .drop("withdrawn")
+        .agg(F.max("success").alias("latest"), F.every(F.col("success").isNotNull()).alias("gone"))
+        .where(F.col("latest").isNotNull())
+        .join(still_held, "due_date", "left")
+        .select(*OFFER, "latest.*", (F.col("gone") & F.col("held").isNotNull()).alias("withdrawn"))
     )
+    is_ended = (F.col("removed_at") > F.col("linked_at")).eqNullSafe(True)
+    return look_up(links, last_removals, ["account_id"], "left").where(~is_ended).drop("removed_at")
+
+
+def links_of_withdrawn_accounts(links: DataFrame) -> DataFrame:
+    """Of the `links_in_force`, all those of accounts that have a withdrawn one."""
+    links = materialize(links, "links")
+    return links.join(links.where("withdrawn").select("account_id").distinct(), "account_id")
+
+
+def withdrawn_links(links: DataFrame) -> DataFrame:
+    """The withdrawn `links_in_force`: candidates for a removal file.
+
+    A removal ends all links of an account, so `holds_valid_link` warns where it would end others.
+    """
+    links = materialize(links, "links")
+    withdrawn, key = links.where("withdrawn"), ["account_id"]
+    valid = look_up(links.where("NOT withdrawn"), withdrawn, key, "left_semi")
+    holders = valid.select(*key, F.lit(True).alias("holds_valid_link")).distinct()
+    flagged = look_up(withdrawn, holders, key, "left").fillna(False)
+    return flagged.select(*OFFER, "linked_at", "holds_valid_link")
 
 
 def repeated_deliveries(ledger: DataFrame) -> DataFrame:

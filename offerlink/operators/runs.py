@@ -137,8 +137,8 @@ def metrics(runs: DataFrame, context: RunContext, tables: Sequence[str] = JOB_TA
 def notifications(summaries: DataFrame, context: RunContext) -> DataFrame:
     """The message that reports each finished run, ready for any mail or chat sender.
 
-    A success goes to the `subscribers`. Anything else, a day without data included, goes to the
-    `operators`, who may have to act.
+    A success goes to the run's `success_recipients`, if it has any. Anything else, a day without
+    data included, goes to the operators, who may have to act. `log_path` is the file to attach.
     """
     lines = {
         "Run": F.col("run_id"),
@@ -155,11 +155,14 @@ def notifications(summaries: DataFrame, context: RunContext) -> DataFrame:
         for label, value in lines.items()
     ]
     succeeded = F.col("exit_code") == ExitCode.SUCCESS.value
+    named = F.array_remove(F.transform(F.split("success_recipients", "[,;]"), trim_space), "")
+    subscribers = F.when(succeeded, F.nullif(F.array_join(named, "; "), F.lit("")))
     return with_report_counts(classify(finished(summaries))).select(
         "run_id",
-        F.when(succeeded, "subscribers").otherwise("operators").alias("recipients"),
+        F.coalesce(subscribers, F.lit(context.operators)).alias("recipients"),
         F.concat(F.lit(f"{context.automation}: "), "status").alias("subject"),
         F.concat_ws("\n", *body).alias("body"),
+        "log_path",
     )
 
 
@@ -216,7 +219,10 @@ def lineage(runs: DataFrame) -> DataFrame:
         F.col("run_id").alias("root_run_id"),
         F.col("source_run_id").isNotNull().alias("source_missing"),
     )
-    links = runs.join(known, F.col("source_run_id") == F.col("parent"), "left").select(
+    # Most runs have no source. Their null keys would all go to one task of the join.
+    source = F.col("source_run_id")
+    reruns = runs.where(source.isNotNull()).join(known, source == F.col("parent"), "left")
+    links = reruns.unionByName(runs.where(source.isNull()), allowMissingColumns=True).select(
         F.col("run_id").alias("node"),
         "parent",
         F.when(is_root, 0).otherwise(1).cast("long").alias("hops"),

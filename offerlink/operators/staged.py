@@ -15,6 +15,9 @@ from offerlink.operators.hot_keys import look_up
 from offerlink.sources.folders import materialize
 
 DELIVERY = ["run_id", "campaign_id"]
+BLOCK_BYTES = 4 << 20
+MAX_FILE_BYTES = 2_000_000_000
+_BUCKETS_PER_RUN = 256
 
 
 def distinct_campaigns(snapshots: DataFrame) -> DataFrame:
@@ -90,17 +93,29 @@ def compare_accounts(snapshots: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def file_sizes(snapshots: DataFrame) -> DataFrame:
-    """`file_bytes`, the size that each campaign's file would have."""
-    record_bytes = F.octet_length(encode_account(F.col("account_id"))) + 1
-    return snapshots.groupBy(DELIVERY).agg(F.sum(record_bytes).alias("file_bytes"))
-
-
 def render_files(snapshots: DataFrame) -> DataFrame:
-    """Each campaign's file as one `csv_text`. Only for campaigns that `file_sizes` shows to fit."""
-    record = F.concat(encode_account(F.col("account_id")), F.lit("\n"))
-    text = F.array_join(F.sort_array(F.collect_list(record)), "")
-    return snapshots.groupBy(DELIVERY).agg(text.alias("csv_text"))
+    """Each campaign's file as one `csv_text`. Raises if one would not fit in a Spark value.
+
+    Records are encoded, sorted and joined in blocks of bounded size, spread over the cluster. The
+    last step only glues a file's finished blocks together.
+    """
+    record = F.concat(encode_account(F.col("account_id")), F.lit("\n")).alias("record")
+    records = materialize(snapshots.groupBy(*DELIVERY, record).count(), "records")
+    size = F.sum(F.octet_length("record") * F.col("count")).alias("file_bytes")
+    sizes = records.groupBy(DELIVERY).agg(size)
+    if too_large := sizes.where(F.col("file_bytes") > MAX_FILE_BYTES).first():
+        raise ValueError(f"A campaign file would not fit in one value: {too_large.asDict()}")
+
+    block = F.pmod(F.xxhash64("record"), F.ceil(F.col("file_bytes") / BLOCK_BYTES)).alias("block")
+    copies = F.repeat("record", F.col("count").cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))
+    return (
+        look_up(records, sizes, DELIVERY)
+        .groupBy(*DELIVERY, block)
+        .agg(F.array_join(F.sort_array(F.collect_list(copies)), "").alias("text"))
+        .groupBy(DELIVERY)
+        .agg(F.array_join(in_order["text"], "").alias("csv_text"))
+    )
 
 
 def version_diff(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -128,7 +143,7 @@ def version_diff(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         .otherwise("recounted")
     )
     return (
-        counts.join(sides, "run_id")
+        for_each_rerun(counts, sides)
         .groupBy(F.col("rerun_id").alias("run_id"), "campaign_id", "account_id")
         .agg(
             F.sum(F.col("rows") * (1 - F.col("is_after"))).alias("rows_before"),
@@ -137,3 +152,19 @@ def version_diff(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         .where(F.col("rows_before") != F.col("rows_after"))
         .withColumn("change_kind", change)
     )
+
+
+def for_each_rerun(counts: DataFrame, sides: DataFrame) -> DataFrame:
+    """Join a run's accounts to every comparison that it takes part in.
+
+    Adaptive execution sizes tasks by their input and would miss this fan-out. A run's accounts are
+    therefore dealt to buckets, over a number of tasks that it may not reduce.
+    """
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash("campaign_id", "account_id"), F.lit(_BUCKETS_PER_RUN))
+    every_bucket = F.explode(F.sequence(F.lit(0), F.lit(_BUCKETS_PER_RUN - 1)))
+    counts, sides = (
+        rows.repartition(tasks, "run_id", "bucket")
+        for rows in (counts.withColumn("bucket", bucket), sides.withColumn("bucket", every_bucket))
+    )
+    return counts.join(sides, ["run_id", "bucket"])

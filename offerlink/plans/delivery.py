@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.functions.account_csv import count_records
 from offerlink.functions.text import is_blank
 from offerlink.operators import dispatch, staged
 from offerlink.operators.dispatch import Runner
 from offerlink.operators.staged import DELIVERY
+from offerlink.sources.folders import materialize
 from offerlink.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -19,59 +19,51 @@ SKIPPED = "SKIPPED"
 
 
 def deliver(
-    workspace: Workspace, runner: Runner, deliveries: DataFrame, files: DataFrame
+    workspace: Workspace,
+    runner: Runner,
+    deliveries: DataFrame,
+    files: DataFrame,
+    key: list[str] = DELIVERY,
+    afresh: bool = False,
 ) -> DataFrame:
-    """Deliver each run and campaign in `deliveries`, and return them with their outcomes.
+    """Deliver each run and campaign, or each `REMOVAL`, and return them with their outcomes.
 
-    `files` has their `file_name` and `csv_text` or `folder`. A campaign without a file fails
-    without a call. One whose last try is already stored is not sent again, so a stopped job can
-    simply be restarted. Outcomes come from the stored tries: reading them calls no handler.
+    `files` has their `file_name` and `csv_text` or `folder`, and is read once. A delivery without a
+    file fails without a call. Unless it is to be made `afresh`, one whose last try is on record is
+    not sent again, so a stopped job can simply be restarted. Outcomes come from the stored tries:
+    reading them calls no handler.
     """
-    earlier = _earlier_tries(workspace, deliveries, "run_id")
-    pending = dispatch.unfinished(deliveries.select(DELIVERY), earlier, DELIVERY)
-    ready = dispatch.with_lanes(pending, runner.max_concurrent).join(_sendable(files), DELIVERY)
-    tries = _send(workspace, runner, ready.select("*", _idempotency_key("link", DELIVERY)))
-    return dispatch.with_outcomes(deliveries, earlier.unionByName(tries), DELIVERY)
+    if workspace.spark.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("spark.speculation is on, so a slow delivery may be sent twice at once")
+    earlier = workspace.tries.read().limit(0) if afresh else tries_of(workspace, deliveries, key[0])
+    pending = dispatch.unfinished(deliveries.select(key), earlier, key)
+    ready = dispatch.with_files(pending, _sendable(files, key), runner)
+    ready = ready.select("*", _idempotency_key(key))
+    tries = workspace.tries.record(lambda journal: dispatch.call_handler(ready, runner, journal))
+    return dispatch.with_outcomes(deliveries, earlier.unionByName(tries), key)
 
 
 def deliver_staged(
     workspace: Workspace, runner: Runner, deliveries: DataFrame, staged_files: DataFrame
 ) -> DataFrame:
     """Deliver from a table of staged files, and store each outcome with its file's record count."""
-    files = staged.campaign_files(staged_files)
-    records = files.select(*DELIVERY, count_records(F.col("csv_text")).alias("records"))
-    outcomes = deliver(workspace, runner, deliveries, files)
-    return workspace.deliveries.replace(outcomes.join(records, DELIVERY, "left"))
+    deliveries = materialize(deliveries, "deliveries")
+    outcomes = deliver(workspace, runner, deliveries, staged.campaign_files(staged_files))
+    return workspace.deliveries.replace(outcomes)
 
 
 def deliver_removals(workspace: Workspace, runner: Runner, removal_files: DataFrame) -> DataFrame:
     """Deliver account lists to the removal job, and store and return each list's outcome.
 
-    A list without a name or without content is skipped. Removals belong to no run, so each has a
-    lane of its own.
+    A list without a name or without content is skipped.
     """
-    present = ~is_blank(F.col("file_name")) & F.col("csv_text").isNotNull()
-    earlier = _earlier_tries(workspace, removal_files, "removal_id")
-    ready = dispatch.unfinished(removal_files.where(present), earlier, REMOVAL).select(
-        "*", _idempotency_key("remove", REMOVAL), F.hash("removal_id").alias("lane")
-    )
-    tries = _send(workspace, runner, ready)
-
-    records = F.when(present, count_records(F.col("csv_text"))).alias("records")
-    counted = removal_files.select(*REMOVAL, records)
-    outcomes = dispatch.with_outcomes(counted, earlier.unionByName(tries), REMOVAL)
-    outcome = F.when(F.col("records").isNull(), SKIPPED).otherwise(F.col("status"))
+    named = removal_files.where(~is_blank(F.col("file_name")))
+    outcomes = deliver(workspace, runner, removal_files.select(REMOVAL), named, REMOVAL)
+    outcome = F.when(F.col("tries") == 0, SKIPPED).otherwise(F.col("status"))
     return workspace.removals.replace(outcomes.withColumn("outcome", outcome))
 
 
-def _send(workspace: Workspace, runner: Runner, ready: DataFrame) -> DataFrame:
-    """Call the handler in exactly one Spark action, and return the tries as stored."""
-    if workspace.spark.conf.get("spark.speculation", "false").lower() == "true":
-        log.warning("spark.speculation is on, so a slow delivery may be sent twice at once")
-    return workspace.tries.journal(dispatch.call_handler(ready, runner))
-
-
-def _earlier_tries(workspace: Workspace, wanted: DataFrame, column: str) -> DataFrame:
+def tries_of(workspace: Workspace, wanted: DataFrame, column: str) -> DataFrame:
     """The stored tries in the range of the wanted ids, which lets the scan skip other runs."""
     if workspace.tries.is_new():
         return workspace.tries.read()
@@ -79,11 +71,12 @@ def _earlier_tries(workspace: Workspace, wanted: DataFrame, column: str) -> Data
     return workspace.tries.read(F.col(column).between(lowest, highest))
 
 
-def _sendable(files: DataFrame) -> DataFrame:
-    """The campaign files that have content, inline or in a folder. An empty file counts."""
+def _sendable(files: DataFrame, key: list[str]) -> DataFrame:
+    """The files that have content, inline or in a folder. An empty file counts."""
     content = [name for name in ("csv_text", "folder") if name in files.columns]
-    return files.where(F.coalesce(*content).isNotNull()).select(*DELIVERY, "file_name", *content)
+    return files.where(F.coalesce(*content).isNotNull()).select(*key, "file_name", *content)
 
 
-def _idempotency_key(job: str, key: list[str]) -> Column:
-    return F.concat_ws("/", F.lit(job), *key).alias("idempotency_key")
+def _idempotency_key(key: list[str]) -> Column:
+    job = F.lit("remove" if key == REMOVAL else "link")
+    return F.concat_ws("/", job, *key).alias("idempotency_key")

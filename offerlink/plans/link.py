@@ -19,11 +19,11 @@ from offerlink.operators.hot_keys import look_up
 from offerlink.operators.runs import with_cutoff
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
-from offerlink.plans.delivery import deliver
+from offerlink.plans.delivery import deliver, tries_of
 from offerlink.plans.recording import record
 from offerlink.plans.run_log import RunLog, RunReport
 from offerlink.sources.folders import materialize
-from offerlink.sources.frames import one_row, pad
+from offerlink.sources.frames import empty_rows, one_row, pad
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
 
@@ -40,6 +40,7 @@ class _Run:
     cutoff_date: date | None = None
     due_date: date | None = None
     calendar_rows: int | None = None
+    raw_rows: int | None = None
     clean_rows: int | None = None
     errored: bool = False
 
@@ -63,19 +64,26 @@ class LinkJob:
     ) -> RunReport:
         """Link one cutoff, today's by default, or deliver and record the run `replay_of` again.
 
-        A summary and a metrics record are stored whatever the outcome. A replay reads no source
-        and must name its run, so that a stale audience is never sent by default.
+        A summary, a notification and a metrics record are stored whatever the outcome. A replay
+        reads no source and must name its run, so that a stale audience is never sent by default.
+
+        A restarted run keeps a finished staging and the figures it was made from, even if the
+        sources have changed since: some of its files may have been sent.
         """
         run = _Run(self.context.run_id, cutoff, replay_of)
         if replay_of is None:
             run = replace(run, cutoff_date=self._parse_cutoff(cutoff))
         self._run_log.check_run_id(run.cutoff_date, replay_of)
         try:
-            if replay_of is None:
+            own = F.col("run_id") == run.run_id
+            if replay_of is not None:
+                summary = self._replay_one(run)
+            elif staged_as := staging.staged_runs(self.workspace.manifests.read(own)).first():
+                run = replace(run, **staged_as.asDict())
+                summary = self._finish_staged(self._run_log.start(self._as_table(run)), own)
+            else:
                 run = _with_due_date(run, sources)
                 summary = self._link_one(run, sources)
-            else:
-                summary = self._replay_one(run)
             return RunReport(summary.first())
         except Exception as error:
             log.exception("Run %s failed", run.run_id)
@@ -101,9 +109,16 @@ class LinkJob:
         # At most one id per day of the calendar.
         done = self._run_log.succeeded(own).agg(F.collect_list("run_id")).first()[0]
         open_runs = own & ~F.col("run_id").isin(done)
-        runs = materialize(pad(runs.where(open_runs), schemas.PLANNED_RUNS), "runs")
+        kept = staging.staged_runs(self.workspace.manifests.read(open_runs))
+        kept = pad(kept.withColumn("cutoff_text", cutoff_text), schemas.PLANNED_RUNS)
+        fresh = pad(runs.where(open_runs), schemas.PLANNED_RUNS).join(kept, "run_id", "left_anti")
+        runs = self._run_log.start(fresh.unionByName(kept))
         with self._run_log.closing_on_failure(runs):
-            self._link(runs, sources.read("audience_raw"), open_runs)
+            audience = sources.read("audience_raw")
+            fresh = _with_raw_rows(runs.join(kept, "run_id", "left_anti"), audience)
+            fresh = materialize(fresh, "runs")
+            staging.stage(self.workspace, audience, fresh, self.context.run_id)
+            self._finish_staged(fresh.unionByName(kept), open_runs)
         return self.workspace.summaries.read(own)
 
     def replay(
@@ -126,7 +141,7 @@ class LinkJob:
         runs = (sizes if only is None else only).select(
             new_id.alias("run_id"), F.col("run_id").alias("source_run_id")
         )
-        runs = pad(runs.distinct(), schemas.PLANNED_RUNS)
+        runs = self._run_log.start(pad(runs.distinct(), schemas.PLANNED_RUNS))
         with self._run_log.closing_on_failure(runs):
             return self._send_and_record(
                 runs,
@@ -140,25 +155,67 @@ class LinkJob:
     ) -> DataFrame:
         """Finish the runs that never ended, sending only campaigns without a successful attempt.
 
-        Returns what was done for each of their campaigns, and its rows in the ledger.
+        A success in this workspace counts too, so resuming again retries just the failures. Runs
+        with a snapshot are then closed. Returns what was done for each of their campaigns, and its
+        rows in the ledger.
         """
-        stopped = runs.where(F.col("ended_at").isNull()).select("run_id")
-        rows = look_up(snapshots, stopped, ["run_id"])
-        files = look_up(staged.campaign_files(staged_files), stopped, ["run_id"])
+        stopped = runs.where(F.col("ended_at").isNull())
+        files = staged.campaign_files(staged_files).join(stopped, "run_id", "left_semi")
+        rows = materialize(snapshots.join(stopped, "run_id", "left_semi"), "snapshots")
+        return self._resume(stopped, rows, files, attempts)
+
+    def resume_own(self) -> DataFrame:
+        """Finish this workspace's runs that were killed after staging, as `resume` does.
+
+        No other run may be going meanwhile. One that was killed earlier has sent nothing, and is
+        restarted under its run id.
+        """
+        workspace = self.workspace
+        stopped = materialize(self._run_log.stopped(), "stopped")
+        stagings = stopped.select(F.coalesce("source_run_id", "run_id"), "run_id")
+        stagings = stagings.toDF("run_id", "resumed")
+
+        def of_stopped_runs(rows: DataFrame) -> DataFrame:
+            return rows.join(stagings, "run_id").drop("run_id").withColumnRenamed("resumed", "run_id")
+
+        manifest = materialize(of_stopped_runs(workspace.manifests.read()), "manifest")
+        rows = of_stopped_runs(workspace.snapshots.read()).join(manifest, "run_id", "left_semi")
+        raw_rows = F.when(F.col("source_run_id").isNull(), F.col("raw_rows"))
+        counts = manifest.groupBy("run_id").agg(F.max("raw_rows").alias("raw_rows"))
+        return self._resume(
+            stopped.drop("raw_rows").join(counts, "run_id").withColumn("raw_rows", raw_rows),
+            materialize(rows, "snapshots"),
+            staging.listed_files(workspace, manifest),
+            empty_rows(self.spark, schemas.ATTEMPTS),
+        )
+
+    def _resume(
+        self, stopped: DataFrame, rows: DataFrame, files: DataFrame, attempts: DataFrame
+    ) -> DataFrame:
+        own_tries = tries_of(self.workspace, stopped, "run_id")
+        attempts = attempts.unionByName(own_tries, allowMissingColumns=True)
+        statuses = delivery_statuses(attempts.join(stopped, "run_id", "left_semi"), None)
+        dates = [F.max(name).alias(name) for name in ("cutoff_date", "due_date")]
         campaigns = (
-            look_up(staged.distinct_campaigns(snapshots), stopped, ["run_id"])
-            .join(delivery_statuses(attempts, max_attempts=None), DELIVERY, "left")
-            .select(*DELIVERY, F.col("status").eqNullSafe(SUCCEEDED).alias("kept"))
+            rows.groupBy(DELIVERY)
+            .agg(F.count("*").alias("clean_rows"), *dates)
+            .join(statuses, DELIVERY, "left")
+            .withColumn("kept", F.col("status").eqNullSafe(SUCCEEDED))
+            .drop("status")
         )
         campaigns = materialize(campaigns, "campaigns")
 
         kept, tries = F.col("kept"), F.col("tries")
         outcomes = (
-            deliver(self.workspace, self.runner, campaigns.where(~kept), files)
+            deliver(self.workspace, self.runner, campaigns.where(~kept), files, afresh=True)
             .unionByName(campaigns.where(kept), allowMissingColumns=True)
             .fillna({"status": SUCCEEDED, "tries": 0, "log": ""})
         )
-        ledger = record(self.workspace, self.context, rows, self._save_results(outcomes))
+        statuses = self._save_results(outcomes)
+        ledger = record(self.workspace, self.context, rows, statuses)
+        totals = campaigns.groupBy("run_id").agg(F.sum("clean_rows").alias("clean_rows"), *dates)
+        finished = stopped.drop(*totals.columns[1:]).join(totals, "run_id")
+        self._run_log.close(finished.withColumn("errored", F.lit(False)), statuses, ledger)
 
         action = F.when(kept, "kept").when(tries == 0, "no_file").otherwise("sent")
         return outcomes.join(campaign_sizes(ledger, ["run_id"]), DELIVERY, "left").select(
@@ -180,25 +237,15 @@ class LinkJob:
         if run.due_date is None:
             return self._run_log.close_early(self._as_table(run))
         audience = select_due(sources.read("audience_raw"), run.due_date)
-        return self._link(self._as_table(run), audience, F.col("run_id") == run.run_id)
+        runs = self._run_log.start(self._as_table(replace(run, raw_rows=audience.count())))
+        staging.stage(self.workspace, audience, runs, run.run_id)
+        return self._finish_staged(runs, F.col("run_id") == run.run_id)
 
-    def _link(self, runs: DataFrame, audience: DataFrame, own: Column) -> DataFrame:
-        """Stage, deliver, record and close `runs`, whose stored rows the filter `own` selects."""
-        workspace = self.workspace
-        # A restarted run keeps a finished staging, even if the source has changed since. Some of
-        # its files may have been sent, and the ledger must describe those.
-        unstaged = runs.join(workspace.manifests.read(own), "run_id", "left_anti")
-        staging.stage(workspace, audience, unstaged, self.context.run_id)
-        manifest = workspace.manifests.read(own)
-
-        raw_rows = F.when(F.col("due_date").isNotNull(), F.zeroifnull("raw_rows"))
-        counted = runs.drop("raw_rows").join(raw_counts(audience), "due_date", "left")
-        return self._send_and_record(
-            counted.withColumn("raw_rows", raw_rows),
-            workspace.snapshots.read(own),
-            manifest,
-            staging.listed_files(workspace, manifest),
-        )
+    def _finish_staged(self, runs: DataFrame, own: Column) -> DataFrame:
+        """Deliver, record and close `runs`, whose staged rows the filter `own` selects."""
+        manifest = self.workspace.manifests.read(own)
+        files = staging.listed_files(self.workspace, manifest)
+        return self._send_and_record(runs, self.workspace.snapshots.read(own), manifest, files)
 
     def _replay_one(self, run: _Run) -> DataFrame:
         """Replay a run of this workspace from the files that are still on disk."""
@@ -214,7 +261,7 @@ class LinkJob:
         manifest = materialize(staging.recount_files(workspace, manifest), "manifest")
         staging.warn_of_mismatches(manifest)
         return self._send_and_record(
-            self._as_table(replace(run, **dates[0].asDict())),
+            self._run_log.start(self._as_table(replace(run, **dates[0].asDict()))),
             workspace.snapshots.read(source).withColumn("run_id", F.lit(run.run_id)),
             manifest,
             staging.listed_files(workspace, manifest),
@@ -237,6 +284,12 @@ class LinkJob:
         return results.select("run_id", F.col("campaign_id").cast("long"), "status")
 
 
+def _with_raw_rows(runs: DataFrame, audience: DataFrame) -> DataFrame:
+    raw_rows = F.when(F.col("due_date").isNotNull(), F.zeroifnull("raw_rows"))
+    counted = runs.drop("raw_rows").join(raw_counts(audience), "due_date", "left")
+    return counted.withColumn("raw_rows", raw_rows)
+
+
 def _with_due_date(run: _Run, sources: Sources) -> _Run:
     """A cutoff that the calendar lacks means no data; an unreadable date means failure."""
     if run.cutoff_date is None:

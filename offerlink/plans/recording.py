@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlink import schemas
 from offerlink.context import RunContext
+from offerlink.operators import inserts
 from offerlink.operators import ledger as ledger_ops
 from offerlink.operators.staged import DELIVERY
 from offerlink.sources.folders import materialize
@@ -32,9 +33,14 @@ def record(
     replaces its own rows only, and a run with nothing valid to record keeps the rows it has.
     A failed write raises.
     """
-    valid, rejects = ledger_ops.split_invalid(ledger_ops.build_rows(snapshots, statuses, context))
+    return record_rows(workspace, ledger_ops.build_rows(snapshots, statuses, context), snapshots)
+
+
+def record_rows(workspace: Workspace, rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Store finished ledger rows as `record` does. `runs` may name their runs more cheaply."""
+    valid, rejects = ledger_ops.split_invalid(rows)
     workspace.ledger.create()
-    workspace.rejects.replace(rejects, keys=snapshots)
+    workspace.rejects.replace(rejects, keys=rows if runs is None else runs)
     return workspace.ledger.replace(valid)
 
 
@@ -59,11 +65,11 @@ def screen_snapshots(workspace: Workspace, snapshots: DataFrame) -> tuple[DataFr
 def merge_increment(workspace: Workspace, increment: DataFrame) -> None:
     """Upsert ledger rows into the current links. Only the due dates they touch are rewritten."""
     table = workspace.current_links
-    stored = rows_of_same_due_dates(table, increment)
+    stored = _rows_of_same_due_dates(table, increment)
     table.replace(ledger_ops.latest_links(stored.unionByName(increment.select(stored.columns))))
 
 
-def rows_of_same_due_dates(table: Table, rows: DataFrame) -> DataFrame:
+def _rows_of_same_due_dates(table: Table, rows: DataFrame) -> DataFrame:
     """What the table holds for the due dates in `rows`.
 
     The dates, one per calendar day at most, become a literal list that prunes the stored files.
@@ -99,3 +105,17 @@ def repair_statuses(workspace: Workspace, ledger: DataFrame, statuses: DataFrame
         F.col("status").alias("new_status"),
         F.zeroifnull("still_open").alias("still_open"),
     )
+
+
+def repair_batches(
+    workspace: Workspace, batched: DataFrame, ledger: DataFrame, replies: DataFrame
+) -> DataFrame:
+    """Store the ledger with lost rows restored and doubled ones dropped, and report on each batch.
+
+    `batched` are the runs' prepared rows, from `inserts.run_batches`. Invalid ones go to the
+    rejects. Repairing the repaired ledger changes nothing.
+    """
+    repaired, changes = inserts.repair_batches(batched, ledger)
+    workspace.rejects.replace(ledger_ops.split_invalid(batched)[1], keys=batched)
+    workspace.ledger.replace(repaired)
+    return inserts.describe_repair(batched, changes, replies)

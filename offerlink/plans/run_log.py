@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerlink import schemas
 from offerlink.context import RunContext
 from offerlink.functions.status import OUTCOME_LABELS, ExitCode
-from offerlink.operators.runs import metrics, summarize
+from offerlink.operators.runs import metrics, notifications, summarize
 from offerlink.sources.frames import empty_rows
 from offerlink.sources.workspace import Workspace
 
@@ -35,7 +35,7 @@ class RunReport:
 
 
 class RunLog:
-    """Keeps the summaries and metrics of the runs that one call of the job makes."""
+    """Keeps the starts, summaries, reports and metrics of the runs of one call of the job."""
 
     def __init__(self, workspace: Workspace, context: RunContext):
         self.workspace = workspace
@@ -58,15 +58,30 @@ class RunLog:
         success = F.col("status") == OUTCOME_LABELS[ExitCode.SUCCESS]
         return self.workspace.metrics.read(among).where(success).select("run_id")
 
+    def start(self, runs: DataFrame) -> DataFrame:
+        """Put the runs on record before they change anything, and return them as stored."""
+        started = runs.withColumn("started_at", F.lit(self.context.clock))
+        return self.workspace.starts.append(started).drop("started_at")
+
+    def stopped(self) -> DataFrame:
+        """The runs whose latest start has no end: they were killed, or are still going."""
+        start = F.max_by(F.struct(*schemas.STARTS.names), "started_at").alias("start")
+        latest = self.workspace.starts.read().groupBy("run_id").agg(start).select("start.*")
+        ends = self.workspace.summaries.read().join(self.workspace.metrics.read(), "run_id", "semi")
+        ends = ends.select(F.col("run_id").alias("ended"), F.col("started_at").alias("since"))
+        is_over = (F.col("run_id") == F.col("ended")) & (F.col("started_at") <= F.col("since"))
+        return latest.join(ends, is_over, "left_anti").drop("started_at")
+
     def close(self, runs: DataFrame, statuses: DataFrame, ledger: DataFrame) -> DataFrame:
         """Store and return the runs' summaries. Their metrics go last, as the sign of the end."""
         workspace, context = self.workspace, self.context
         ended_at = context.clock + timedelta(seconds=time.monotonic() - self._began)
+        is_replay = F.col("source_run_id").isNotNull()
         ended = runs.withColumns(
             {
                 "started_at": F.lit(context.clock),
                 "ended_at": F.lit(ended_at),
-                "is_replay": F.col("source_run_id").isNotNull(),
+                "is_replay": F.col("is_replay") if "is_replay" in runs.columns else is_replay,
                 "errored": F.col("errored").eqNullSafe(True),
                 "run_mode": F.lit(context.mode),
                 "run_note": F.lit(context.note),
@@ -75,8 +90,11 @@ class RunLog:
             }
         )
         summaries = workspace.summaries.replace(summarize(ended, statuses, ledger))
-        records = metrics(summaries, context).withColumn("log_path", F.lit(context.log_path))
-        workspace.metrics.replace(records)
+        log_path = F.lit(context.log_path)
+        recipients = F.lit(context.success_recipients).cast("string")
+        addressed = summaries.withColumns({"success_recipients": recipients, "log_path": log_path})
+        workspace.notifications.replace(notifications(addressed, context))
+        workspace.metrics.replace(metrics(summaries, context).withColumn("log_path", log_path))
         return summaries
 
     def close_early(self, runs: DataFrame) -> DataFrame:

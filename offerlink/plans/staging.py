@@ -20,9 +20,7 @@ from offerlink.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 EXPORTS = "campaign_files"
-MAX_INLINE_BYTES = 32 * 1024 * 1024
-# Run ids may hold anything, so the folders of rebuilt files are numbered.
-_BY_NUMBER = schemas.columns(file_no=schemas.LONG)
+SOURCE_COUNTS = ["calendar_rows", "raw_rows"]
 
 
 def save_snapshots(workspace: Workspace, audience: DataFrame, runs: DataFrame) -> DataFrame:
@@ -35,14 +33,17 @@ def stage(workspace: Workspace, audience: DataFrame, runs: DataFrame, label: str
     """Stage the cutoffs in `runs`, one row each, and return the stored manifest of their files.
 
     Files are written from the stored snapshot, so both hold the same rows even if the source
-    changes meanwhile. Staging a run id again replaces that run's staging and no other.
+    changes meanwhile. Staging a run id again replaces that run's staging and no other. The manifest
+    keeps the runs' `calendar_rows` and `raw_rows`, if they have them, for a restart to report.
     """
     snapshots = save_snapshots(workspace, audience, runs)
     export_name = fresh_name(label)
     files = export(workspace, export_name)
     files.write(snapshots)
+    counts = pad(runs, schemas.PLANNED_RUNS).select("run_id", "cutoff_date", *SOURCE_COUNTS)
     manifest = (
         campaign_manifest(snapshots, ["run_id", "cutoff_date", "due_date"])
+        .join(counts, ["run_id", "cutoff_date"])
         .join(files.count_records(), files.layout.names, "left")
         .withColumn("export", F.lit(export_name))
     )
@@ -78,51 +79,29 @@ def recount_files(workspace: Workspace, manifest: DataFrame) -> DataFrame:
     return manifest.drop("file_records").join(counts, files.layout.names, "left")
 
 
+def staged_runs(manifest: DataFrame) -> DataFrame:
+    """The dates and source counts with which each run was staged."""
+    return manifest.select("run_id", "cutoff_date", "due_date", *SOURCE_COUNTS).distinct()
+
+
 def staged_records(staged_files: DataFrame) -> DataFrame:
-    """The run, campaign and account of every record in campaign files, inline or in folders."""
-    files = staged.campaign_files(staged_files)
-    records = staged.file_accounts(files, DELIVERY).drop("record_no")
-    if "folder" not in files.columns:
-        return records
-    folders = files.select(*DELIVERY, "folder").dropna()
-    # One root for each earlier repair that wrote pieces.
-    for (root,) in folders.select(F.regexp_replace("folder", "/[^/]+$", "")).distinct().collect():
-        accounts = CampaignFiles(files.sparkSession, root, _BY_NUMBER).read_accounts()
-        accounts = accounts.withColumn("folder", campaign_folder(F.lit(root), _BY_NUMBER))
-        records = records.union(look_up(accounts, folders, ["folder"]).select(records.columns))
-    return records
-
-
-def repair_files(
-    workspace: Workspace,
-    snapshots: DataFrame,
-    staged_files: DataFrame,
-    max_inline_bytes: int = MAX_INLINE_BYTES,
-) -> DataFrame:
+    """The run, campaign and account of every record in the campaign files."""
+    return staged.file_accounts(staged.campaign_files(staged_files), DELIVERY).drop("record_no")
+
+
+def repair_files(workspace: Workspace, snapshots: DataFrame, staged_files: DataFrame) -> DataFrame:
     """Store a copy of the staged files in which those that differ from their snapshot are rebuilt.
 
-    Returns the comparison made before the repair. A rebuilt file larger than `max_inline_bytes`
-    is not gathered in one task: it is written as CSV pieces, and its row names their `folder`.
+    Returns the comparison made before the repair. The copy has the columns of the staged files,
+    whatever their size. A file too large for one Spark value raises, and then nothing is stored.
     """
     report = staged.compare_accounts(snapshots, staged_records(staged_files))
     report = materialize(report, "comparison")
     broken = report.where(F.col("action") == "rebuilt").select(DELIVERY)
-    rows = look_up(snapshots, broken, DELIVERY)
-    sizes = staged.file_sizes(rows).withColumn("file_no", F.monotonically_increasing_id())
-    sizes = materialize(sizes, "sizes")
-    fits = F.col("file_bytes") <= max_inline_bytes
-
-    rebuilt = staged.render_files(look_up(snapshots, sizes.where(fits), DELIVERY))
-    large = sizes.where(~fits)
-    if not large.isEmpty():
-        pieces = export(workspace, fresh_name("repair"), _BY_NUMBER)
-        pieces.write(look_up(snapshots, large, DELIVERY))
-        folder = campaign_folder(F.lit(pieces.root), pieces.layout).alias("folder")
-        rebuilt = rebuilt.unionByName(large.select(*DELIVERY, folder), allowMissingColumns=True)
+    rebuilt = staged.render_files(look_up(snapshots, broken, DELIVERY))
 
     file_name = campaign_file_name(F.col("campaign_id")).alias("file_name")
     replaced = broken.select("run_id", file_name)
-    kept = pad(staged_files.join(replaced, replaced.columns, "left_anti"), schemas.REPAIRED_FILES)
-    rebuilt = pad(rebuilt.select("*", file_name), schemas.REPAIRED_FILES)
-    workspace.repaired_files.replace(kept.unionByName(rebuilt))
+    kept = staged_files.join(replaced, replaced.columns, "left_anti")
+    workspace.repaired_files.replace(kept.unionByName(rebuilt.select("run_id", file_name, "csv_text")))
     return report

@@ -27,9 +27,8 @@ def first_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned rows that today's run would start from."""
     sources = Sources(spark, data_dir)
-    today = calendar.filter_calendar(sources.read("cutoff_calendar"), CONTEXT.local_clock.date())
-    selected = audience.for_cutoffs(sources.read("audience_raw"), calendar.due_dates(today))
-    return selected.select(audience.PAIR)
+    due_date = calendar.due_date_of(sources.read("cutoff_calendar"), CONTEXT.local_clock.date())
+    return audience.select_due(sources.read("audience_raw"), due_date).select(audience.PAIR)
 
 
 def audience_for_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

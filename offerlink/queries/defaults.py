@@ -9,3 +9,4 @@ CONTEXT = RunContext(clock=datetime(2019, 2, 1, 1, 30, tzinfo=timezone.utc))
 DUE_DATE = date(2019, 2, 10)
 SCORE_FROM = datetime(2018, 12, 1, tzinfo=timezone.utc)
 FORECAST_FROM = date(2019, 5, 1)
+FIRST_LOAD_BEFORE = datetime(2018, 12, 1, tzinfo=timezone.utc)

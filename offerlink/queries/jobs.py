@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlink.operators.attempts import delivery_statuses
-from offerlink.operators.staged import distinct_campaigns
+from offerlink.operators.dispatch import waiting_times
+from offerlink.operators.staged import DELIVERY, campaign_files, distinct_campaigns
 from offerlink.plans.delivery import deliver_removals, deliver_staged
 from offerlink.plans.link import LinkJob
 from offerlink.plans.recording import record
+from offerlink.plans.removal import remove_withdrawn
 from offerlink.queries.defaults import CONTEXT
 from offerlink.sources.folders import materialize
 from offerlink.sources.inputs import Sources
-from offerlink.sources.recorded_runner import campaign_runner, removal_runner
+from offerlink.sources.recorded_runner import (
+    accepting_runner,
+    campaign_runner,
+    removal_runner,
+    timed_runner,
+)
 from offerlink.sources.workspace import Workspace
 
 
@@ -80,6 +87,22 @@ def dispatch_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliver_removals(Workspace.scratch(spark), runner, sources.read("removal_files"))
 
 
+def enforce_try_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every staged file with ten minutes for each try, and return how long each waited."""
+    sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)
+    files, runner = sources.read("staged_files"), timed_runner(sources.read("job_attempts"))
+    deliver_staged(workspace, runner, distinct_campaigns(campaign_files(files)), files)
+    return waiting_times(workspace.tries.read(), DELIVERY)
+
+
+def remove_withdrawn_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove accounts with withdrawn offers, link their valid ones again, and return outcomes."""
+    sources, workspace = Sources(spark, data_dir), Workspace.scratch(spark)
+    linker = campaign_runner(sources.read("runner_replies"))
+    outcomes = remove_withdrawn(workspace, CONTEXT, sources, accepting_runner(), linker)
+    return outcomes.select("due_date", "campaign_id", "account_id", "outcome", "tries")
+
+
 def record_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every staged account with its campaign's job status, and return the stored ledger."""
     sources = Sources(spark, data_dir)

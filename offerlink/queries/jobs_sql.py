@@ -6,6 +6,7 @@ from offerlink.queries.shared_sql import (
     CLOCK,
     COMPLETE,
     ENDINGS,
+    LINKS_IN_FORCE,
     STATUSES,
     records_of,
     succeeded,
@@ -116,3 +117,40 @@ SELECT cutoff_date, due_date, campaign_id, account_id, {CLOCK} AS collected_at,
 FROM staged_snapshots LEFT JOIN statuses USING (run_id, campaign_id)
 WHERE {COMPLETE}
 """
+
+ENFORCE_TRY_TIMEOUT = f"""
+WITH {CAMPAIGN_FILES},
+answers AS (
+    SELECT *, greatest(coalesce(epoch_us(ended_at) - epoch_us(started_at), 600000001), 0) AS took
+    FROM job_attempts
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, campaign_id, attempt_no ORDER BY attempt_id DESC
+    ) = 1
+), possible AS (
+    SELECT run_id, campaign_id, attempt_no, coalesce(took > 600000000, false) AS timed_out,
+           least(coalesce(took, 0), 600000000) // 1000 AS millis,
+           NOT timed_out AND {succeeded()} AS ok,
+           attempt_no = 50 OR ok OR attempt_id IS NULL
+               OR (NOT timed_out AND error_text IS NOT NULL) AS ends
+    FROM (
+        SELECT run_id, campaign_id, unnest(range(1, 51)) AS attempt_no
+        FROM campaign_files WHERE csv_text IS NOT NULL
+    ) LEFT JOIN answers USING (run_id, campaign_id, attempt_no)
+), made AS (
+    FROM possible
+    QUALIFY attempt_no <= min(attempt_no) FILTER (ends) OVER (PARTITION BY run_id, campaign_id)
+)
+SELECT run_id, campaign_id, if(bool_or(ok), 'SUCCEEDED', 'FALHA') AS status, count(*) AS tries,
+       count(*) FILTER (timed_out) AS timeouts, sum(millis)::BIGINT AS waited_ms
+FROM made GROUP BY run_id, campaign_id
+"""
+
+REMOVE_WITHDRAWN_LINKS = f"""
+WITH {LINKS_IN_FORCE}, {ENDINGS}
+SELECT due_date, campaign_id, account_id,
+       CASE WHEN withdrawn THEN 'removed' WHEN status = 'SUCCEEDED' THEN 'relinked'
+            ELSE 'relink_failed' END AS outcome,
+       if(withdrawn, 0, coalesce(tries, 1)) AS tries
+FROM links LEFT JOIN endings USING (campaign_id)
+WHERE account_id <> '' AND account_id IN (SELECT account_id FROM links WHERE withdrawn)
+"""

@@ -1,14 +1,23 @@
 """The audit ledger: writing it, keeping it right, and reading reports from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlink.operators import inserts, ledger, ledger_reports
 from offerlink.operators.attempts import delivery_statuses
+from offerlink.operators.hot_keys import look_up
 from offerlink.plans import recording
-from offerlink.queries.defaults import CONTEXT
+from offerlink.queries.defaults import CONTEXT, FIRST_LOAD_BEFORE
+from offerlink.sources.folders import fresh_name, materialize
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
 
+_PUBLISHED_COUNTS = """
+SELECT :load_no AS load_no, due_date, count(*) AS ledger_rows, count(DISTINCT run_id) AS runs,
+       count(DISTINCT account_id) FILTER (WHERE upper(job_status) = 'SUCCEEDED') AS linked_accounts
+FROM IDENTIFIER(:name) GROUP BY due_date
+"""
+
 
 def attach_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with its campaign's job status, UNKNOWN if it was never tried."""
@@ -43,6 +52,21 @@ def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return recording.record_undelivered(workspace, CONTEXT, sources.read("staged_snapshots"))
 
 
+def publish_ledger(
+    spark: SparkSession, data_dir: str, database: str = "offerlink", table: str | None = None
+) -> DataFrame:
+    """Publish a new ledger by name, load it twice, and count what plain SQL sees after each load."""
+    history, workspace = Sources(spark, data_dir).read("link_ledger"), Workspace.scratch(spark)
+    name = workspace.ledger.publish(database, table or fresh_name("ledger").replace("-", "_"))
+    early = history.where(F.col("collected_at") < FIRST_LOAD_BEFORE).select("run_id").distinct()
+    seen = []
+    for load_no, rows in enumerate([look_up(history, early, ["run_id"]), history], 1):
+        recording.record_rows(workspace, rows)
+        counts = spark.sql(_PUBLISHED_COUNTS, {"load_no": load_no, "name": name})
+        seen.append(materialize(counts, "counts"))
+    return seen[0].union(seen[1])
+
+
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches of at most 1,000 rows into which each campaign's ledger rows fall."""
     rows = Sources(spark, data_dir).read("link_ledger").select("campaign_id", "account_id")
@@ -50,8 +74,19 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_insert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ledger as JSON insert requests of at most 1,000 rows each."""
-    return inserts.insert_requests(Sources(spark, data_dir).read("link_ledger"))
+    """Each run's prepared ledger rows as JSON insert requests, keyed like their replies."""
+    return inserts.insert_requests(_batched_outbox(Sources(spark, data_dir)))
+
+
+def repair_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the ledger rows that insert batches lost, drop doubled ones, and report per batch."""
+    sources = Sources(spark, data_dir)
+    return recording.repair_batches(
+        Workspace.scratch(spark),
+        _batched_outbox(sources),
+        sources.read("link_ledger"),
+        sources.read("insert_replies"),
+    )
 
 
 def batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +130,7 @@ def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successful link, with the removal that ended it if it is no longer in force."""
     sources = Sources(spark, data_dir)
-    removed = ledger_reports.removed_accounts(
-        sources.read("removal_files"), sources.read("job_attempts")
-    )
-    return ledger_reports.apply_removals(sources.read("link_ledger"), removed)
+    return ledger_reports.apply_removals(sources.read("link_ledger"), _removed(sources))
 
 
 def ledger_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +140,12 @@ def ledger_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdrawn_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successful links whose offer the source has since withdrawn."""
+    """The links still in force whose offer the source has since withdrawn."""
     sources = Sources(spark, data_dir)
-    return ledger_reports.withdrawn_links(sources.read("audience_raw"), sources.read("link_ledger"))
+    links = ledger_reports.links_in_force(
+        sources.read("audience_raw"), sources.read("link_ledger"), _removed(sources)
+    )
+    return ledger_reports.withdrawn_links(links)
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +165,13 @@ def account_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statuses(sources: Sources) -> DataFrame:
     return delivery_statuses(sources.read("job_attempts"))
+
+
+def _batched_outbox(sources: Sources) -> DataFrame:
+    return inserts.run_batches(sources.read("ledger_outbox"), sources.read("run_settings"))
+
+
+def _removed(sources: Sources) -> DataFrame:
+    return ledger_reports.removed_accounts(
+        sources.read("removal_files"), sources.read("job_attempts")
+    )

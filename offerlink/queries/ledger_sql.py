@@ -3,8 +3,10 @@
 from offerlink.queries.shared_sql import (
     CLOCK,
     COMPLETE,
+    LINKS_IN_FORCE,
     OFFERS,
     STATUSES,
+    as_long,
     records_of,
     succeeded,
     whole_object,
@@ -157,11 +159,48 @@ GROUP BY ALL
 """
 
 WITHDRAWN_LINKS = f"""
-WITH {_LINKED}, {OFFERS}
-SELECT due_date, campaign_id, account_id, max(collected_at) AS linked_at
-FROM linked ANTI JOIN offers USING (due_date, campaign_id, account_id)
-WHERE due_date IN (SELECT due_date FROM audience_raw)
-GROUP BY ALL
+WITH {LINKS_IN_FORCE}
+SELECT due_date, campaign_id, account_id, linked_at,
+       account_id IN (SELECT account_id FROM links WHERE NOT withdrawn) AS holds_valid_link
+FROM links WHERE withdrawn
+"""
+
+PUBLISH_LEDGER = f"""
+SELECT load_no, due_date, count(*) AS ledger_rows, count(DISTINCT run_id) AS runs,
+       count(DISTINCT account_id) FILTER ({succeeded("job_status")}) AS linked_accounts
+FROM (SELECT *, min(collected_at) OVER (PARTITION BY run_id) AS first_at FROM link_ledger)
+JOIN (VALUES (1), (2)) AS loads (load_no)
+    ON load_no = 2 OR first_at < TIMESTAMPTZ '2018-12-01 00:00:00+00'
+GROUP BY load_no, due_date
+"""
+
+REPAIR_LEDGER_BATCHES = f"""
+WITH {_REPLIES},
+numbered AS (
+    SELECT ledger_outbox.*, {COMPLETE} AS valid,
+           row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1 AS n,
+           CASE WHEN batch_size BETWEEN 1 AND 1000 THEN batch_size ELSE 1000 END AS size
+    FROM ledger_outbox LEFT JOIN run_settings USING (run_id)
+), claims AS (
+    SELECT run_id, n // size AS batch_no, n % size AS place, valid, coalesce(found, 0) AS found,
+           row_number() OVER (entry ORDER BY row_id) AS claim, count(*) OVER entry AS last_claim
+    FROM numbered LEFT JOIN (
+        SELECT run_id, campaign_id, account_id, count(*) AS found FROM link_ledger GROUP BY ALL
+    ) USING (run_id, campaign_id, account_id)
+    WINDOW entry AS (PARTITION BY run_id, campaign_id, account_id, valid)
+), answers AS (
+    SELECT run_id, batch_no, if(reply IS NULL, 'failed', 'accepted') AS answer,
+           [{as_long("(item ->> 'index')")} FOR item IN json_extract(reply, '$.insertErrors[*]')]
+               AS refused
+    FROM replies
+)
+SELECT run_id, batch_no, count(*) AS batch_rows, count(*) FILTER (NOT valid) AS invalid_rows,
+       count(*) FILTER (valid AND claim > found) AS restored_rows,
+       sum(if(valid AND claim = last_claim, greatest(found - claim, 0), 0))::BIGINT AS dropped_rows,
+       coalesce(any_value(answer), 'unsent') AS reply,
+       count(*) FILTER (valid AND claim > found AND answer = 'accepted'
+                        AND NOT coalesce(list_contains(refused, place), false)) AS silent_losses
+FROM claims LEFT JOIN answers USING (run_id, batch_no) GROUP BY run_id, batch_no
 """
 
 REPEATED_DELIVERIES = f"""

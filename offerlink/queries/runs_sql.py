@@ -69,14 +69,23 @@ FROM link_runs LEFT JOIN inserted USING (run_id) WHERE ended_at IS NOT NULL
 
 RUN_NOTIFICATIONS = f"""
 WITH {_RUNS}
-SELECT run_id, CASE exit_code WHEN 0 THEN 'subscribers' ELSE 'operators' END AS recipients,
+SELECT run_id,
+       CASE WHEN exit_code = 0 AND len(named) > 0 THEN array_to_string(named, '; ')
+            ELSE 'operators' END AS recipients,
        'campaign_links: ' || status AS subject,
        concat_ws(chr(10), 'Run: ' || run_id, 'Started: ' || strftime(local_start, '%H:%M:%S'),
                  'Ended: ' || strftime({local("ended_at")}, '%H:%M:%S'),
                  'Elapsed: ' || coalesce(elapsed, '-'), 'Audience: ' || audience_text,
                  'Processed: ' || processed_rows, 'Inserted: ' || inserted_rows,
-                 'Ignored: ' || ignored_rows) AS body
+                 'Ignored: ' || ignored_rows) AS body,
+       log_path
 FROM runs JOIN ({REPORT_COUNTS}) USING (run_id)
+LEFT JOIN (
+    SELECT run_id, log_path,
+           [{trimmed("part")} FOR part IN regexp_split_to_array(success_recipients, '[,;]')
+            IF {trimmed("part")} <> ''] AS named
+    FROM run_settings
+) USING (run_id)
 """
 
 APPEND_RUN_METRICS = f"""

@@ -129,3 +129,20 @@ statuses AS (
     SELECT run_id, campaign_id, CASE WHEN bool_or(ok) THEN 'SUCCEEDED' ELSE 'FALHA' END AS status
     FROM attempts WHERE attempt_no <= 50 GROUP BY run_id, campaign_id
 )"""
+
+LINKS_IN_FORCE = f"""{OFFERS},
+carried_out AS (
+    SELECT * FROM removal_files
+    WHERE removal_id IN (SELECT removal_id FROM job_attempts WHERE {succeeded()})
+), {records_of("carried_out", "removal_id, requested_at")},
+all_links AS (
+    SELECT due_date, campaign_id, account_id, max(collected_at) AS linked_at
+    FROM link_ledger WHERE {succeeded("job_status")} GROUP BY ALL
+), links AS (
+    SELECT all_links.*, offers.due_date IS NULL
+           AND coalesce(all_links.due_date IN (SELECT due_date FROM audience_raw), false) AS withdrawn
+    FROM all_links LEFT JOIN offers USING (due_date, campaign_id, account_id)
+    WHERE NOT EXISTS (
+        FROM records WHERE records.account_id = all_links.account_id AND requested_at > linked_at
+    )
+)"""

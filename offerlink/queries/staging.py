@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlink.operators import audience, staged
-from offerlink.operators.calendar import due_dates, filter_calendar
+from offerlink.operators.calendar import due_date_of, due_dates, filter_calendar
 from offerlink.operators.runs import replay_sources
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
@@ -19,7 +19,7 @@ def extract_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = staging.stage(
         workspace, sources.read("audience_raw"), _all_cutoffs(sources), CONTEXT.run_id
     )
-    return manifest.drop("run_id", "export")
+    return manifest.drop("run_id", "export", *staging.SOURCE_COUNTS)
 
 
 def audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,11 @@ def audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the snapshot of today's run without delivering it, and return it as stored."""
-    sources = Sources(spark, data_dir)
-    today = filter_calendar(_all_cutoffs(sources), CONTEXT.local_clock.date())
-    return staging.save_snapshots(Workspace.scratch(spark), sources.read("audience_raw"), today)
+    sources, today = Sources(spark, data_dir), CONTEXT.local_clock.date()
+    due_date = due_date_of(sources.read("cutoff_calendar"), today)
+    due = audience.select_due(sources.read("audience_raw"), due_date)
+    run = filter_calendar(_all_cutoffs(sources), today)
+    return staging.save_snapshots(Workspace.scratch(spark), due, run)
 
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,8 @@ LEDGER = columns(
     script=TEXT,
 )
 INSERT_REPLIES = columns(run_id=TEXT, batch_no=LONG, rows_sent=LONG, http_status=INT, body=TEXT)
+OUTBOX = columns(columns(row_id=LONG), LEDGER)
+RUN_SETTINGS = columns(run_id=TEXT, batch_size=LONG, success_recipients=TEXT, log_path=TEXT)
 
 INPUTS = {
     "audience_raw": AUDIENCE,
@@ -97,6 +99,8 @@ INPUTS = {
     "job_log_lines": LOG_LINES,
     "link_ledger": LEDGER,
     "insert_replies": INSERT_REPLIES,
+    "ledger_outbox": OUTBOX,
+    "run_settings": RUN_SETTINGS,
 }
 
 PLANNED_RUNS = columns(
@@ -110,6 +114,7 @@ PLANNED_RUNS = columns(
     raw_rows=LONG,
     clean_rows=LONG,
 )
+STARTS = columns(PLANNED_RUNS, started_at=TIMESTAMP)
 MANIFEST = columns(
     run_id=TEXT,
     cutoff_date=DATE,
@@ -120,19 +125,24 @@ MANIFEST = columns(
     snapshot_rows=LONG,
     file_records=LONG,
     export=TEXT,
+    calendar_rows=LONG,
+    raw_rows=LONG,
 )
 TRIES = columns(
+    attempt_id=LONG,
     run_id=TEXT,
     campaign_id=LONG,
     removal_id=LONG,
     idempotency_key=TEXT,
     attempt_no=LONG,
     file_bytes=LONG,
+    records=LONG,
     started_at=TIMESTAMP,
     ended_at=TIMESTAMP,
     status=TEXT,
     log=TEXT,
     error_text=TEXT,
+    timed_out=BOOLEAN,
     is_last=BOOLEAN,
 )
 DELIVERIES = columns(
@@ -175,7 +185,9 @@ CURRENT_LINKS = columns(
     run_id=TEXT,
     collected_at=TIMESTAMP,
 )
-REPAIRED_FILES = columns(STAGED_FILES, folder=TEXT)
+NOTIFICATIONS = columns(run_id=TEXT, recipients=TEXT, subject=TEXT, body=TEXT, log_path=TEXT)
+REMOVAL_PLANS = columns(SNAPSHOT, withdrawn=BOOLEAN)
+REMOVAL_OUTCOMES = columns(SNAPSHOT, outcome=TEXT, tries=LONG, removed_at=TIMESTAMP)
 AUDIENCE_QUARANTINE = columns(
     due_date=DATE, account_id=TEXT, campaign_id_raw=TEXT, reason=TEXT, copies=LONG
 )
@@ -199,6 +211,16 @@ FAILURE_HOURS = columns(
 LIVE_SNAPSHOT = columns(
     cutoff_date=DATE, account_id=TEXT, campaign_id_raw=TEXT, due_date=DATE, campaign_id=LONG
 )
+ATTEMPT_STARTS = columns(
+    attempt_id=LONG, run_id=TEXT, campaign_id=LONG, started_at=TIMESTAMP, week=DATE
+)
+WAITING_LINES = columns(LOG_LINES, week=DATE)
 TAGGED_LINES = columns(
-    attempt_id=LONG, line_no=INT, run_id=TEXT, campaign_id=LONG, logged_at=TIMESTAMP, line_text=TEXT
+    attempt_id=LONG,
+    line_no=INT,
+    run_id=TEXT,
+    campaign_id=LONG,
+    logged_at=TIMESTAMP,
+    line_text=TEXT,
+    week=DATE,
 )

@@ -13,6 +13,7 @@ from offerlink.sources.frames import empty_rows
 
 BY_CUTOFF = schemas.columns(cutoff_date=schemas.DATE, campaign_id=schemas.LONG)
 RECORDS_PER_PIECE = 500_000
+BYTES_PER_PIECE = 256 << 20
 # Creating a small file takes longer than filling it, so even a small export gets several tasks.
 _MIN_TASKS = 8
 
@@ -48,10 +49,13 @@ class CampaignFiles:
         """Write one record per row of a stored table. The root must not exist yet.
 
         Each task takes an equal range of rows, so a small campaign usually gets one piece and a
-        large one is spread over many tasks, even if its rows are all one account.
+        large one is spread over many tasks, even if its rows are all one account. A piece is read
+        back as one text, so it gets no more records than would fit if all were the longest.
         """
         columns = [*self.layout.names, "account_id"]
-        wanted = max(_MIN_TASKS, math.ceil(rows.count() / records_per_piece))
+        count, longest = rows.agg(F.count("*"), F.max(F.octet_length("account_id"))).first()
+        wanted = max(_MIN_TASKS, math.ceil(count / records_per_piece))
+        records_per_piece = min(records_per_piece, math.ceil(BYTES_PER_PIECE / (longest or 1)))
         tasks = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         (
             rows.select(*columns, F.spark_partition_id().alias("origin"))

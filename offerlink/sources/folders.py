@@ -55,11 +55,17 @@ def as_uri(spark: SparkSession, location: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
+    """The sorted names in a folder, without hidden ones; none if it is absent."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    if not paths:
+        return []
+    # Fetched as one text, `{path,path}`: a call to the JVM costs more than listing an entry does.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -74,12 +80,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file that must not exist yet."""
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a file that must not exist yet. It appears only once it is complete."""
     file_system, path = _locate(spark, file)
-    file_system.create(path, False).close()
+    if file_system.exists(path):
+        raise FileExistsError(file)
+    _, draft = _locate(spark, f"{file.rpartition('/')[0]}/_{fresh_name('draft')}")
+    stream = file_system.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    if not file_system.rename(draft, path):
+        raise OSError(f"Could not create {file}")
 
 
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -1,13 +1,17 @@
 """Runners that answer from a table of recorded replies, to rehearse a job without sending."""
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.functions.status import is_success, status_of
-from offerlink.handler import MAX_ATTEMPTS, Delivery, RetryPolicy
+from offerlink.functions.clock import micros_between
+from offerlink.functions.status import SUCCEEDED, is_success, status_of
+from offerlink.handler import MAX_ATTEMPTS, WAIT_SECONDS, Delivery, RehearsalClock, RetryPolicy
+from offerlink.operators.attempts import campaign_attempts
 from offerlink.operators.dispatch import Runner
+from offerlink.operators.staged import DELIVERY
 
 
 def campaign_runner(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Runner:
@@ -34,24 +38,56 @@ def removal_runner(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Run
     return _recorded(replies, "removal_id", F.lit(""), max_attempts)
 
 
-def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> Runner:
-    """The replies are joined to the deliveries, as a JSON object of at most `max_attempts`."""
-    reply = F.struct("attempt_no", F.array("status", log))
-    options = (
-        replies.where(F.col("attempt_no").between(1, max_attempts))
-        .groupBy(key)
-        .agg(F.to_json(F.map_from_entries(F.collect_set(reply))).alias("options"))
+def timed_runner(
+    attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, timeout_seconds: float = WAIT_SECONDS
+) -> Runner:
+    """Answer a delivery's try n as its latest submission of that number went, and as slowly.
+
+    Time passes on a rehearsal clock, for ever if the submission never ended. A try raises if it
+    failed with an error then, or at once if it was never made.
+    """
+    took = micros_between(F.col("started_at"), F.col("ended_at"))
+    error = F.when(~F.col("succeeded"), F.col("error_text"))
+    reply = F.struct("status", error.alias("error"), took.alias("took"))
+    replies = (
+        campaign_attempts(attempts, max_attempts)
+        .groupBy(*DELIVERY, "attempt_no")
+        .agg(F.max_by(reply, "attempt_id").alias("reply"))
     )
-    current: dict[str, list] = {}
+    clock = RehearsalClock()
+
+    def answer(delivery: Delivery) -> tuple[str | None, None]:
+        reply = json.loads(delivery.options or "{}")[str(delivery.attempt_no)]
+        clock.spend(max(reply.get("took", math.inf), 0))
+        if "error" in reply:
+            raise RuntimeError(reply["error"])
+        return reply.get("status"), None
+
+    retry = RetryPolicy(max_attempts, pause_seconds=0, timeout_seconds=timeout_seconds)
+    return Runner(answer, retry, options=_as_options(replies, DELIVERY, max_attempts), clock=clock)
+
 
+def accepting_runner() -> Runner:
+    """Answer every first try with success."""
+    return Runner(lambda _: (SUCCEEDED, ""))
+
+
+def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> Runner:
     def answer(delivery: Delivery) -> tuple[str | None, str | None]:
-        # A task makes all tries of one delivery before it starts the next.
-        nonlocal current
-        if delivery.attempt_no == 1:
-            current = json.loads(delivery.options or "{}")
-        if str(delivery.attempt_no) not in current:
+        recorded = json.loads(delivery.options or "{}")
+        if str(delivery.attempt_no) not in recorded:
             raise LookupError(f"no reply to try {delivery.attempt_no}")
-        return tuple(current[str(delivery.attempt_no)])
+        return tuple(recorded[str(delivery.attempt_no)])
+
+    options = _as_options(replies.withColumn("reply", F.array("status", log)), [key], max_attempts)
+    return Runner(answer, RetryPolicy(max_attempts, pause_seconds=0), options=options)
+
 
-    retry = RetryPolicy(max_attempts, pause_seconds=0)
-    return Runner(answer, retry, options=options, deliveries_per_task=50_000)
+def _as_options(replies: DataFrame, key: list[str], max_attempts: int) -> DataFrame:
+    """The replies are joined to the deliveries, as a JSON object of at most `max_attempts`."""
+    entries = F.collect_set(F.struct("attempt_no", "reply"))
+    return (
+        replies.where(F.col("attempt_no").between(1, max_attempts))
+        .groupBy(key)
+        .agg(F.to_json(F.map_from_entries(entries)).alias("options"))
+    )

@@ -1,12 +1,13 @@
 """Output tables that can be written again safely."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from offerlink.sources import folders
 from offerlink.sources.frames import conform, empty_rows
@@ -33,15 +34,26 @@ class Table:
     a key can be replaced by no rows at all, a thousand small runs need not become a thousand
     small files, and no audit record is ever deleted. Writers may overlap as long as they write
     different keys.
+
+    `day` names a date column, never null, by which loads are partitioned. `days/` then lists the
+    loads of each day, so that reading some days or keys opens no others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ("run_id",)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = ("run_id",),
+        day: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.day = day
+        self._locates_keys = day is not None and day not in key
+        self._noted = [*key, day] if self._locates_keys else self.key
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
@@ -53,23 +65,21 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows, or those whose key columns meet `where`. An absent table is empty."""
-        loads = self._loads()
-        newest_copy = max((n for n, load in enumerate(loads) if load.kind == "copy"), default=0)
-        loads = loads[newest_copy:]
-        replacing = [load for load in loads if load.kind == "replace"]
-        if not replacing:
-            return self._scan("rows", loads, where).drop("load")
-
-        newest = self._scan("keys", replacing, where).groupBy(self.key)
-        newest = newest.agg(F.max("load").alias("since"))
-        # At most one name per load. Loads that hold nothing wanted are never opened.
-        current = {row.since for row in newest.select("since").distinct().collect()}
-        loads = [load for load in loads if load.kind != "replace" or load.name in current]
-        rows = self._scan("rows", loads, where)
-        if current:
-            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
-            rows = rows.join(newest, [*same_key, rows.load < newest.since], "left_anti")
-        return rows.drop("load")
+        loads = self._live_loads()
+        if where is None or not self._locates_keys:
+            return self._current(loads, loads, where)
+        keys = self._scan("keys", loads, where)
+        names, days = keys.agg(F.collect_set("load"), F.collect_set(self.day)).first()
+        holders = [load for load in loads if load.name in names]
+        return self._current(holders, holders, where).where(F.col(self.day).isin(days))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The current rows of some days."""
+        listings = (folders.list_names(self.spark, f"{self.path}/days/{day}") for day in days)
+        names = {name for listing in listings for name in listing}
+        loads = self._live_loads()
+        holders = [load for load in loads if load.name in names]
+        return self._current(holders, loads).where(F.col(self.day).isin(list(days)))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Make `rows` the only rows of their keys, and return them as stored.
@@ -77,61 +87,155 @@ class Table:
         `keys` must cover the rows. Pass it to clear keys that have no rows this time.
         """
         earlier = self._loads()
-        load = self._next_load(earlier, "replace" if earlier else "append")
-        stored = self._write(rows, load)
-        if earlier:
-            replaced = (stored if keys is None else keys).select(self.key).distinct()
-            replaced.write.parquet(self._folder("keys", load))
-        self._commit(load)
-        return stored
+        return self._write(rows, self._next_load(earlier, "replace" if earlier else "append"), keys)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add the rows, all or none. A named batch that is already stored is not added again."""
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add the rows, all or none, and return them as stored. A named batch is added only once."""
         earlier = self._loads()
-        if batch is not None and any(load.batch == batch for load in earlier):
-            return
-        load = self._next_load(earlier, "append", batch or "")
-        self._write(rows, load)
-        self._commit(load)
-
-    def journal(self, rows: DataFrame) -> DataFrame:
-        """Add the rows task by task, so that finished tasks stay on record if the job stops."""
-        load = self._next_load(self._loads(), "append")
-        folders.make_folder(self.spark, self._folder("rows", load))
-        self._commit(load)
-        return self._write(rows, load, {"mapreduce.fileoutputcommitter.algorithm.version": "2"})
+        if stored := [load for load in earlier if load.batch == batch]:
+            return self._scan("rows", stored).select(self.schema.names)
+        return self._write(rows, self._next_load(earlier, "append", batch or ""))
 
     def compact(self) -> None:
         """Copy the current rows into one load, where later reads start. Stop writers first."""
-        load = self._next_load(self._loads(), "copy")
-        self._write(self.read().hint("rebalance"), load)
-        self._commit(load)
+        loads = self._live_loads()
+        self._write(self._current(loads, loads).hint("rebalance"), self._next_load(loads, "copy"))
+
+    def publish(self, database: str, name: str) -> str:
+        """Offer the current rows to plain SQL under a name, creating database and view if absent.
+
+        The view reads the table's folders itself, so it shows every later load, whoever writes it.
+        A view of that name is pointed here. Returns the name as SQL needs it.
+        """
+        self.create()
+        # Files without rows give the view its columns before the first load.
+        outline = _Load("0", "outline", "")
+        rows_folder = self._folder("rows", outline) + (f"/{self.day}=1970-01-01" if self.day else "")
+        nothing = empty_rows(self.spark, self.schema)
+        nothing.drop(self.day or "").write.mode("ignore").parquet(rows_folder)
+        nothing.select(self._noted).write.mode("ignore").parquet(self._folder("keys", outline))
+
+        commits, keys, rows = (_quoted(f"{self.path}/{part}") for part in ("commits", "keys", "rows"))
+        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        same_key = [f"stored.{column} <=> newest.{column}" for column in self.key]
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {view} AS
+            WITH live AS (
+                SELECT value AS load, split_part(value, '-', 2) AS kind FROM text.{commits}
+                WHERE value >= (
+                    SELECT coalesce(max(value), '') FROM text.{commits}
+                    WHERE split_part(value, '-', 2) = 'copy'
+                )
+            ), newest AS (
+                SELECT {", ".join(self.key)}, max(load) AS since
+                FROM parquet.{keys} JOIN live USING (load) WHERE kind = 'replace' GROUP BY ALL
+            )
+            SELECT {", ".join(columns)}
+            FROM parquet.{rows} AS stored
+            LEFT SEMI JOIN live ON live.load = stored.load
+            LEFT ANTI JOIN newest ON {" AND ".join(same_key)} AND stored.load < since
+            """
+        )
+        return view
 
     def _loads(self) -> list[_Load]:
         names = folders.list_names(self.spark, f"{self.path}/commits")
         return [_Load(*name.split("-", 3)) for name in names]
 
+    def _live_loads(self) -> list[_Load]:
+        loads = self._loads()
+        return loads[max((n for n, load in enumerate(loads) if load.kind == "copy"), default=0) :]
+
     @staticmethod
     def _next_load(earlier: list[_Load], kind: str, batch: str = "") -> _Load:
         number = int(earlier[-1].number) + 1 if earlier else 1
         return _Load(f"{number:09d}", kind, uuid4().hex[:8], batch)
 
-    def _write(self, rows: DataFrame, load: _Load, options: dict | None = None) -> DataFrame:
-        writer = conform(rows, self.schema, self.path).write.options(**(options or {}))
-        writer.mode("append").parquet(self._folder("rows", load))
-        return self._scan("rows", [load]).drop("load")
+    def _current(
+        self, holders: list[_Load], loads: list[_Load], where: Column | None = None
+    ) -> DataFrame:
+        """The rows of `holders` that none of `loads` hides."""
+        replacing = [load for load in loads if load.kind == "replace"]
+        if not (replacing and holders):
+            return self._scan("rows", holders, where).select(self.schema.names)
 
-    def _commit(self, load: _Load) -> None:
-        folders.touch(self.spark, f"{self.path}/commits/{load.name}")
+        newest = self._scan("keys", replacing, where).groupBy(self.key)
+        newest = newest.agg(F.max("load").alias("since"))
+        # At most one name per load. Loads that hold nothing wanted are never opened.
+        current = {row.since for row in newest.select("since").distinct().collect()}
+        holders = [load for load in holders if load.kind != "replace" or load.name in current]
+        rows = self._scan("rows", holders, where)
+        if current:
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+            rows = rows.join(newest, [*same_key, rows.load < newest.since], "left_anti")
+        return rows.select(self.schema.names)
+
+    def _write(self, rows: DataFrame, load: _Load, keys: DataFrame | None = None) -> DataFrame:
+        folder = self._folder("rows", load)
+        conform(rows, self.schema, self.path).write.parquet(folder, partitionBy=self.day)
+        stored = self._scan("rows", [load]).select(self.schema.names)
+        if load.kind == "replace" or self._locates_keys:
+            self._keys_of(stored, keys).write.parquet(self._folder("keys", load))
+        for name in folders.list_names(self.spark, folder) if self.day else []:
+            if day := name.partition("=")[2]:
+                folders.make_folder(self.spark, f"{self.path}/days/{day}/{load.name}")
+        folders.write_text(self.spark, f"{self.path}/commits/{load.name}", load.name)
+        return stored
+
+    def _keys_of(self, stored: DataFrame, keys: DataFrame | None) -> DataFrame:
+        noted = stored.select(self._noted) if keys is None else keys.select(self.key)
+        if keys is not None and self._locates_keys:
+            noted = noted.unionByName(stored.select(self._noted), allowMissingColumns=True)
+        return noted.distinct()
 
     def _folder(self, part: str, load: _Load) -> str:
         return f"{self.path}/{part}/load={load.name}"
 
     def _scan(self, part: str, loads: list[_Load], where: Column | None = None) -> DataFrame:
-        names = self.key if part == "keys" else self.schema.names
+        names = self._noted if part == "keys" else self.schema.names
         schema = StructType([self.schema[name] for name in names]).add("load", "string")
         if not loads:
             return empty_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
         rows = reader.parquet(*[self._folder(part, load) for load in loads])
         return rows if where is None else rows.where(where)
+
+
+class JournaledTable(Table):
+    """A table whose rows count from the moment that a task notes them, even if its job stops."""
+
+    def record(self, produce: Callable[[str], DataFrame]) -> DataFrame:
+        """Append and return the rows of `produce`, which gets a fresh folder for its notes."""
+        batch = uuid4().hex
+        return self.append(produce(folders.as_uri(self.spark, self._journal(batch))), batch)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written or noted yet."""
+        return super().is_new() and not self._open_journals()
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The stored rows, and the noted rows of writes that have not finished."""
+        stored, journals = super().read(where), self._open_journals()
+        if not journals:
+            return stored
+        instants = [field.name for field in self.schema if field.dataType == TimestampType()]
+        fields = [StructField(f.name, LongType()) if f.name in instants else f for f in self.schema]
+        noted = self.spark.read.json(
+            journals, StructType(fields), mode="DROPMALFORMED", recursiveFileLookup=True
+        ).withColumns({name: F.timestamp_micros(name) for name in instants})
+        return stored.unionByName(noted if where is None else noted.where(where))
+
+    def _open_journals(self) -> list[str]:
+        finished = {load.batch for load in self._loads()}
+        batches = folders.list_names(self.spark, self._journal(""))
+        return [self._journal(batch) for batch in batches if batch not in finished]
+
+    def _journal(self, batch: str) -> str:
+        return f"{self.path}/journals/{batch}"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

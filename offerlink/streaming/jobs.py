@@ -8,22 +8,24 @@ Static inputs, such as the calendar, are pinned when a job starts.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from offerlink import schemas
 from offerlink.context import RunContext
+from offerlink.functions.clock import utc_week
 from offerlink.operators import attempts as attempt_ops
 from offerlink.operators import audience as audience_ops
 from offerlink.operators import ledger as ledger_ops
 from offerlink.operators import staged
+from offerlink.operators.attempts import LINE
 from offerlink.operators.dispatch import Runner
+from offerlink.operators.hot_keys import look_up, unseen
 from offerlink.plans.delivery import deliver_staged
-from offerlink.plans.recording import rows_of_same_due_dates
 from offerlink.sources import folders
-from offerlink.sources.frames import empty_rows
 from offerlink.sources.tables import Table
 from offerlink.sources.workspace import Workspace
 
@@ -32,7 +34,6 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -51,8 +52,8 @@ class Streams:
         """Append each cutoff's cleaned pairs to `workspace.live_snapshot`, once each.
 
         The audience is too large to hold a second time as stream state. Each batch is reduced to
-        its distinct pairs and checked against the stored rows of the due dates it touches. A
-        repeated batch thus finds nothing new.
+        its distinct pairs and checked against the stored rows of the due dates it touches, and no
+        others. A repeated batch thus finds nothing new.
         """
         table = self.workspace.live_snapshot
         cutoffs = self._pin(cutoffs, "cutoffs")
@@ -61,8 +62,9 @@ class Streams:
             pairs = audience_ops.clean_audiences(batch, cutoffs)
             if not table.is_new():
                 pairs = folders.materialize(pairs, "pairs")
-                pairs = audience_ops.unseen_pairs(pairs, rows_of_same_due_dates(table, pairs))
-            table.append(pairs.sortWithinPartitions("due_date"))
+                stored = table.read_days(pairs.agg(F.collect_set("due_date")).first()[0])
+                pairs = unseen(pairs, stored, ["cutoff_date", "account_id", "campaign_id_raw"])
+            table.append(pairs)
 
         return self._each_batch(audience, "live_snapshot", append_new)
 
@@ -105,28 +107,45 @@ class Streams:
         return self._upsert(attempt_ops.hourly_failures(attempts), self.workspace.failure_hours)
 
     def tag_log_lines(self, attempts: DataFrame, log_lines: DataFrame) -> StreamingQuery:
-        """Append each log line with its attempt's run and campaign, whichever arrives first."""
-        return self._append(attempt_ops.tag_log_lines(attempts, log_lines), "tagged_lines")
+        """Append each log line with its attempt's run and campaign, whichever arrives first.
+
+        The stream has no state. Each batch is matched against the stored starts of attempts, and
+        only lines that are ahead of their attempt are stored to wait for it. A line is logged
+        within minutes of that start, so a batch reads just the weeks around its own.
+        """
+        events = attempts.select(schemas.ATTEMPT_STARTS.names[:-1]).unionByName(log_lines, True)
+        events = events.withColumn("week", utc_week(F.coalesce("started_at", "logged_at")))
+        return self._each_batch(events, "tagged_lines", lambda batch, _: self._tag_batch(batch))
 
     def tagged_lines(self) -> DataFrame:
         """What `tag_log_lines` has stored so far."""
-        return self._appended("tagged_lines", schemas.TAGGED_LINES)
+        return self.workspace.tagged_lines.read().drop("week")
+
+    def _tag_batch(self, events: DataFrame) -> None:
+        workspace = self.workspace
+        events = folders.materialize(events.distinct(), "events")
+        own_weeks = events.agg(F.collect_set("week")).first()[0]
+        weeks = {week + timedelta(weeks=step) for week in own_weeks for step in (-1, 0, 1)}
+
+        def not_stored(rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
+            return unseen(rows.select(table.schema.names), table.read_days(weeks), key)
+
+        starts, lines = events.dropna(subset="started_at"), events.dropna(subset="line_no")
+        starts = not_stored(starts, workspace.attempt_starts, ["attempt_id"])
+        lines = not_stored(lines, workspace.waiting_lines, LINE)
+        known = workspace.attempt_starts.read_days(weeks).unionByName(starts)
+        released = attempt_ops.tag_log_lines(starts, workspace.waiting_lines.read_days(weeks))
+        tagged = attempt_ops.tag_log_lines(known, lines).unionByName(released)
+        # Starts go last: until they are stored, a repeated batch still releases their lines.
+        workspace.tagged_lines.append(not_stored(tagged, workspace.tagged_lines, LINE))
+        workspace.waiting_lines.append(look_up(lines, known, ["attempt_id"], "left_anti"))
+        workspace.attempt_starts.append(starts)
 
     def _pin(self, rows: DataFrame, label: str) -> DataFrame:
         """Copy a static input to the workspace; scratch space may expire while a stream runs."""
         path = self.workspace.path(f"pinned/{folders.fresh_name(label)}")
         return folders.write_and_read(rows, path)
 
-    def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", self.workspace.path(name))
-        return self._start(writer, name)
-
-    def _appended(self, name: str, schema: StructType) -> DataFrame:
-        spark, path = self.workspace.spark, self.workspace.path(name)
-        if not folders.exists(spark, path):
-            return empty_rows(spark, schema)
-        return spark.read.schema(schema).parquet(path)
-
     def _upsert(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Write only the rows that changed. They are whole totals, so a repeat does no harm."""
         name = table.path.rpartition("/")[2]
