@@ -51,6 +51,7 @@ FIELDS = [
     {"type": "BOOLEAN"},
 ]
 NOT_OBJECTS = [None, "", "null", "[{}]", "7", "{} x", "{}}", "{},{}", "{'a':1}", '{"rows":[{']
+FORGED_END = '{"totalRows":"0"},{"_end_of_text":""}] junk'
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list]:
@@ -159,6 +160,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             for run_id in run_ids[:20]
             for batch_no in range(4)
         ],
+        "ledger_outbox": [
+            {
+                "row_id": row_id,
+                "cutoff_date": maybe(DUE_DATES),
+                "due_date": maybe(DUE_DATES),
+                "campaign_id": pick(CAMPAIGNS),
+                "account_id": pick(ACCOUNTS),
+                "collected_at": pick(INSTANTS),
+                "job_status": pick(STATUSES),
+                "run_id": pick([*RUN_IDS, "gone"]),
+                "script": "NEW",
+            }
+            for row_id in random.sample(range(-100, 5000), 1500)
+        ],
+        "run_settings": [
+            (run_id, size, pick([None, "", " ;,", "a", "\xa0a b,,c;\ta "]), maybe(["", "x.log"]))
+            for run_id, size in zip(run_ids[1:], [1, 50, 0, 1001, None, 7, -1] * 6)
+        ],
     }
 
 

@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,10 +52,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["generated", "awkward", "empty"])
-def data_dir(request, data_root) -> str:
+def data_dir(request) -> str:
     """Each set of input tables in turn."""
     if request.param == "generated":
-        return str(data_root / "sf0.01")
+        return str(request.getfixturevalue("data_root") / "sf0.01")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -1,9 +1,14 @@
 """The command line and its exit codes."""
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from offerlink.cli import main
-from tests.support import day, values
+from tests.support import day, utc, values
+
+DUE, NOON = day("2024-03-10"), utc("2024-03-01 12:00")
 
 
 @pytest.fixture
@@ -12,6 +17,8 @@ def run(make_sources, workspace, tmp_path):
         cutoff_calendar=[(1, day("2024-03-01"), "2024-03-10")],
         audience_raw=[(day("2024-03-10"), "001", "7")],
         runner_replies=[(7, 1, "FALHA"), (7, 2, "SUCCEEDED")],
+        removal_files=[(1, NOON, "list.csv", "002\n")],
+        link_ledger=[(DUE, DUE, n, "001", NOON, "SUCCEEDED", "old", "S") for n in (7, 8)],
     )
     places = ["--sources", sources.folder, "--workspace", workspace.root]
     return lambda *words: main([*words, *places, "--log-folder", str(tmp_path / "logs")])
@@ -43,12 +50,27 @@ def test_a_backfill_succeeds_even_if_a_campaign_uses_up_its_tries(run, workspace
         (["link", "--handler", "no_such_module:send"], 1),
         (["link", "--rehearse"], 2),
         (["link", "--replay", "never", "--rehearse"], 2),
+        (["resume", "--rehearse"], 2),
+        (["resume", "--history", "--rehearse"], 2),
+        (["withdraw", "--handler", "builtins:print"], 1),
     ],
 )
 def test_exit_codes(run, words, code):
     assert run(*words) == code
 
 
+def test_removals_go_to_the_callers_handlers(spark, run, workspace, call_log, monkeypatch):
+    monkeypatch.setitem(sys.modules, "mine", SimpleNamespace(send=call_log.runner().handler))
+
+    assert run("remove", "--handler", "mine:send") == 0
+    assert run("withdraw", "--handler", "mine:send", "--removal-handler", "mine:send") == 0
+    assert main(["publish", "audit", "relinked", "--workspace", workspace.root]) == 0
+
+    sent = [(call["campaign_id"], call["content"]) for call in call_log.calls]
+    assert sent == [(None, "002\n"), (None, "001\n"), (7, "001\n")]
+    assert values(spark.table("audit.relinked"), "campaign_id", "job_status") == [(7, "SUCCEEDED")]
+
+
 def test_a_ready_made_query_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
 

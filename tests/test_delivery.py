@@ -3,6 +3,7 @@
 import os
 import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,8 @@ from pyspark.errors import PySparkException
 
 from offerlink import Delivery, RetryPolicy, Runner, schemas
 from offerlink.handler import try_until_done
+from offerlink.operators.attempts import resolve_attempts
+from offerlink.operators.dispatch import call_handler
 from offerlink.plans.delivery import deliver_removals, deliver_staged
 from tests.support import bag, frame, utc, values
 
@@ -75,7 +78,7 @@ def test_a_run_uses_its_concurrency_but_never_more(send, call_log, limit):
 
 def test_the_limit_holds_for_each_of_many_runs(send, call_log):
     runs = "abcdef"
-    runner = call_log.runner(seconds=0.1, max_concurrent=2, deliveries_per_task=1)
+    runner = call_log.runner(seconds=0.1, max_concurrent=2)
 
     send(runner, [(run, campaign) for run in runs for campaign in range(8)])
 
@@ -84,27 +87,70 @@ def test_the_limit_holds_for_each_of_many_runs(send, call_log):
         assert len(calls) == 8 and most_at_once(calls) <= 2
 
 
-def test_deliveries_that_finished_before_a_worker_died_are_not_repeated(send, workspace, call_log):
-    tries_path = workspace.tries.path
+def test_a_killed_worker_repeats_only_the_delivery_in_flight(send, workspace, call_log):
+    calls = call_log.folder
 
-    def die_last(delivery):
-        if delivery.campaign_id == 3:
-            for _ in range(300):
-                stored = [name for _, _, names in os.walk(tries_path) for name in names]
-                if sum(name.endswith(".parquet") for name in stored) >= 4:
-                    break
-                time.sleep(0.1)
-            time.sleep(2)
+    def die_on_the_fourth(_):
+        if len(os.listdir(calls)) == 4:
             os._exit(1)
         return "SUCCEEDED", ""
 
-    deliveries = [("r", n) for n in range(5)]
+    deliveries = [("r", n) for n in range(6)]
     with pytest.raises((Py4JJavaError, PySparkException)):
-        send(call_log.runner(die_last), deliveries)
+        send(call_log.runner(die_on_the_fourth, max_concurrent=1), deliveries)
     outcomes = send(call_log.runner(), deliveries)
 
-    assert bag(outcomes, "status", "tries") == {("SUCCEEDED", 1): 5}
-    assert call_log.count("campaign_id") == {0: 1, 1: 1, 2: 1, 3: 2, 4: 1}
+    assert bag(outcomes, "status", "tries", "records") == {("SUCCEEDED", 1, 1): 6}
+    assert sorted(call_log.count("campaign_id").values()) == [1, 1, 1, 1, 1, 2]
+    tries = workspace.tries.read()
+    assert bag(resolve_attempts(tries), "status") == {("SUCCEEDED",): 6}
+    assert all(abs(at.timestamp() - time.time()) < 600 for (at,) in values(tries, "started_at"))
+
+
+def test_a_task_that_runs_again_takes_over_its_notes(spark, call_log, tmp_path):
+    columns = "idempotency_key string, file_name string, csv_text string"
+    ready = frame(spark, columns, [(key, "7.csv", "001") for key in "abc"]).coalesce(1)
+    tries = call_handler(ready, call_log.runner(), (tmp_path / "journal").as_uri())
+    first = bag(tries)
+    # The last note is cut off, as if the task had died while writing it.
+    (notes,) = tmp_path.glob("journal/*/*")
+    notes.write_text(notes.read_text()[:-20])
+
+    again = bag(tries.select("*"))
+
+    assert again.total() == 3 and (first & again).total() == 2 and len(call_log.calls) == 4
+
+
+def test_a_hung_handler_is_a_failed_try_and_holds_up_no_other_delivery(send, workspace, call_log):
+    def hang(delivery):
+        if delivery.campaign_id == 0 or (delivery.campaign_id, delivery.attempt_no) == (9, 1):
+            time.sleep(60)
+        return "SUCCEEDED", ""
+
+    retry = RetryPolicy(max_attempts=3, pause_seconds=0, timeout_seconds=1)
+    runner = replace(call_log.runner(hang, max_concurrent=2), retry=retry)
+
+    outcomes = send(runner, [("r", n) for n in range(10)])
+
+    assert bag(outcomes, "status", "tries") == {("FALHA", 3): 1, ("SUCCEEDED", 2): 1, ("SUCCEEDED", 1): 8}
+    assert bag(workspace.tries.read().where("timed_out"), "campaign_id") == {(0,): 3, (9,): 1}
+    assert call_log.calls[-1]["campaign_id"] == 0
+
+
+def test_file_bodies_are_read_once(spark, workspace, call_log):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read_files(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = frame(spark, schemas.STAGED_FILES, [("r", f"{n}.csv", "001\n") for n in range(4)])
+    deliveries = frame(spark, "run_id string, campaign_id long", [("r", n) for n in range(4)])
+
+    deliver_staged(workspace, call_log.runner(), deliveries, files.mapInArrow(read_files, files.schema))
+
+    assert reads.value == len(call_log.calls) == 4
 
 
 def test_large_ids_and_options_reach_the_handler_exactly(spark, send, call_log):

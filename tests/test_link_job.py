@@ -16,7 +16,9 @@ from offerlink.sources.frames import MissingColumnsError
 from tests.support import bag, day, frame, utc, values
 
 CUTOFF, DUE = day("2024-03-01"), day("2024-03-10")
-CONTEXT = RunContext(clock=utc("2024-03-02 01:30:00.900000"), user="someone")
+CONTEXT = RunContext(
+    clock=utc("2024-03-02 01:30:00.900000"), user="someone", success_recipients="billing, sales;"
+)
 CALENDAR = [
     (1, CUTOFF, " 2024-03-10 "),
     (2, CUTOFF, "2024-03-05"),
@@ -85,6 +87,8 @@ def test_a_day_is_staged_delivered_and_recorded(job, sources, workspace, call_lo
     assert values(metrics, "status", "run_time", "run_user", "mode", "log_path") == [
         ("SUCESSO", "22:30:00", "someone", "AUTO", f"logs/2024-03-01/{run_id}.log")
     ]
+    [(recipients, body)] = values(workspace.notifications.read(), "recipients", "body")
+    assert recipients == "billing; sales" and body.endswith("Inserted: 3\nIgnored: 1")
 
 
 @pytest.mark.parametrize(
@@ -104,6 +108,7 @@ def test_early_exits_send_nothing_but_are_on_record(
     assert report.exit_code == (ExitCode.FAILURE if status == "FALHA" else ExitCode.NO_DATA)
     assert (counts(report), report.error) == (expected, None)
     assert values(workspace.metrics.read(), "status") == [(status,)]
+    assert values(workspace.notifications.read(), "recipients") == [("operators",)]
     assert workspace.snapshots.read().isEmpty() and not call_log.calls
 
 
@@ -138,8 +143,10 @@ def test_a_failed_write_fails_the_run_and_a_restart_completes_it(
         report = job().run(sources)
     assert (report.exit_code, report.summary.due_date) == (ExitCode.FAILURE, DUE)
 
-    changed = make_sources(cutoff_calendar=CALENDAR, audience_raw=[*AUDIENCE, (DUE, "999", "7")])
-    assert job().run(changed).exit_code == ExitCode.SUCCESS
+    for calendar in (CALENDAR, [(1, CUTOFF, "2024-03-20")]):
+        report = job().run(make_sources(cutoff_calendar=calendar, audience_raw=[(DUE, "999", "7")]))
+        assert (report.exit_code, report.summary.due_date) == (ExitCode.SUCCESS, DUE)
+        assert counts(report) == [2, 7, 4, 1, 1, 3]
 
     assert call_log.count("campaign_id") == {7: 1, 8: 1}
     assert bag(workspace.ledger.read(), "account_id") == {("001",): 3}
@@ -173,20 +180,23 @@ def test_replaying_an_unknown_run_finds_no_data(job, sources):
     assert job().run(sources, replay_of="never").exit_code == ExitCode.NO_DATA
 
 
-def test_a_stopped_backfill_restarts_cleanly(job, sources, workspace, call_log, monkeypatch):
+def test_a_stopped_backfill_restarts_with_what_it_staged(
+    job, sources, make_sources, workspace, call_log, monkeypatch
+):
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(workspace.ledger, "replace", fail)
         job("all").backfill(sources)
     assert bag(workspace.metrics.read(), "status") == {("FALHA",): 4}
 
+    changed = make_sources(cutoff_calendar=CALENDAR[2:], audience_raw=AUDIENCE[-1:])
     for _ in range(2):
-        summaries = job("all").backfill(sources)
+        summaries = job("all").backfill(changed)
 
-        assert sorted(values(summaries, "run_id", "exit_code", "inserted_rows")) == [
-            ("all@2024-02-24", 0, 1),
-            ("all@2024-03-01", 0, 3),
-            ("all@2024-03-03", 1, 0),
-            ("all@2024-03-04", 2, 0),
+        assert sorted(values(summaries, "run_id", "exit_code", *STAGE_COUNTS, "inserted_rows")) == [
+            ("all@2024-02-24", 0, 1, 1, 1, 1),
+            ("all@2024-03-01", 0, 2, 7, 4, 3),
+            ("all@2024-03-03", 1, 1, None, None, 0),
+            ("all@2024-03-04", 2, 1, 1, 0, 0),
         ]
         assert len(call_log.calls) == 3
         stored = [workspace.ledger, workspace.rejects, workspace.results, workspace.metrics]
@@ -226,8 +236,8 @@ def test_a_chosen_run_without_a_snapshot_ends_with_no_data(spark, job, workspace
 def test_resuming_sends_only_what_has_not_succeeded(spark, job, workspace, call_log):
     start = CONTEXT.clock
     runs = frame(spark, schemas.RUNS, [("stopped", start, None), ("ended", start, start)])
-    snapshots = [(run, CUTOFF, DUE, "001", n) for run in ("stopped", "ended") for n in (6, 7, 9)]
-    files = [("stopped", "6.csv", "001\n"), ("stopped", "7.csv", "001\n"), ("ended", "7.csv", "")]
+    snapshots = [(run, CUTOFF, DUE, "001", n) for run in ("stopped", "ended") for n in range(6, 10)]
+    files = [*(("stopped", f"{n}.csv", "001\n") for n in (6, 7, 8)), ("ended", "7.csv", "")]
     attempts = frame(spark, schemas.ATTEMPTS, [(1, "stopped", 6, None, 77)])
     tables = (
         runs,
@@ -236,11 +246,34 @@ def test_resuming_sends_only_what_has_not_succeeded(spark, job, workspace, call_
         attempts.withColumn("status", F.lit("succeeded")),
     )
 
-    for _ in range(2):
-        assert sorted(values(job().resume(*tables))) == [
-            ("stopped", 6, "kept", "SUCCEEDED", 0, 1),
-            ("stopped", 7, "sent", "SUCCEEDED", 1, 1),
-            ("stopped", 9, "no_file", "FALHA", 0, 1),
-        ]
-        assert call_log.count("campaign_id") == Counter([7])
-        assert workspace.ledger.read().count() == 3
+    first = sorted(values(job().resume(*tables).drop("run_id")))
+    healthy = LinkJob(workspace, call_log.runner(), CONTEXT)
+    second = sorted(values(healthy.resume(*tables).drop("run_id")))
+
+    kept, no_file = (6, "kept", "SUCCEEDED", 0, 1), (9, "no_file", "FALHA", 0, 1)
+    assert first == [kept, (7, "sent", "SUCCEEDED", 1, 1), (8, "sent", "FALHA", 1, 1), no_file]
+    assert second == [kept, (7, *kept[1:]), (8, "sent", "SUCCEEDED", 1, 1), no_file]
+    assert call_log.count("campaign_id") == Counter([7, 8, 8])
+    assert bag(workspace.ledger.read(), "job_status") == {("SUCCEEDED",): 3, ("FALHA",): 1}
+    summary = values(workspace.summaries.read(), "run_id", "exit_code", *COUNTS[2:])
+    assert summary == [("stopped", 0, 4, 3, 1, 4)]
+    assert values(workspace.metrics.read(), "run_id", "status") == [("stopped", "SUCESSO")]
+
+
+def test_a_killed_run_is_found_and_finished_without_its_sources(
+    job, sources, workspace, call_log, monkeypatch
+):
+    def kill(*_):
+        raise SystemExit
+
+    with monkeypatch.context() as broken, pytest.raises(SystemExit):
+        broken.setattr(workspace.ledger, "replace", kill)
+        job("killed").run(sources)
+    healthy = LinkJob(workspace, call_log.runner(), RunContext(clock=utc("2024-03-03 00:00")))
+
+    resumed = healthy.resume_own()
+
+    assert sorted(values(resumed, "campaign_id", "action")) == [(7, "kept"), (8, "sent")]
+    summary = values(workspace.summaries.read(), "run_id", "due_date", "is_replay", *COUNTS)
+    assert summary == [("killed", DUE, False, 2, 7, 4, 2, 0, 3)]
+    assert healthy.resume_own().isEmpty() and len(call_log.calls) == 3

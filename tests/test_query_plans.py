@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlink import Sources, Streams
-from offerlink.operators import audience, calendar, ledger, pages
+from offerlink.operators import ledger, pages, staged
 from offerlink.operators.attempts import delivery_statuses
 from offerlink.plans import staging
 from offerlink.queries import audience as audience_queries
 from offerlink.queries import ledger as ledger_queries
 from offerlink.queries import ready_made
-from tests.support import day, plan_of, utc, values
+from offerlink.sources.folders import materialize
+from offerlink.sources.tables import Table
+from tests.support import bag, plan_of, utc, values
 
 HOT = "CASE WHEN id % 3 = 0 THEN 0 ELSE id END"
 
@@ -27,15 +29,34 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
 
 
-def test_a_days_audience_is_filtered_and_pruned_in_the_scan(spark, awkward_dir):
-    sources = Sources(spark, awkward_dir)
-    due = audience.select_due(sources.read("audience_raw"), day("2019-02-10"))
-    cutoffs = calendar.due_dates(sources.read("cutoff_calendar"))
+def test_a_days_audience_is_filtered_and_pruned_in_the_scan(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(Table, "replace", lambda _, rows, keys: rows)
 
-    plan = plan_of(audience.clean_audiences(due, cutoffs))
+    for name in ("select_audience", "snapshot_write"):
+        plan = plan_of(ready_made()[name](spark, awkward_dir))
 
-    assert re.search(r"PushedFilters: .*Equal\w*\(due_date,2019-02-10\)", plan)
-    assert "loaded_at" not in plan and "BroadcastHashJoin" in plan
+        assert "EqualTo(due_date,2019-02-10)" in plan and "loaded_at" not in plan
+
+
+def test_pages_are_united_without_a_join_or_a_shuffle_of_payloads(spark, awkward_dir):
+    plan = plan_of(ready_made()["union_result_pages"](spark, awkward_dir))
+
+    (shuffled,) = re.findall(r"\) Exchange\n(.*)", plan)
+    assert "Join" not in plan and "payload" not in shuffled
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_a_source_run_with_many_reruns_is_compared_by_many_tasks(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    counts = spark.range(5_000, numPartitions=1).selectExpr(
+        "'source' AS run_id", "7L AS campaign_id", "string(id) AS account_id"
+    )
+    sides = spark.range(200).selectExpr("string(id) AS rerun_id", "'source' AS run_id")
+
+    joined = staged.for_each_rerun(materialize(counts, "counts"), materialize(sides, "sides"))
+
+    sizes = bag(joined, F.spark_partition_id()).values()
+    assert sum(sizes) == 1_000_000 and max(sizes) < 1_000_000 / 4
 
 
 def test_a_bound_parameter_reaches_the_scan(spark, awkward_dir):

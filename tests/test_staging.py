@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from offerlink.functions.account_csv import (
 from offerlink.operators import staged
 from offerlink.plans import staging
 from offerlink.plans.delivery import deliver_staged
+from offerlink.sources.recorded_runner import accepting_runner
 from tests.awkward_tables import ACCOUNTS
 from tests.support import bag, day, frame, values
 
@@ -119,22 +121,25 @@ def test_repaired_files_pass_the_check_and_sound_ones_are_untouched(spark, works
     repaired = workspace.repaired_files.read()
     assert actions(snapshots, repaired) == {"kept"}
     rebuilt = {(run, f"{campaign}.csv") for run, campaign, action in report if action == "rebuilt"}
-    before, after = values(files), values(repaired.drop("folder"))
+    before, after = values(files), values(repaired)
     assert 0 < len(rebuilt) < len(report)
     assert Counter(row[:2] for row in after) == Counter(rebuilt | {row[:2] for row in before})
     assert {row for row in before if row[:2] not in rebuilt} <= set(after)
 
 
-def test_a_large_file_is_rebuilt_in_pieces_and_can_be_sent(spark, workspace, call_log):
-    accounts = [f"{n:03}" for n in range(100)]
-    rows = [("a/b", DAY, DAY, account, 7) for account in accounts] + [("a/b", DAY, DAY, None, 8)]
-    snapshots = frame(spark, schemas.SNAPSHOT, rows)
+def test_a_large_rebuilt_file_is_a_staged_file_like_any_other(spark, workspace, monkeypatch):
+    snapshots = spark.range(17_000).selectExpr(
+        "'a/b' AS run_id", "lpad(id % 16000, 2000, '0') AS account_id", "7L AS campaign_id"
+    )
+    no_files = frame(spark, schemas.STAGED_FILES, [])
 
-    staging.repair_files(workspace, snapshots, frame(spark, schemas.STAGED_FILES, []), 399)
-    repaired = workspace.repaired_files.read()
-    deliver_staged(workspace, call_log.runner(), staged.distinct_campaigns(snapshots), repaired)
+    staging.repair_files(workspace, snapshots, no_files)
 
-    assert dict(values(repaired, "file_name", "csv_text")) == {"7.csv": None, "8.csv": '""\n'}
-    assert actions(snapshots, repaired) == {"kept"}
-    sent = {call["campaign_id"]: sorted(call["content"].split()) for call in call_log.calls}
-    assert sent == {7: accounts, 8: ['""']}
+    repaired = workspace.repaired_files.read()
+    assert repaired.schema == schemas.STAGED_FILES and actions(snapshots, repaired) == {"kept"}
+    assert values(staged.reconcile_counts(snapshots, repaired), "verdict") == [("match",)]
+    sent = deliver_staged(workspace, accepting_runner(), staged.distinct_campaigns(snapshots), repaired)
+    assert values(sent, "status", "records", "file_bytes") == [("SUCCEEDED", 17_000, 34_017_000)]
+    monkeypatch.setattr(staged, "MAX_FILE_BYTES", 34_000_000)
+    with pytest.raises(ValueError, match="would not fit"):
+        staging.repair_files(workspace, snapshots, no_files)

@@ -14,7 +14,7 @@ from offerlink.operators.ledger import stored_counts
 from offerlink.queries import streams as all_at_once
 from offerlink.queries.defaults import CONTEXT
 from offerlink.sources.recorded_runner import campaign_runner
-from tests.support import bag
+from tests.support import bag, utc, values
 
 INCREMENTS = 3
 
@@ -120,3 +120,18 @@ def test_tag_log_lines(spark, feed, static):
     streams = feed(Streams.tag_log_lines, "job_attempts", "job_log_lines")
 
     assert bag(streams.tagged_lines()) == bag(all_at_once.stream_attempt_logs(spark, static.folder))
+
+
+def test_only_lines_that_are_ahead_of_their_attempt_are_kept_waiting(make_sources, workspace):
+    sunday, monday = utc("2024-03-03 23:59"), utc("2024-03-04 00:01")
+    sources = make_sources(
+        job_attempts=[(1, "r", 7, None, 1, None, sunday)],
+        job_log_lines=[(1, 1, monday, "matched"), (2, 1, monday, "ahead")],
+    )
+
+    query = Streams(workspace).tag_log_lines(*map(sources.stream, ["job_attempts", "job_log_lines"]))
+    query.awaitTermination()
+
+    assert values(workspace.tagged_lines.read(), "line_text") == [("matched",)]
+    assert values(workspace.waiting_lines.read(), "line_text") == [("ahead",)]
+    assert query.lastProgress.stateOperators == []

@@ -1,5 +1,6 @@
 """Output tables, and the ledger steps that rely on them."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlink import RunContext, Sources, schemas
 from offerlink.operators.ledger import latest_links
 from offerlink.plans import recording
-from tests.support import bag, day, frame, utc, values
+from tests.support import bag, day, frame, plan_of, utc, values
 
 PAIRS = schemas.columns(key=schemas.TEXT, value=schemas.LONG)
 CONTEXT = RunContext(clock=utc("2024-03-01 12:00"))
@@ -22,6 +23,12 @@ def table(workspace):
     return workspace.table("pairs", PAIRS, "key")
 
 
+def entries(spark, *rows: tuple[str, str]):
+    """Ledger rows of the given runs and due dates."""
+    filled = [(DAY, day(due), 7, "1", CONTEXT.clock, None, run_id, "S") for run_id, due in rows]
+    return frame(spark, schemas.LEDGER, filled)
+
+
 def test_an_absent_table_is_empty_and_creating_it_again_keeps_its_rows(spark, table):
     assert table.read().schema == PAIRS and table.read().isEmpty()
 
@@ -70,6 +77,40 @@ def test_a_named_batch_is_appended_once(spark, table):
     assert sorted(values(table.read(), "key")) == [("q-1_0",), ("q-1_1",)]
 
 
+def test_reading_a_run_or_a_day_opens_no_other_loads_or_days(spark, workspace):
+    ledger = workspace.ledger
+    ledger.append(entries(spark, ("a", "2024-01-01"), ("b", "2024-01-02")))
+    ledger.append(entries(spark, ("c", "2024-01-03")))
+
+    for rows in (ledger.read(F.col("run_id") == "b"), ledger.read_days([day("2024-01-02")])):
+        assert values(rows, "run_id") == [("b",)]
+        assert re.search(r"PartitionFilters: .*due_date#\d+ = 2024-01-02", plan_of(rows))
+        assert all("load=000000001" in file for file in rows.inputFiles())
+    ledger.replace(entries(spark, ("b", "2024-01-03")))
+    assert ledger.read_days([day("2024-01-02")]).isEmpty()
+    assert values(ledger.read(F.col("run_id") == "b"), "due_date") == [(day("2024-01-03"),)]
+
+
+def test_plain_sql_sees_the_current_ledger_after_every_load(spark, workspace):
+    def published(condition: str = "true"):
+        return spark.sql(f"SELECT * FROM audit.links WHERE {condition}")
+
+    for _ in range(2):
+        workspace.ledger.publish("audit", "links")
+    assert published().dtypes == workspace.ledger.read().dtypes and published().isEmpty()
+
+    other, again = ("b", "2024-01-02"), ("a", "2024-01-03")
+    recording.record_rows(workspace, entries(spark, ("a", "2024-01-01"), other))
+    recording.record_rows(workspace, entries(spark, again, again))
+    assert bag(published()) == bag(entries(spark, other, again, again))
+    workspace.ledger.compact()
+    recording.record_rows(workspace, entries(spark, again))
+    assert bag(published()) == bag(entries(spark, other, again))
+
+    plan = plan_of(published("due_date = DATE '2024-01-03' AND run_id = 'a'"))
+    assert re.search(r"PartitionFilters: .*= 2024-01-03.*\nPushedFilters: .*\(run_id,a\)", plan)
+
+
 def test_recording_a_run_again_replaces_its_rows_and_its_rejects(spark, workspace):
     def record(*rows):
         staged = [(run_id, DAY, DAY, account, 7) for run_id, account in rows]

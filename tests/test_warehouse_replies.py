@@ -1,28 +1,96 @@
 """Requests to the warehouse and its stored replies."""
 
 import json
-from collections import Counter
 
-from offerlink import Sources, schemas
-from offerlink.operators.inserts import insert_requests
+from offerlink import Sources, Workspace, schemas
+from offerlink.operators import inserts, pages
 from offerlink.plans.loading import load_query_results
-from tests.support import frame, values
+from offerlink.plans.recording import repair_batches
+from offerlink.queries import ledger as ledger_queries
+from offerlink.queries import pages as page_queries
+from tests.awkward_tables import FORGED_END
+from tests.support import bag, frame, values
 
 
-def test_insert_requests_carry_every_ledger_row_once(spark, awkward_dir):
-    ledger = Sources(spark, awkward_dir).read("link_ledger")
+def test_insert_requests_carry_each_runs_rows_in_sending_order(spark, awkward_dir):
+    sources = Sources(spark, awkward_dir)
+    sizes = dict(values(sources.read("run_settings"), "run_id", "batch_size"))
 
-    requests = values(insert_requests(ledger, batch_rows=100), "rows_sent", "body")
+    requests = values(ledger_queries.ledger_insert_requests(spark, awkward_dir))
 
-    sent = Counter()
-    for rows_sent, body in requests:
-        rows = json.loads(body)["rows"]
-        assert len(rows) == rows_sent <= 100
-        sent.update(tuple(row["json"][name] for name in schemas.LEDGER.names) for row in rows)
-    assert sent == Counter(
-        (str(cutoff), str(due), campaign, account, f"{at:%Y-%m-%dT%H:%M:%SZ}", *rest)
-        for cutoff, due, campaign, account, at, *rest in values(ledger)
-    )
+    sent = {}
+    for run_id, batch_no, rows_sent, body in requests:
+        sent[run_id, batch_no] = [tuple(row["json"].values()) for row in json.loads(body)["rows"]]
+        assert len(sent[run_id, batch_no]) == rows_sent
+    prepared = [
+        (cutoff and str(cutoff), due and str(due), *ids, f"{at:%Y-%m-%dT%H:%M:%SZ}", status, run, script)
+        for _, cutoff, due, *ids, at, status, run, script in sorted(values(sources.read("ledger_outbox")))
+    ]
+    expected = {}
+    for run_id in {row[-2] for row in prepared}:
+        size = sizes[run_id] if sizes.get(run_id) in range(1, 1001) else 1000
+        for number, row in enumerate(row for row in prepared if row[-2] == run_id):
+            expected.setdefault((run_id, number // size), []).append(row)
+    assert sent == expected
+
+
+def test_repairing_the_repaired_ledger_changes_nothing(spark, workspace, awkward_dir):
+    sources, second = Sources(spark, awkward_dir), Workspace.scratch(spark)
+    batched = inserts.run_batches(sources.read("ledger_outbox"), sources.read("run_settings"))
+    ledger, replies = sources.read("link_ledger"), sources.read("insert_replies")
+    changes = ["restored_rows", "dropped_rows", "invalid_rows"]
+
+    report = repair_batches(workspace, batched, ledger, replies)
+    again = repair_batches(second, batched, workspace.ledger.read(), replies)
+
+    before, after = bag(ledger), bag(workspace.ledger.read())
+    counted = ((after - before).total(), (before - after).total(), workspace.rejects.read().count())
+    assert values(report.groupBy().sum(*changes)) == [counted] and all(counted)
+    assert after - before <= bag(batched, *schemas.LEDGER.names)
+    assert bag(second.ledger.read()) == after and set(values(again, *changes[:2])) == {(0, 0)}
+
+
+def test_every_field_is_cast_by_its_own_querys_declaration(spark):
+    def page(page_id: int, query_id: int, fields: list[tuple], *cells, status: int = 200) -> tuple:
+        schema = {"fields": [{"name": name, "type": kind} for name, kind in fields]}
+        payload = {"schema": schema, "rows": [{"f": [{"v": cell} for cell in cells]}]}
+        return page_id, query_id, None, None, status, json.dumps(payload)
+
+    stored = [
+        page(1, 1, [("ID", "INT64"), ("ON", "BOOL"), ("SINCE", "DATE")], "07", "TRUE", "2019"),
+        page(2, 1, [], "x"),
+        page(3, 2, [("ID", "STRING"), ("ID", "FLOAT"), (None, "INTEGER")], "07", "07", "1", "spare"),
+        page(4, 3, [("ID", "INT64")], "1"),
+        page(5, 3, [], status=503),
+    ]
+
+    rows = pages.cast_rows(frame(spark, schemas.RESULT_PAGES, stored + stored[:1]))
+
+    assert [tuple(row) for row in rows.orderBy("page_id").collect()] == [
+        (1, 1, 1, {"ID": 7}, {}, {"ON": True}, {"SINCE": "2019"}),
+        (2, 1, 1, {"ID": None}, {}, {"ON": None}, {"SINCE": None}),
+        (3, 1, 2, {"#3": 1}, {"ID#2": 7.0}, {}, {"ID": "07"}),
+    ]
+
+
+def test_no_row_or_field_of_a_whole_query_is_left_out(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    whole = page_queries.result_page_audit(spark, folder).where("bad_pages = 0")
+    cells = page_queries.decode_result_rows(spark, folder).join(whole, "query_id", "left_semi")
+
+    rows = page_queries.cast_by_schema(spark, folder).collect()
+
+    found = {(*row[:2], name): value for row in rows for own in row[3:] for name, value in own.items()}
+    assert found == {
+        (page_id, row_no, name): next((value for value in typed if value is not None), None)
+        for _, page_id, row_no, _, name, *typed in values(cells)
+    }
+
+
+def test_text_after_a_forged_end_is_not_overlooked(spark):
+    replies = frame(spark, schemas.INSERT_REPLIES, [("r", 0, 5, 200, FORGED_END)])
+
+    assert values(inserts.batch_accounting(replies), "failed_batches", "inserted_rows") == [(1, 0)]
 
 
 def test_queries_move_between_the_table_and_the_quarantine_as_their_pages_change(spark, workspace):
