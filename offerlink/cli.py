@@ -62,7 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return code.value
 
 
-def _link(options: Options, sources: Sources, workspace: Workspace, context: RunContext) -> ExitCode:
+def _link(
+    options: Options, sources: Sources, workspace: Workspace, context: RunContext
+) -> ExitCode:
     job = LinkJob(workspace, _linker(options, sources), context)
     report = job.run(sources, options.cutoff, options.replay)
     log.info("Summary: %s", report.summary.asDict())
@@ -94,7 +96,9 @@ def _remove(options: Options, sources: Sources, workspace: Workspace, _: RunCont
         options.handler,
         lambda: removal_runner(sources.read("job_attempts"), options.max_attempts),
     )
-    outcomes = _tally(deliver_removals(workspace, remover, sources.read("removal_files")), "outcome")
+    outcomes = _tally(
+        deliver_removals(workspace, remover, sources.read("removal_files")), "outcome"
+    )
     return ExitCode.SUCCESS if outcomes.keys() - {SKIPPED} else ExitCode.NO_DATA
 
 

@@ -74,7 +74,9 @@ def with_files(keys: DataFrame, files: DataFrame, runner: Runner) -> DataFrame:
         wanted = look_up(wanted, runner.options, runner.options.drop("options").columns, "left")
     if "csv_text" in files.columns:
         body = F.col("csv_text")
-        files = files.withColumns({"file_bytes": F.octet_length(body), "records": count_records(body)})
+        files = files.withColumns(
+            {"file_bytes": F.octet_length(body), "records": count_records(body)}
+        )
     both = wanted.unionByName(files, allowMissingColumns=True)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -157,7 +159,9 @@ def with_outcomes(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> Da
 
 def waiting_times(tries: DataFrame, key: list[str]) -> DataFrame:
     """Each tried delivery's `status`, `tries`, `timeouts` and whole milliseconds `waited_ms`."""
-    millis = F.call_function("div", micros_between(F.col("started_at"), F.col("ended_at")), F.lit(1000))
+    millis = F.call_function(
+        "div", micros_between(F.col("started_at"), F.col("ended_at")), F.lit(1000)
+    )
     return tries.groupBy(key).agg(
         status_of(F.bool_or(is_success(F.col("status")))).alias("status"),
         F.count("*").alias("tries"),

@@ -22,7 +22,8 @@ def run_batches(outbox: DataFrame, settings: DataFrame) -> DataFrame:
 
     A run's `batch_size` holds if it is from 1 to 1,000; else the size is 1,000.
     """
-    sizes = settings.where(F.col("batch_size").between(1, BATCH_ROWS)).select("run_id", "batch_size")
+    is_usable = F.col("batch_size").between(1, BATCH_ROWS)
+    sizes = settings.where(is_usable).select("run_id", "batch_size")
     numbered = look_up(number_rows(outbox, ["run_id"], ["row_id"], "n"), sizes, ["run_id"], "left")
     size = F.coalesce("batch_size", F.lit(BATCH_ROWS))
     batch_no, position = F.call_function("div", "n", size), F.col("n") % size
@@ -66,11 +67,14 @@ def repair_batches(batched: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Da
     short, doubled = uneven.where("stored < claims"), uneven.where("stored > claims")
 
     names = schemas.LEDGER.names
-    restored = number_rows(look_up(valid, short, _ENTRY), _ENTRY, ["row_id"], "n").where("n >= stored")
+    claims = number_rows(look_up(valid, short, _ENTRY), _ENTRY, ["row_id"], "n")
+    restored = claims.where("n >= stored")
     others = [name for name in names if name not in _ENTRY]
     claimed = number_rows(look_up(ledger, doubled, _ENTRY), _ENTRY, others, "n").where("n < claims")
     untouched = look_up(ledger, doubled, _ENTRY, "left_anti")
-    dropped = doubled.selectExpr("run_id", "last_batch AS batch_no", "stored - claims AS dropped_rows")
+    dropped = doubled.selectExpr(
+        "run_id", "last_batch AS batch_no", "stored - claims AS dropped_rows"
+    )
     return (
         untouched.select(names).union(claimed.select(names)).union(restored.select(names)),
         restored.select(*BATCH, "position").unionByName(dropped, allowMissingColumns=True),
@@ -89,6 +93,7 @@ def describe_repair(batched: DataFrame, changes: DataFrame, replies: DataFrame)
     refused = json_list(F.col("body"), "insertErrors", "struct<index: string>")["index"]
     refused = F.coalesce(F.transform(refused, to_long), F.array()).alias("refused")
     answers = _with_accepted(replies).select(*BATCH, accepted, refused)
+    reply = F.when(accepted, "accepted").when(~accepted, "failed").otherwise("unsent")
     silent = F.when(accepted, F.size(F.array_except(restored, "refused"))).otherwise(0)
     return (
         sizes.join(changes, BATCH, "left")
@@ -97,7 +102,7 @@ def describe_repair(batched: DataFrame, changes: DataFrame, replies: DataFrame)
             *sizes.columns,
             F.size(restored).cast("long").alias("restored_rows"),
             F.zeroifnull("dropped_rows").alias("dropped_rows"),
-            F.when(accepted, "accepted").when(~accepted, "failed").otherwise("unsent").alias("reply"),
+            reply.alias("reply"),
             silent.cast("long").alias("silent_losses"),
         )
     )

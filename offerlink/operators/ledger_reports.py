@@ -70,10 +70,13 @@ def links_in_force(audience: DataFrame, ledger: DataFrame, removed: DataFrame) -
     that was requested after it ends the link. The source drops old due dates altogether, so only
     offers of dates that it still holds can count as withdrawn.
     """
-    still_held = materialize(audience.select("due_date", F.lit(True).alias("held")).distinct(), "dates")
+    still_held = materialize(
+        audience.select("due_date", F.lit(True).alias("held")).distinct(), "dates"
+    )
     last_removals = removed.groupBy("account_id").agg(F.max("requested_at").alias("removed_at"))
     success = F.struct(F.col("collected_at").alias("linked_at"), "cutoff_date").alias("success")
-    offers = offer_rows(audience).join(ledger.select("due_date").distinct(), "due_date", "left_semi")
+    linked_dates = materialize(ledger.select("due_date").distinct(), "dates")
+    offers = offer_rows(audience).join(linked_dates, "due_date", "left_semi")
     links = (
         _linked(ledger)
         .select(*OFFER, success)

@@ -47,7 +47,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     rows = F.transform(json_list(F.col("payload"), "rows", _ROW), lambda row: row.f.v)
     rows = F.when(F.col("readable"), rows).alias("rows")
-    return describe_pages(pages).select("page_id", "query_id", "readable", "fields", rows).distinct()
+    parsed = describe_pages(pages).select("page_id", "query_id", "readable", "fields", rows)
+    return parsed.distinct()
 
 
 def describe_queries(parsed: DataFrame) -> DataFrame:
@@ -91,7 +92,9 @@ def cast_rows(pages: DataFrame) -> DataFrame:
 
     def values(kind: str, cast: Callable[[Column], Column]) -> Column:
         own = F.filter("declared", lambda field: field.kind == kind)
-        entries = F.transform(own, lambda field: F.struct(field.label, cast(F.get("cells", field.at))))
+        entries = F.transform(
+            own, lambda field: F.struct(field.label, cast(F.get("cells", field.at)))
+        )
         return F.map_from_entries(entries).alias(f"{kind}s")
 
     parsed = materialize(parse_pages(pages), "pages")

@@ -176,7 +176,8 @@ class LinkJob:
         stagings = stagings.toDF("run_id", "resumed")
 
         def of_stopped_runs(rows: DataFrame) -> DataFrame:
-            return rows.join(stagings, "run_id").drop("run_id").withColumnRenamed("resumed", "run_id")
+            joined = rows.join(stagings, "run_id").drop("run_id")
+            return joined.withColumnRenamed("resumed", "run_id")
 
         manifest = materialize(of_stopped_runs(workspace.manifests.read()), "manifest")
         rows = of_stopped_runs(workspace.snapshots.read()).join(manifest, "run_id", "left_semi")

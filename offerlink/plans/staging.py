@@ -103,5 +103,7 @@ def repair_files(workspace: Workspace, snapshots: DataFrame, staged_files: DataF
     file_name = campaign_file_name(F.col("campaign_id")).alias("file_name")
     replaced = broken.select("run_id", file_name)
     kept = staged_files.join(replaced, replaced.columns, "left_anti")
-    workspace.repaired_files.replace(kept.unionByName(rebuilt.select("run_id", file_name, "csv_text")))
+    workspace.repaired_files.replace(
+        kept.unionByName(rebuilt.select("run_id", file_name, "csv_text"))
+    )
     return report

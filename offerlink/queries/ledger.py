@@ -55,7 +55,7 @@ def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_ledger(
     spark: SparkSession, data_dir: str, database: str = "offerlink", table: str | None = None
 ) -> DataFrame:
-    """Publish a new ledger by name, load it twice, and count what plain SQL sees after each load."""
+    """Publish a new ledger by name, and count what plain SQL sees after each of two loads."""
     history, workspace = Sources(spark, data_dir).read("link_ledger"), Workspace.scratch(spark)
     name = workspace.ledger.publish(database, table or fresh_name("ledger").replace("-", "_"))
     early = history.where(F.col("collected_at") < FIRST_LOAD_BEFORE).select("run_id").distinct()

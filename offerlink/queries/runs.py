@@ -71,7 +71,9 @@ def report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recipients, subject and text of the message that reports each finished run."""
     sources = Sources(spark, data_dir)
-    summaries = _finished_with_inserted(sources).join(sources.read("run_settings"), "run_id", "left")
+    summaries = _finished_with_inserted(sources).join(
+        sources.read("run_settings"), "run_id", "left"
+    )
     return runs.notifications(summaries, CONTEXT)
 
 

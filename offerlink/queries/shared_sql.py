@@ -139,8 +139,8 @@ all_links AS (
     SELECT due_date, campaign_id, account_id, max(collected_at) AS linked_at
     FROM link_ledger WHERE {succeeded("job_status")} GROUP BY ALL
 ), links AS (
-    SELECT all_links.*, offers.due_date IS NULL
-           AND coalesce(all_links.due_date IN (SELECT due_date FROM audience_raw), false) AS withdrawn
+    SELECT all_links.*, coalesce(all_links.due_date IN (SELECT due_date FROM audience_raw), false)
+                        AND offers.due_date IS NULL AS withdrawn
     FROM all_links LEFT JOIN offers USING (due_date, campaign_id, account_id)
     WHERE NOT EXISTS (
         FROM records WHERE records.account_id = all_links.account_id AND requested_at > linked_at

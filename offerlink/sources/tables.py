@@ -90,7 +90,7 @@ class Table:
         return self._write(rows, self._next_load(earlier, "replace" if earlier else "append"), keys)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add the rows, all or none, and return them as stored. A named batch is added only once."""
+        """Add the rows, all or none, and return them as stored. A named batch is added once."""
         earlier = self._loads()
         if stored := [load for load in earlier if load.batch == batch]:
             return self._scan("rows", stored).select(self.schema.names)
@@ -110,13 +110,18 @@ class Table:
         self.create()
         # Files without rows give the view its columns before the first load.
         outline = _Load("0", "outline", "")
-        rows_folder = self._folder("rows", outline) + (f"/{self.day}=1970-01-01" if self.day else "")
+        any_day = f"/{self.day}=1970-01-01" if self.day else ""
+        rows_folder = self._folder("rows", outline) + any_day
         nothing = empty_rows(self.spark, self.schema)
         nothing.drop(self.day or "").write.mode("ignore").parquet(rows_folder)
         nothing.select(self._noted).write.mode("ignore").parquet(self._folder("keys", outline))
 
-        commits, keys, rows = (_quoted(f"{self.path}/{part}") for part in ("commits", "keys", "rows"))
-        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        commits, keys, rows = (
+            _quoted(f"{self.path}/{part}") for part in ("commits", "keys", "rows")
+        )
+        columns = [
+            f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema
+        ]
         same_key = [f"stored.{column} <=> newest.{column}" for column in self.key]
         view = f"{_quoted(database)}.{_quoted(name)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")

@@ -132,7 +132,9 @@ def test_a_hung_handler_is_a_failed_try_and_holds_up_no_other_delivery(send, wor
 
     outcomes = send(runner, [("r", n) for n in range(10)])
 
-    assert bag(outcomes, "status", "tries") == {("FALHA", 3): 1, ("SUCCEEDED", 2): 1, ("SUCCEEDED", 1): 8}
+    assert bag(outcomes, "status", "tries") == {
+        ("FALHA", 3): 1, ("SUCCEEDED", 2): 1, ("SUCCEEDED", 1): 8
+    }
     assert bag(workspace.tries.read().where("timed_out"), "campaign_id") == {(0,): 3, (9,): 1}
     assert call_log.calls[-1]["campaign_id"] == 0
 
@@ -148,7 +150,9 @@ def test_file_bodies_are_read_once(spark, workspace, call_log):
     files = frame(spark, schemas.STAGED_FILES, [("r", f"{n}.csv", "001\n") for n in range(4)])
     deliveries = frame(spark, "run_id string, campaign_id long", [("r", n) for n in range(4)])
 
-    deliver_staged(workspace, call_log.runner(), deliveries, files.mapInArrow(read_files, files.schema))
+    deliver_staged(
+        workspace, call_log.runner(), deliveries, files.mapInArrow(read_files, files.schema)
+    )
 
     assert reads.value == len(call_log.calls) == 4
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from offerlink import Sources, Streams
+from offerlink import Streams
 from offerlink.operators import ledger, pages, staged
 from offerlink.operators.attempts import delivery_statuses
 from offerlink.plans import staging

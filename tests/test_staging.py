@@ -138,7 +138,9 @@ def test_a_large_rebuilt_file_is_a_staged_file_like_any_other(spark, workspace,
     repaired = workspace.repaired_files.read()
     assert repaired.schema == schemas.STAGED_FILES and actions(snapshots, repaired) == {"kept"}
     assert values(staged.reconcile_counts(snapshots, repaired), "verdict") == [("match",)]
-    sent = deliver_staged(workspace, accepting_runner(), staged.distinct_campaigns(snapshots), repaired)
+    sent = deliver_staged(
+        workspace, accepting_runner(), staged.distinct_campaigns(snapshots), repaired
+    )
     assert values(sent, "status", "records", "file_bytes") == [("SUCCEEDED", 17_000, 34_017_000)]
     monkeypatch.setattr(staged, "MAX_FILE_BYTES", 34_000_000)
     with pytest.raises(ValueError, match="would not fit"):

@@ -129,7 +129,9 @@ def test_only_lines_that_are_ahead_of_their_attempt_are_kept_waiting(make_source
         job_log_lines=[(1, 1, monday, "matched"), (2, 1, monday, "ahead")],
     )
 
-    query = Streams(workspace).tag_log_lines(*map(sources.stream, ["job_attempts", "job_log_lines"]))
+    query = Streams(workspace).tag_log_lines(
+        *map(sources.stream, ["job_attempts", "job_log_lines"])
+    )
     query.awaitTermination()
 
     assert values(workspace.tagged_lines.read(), "line_text") == [("matched",)]

@@ -1,6 +1,7 @@
 """Requests to the warehouse and its stored replies."""
 
 import json
+from collections import Counter
 
 from offerlink import Sources, Workspace, schemas
 from offerlink.operators import inserts, pages
@@ -15,6 +16,7 @@ from tests.support import bag, frame, values
 def test_insert_requests_carry_each_runs_rows_in_sending_order(spark, awkward_dir):
     sources = Sources(spark, awkward_dir)
     sizes = dict(values(sources.read("run_settings"), "run_id", "batch_size"))
+    prepared = values(sources.read("ledger_outbox"))
 
     requests = values(ledger_queries.ledger_insert_requests(spark, awkward_dir))
 
@@ -22,15 +24,13 @@ def test_insert_requests_carry_each_runs_rows_in_sending_order(spark, awkward_di
     for run_id, batch_no, rows_sent, body in requests:
         sent[run_id, batch_no] = [tuple(row["json"].values()) for row in json.loads(body)["rows"]]
         assert len(sent[run_id, batch_no]) == rows_sent
-    prepared = [
-        (cutoff and str(cutoff), due and str(due), *ids, f"{at:%Y-%m-%dT%H:%M:%SZ}", status, run, script)
-        for _, cutoff, due, *ids, at, status, run, script in sorted(values(sources.read("ledger_outbox")))
-    ]
-    expected = {}
-    for run_id in {row[-2] for row in prepared}:
+    expected, numbers = {}, Counter()
+    for _, cutoff, due, *ids, at, status, run_id, script in sorted(prepared):
         size = sizes[run_id] if sizes.get(run_id) in range(1, 1001) else 1000
-        for number, row in enumerate(row for row in prepared if row[-2] == run_id):
-            expected.setdefault((run_id, number // size), []).append(row)
+        row = (cutoff and str(cutoff), due and str(due), *ids, f"{at:%Y-%m-%dT%H:%M:%SZ}")
+        batch = expected.setdefault((run_id, numbers[run_id] // size), [])
+        batch.append((*row, status, run_id, script))
+        numbers[run_id] += 1
     assert sent == expected
 
 
@@ -59,7 +59,9 @@ def test_every_field_is_cast_by_its_own_querys_declaration(spark):
     stored = [
         page(1, 1, [("ID", "INT64"), ("ON", "BOOL"), ("SINCE", "DATE")], "07", "TRUE", "2019"),
         page(2, 1, [], "x"),
-        page(3, 2, [("ID", "STRING"), ("ID", "FLOAT"), (None, "INTEGER")], "07", "07", "1", "spare"),
+        page(
+            3, 2, [("ID", "STRING"), ("ID", "FLOAT"), (None, "INTEGER")], "07", "07", "1", "spare"
+        ),
         page(4, 3, [("ID", "INT64")], "1"),
         page(5, 3, [], status=503),
     ]
@@ -80,7 +82,9 @@ def test_no_row_or_field_of_a_whole_query_is_left_out(spark, data_root):
 
     rows = page_queries.cast_by_schema(spark, folder).collect()
 
-    found = {(*row[:2], name): value for row in rows for own in row[3:] for name, value in own.items()}
+    found = {
+        (*row[:2], name): value for row in rows for own in row[3:] for name, value in own.items()
+    }
     assert found == {
         (page_id, row_no, name): next((value for value in typed if value is not None), None)
         for _, page_id, row_no, _, name, *typed in values(cells)

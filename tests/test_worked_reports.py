@@ -27,7 +27,9 @@ def run(started: str, cutoff: str | None = None, **other) -> dict:
 
 
 def test_campaigns_overlap_on_invoices_not_on_accounts(expect):
-    offers = [(JAN, "a", "9"), (JAN, "a", "09"), (JAN, "a", "10"), (JAN, "b", "9"), (FEB, "b", "10")]
+    offers = [
+        (JAN, "a", "9"), (JAN, "a", "09"), (JAN, "a", "10"), (JAN, "b", "9"), (FEB, "b", "10")
+    ]
     offers += [(JAN, "c", "10"), (JAN, None, "9"), (JAN, None, "10")]
 
     expect("campaign_overlap", [(9, 10, 1, 2, 3, 0.25)], audience_raw=offers)
@@ -35,7 +37,9 @@ def test_campaigns_overlap_on_invoices_not_on_accounts(expect):
 
 def test_accounts_enter_stay_and_leave_by_month(expect):
     offers = [(JAN, "a", "7"), (JAN, "b", "7"), (FEB, "b", "07"), (FEB, "c", "7"), (MAR, "a", "8")]
-    months = [(7, JAN, 2, 0, 2, 0), (7, FEB, 2, 1, 1, 1), (7, MAR, 0, 0, 0, 2), (8, MAR, 1, 0, 1, 0)]
+    months = [
+        (7, JAN, 2, 0, 2, 0), (7, FEB, 2, 1, 1, 1), (7, MAR, 0, 0, 0, 2), (8, MAR, 1, 0, 1, 0)
+    ]
 
     expect("audience_month_changes", months, audience_raw=offers)
 
@@ -81,7 +85,9 @@ def test_a_rerun_differs_in_added_removed_and_recounted_accounts(expect):
             ("new", 7, "twice", 1, 2, "recounted"),
         ],
         link_runs=[{"run_id": run_id, "source_run_id": "old"} for run_id in ("new", "unstaged")],
-        staged_snapshots=[(name, JAN, FEB, one, 7) for name, own in accounts.items() for one in own],
+        staged_snapshots=[
+            (name, JAN, FEB, one, 7) for name, own in accounts.items() for one in own
+        ],
     )
 
 
