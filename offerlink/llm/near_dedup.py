@@ -130,21 +130,34 @@ def _link(docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
     alone = suspects.withColumn("component", F.col("node"))
     components = connected_components(_confirm(alone, pivots, method, settled=False))
 
-    members = store(unsettled(with_component(members, components)), "unsettled")
-    hosts = members.groupBy("bucket", F.col("block").alias("host"))
-    visits = (
-        members.where(F.col("standing.outsider"))
-        .join(hosts.agg(F.min("standing").alias("lowest")), "bucket")
-        .where((F.col("lowest") < F.col("standing")) & (F.col("host") != F.col("block")))
-        .select("node", F.col("host").alias("block"))
-    )
-    visits = store(visits.distinct(), "visits")
+    apart = store(unsettled(with_component(members, components)), "unsettled")
+    visits = store(_open_visits(apart), "visits")
     if visits.isEmpty():
         return components
     links = _confirm(with_component(suspects, components), visits, method, settled=True)
     return connected_components(components.union(links))
 
 
+def _open_visits(members: DataFrame) -> DataFrame:
+    """Each `node` with every other `block` that has a member of lower standing in its buckets.
+
+    The many buckets of one large group lead to the same blocks, and are followed as one route.
+    """
+    hosts = members.groupBy("bucket", F.col("block").alias("host"))
+    hosts = hosts.agg(F.min("standing").alias("lowest"))
+    routes = hosts.groupBy("bucket").agg(F.bit_xor(F.xxhash64("host", "lowest")).alias("route"))
+    outsiders, stops = (
+        look_up(rows, routes, ["bucket"]).drop("bucket").distinct()
+        for rows in (members.where(F.col("standing.outsider")), hosts)
+    )
+    return (
+        outsiders.join(stops, "route")
+        .where((F.col("lowest") < F.col("standing")) & (F.col("host") != F.col("block")))
+        .select("node", F.col("host").alias("block"))
+        .distinct()
+    )
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of every `bucket` with more than one, and the bucket's `pivot`, its smallest.
 
