@@ -19,6 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding links between them. Only those links are iterated over."""
+    merged = connected_components(links)
+    moved = with_component(components.toDF("member", "node"), merged)
+    return store(merged.union(moved.select("member", "component")), "components")
+
+
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`, which is the node itself if it has no other."""
     found = look_up(rows, components, ["node"], "left")

@@ -17,7 +17,12 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.llm.components import connected_components, unsettled, with_component
+from offerlink.llm.components import (
+    connected_components,
+    merge_components,
+    unsettled,
+    with_component,
+)
 from offerlink.llm.frames import document_key, store
 from offerlink.operators.hot_keys import look_up
 
@@ -224,7 +229,7 @@ def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     apart = store(unsettled(with_component(members, components)), "unsettled")
     if apart.isEmpty():
         return components
-    return connected_components(components.union(_links_across(apart, suspects, method)))
+    return merge_components(components, _links_across(apart, suspects, method))
 
 
 def _links_across(members: DataFrame, suspects: DataFrame, method: FuzzyLines) -> DataFrame:
@@ -257,11 +262,13 @@ def _are_linked(method: FuzzyLines) -> Column:
     longer, width = F.greatest(F.length(one), F.length(other)), F.lit(_WORDS_PER_STRETCH)
     allowed = F.floor(longer * F.lit(1 - Decimal(str(method.similarity))))
     at_least = F.size(F.array_except(F.split(one, ""), F.split(other, "")))
-    at_most = F.aggregate(
-        F.sequence(F.lit(1), longer, width),
-        F.lit(0),
-        lambda edits, at: edits + F.levenshtein(one.substr(at, width), other.substr(at, width)),
-    )
+
+    def stretch_edits(_: Column, number: Column) -> Column:
+        return F.levenshtein(*[line.substr(number * width + 1, width) for line in (one, other)])
+
+    # With `sequence`, which can raise, Spark would test pairs only after the join has listed them.
+    stretches = F.array_repeat(F.lit(0), F.ceil(longer / width).cast("int"))
+    at_most = F.aggregate(F.transform(stretches, stretch_edits), F.lit(0), lambda a, b: a + b)
     exactly = F.levenshtein(one, other) <= allowed
     return (
         F.when(F.bit_count(_differing_bits()) > method.max_distance, False)
