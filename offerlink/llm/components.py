@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.llm.frames import store
-from offerlink.operators.hot_keys import look_up
+from offerlink.llm.frames import look_up_id, store
+
+# No pass adds edges, so their first count says how few files the later passes need.
+_EDGES_PER_FILE = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     so no task ever holds the neighbours of a node, and long paths take logarithmically many passes.
     """
     edges = store(_pointing_down(links), "edges")
+    files = edges.count() // _EDGES_PER_FILE + 1
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges)), "edges")
+        edges = store(_small_star(_large_star(edges)).coalesce(files), "edges")
     return edges.toDF("node", "component")
 
 
@@ -23,12 +26,12 @@ def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after adding links between them. Only those links are iterated over."""
     merged = connected_components(links)
     moved = with_component(components.toDF("member", "node"), merged)
-    return store(merged.union(moved.select("member", "component")), "components")
+    return merged.union(moved.select("member", "component"))
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`, which is the node itself if it has no other."""
-    found = look_up(rows, components, ["node"], "left")
+    found = look_up_id(rows, components, "node", "left")
     return found.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -47,7 +50,7 @@ def unsettled(members: DataFrame) -> DataFrame:
         .drop("components")
     )
     standing = F.struct((F.col("component") != F.col("largest")).alias("outsider"), "component")
-    return look_up(members, largest, ["bucket"]).withColumn("standing", standing).drop("largest")
+    return look_up_id(members, largest, "bucket").withColumn("standing", standing).drop("largest")
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
@@ -66,13 +69,13 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    moved = look_up(edges, smallest, ["low"], "left")
+    moved = look_up_id(edges, smallest, "low", "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = look_up(edges, smallest, ["high"])
+    moved = look_up_id(edges, smallest, "high")
     node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return _pointing_down(moved.select(node, "smallest"))

@@ -1,10 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,23 +17,35 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTS_PER_TASK = 1 << 21
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: bool) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to shared scratch space, and have Spark free the shuffles that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, True):
         return materialize(rows, label)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
-def document_key() -> Column:
+def look_up_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`hot_keys.look_up` for one integer key without nulls, which sorts faster than a struct."""
+    own_shuffle = F.bitwise_not(key).alias("_key")
+    values = table.select(own_shuffle, *table.drop(key).columns)
+    return rows.select("*", own_shuffle).join(values, "_key", how).drop("_key")
+
+
+def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even where ids are null or repeated. It sorts null ids last."""
-    doc_id = F.col("doc_id")
-    return F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text_hash")
-    ).alias("document")
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    return F.struct(unnamed, "doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def per_text(

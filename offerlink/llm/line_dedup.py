@@ -23,13 +23,12 @@ from offerlink.llm.components import (
     unsettled,
     with_component,
 )
-from offerlink.llm.frames import document_key, store
-from offerlink.operators.hot_keys import look_up
+from offerlink.llm.frames import document_key, look_up_id, setting, store
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _SHORT_LINE_BYTES = 1 << 14
 _MEMBERS_PER_PIECE = 1_000
-_WORDS_PER_STRETCH = 256
+_WORDS_PER_STRETCH = 24
 
 
 @dataclass(frozen=True)
@@ -50,14 +49,19 @@ class FuzzyLines:
     max_distance: int = 10
 
     def __post_init__(self) -> None:
-        if not (0 <= self.distance < self.blocks <= 64 and self.distance <= self.max_distance):
-            raise ValueError("The distance must be below the blocks and at most max_distance")
+        if not (0 <= self.distance < self.blocks and 2 <= self.blocks <= 16):
+            raise ValueError("There must be 2 to 16 blocks, and more than the distance")
+        if self.max_distance < self.distance:
+            raise ValueError("max_distance must not be below the distance")
+
+    def tables(self) -> list[tuple[tuple[int, int], ...]]:
+        """For each join table, the first bit and the end of each block in its key."""
+        edges = [64 * number // self.blocks for number in range(self.blocks + 1)]
+        return list(combinations(pairwise(edges), self.blocks - self.distance))
 
     def masks(self) -> list[int]:
         """The fingerprint bits that make up the key of each table, as signed 64-bit numbers."""
-        edges = [1 << 64 * number // self.blocks for number in range(self.blocks + 1)]
-        blocks = [high - low for low, high in pairwise(edges)]
-        masks = map(sum, combinations(blocks, self.blocks - self.distance))
+        masks = [sum((1 << end) - (1 << first) for first, end in table) for table in self.tables()]
         return [mask - (mask >> 63 << 64) for mask in masks]
 
 
@@ -74,7 +78,7 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     return (
         docs.select(document_key(), "text")
-        .join(repeated_lines(docs, method), "document", "left")
+        .join(repeated_lines(docs, method).hint("shuffle_hash"), "document", "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "document.doc_id",
@@ -89,21 +93,17 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
     """The sorted `removed_lines` of each `document` that loses any."""
     texts = _distinct_texts(docs)
     lines = store(fingerprint_lines(texts), "lines")
-    suspects = store(_suspects(texts, lines, method), "suspects")
-    components = _link(suspects, method)
+    lines = store(look_up_id(lines, _crowded(lines, method), "simhash"), "crowded")
+    components = _link(store(_suspects(texts, lines), "suspects"), method)
 
     place = F.struct("document", "line_no")
-    repeated = lines.groupBy("node").count().where(F.col("count") > 1).select("node")
-    repeated = repeated.union(suspects.select("node")).distinct()
-    grouped = look_up(lines.drop("simhash"), with_component(repeated, components), ["node"])
-    grouped = store(grouped.drop("node"), "repeats")
+    grouped = with_component(lines.select("document", "line_no", "node"), components)
     firsts = grouped.groupBy("component").agg(F.min(place).alias("first"))
-    return store(
-        look_up(grouped, firsts, ["component"])
+    return (
+        look_up_id(grouped, firsts, "component")
         .where(place != F.col("first"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")),
-        "removals",
+        .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
     )
 
 
@@ -115,12 +115,15 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """
 
     def lines_of(rows: DataFrame) -> DataFrame:
-        return rows.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        return rows.select("document.doc_id", "document.text_hash", lines)
 
     is_short = F.octet_length("line") < _SHORT_LINE_BYTES
     long_texts = texts.where(F.octet_length("text") >= _SHORT_LINE_BYTES)
-    short = _simhash(lines_of(texts).where(is_short), counter_bits=16)
-    return short.union(_simhash(lines_of(long_texts).where(~is_short), counter_bits=32))
+    # The counters are wide enough by construction, so they are spared the overflow checks.
+    with setting(texts.sparkSession, "spark.sql.ansi.enabled", False):
+        short = _simhash(lines_of(texts).where(is_short), counter_bits=16)
+        return short.union(_simhash(lines_of(long_texts).where(~is_short), counter_bits=32))
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -131,7 +134,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _SEPARATORS), "")
+    """The lower-case words, always between two empty ones."""
+    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
 
 
 def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
@@ -157,32 +161,54 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
     ]
     return (
         words.groupBy(key)
-        .agg(reduce(lambda bits, more: bits.bitwiseOR(more), majorities).alias("simhash"))
-        .where(F.col("simhash").isNotNull())
-        .select(F.struct(*key[:-2]).alias("document"), "line_no", "simhash", "node")
+        .agg(
+            reduce(lambda bits, more: bits.bitwiseOR(more), majorities).alias("simhash"),
+            F.sum("weight").alias("line_weight"),
+        )
+        .where(F.col("line_weight") > 0)
+        .select(document_key(F.col("text_hash")), "line_no", "simhash", "node")
     )
 
 
-def _bucket(simhash: Column, mask: Column) -> Column:
-    return F.xxhash64(mask, simhash.bitwiseAND(mask))
+def _buckets(method: FuzzyLines) -> Column:
+    """The key of `simhash` in each table: the table's number, followed by its blocks."""
+    keys = []
+    for number, table in enumerate(method.tables()):
+        key = F.lit(number).cast("long")
+        for first, end in table:
+            block = F.shiftrightunsigned("simhash", first).bitwiseAND((1 << end - first) - 1)
+            key = F.shiftleft(key, end - first).bitwiseOR(block)
+        keys.append(key)
+    return F.array(keys)
 
 
 def _differing_bits() -> Column:
     return F.col("one.simhash").bitwiseXOR(F.col("other.simhash"))
 
 
-def _suspects(texts: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """The `node`, `simhash` and `symbols` of each distinct line that has a candidate."""
-    is_shared = (F.min("node") != F.max("node")).alias("is_shared")
-    prints = store(lines.groupBy("simhash").agg(is_shared), "fingerprints")
-    tables = prints.select("simhash", F.explode(F.lit(method.masks())).alias("mask"))
-    one, other = (_bucket(F.col(f"{s}.simhash"), F.col(f"{s}.mask")) for s in ("one", "other"))
-    is_close = F.bit_count(_differing_bits()).between(1, method.max_distance)
-    close = tables.alias("one").join(tables.alias("other"), (one == other) & is_close, "left_semi")
-    crowded = close.select("simhash").union(prints.where("is_shared").select("simhash")).distinct()
+def _crowded(lines: DataFrame, method: FuzzyLines) -> DataFrame:
+    """Each `simhash` that is not alone, and whether it `has_candidate`: a line that is not equal."""
+    prints = lines.groupBy("simhash").agg(
+        (F.min("node") != F.max("node")).alias("has_candidate"), F.count("*").alias("lines")
+    )
+    prints = store(prints, "fingerprints")
+    tables = prints.select("simhash", F.explode(_buckets(method)).alias("bucket"))
+    meet = F.col("one.bucket") == F.col("other.bucket")
+    are_close = F.bit_count(_differing_bits()).between(1, method.max_distance)
+    return (
+        tables.alias("one")
+        .join(tables.alias("other"), meet & are_close, "left_semi")
+        .select("simhash", F.lit(True).alias("has_candidate"))
+        .union(prints.where(F.col("lines") > 1).drop("lines"))
+        .groupBy("simhash")
+        .agg(F.bool_or("has_candidate").alias("has_candidate"))
+    )
 
+
+def _suspects(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `node`, `simhash` and `symbols` of each distinct line that has a candidate."""
     wanted = (
-        look_up(lines, store(crowded, "crowded"), ["simhash"], "left_semi")
+        lines.where("has_candidate")
         .groupBy("node", "simhash")
         .agg(F.min(F.struct("document", "line_no")).alias("first"))
         .groupBy("first.document")
@@ -194,7 +220,7 @@ def _suspects(texts: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFra
         return F.struct(line.node.alias("node"), line.simhash.alias("simhash"), symbols)
 
     return (
-        texts.join(store(wanted, "wanted"), "document")
+        texts.join(wanted.hint("shuffle_hash"), "document")
         .withColumn("lines", F.split("text", "\n"))
         .select(F.inline(F.transform("wanted", described)))
     )
@@ -202,22 +228,18 @@ def _suspects(texts: DataFrame, lines: DataFrame, method: FuzzyLines) -> DataFra
 
 def _symbols(line: Column) -> Column:
     """One of a million characters for each word, so that `levenshtein` counts word edits."""
-
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.hash(word), 1 << 20) + (1 << 16)), 8, "0")
-
-    return F.decode(F.unhex(F.array_join(F.transform(_words(line), code_point), "")), "UTF-32")
+    words = F.array_remove(_words(line), "")
+    code_points = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), 0xF0000) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.concat_ws("000", code_points))), "UTF-32")
 
 
 def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     """The components of all verified candidates: by pivots first, then by what is still apart."""
-    bucket = _bucket(F.col("simhash"), F.col("mask")).alias("bucket")
-    members = suspects.withColumn("mask", F.explode(F.lit(method.masks())))
-    members = members.select("node", "mask", bucket)
-    pivots = members.groupBy("bucket").agg(F.array(F.min("node"), F.max("node")).alias("pivots"))
+    members = suspects.select("node", F.posexplode(_buckets(method)).alias("table", "bucket"))
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    members = store(look_up_id(members, pivots.where("low != high"), "bucket"), "buckets")
     pairs = (
-        look_up(members, pivots.where(F.col("pivots")[0] != F.col("pivots")[1]), ["bucket"])
-        .select("node", F.explode("pivots").alias("pivot"))
+        members.select("node", F.explode(F.array("low", "high")).alias("pivot"))
         .where(F.col("node") != F.col("pivot"))
         .select(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high"))
         .distinct()
@@ -226,7 +248,7 @@ def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     )
     components = connected_components(pairs.where(_are_linked(method)).select("low", "high"))
 
-    apart = store(unsettled(with_component(members, components)), "unsettled")
+    apart = store(unsettled(with_component(members.drop("low", "high"), components)), "unsettled")
     if apart.isEmpty():
         return components
     return merge_components(components, _links_across(apart, suspects, method))
@@ -235,15 +257,14 @@ def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
 def _links_across(members: DataFrame, suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     """Links between components that share a bucket. A large bucket is searched in pieces."""
     pieces = members.groupBy("bucket").agg(F.ceil(F.count("*") / _MEMBERS_PER_PIECE).alias("pieces"))
-    members = look_up(members, pieces, ["bucket"]).join(suspects, "node")
+    members = look_up_id(members, pieces, "bucket").join(suspects, "node")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     outsiders = members.where(F.col("standing.outsider")).withColumn("piece", every_piece)
     hosts = members.withColumn("piece", F.pmod("node", "pieces"))
     # Two lines may share many buckets, and are verified in the first only.
-    first_shared = F.coalesce(
-        *[F.when(_differing_bits().bitwiseAND(mask) == 0, mask) for mask in method.masks()]
-    )
-    is_due = (F.col("other.standing") < F.col("one.standing")) & (first_shared == F.col("one.mask"))
+    agreeing = [_differing_bits().bitwiseAND(mask) == 0 for mask in method.masks()]
+    first_shared = F.coalesce(*[F.when(agree, table) for table, agree in enumerate(agreeing)])
+    is_due = F.expr("other.standing < one.standing") & (first_shared == F.col("one.table"))
     return (
         outsiders.alias("one")
         .join(hosts.alias("other"), ["bucket", "piece"])
@@ -255,8 +276,8 @@ def _links_across(members: DataFrame, suspects: DataFrame, method: FuzzyLines) -
 def _are_linked(method: FuzzyLines) -> Column:
     """Whether lines `one` and `other` are close enough in bits and in word edits.
 
-    The edit distance takes quadratic time, so for long lines two linear bounds come first: each
-    word that the other line lacks needs an edit, and editing stretch by stretch always suffices.
+    The edit distance takes quadratic time, so two linear bounds come first: editing stretch by
+    stretch always suffices, and each word that the other line lacks needs an edit.
     """
     one, other = F.col("one.symbols"), F.col("other.symbols")
     longer, width = F.greatest(F.length(one), F.length(other)), F.lit(_WORDS_PER_STRETCH)
@@ -269,12 +290,10 @@ def _are_linked(method: FuzzyLines) -> Column:
     # With `sequence`, which can raise, Spark would test pairs only after the join has listed them.
     stretches = F.array_repeat(F.lit(0), F.ceil(longer / width).cast("int"))
     at_most = F.aggregate(F.transform(stretches, stretch_edits), F.lit(0), lambda a, b: a + b)
-    exactly = F.levenshtein(one, other) <= allowed
     return (
         F.when(F.bit_count(_differing_bits()) > method.max_distance, False)
         .when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(longer <= width, exactly)
-        .when(at_least > allowed, False)
         .when(at_most <= allowed, True)
-        .otherwise(exactly)
+        .when(at_least > allowed, False)
+        .otherwise(F.levenshtein(one, other) <= allowed)
     )
