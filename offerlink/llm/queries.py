@@ -34,7 +34,9 @@ URL_RULES = {
     "net/es/": url_filter.BLOCK,
     "net/fr/": url_filter.BLOCK,
 }
-# Scripts, styles and comments with their content, and then any tag. An unclosed one runs to the end.
+# Words for gambling, pornography, pill selling and advertising, where they stand alone in a URL.
+_SPAM_WORDS = r"(?i)\b(casino|poker|bets?|lottery|adult|porn|xxx|pills|viagra|spam|ads)\b"
+# Scripts, styles and comments with their content, then any tag. An unclosed one runs to the end.
 _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^>]*>?)"
 
 
@@ -111,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL: by `URL_RULES`, else by how its template's pages turned out.
 
-    A page counts as bad if the quality rules reject the text between its tags.
+    A page counts as bad if its URL has a spam word or the quality rules reject its visible text.
     """
     pages = read_table(spark, data_dir, "pages").select(
         "page_id",
@@ -120,7 +122,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_replace("html", _MARKUP, "\n").alias("text"),
     )
     rejected = quality.first_rejection(quality.plan_cascade(pages)).isNotNull()
-    return url_filter.judge_urls(pages, URL_RULES, is_bad=F.when(F.col("fetched"), rejected))
+    is_bad = F.when(F.col("url").rlike(_SPAM_WORDS), True).when(F.col("fetched"), rejected)
+    return url_filter.judge_urls(pages, URL_RULES, is_bad)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

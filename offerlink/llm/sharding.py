@@ -5,6 +5,8 @@ each size. Spark counts those; the packing then takes sizes from the largest dow
 tightest shard for each in a balanced tree; Spark hands the resulting places out to the groups.
 """
 
+import heapq
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -46,13 +48,15 @@ def assign_shards(
     """One row per input row: the `keep` columns, `size`, `shard` and `slot`, both from 0.
 
     Give either a `capacity`, to fill as few shards of that size as best-fit decreasing can, or a
-    number of `shards`, to find the smallest capacity (within 0.01%) at which they suffice. Rows
-    with the same `group`, by default the same text, share a shard. A group over the capacity gets
-    a shard to itself, and with very few groups some shards may stay empty.
+    number of `shards`, whose capacity is then an even share (see `pack_evenly`). Rows with the same
+    `group`, by default the same text, share a shard. A group over the capacity gets a shard to
+    itself, and with very few groups some shards may stay empty.
 
     `size` defaults to `text_size()`; a null or smaller size counts as 1. Null is a group like any
     other. Slots have no gaps and follow `doc_id`, nulls first, and repeated rows get a slot each.
     Kept columns named like the three new ones give way. An empty table gives no rows.
+
+    Kept columns are written out several times. `shard_documents` keeps texts more cheaply.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
@@ -71,19 +75,29 @@ def assign_shards(
 
     placed = store(look_up(rows, _hand_out(groups, placements), ["group"]), "placed")
     slotted = number_rows(placed, ["shard"], ["doc_id", "group"], "slot")
-    added = {"size": F.col("row_size"), "shard": F.col("shard"), "slot": F.col("slot")}
-    kept = [name for name in rows.schema["kept"].dataType.names if name.lower() not in added]
-    return slotted.select(
-        *[F.col("kept")[name].alias(name) for name in kept],
-        *[column.alias(name) for name, column in added.items()],
-    )
+    return _unpacked(slotted.withColumnRenamed("row_size", "size"))
+
+
+def shard_documents(docs: DataFrame, **settings: int | Column) -> DataFrame:
+    """`assign_shards` with all columns kept, which are shuffled only once."""
+    row = F.struct("*")
+    digest = F.md5(F.to_json(row)).alias("digest")
+    places = assign_shards(docs, keep=[digest], **settings)
+    distinct = docs.select(row.alias("kept"), digest).dropDuplicates(["digest"])
+    return _unpacked(places.join(distinct, "digest"))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write a Parquet folder per shard, in slot order. Many tasks share a large shard."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
-def pack(counts: dict[int, int], capacity: int) -> list[Placement]:
+def pack(counts: dict[int, int], capacity: int, max_shards: int | None = None) -> list[Placement]:
     """Best-fit decreasing, given how many groups there are of each size.
 
     The tightest shard for a group stays the tightest for the next of its size while that fits, so
-    a whole run of groups is placed in one step.
+    a whole run of groups is placed in one step. What fits in none of `max_shards` is left out.
     """
     placements, tree, opened = [], None, 0
     for size in sorted(counts, reverse=True):
@@ -91,6 +105,8 @@ def pack(counts: dict[int, int], capacity: int) -> list[Placement]:
         while placed < counts[size]:
             tightest, tree = _pop_at_least(tree, (size, 0))
             if tightest is None:
+                if opened == max_shards:
+                    break
                 tightest, opened = (max(capacity, size), opened), opened + 1
             room, shard = tightest
             run = min(counts[size] - placed, room // size)
@@ -102,23 +118,28 @@ def pack(counts: dict[int, int], capacity: int) -> list[Placement]:
 
 
 def pack_evenly(counts: dict[int, int], shards: int) -> list[Placement]:
-    """The packing at about the smallest capacity that needs no more than `shards` shards."""
-
-    def attempt(capacity: int) -> list[Placement] | None:
-        placements = pack(counts, capacity)
-        return placements if all(place.shard < shards for place in placements) else None
-
-    too_small = _even_share(counts, shards) - 1
-    step = tolerance = max(1, too_small // 10_000)
-    while (best := attempt(too_small + step)) is None:
-        too_small, step = too_small + step, 2 * step
-    while step > tolerance:
-        step //= 2
-        if (better := attempt(too_small + step)) is None:
-            too_small += step
-        else:
-            best = better
-    return best
+    """Pack `shards` shards of an even share each, and add what is left out to the lightest ones.
+
+    No gap holds a group that was left out, so there are fewer such groups than shards.
+    """
+    placements = pack(counts, _even_share(counts, shards), shards)
+    loads, placed = [0] * shards, Counter()
+    for size, first, stop, shard in placements:
+        loads[shard] += size * (stop - first)
+        placed[size] = stop
+    lightest = sorted((load, shard) for shard, load in enumerate(loads))
+    for size in sorted(counts, reverse=True):
+        for number in range(placed[size], counts[size]):
+            load, shard = lightest[0]
+            heapq.heapreplace(lightest, (load + size, shard))
+            placements.append(Placement(size, number, number + 1, shard))
+    return placements
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    added = ["size", "shard", "slot"]
+    kept = [name for name in rows.schema["kept"].dataType.names if name.lower() not in added]
+    return rows.select(*[F.col("kept")[name].alias(name) for name in kept], *added)
 
 
 def _even_share(counts: dict[int, int], shards: int) -> int:

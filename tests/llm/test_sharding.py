@@ -42,7 +42,9 @@ def test_an_even_packing_places_everything_within_its_shards(sizes, shards):
     loads = loads_of(sharding.pack_evenly(Counter(sizes), shards))
 
     assert len(loads) <= shards and sum(loads) == sum(sizes)
-    assert max(loads, default=0) <= 1.001 * sum(sizes) / shards + max(sizes, default=0)
+    loads += [0] * (shards - len(loads))
+    assert max(loads) <= sum(sizes) / shards + max(sizes, default=0)
+    assert max(loads) - min(loads) <= max([*sizes, shards])
 
 
 def test_the_tree_stays_shallow_when_shards_open_in_order():
@@ -71,14 +73,16 @@ def test_a_huge_group_of_copies_leaves_the_other_shards_even(spark, tmp_path):
     assert len(loads) == 8 and len(slots[0]) >= 300 and max(others) < 1.01 * min(others)
 
 
-def test_a_fixed_capacity_with_own_groups_keeps_the_columns(spark):
+def test_a_fixed_capacity_with_own_groups_keeps_the_columns(spark, tmp_path):
     chance = random.Random(0)
     rows = [(n, "x" * chance.randrange(40), chance.choice([None, *"abcdefghij"])) for n in range(40)]
-    rows.append((99, "y" * 3_000_000, "long"))
+    rows += [(99, "y" * 3_000_000, "long"), rows[0], (*rows[0][:2], "other")]
     docs = with_clashing_columns(table(spark, "documents", rows))
 
-    placed = sharding.assign_shards(docs, capacity=150, group=F.col("source"), keep=["*"])
+    sharded = sharding.shard_documents(docs, capacity=150, group=F.col("source"))
+    sharding.write_shards(sharded, str(tmp_path / "shards"))
 
+    placed = spark.read.parquet(str(tmp_path / "shards"))
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(text) + 1
