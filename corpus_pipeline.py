@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shard manifest: `doc_id`, `size`, `shard` and `slot` of every row, repeats included."""
-    return sharding.assign_shards(docs, shards=SHARDS)
+    """Add each row's `size`, `shard` and `slot` in eight shards that keep equal texts together.
+
+    Repeated rows get a slot each, a null text has the size 1, and columns of these names give way.
+    """
+    return sharding.shard_documents(docs, shards=SHARDS)
 
 
 STAGES = [
