@@ -5,7 +5,8 @@ the package, so executors need no installation of their own.
 """
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 from threading import Thread, get_ident
@@ -141,6 +142,18 @@ def try_until_done(
             pause = max(pause, min(pause * 2, policy.max_pause_seconds))
 
 
+def in_threads(work: Callable, items: Iterable, threads: int) -> Iterator:
+    """The results in any order. Whichever thread is free takes the next item, and none waits."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = set()
+        for item in items:
+            if len(running) == threads:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in done)
+            running.add(pool.submit(work, item))
+        yield from (future.result() for future in running)
+
+
 def _ask(handler: Handler, delivery: Delivery) -> Reply:
     try:
         status, log = map(_as_text, handler(delivery))

@@ -1,8 +1,7 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
 import secrets
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -27,6 +26,7 @@ from offerlink.handler import (
     Delivery,
     Handler,
     RetryPolicy,
+    in_threads,
     try_until_done,
 )
 from offerlink.journal import Journal
@@ -112,7 +112,7 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
                 finished.add(note["idempotency_key"])
             yield note
         open_rows = (row for row in rows if row["idempotency_key"] not in finished)
-        for notes in _in_threads(partial(deliver_one, journal), open_rows, at_once):
+        for notes in in_threads(partial(deliver_one, journal), open_rows, at_once):
             yield from notes
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,18 +124,6 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
     return deliveries.mapInArrow(deliver, schemas.TRIES)
 
 
-def _in_threads(work: Callable, items: Iterable, threads: int) -> Iterator:
-    """The results in any order. Whichever thread is free takes the next item, and none waits."""
-    with ThreadPoolExecutor(threads) as pool:
-        running = set()
-        for item in items:
-            if len(running) == threads:
-                done, running = wait(running, return_when=FIRST_COMPLETED)
-                yield from (future.result() for future in done)
-            running.add(pool.submit(work, item))
-        yield from (future.result() for future in running)
-
-
 def unfinished(deliveries: DataFrame, tries: DataFrame, key: list[str]) -> DataFrame:
     """The deliveries whose last try is not on record."""
     return deliveries.join(tries.where("is_last").select(key), key, "left_anti")

@@ -13,10 +13,15 @@ from tests.support import CallLog, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session. Its zone is an unusual one, since no result may depend on it."""
+    """A local session. Its zone is an unusual one, since no result may depend on it.
+
+    Its Python workers leave the working folder off their path, like executors without the package.
+    """
     session = (
         SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
