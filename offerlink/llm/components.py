@@ -39,7 +39,7 @@ def unsettled(members: DataFrame) -> DataFrame:
     """The members of each `bucket` that holds more than one `component`, with their `standing`.
 
     Comparing each member with those of lower standing covers all pairs across components. The
-    bucket's largest component stands lowest, so its members, however many, start no comparison.
+    bucket's `largest` component stands lowest, so its members, however many, start no comparison.
     """
     largest = (
         members.groupBy("bucket", "component")
@@ -50,7 +50,7 @@ def unsettled(members: DataFrame) -> DataFrame:
         .drop("components")
     )
     standing = F.struct((F.col("component") != F.col("largest")).alias("outsider"), "component")
-    return look_up_id(members, largest, "bucket").withColumn("standing", standing).drop("largest")
+    return look_up_id(members, largest, "bucket").withColumn("standing", standing)
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def look_up_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`hot_keys.look_up` for one integer key without nulls, which sorts faster than a struct."""
-    own_shuffle = F.bitwise_not(key).alias("_key")
+    # A key that cannot be null adds no filters, which would keep equal shuffles from being shared.
+    own_shuffle = F.bitwise_not(F.zeroifnull(key)).alias("_key")
     values = table.select(own_shuffle, *table.drop(key).columns)
     return rows.select("*", own_shuffle).join(values, "_key", how).drop("_key")
 

@@ -21,8 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlink.llm.components import connected_components, unsettled, with_component
-from offerlink.llm.frames import document_key, per_text, store
+from offerlink.llm.components import (
+    connected_components,
+    merge_components,
+    unsettled,
+    with_component,
+)
+from offerlink.llm.frames import document_key, look_up_id, per_text, store
 from offerlink.llm.texts import Texts, chunks, combine, lists, run_starts, windows
 from offerlink.operators.hot_keys import look_up
 
@@ -109,7 +114,7 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
     firsts = rows.groupBy("component").agg(F.min("document").alias("first"))
     wordless = signed.where(F.col("n_shingles") == 0).withColumn("first", F.col("document"))
     columns = ["document", "n_shingles", "first"]
-    return look_up(rows, firsts, ["component"]).select(columns).union(wordless.select(columns))
+    return look_up_id(rows, firsts, "component").select(columns).union(wordless.select(columns))
 
 
 def _link(docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
@@ -135,23 +140,31 @@ def _link(docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
     if visits.isEmpty():
         return components
     links = _confirm(with_component(suspects, components), visits, method, settled=True)
-    return connected_components(components.union(links))
+    return merge_components(components, links)
 
 
 def _open_visits(members: DataFrame) -> DataFrame:
     """Each `node` with every other `block` that has a member of lower standing in its buckets.
 
-    The many buckets of one large group lead to the same blocks, and are followed as one route.
+    The many buckets of one large group lead to the same blocks. A node therefore takes the route
+    through all blocks around a largest component, unless those of its own buckets are fewer.
     """
-    hosts = members.groupBy("bucket", F.col("block").alias("host"))
-    hosts = hosts.agg(F.min("standing").alias("lowest"))
-    routes = hosts.groupBy("bucket").agg(F.bit_xor(F.xxhash64("host", "lowest")).alias("route"))
-    outsiders, stops = (
-        look_up(rows, routes, ["bucket"]).drop("bucket").distinct()
-        for rows in (members.where(F.col("standing.outsider")), hosts)
+    stops = (
+        members.withColumn("route", F.explode(F.array("bucket", "largest")))
+        .groupBy("route", F.col("block").alias("host"))
+        .agg(F.min("standing").alias("lowest"))
     )
+    lengths = stops.groupBy("route").count()
+    outsiders = (
+        look_up_id(members.where("standing.outsider"), lengths.toDF("bucket", "length"), "bucket")
+        .groupBy("node", "block", "standing", "largest")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("length").alias("through"))
+        .transform(look_up_id, lengths.toDF("largest", "around"), "largest")
+    )
+    routes = F.when(F.col("through") < F.col("around"), F.col("buckets"))
     return (
-        outsiders.join(stops, "route")
+        outsiders.withColumn("route", F.explode(routes.otherwise(F.array("largest"))))
+        .join(stops, "route")
         .where((F.col("lowest") < F.col("standing")) & (F.col("host") != F.col("block")))
         .select("node", F.col("host").alias("block"))
         .distinct()
@@ -166,7 +179,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
     members = (
-        look_up(halves, shared, ["half"], "left_semi")
+        look_up_id(halves, shared, "half", "left_semi")
         .groupBy("node")
         .agg(F.collect_list("half").alias("halves"))
         .select("node", "halves", F.explode("halves").alias("one"))
@@ -175,7 +188,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .select("node", F.xxhash64("one", "other").alias("bucket"))
     )
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return look_up(members, pivots.where(F.col("size") > 1).drop("size"), ["bucket"])
+    return look_up_id(members, pivots.where(F.col("size") > 1).drop("size"), "bucket")
 
 
 def _blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -184,7 +197,7 @@ def _blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
     load = F.greatest(F.count("*") / _BLOCK_NODES, F.sum("n_shingles") / _BLOCK_SHINGLES)
     pieces = homes.groupBy("home").agg(F.ceil(load).alias("pieces"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "pieces")).alias("block")
-    return look_up(homes, pieces, ["home"]).select("node", block, "document", "halves")
+    return look_up_id(homes, pieces, "home").select("node", block, "document", "halves")
 
 
 def _confirm(suspects: DataFrame, visits: DataFrame, method: MinHash, settled: bool) -> DataFrame:
