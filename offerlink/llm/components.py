@@ -62,7 +62,9 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("all"))
+    degrees = ends.groupBy("node").agg(
+        F.max("points_down").alias("down"), F.count("*").alias("all")
+    )
     return degrees.where((F.col("down") == 1) & (F.col("all") > 1)).count() == 0
 
 

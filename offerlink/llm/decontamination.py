@@ -128,10 +128,11 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one block. None exceeds `block_bytes` by more than an item."""
+    """The distinct items in one or more blocks, none over `block_bytes` by more than an item."""
     item_id, text = F.col("item_id").cast("string"), F.col("text").cast("binary")
     size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + F.lit(1).cast("long")
-    items = benchmark.select(item_id, text).dropna(subset="text").distinct().withColumn("size", size)
+    items = benchmark.select(item_id, text).dropna(subset="text").distinct()
+    items = items.withColumn("size", size)
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= block_bytes:
         yield items.toArrow()

@@ -58,8 +58,8 @@ def per_text(
 
     def as_structs(texts: Texts) -> pa.Array:
         arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(measure(texts), arrow_fields, strict=True)
+            part.cast(field.type) if isinstance(part, pa.Array) else pa.array(part, field.type)
+            for part, field in zip(measure(texts), arrow_fields, strict=True)
         ]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 

@@ -79,7 +79,7 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
 
 def _spanning_forest(strengths: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the strongest spanning tree, by Prim's algorithm, without weak links."""
+    """Each voter's parent in the strongest spanning tree (Prim), without its weak links."""
     parents = np.arange(len(strengths))
     inside = parents == 0
     while not inside.all():

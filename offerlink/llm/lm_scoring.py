@@ -165,7 +165,8 @@ def _price_bytes(trie: DataFrame, order: int, keys: DataFrame) -> DataFrame:
     suffixes = [_suffix(F.col("key"), length + 1) for length in range(order + 1)]
     nodes = trie.select(F.col("key").alias("node"), "log_prob")
     has_seen = F.col("log_prob").isNotNull()
-    longest = F.max_by("log_prob", F.when(has_seen, F.col("node")))
+    uniform = F.lit(-math.log10(256))
+    longest = F.coalesce(F.max_by("log_prob", F.when(has_seen, F.col("node"))), uniform)
     escapes = F.sum(F.when(~has_seen, F.col("escape_cost")))
     return (
         keys.select("key", F.explode(F.array(*suffixes)).alias("node"))
@@ -174,7 +175,7 @@ def _price_bytes(trie: DataFrame, order: int, keys: DataFrame) -> DataFrame:
         .transform(look_up, _escape_costs(trie), ["context"], "left")
         .groupBy("key")
         .agg(
-            (F.coalesce(longest, F.lit(-math.log10(256))) + F.zeroifnull(escapes)).alias("log_prob"),
+            (longest + F.zeroifnull(escapes)).alias("log_prob"),
             F.bool_and(has_seen).alias("known"),
         )
     )

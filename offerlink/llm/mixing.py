@@ -106,14 +106,17 @@ class Mixer:
             reached = 0
             for number, (source, words) in enumerate(shares.items()):
                 reached += words
-                ends.append((pattern, number, source, *divmod(reached, self.pattern_sizes[pattern])))
+                passes, rest = divmod(reached, self.pattern_sizes[pattern])
+                ends.append((pattern, number, source, passes, rest))
         fields = {"pattern": pa.list_(pa.string()), "number": pa.int32(), "source": pa.string()}
         fields |= {"passes": pa.int64(), "rest": pa.int64()}
         table = pa.Table.from_struct_array(pa.array(ends, pa.struct(fields)))
         wanted = self._docs.sparkSession.createDataFrame(table)
 
         draws = self._sized.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-        draws = accumulate(draws.withColumn("end", F.col("size")), ["pattern"], ["draw"], "end", F.sum)
+        draws = accumulate(
+            draws.withColumn("end", F.col("size")), ["pattern"], ["draw"], "end", F.sum
+        )
         middle_is_inside = 2 * F.col("end") - F.col("size") < 2 * F.col("rest")
         end = F.struct("number", "source", "passes", "last_draw")
         return store(

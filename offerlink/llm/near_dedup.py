@@ -150,7 +150,8 @@ def _open_visits(members: DataFrame) -> DataFrame:
     through all blocks around a largest component, unless those of its own buckets are fewer.
     """
     stops = (
-        members.withColumn("route", F.explode(F.array("bucket", "largest")))
+        members.withColumn("route", F.col("bucket"))
+        .union(members.withColumn("route", F.col("largest")))
         .groupBy("route", F.col("block").alias("host"))
         .agg(F.min("standing").alias("lowest"))
     )

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from offerlink.llm.frames import per_text
 from offerlink.llm.texts import (

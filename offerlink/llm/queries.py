@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    """Each document's place in eight shards of nearly equal bytes, equal texts together."""
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32")
     docs = read_table(spark, data_dir, "documents")
     return sharding.assign_shards(docs, shards=SHARDS, keep=["doc_id", checksum]).select(

@@ -7,7 +7,8 @@ WITH payloads AS (
     FROM pages
 ), referring AS (
     SELECT *, if(payload_bytes >= 1000,
-                 nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+                 nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id),
+                 NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

@@ -24,7 +24,7 @@ from offerlink.llm.texts import ALPHANUMERIC, KeyIndex, Texts, lists, run_starts
 
 # Common English terms of abuse, by kind. Other languages come from labels or from the caller.
 LEXICONS = {
-    "insults": "idiot idiots moron morons stupid imbecile dumb fool clown jerk loser losers".split(),
+    "insults": "idiot idiots moron morons stupid imbecile dumb fool clown jerk loser".split(),
     "contempt": "scum trash vermin filth worthless pathetic disgusting subhuman parasites".split(),
     "profanity": "fuck fucking shit bullshit bitch asshole bastard cunt dickhead".split(),
 }
@@ -104,7 +104,7 @@ class ToxicityModel:
     def probabilities(self, texts: Texts) -> list[np.ndarray]:
         """The probability that each text is toxic."""
         hits = _Hits(texts.lower(), self.vocabulary, len(self.voters.terms))
-        log_odds = _summaries(hits.words, hits.all_words) @ self.weights[:_SUMMARIES]
+        log_odds = (_summaries(hits.words, hits.all_words) * self.weights[:_SUMMARIES]).sum(axis=1)
         log_odds += np.bincount(hits.owners, self.weights[_SUMMARIES + hits.terms], len(texts))
         return [sigmoid(log_odds)]
 
@@ -157,7 +157,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per input row: `doc_id` and a `score` from 0 to 1 that depends on the whole text only.
+    """One row per input row: `doc_id` and a `score` from 0 to 1, from the whole text alone.
 
     A null text scores as an empty one, and an empty table gives no rows.
     """

@@ -82,7 +82,7 @@ def judge_urls(
 
 
 def _with_rule(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add the best `rule` and its `verdict`, from the rules of the host and the domains above it."""
+    """Add the best `rule` and its `verdict`, from those of the host and the domains above it."""
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError("A rule is a host and a path, and says allow or block")
     columns = {"rule": list(rules), "verdict": list(rules.values())}

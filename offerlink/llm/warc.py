@@ -1,8 +1,8 @@
 """Writing and reading WARC 1.1 archives, index first.
 
-Writing yields an index with the file, offset, length, URL and digest of every record. Readers
-select records in that index, and only their bytes are fetched: sorted by offset, with neighbours
-merged into one read. Every record is a gzip member of its own, as other WARC tools expect.
+Writing, or one scan of existing archives, yields an index with the file, offset, length, URL and
+digest of every record. Readers select records in that index, and only their bytes are fetched:
+sorted by offset, with neighbours merged into one read. Every record is a gzip member of its own.
 
 Tasks open the files through PyArrow, so the folder must be one that all executors can reach.
 """
@@ -11,16 +11,17 @@ import base64
 import gzip
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,10 +74,20 @@ def write_archives(
     archives = folders.as_uri(pages.sparkSession, f"{folder}/archives")
     folders.make_folder(pages.sparkSession, f"{folder}/archives")
     date = f"{(fetched_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    index = rows.mapInArrow(partial(_write, archives, date, file_bytes), from_arrow_schema(INDEX))
+    index = _index_of(rows, partial(_write, archives, date, file_bytes))
     return folders.write_and_read(index, f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the `.warc.gz` files in a folder, whoever wrote them. Each is streamed once.
+
+    Records of every type are listed, with nulls for headers that they lack. A file that is cut off
+    fails the job, and a folder without archives gives no rows.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    return _index_of(files.select("path"), _scan)
+
+
 def read_records(
     selected: DataFrame, max_gap_bytes: int = MAX_GAP_BYTES, max_read_bytes: int = MAX_READ_BYTES
 ) -> DataFrame:
@@ -118,25 +129,44 @@ def coalesce_ranges(
         yield read
 
 
-def _write(
-    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pages, entries = _rows(batches), []
+def _index_of(rows: DataFrame, entries_of: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = entries_of(_rows(batches))
+        while some := list(islice(entries, _INDEX_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, INDEX)
+
+    return rows.mapInArrow(in_batches, from_arrow_schema(INDEX))
+
+
+def _write(folder: str, date: str, file_bytes: int, pages: Iterator[dict]) -> Iterator[dict]:
     for first in pages:
-        file = f"{folder}/{uuid.uuid4().hex}.warc.gz"
+        file, offset = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
         file_system, path = FileSystem.from_uri(file)
         with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as archive:
-            offset = 0
             for page in chain([first], pages):
-                entry = _describe(page)
-                length = archive.write(_encode(entry, page["payload"], date))
-                entries.append(entry | {"file": file, "offset": offset, "length": length})
-                if len(entries) == _INDEX_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(entries, INDEX)
-                    entries = []
+                record = _describe(page)
+                length = archive.write(_encode(record, page["payload"], date))
+                yield record | {"file": file, "offset": offset, "length": length}
                 if (offset := offset + length) >= file_bytes:
                     break
-    yield pa.RecordBatch.from_pylist(entries, INDEX)
+
+
+def _scan(files: Iterator[dict]) -> Iterator[dict]:
+    for row in files:
+        file, offset, unread = quote(row["path"], ":/@"), 0, b""
+        file_system, path = FileSystem.from_uri(file)
+        with file_system.open_input_stream(path, compression=None, buffer_size=1 << 20) as archive:
+            while unread := unread or archive.read(1 << 16):
+                member, parts, length = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
+                while not member.eof:
+                    if not (unread := unread or archive.read(1 << 16)):
+                        raise EOFError(f"{file} is cut off in the record at {offset}")
+                    parts.append(member.decompress(unread))
+                    length += len(unread) - len(member.unused_data)
+                    unread = member.unused_data
+                place = {"file": file, "offset": offset, "length": length, "payload": None}
+                yield _decode(b"".join(parts)) | place
+                offset += length
 
 
 def _read(
@@ -149,7 +179,8 @@ def _read(
             for read in coalesce_ranges(ranges, max_gap_bytes, max_read_bytes):
                 base = read[0][0]
                 data = archive.read_at(read[-1][1] - base, base)
-                yield from _batches(_decode(data[start - base : end - base]) for start, end in read)
+                members = (data[start - base : end - base] for start, end in read)
+                yield from _batches(_decode(gzip.decompress(member)) for member in members)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -209,24 +240,38 @@ def _encode(record: dict, payload: bytes, date: str) -> bytes:
     return gzip.compress(b"WARC/1.1\r\n%s\r\n%s\r\n\r\n" % (head.encode(), block), 1, mtime=0)
 
 
-def _decode(member: bytes) -> dict:
-    head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
+def _decode(record: bytes) -> dict:
+    head, _, rest = record.partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/1."):
-        raise ValueError("The index points to something that is not a WARC record")
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    payload = None
-    if headers["WARC-Type"] == "response":
-        payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
-        if hashlib.sha1(payload).hexdigest() != digest:
-            raise ValueError(f"The payload of {headers['WARC-Record-ID']} has another digest")
-    page_id = headers.get("WARC-Page-ID")
+        raise ValueError("This is not a WARC record")
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n"))
+    headers = {name.lower(): value.strip(" \t<>") for name, _, value in fields}
+    length = int(headers["content-length"])
+    if rest[length:].strip():
+        raise ValueError("A gzip member holds more than one record, so none can be read alone")
+    payload = rest[:length]
+    if headers.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
+    digest = declared = _sha1_in(headers.get("warc-payload-digest", ""))
+    if headers["warc-type"] == "revisit":
+        payload = None
+    elif declared not in (None, digest := hashlib.sha1(payload).hexdigest()):
+        raise ValueError(f"The payload of {headers['warc-record-id']} has another digest")
+    page_id = headers.get("warc-page-id")
     return {
         "page_id": page_id and int(page_id),
-        "url": headers.get("WARC-Target-URI"),
-        "record_type": headers["WARC-Type"],
-        "record_id": headers["WARC-Record-ID"].strip("<>"),
-        "refers_to": headers.get("WARC-Refers-To", "").strip("<>") or None,
+        "url": headers.get("warc-target-uri"),
+        "record_type": headers["warc-type"],
+        "record_id": headers["warc-record-id"],
+        "refers_to": headers.get("warc-refers-to") if payload is None else None,
         "digest": digest,
         "payload": payload,
     }
+
+
+def _sha1_in(header: str) -> str | None:
+    """The hexadecimal form of a SHA-1 digest in base 32 or 16; None for any other."""
+    algorithm, _, value = header.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()

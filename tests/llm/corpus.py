@@ -19,7 +19,9 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, toxic int",
 }
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "É é\u00a0ß\u2028İ 😀", "a\x00b \x0b\x0c\x1c", "w" * 200]
+ODD_TEXTS = [
+    None, "", " \t\r\n", "\n\n", "x", "É é\u00a0ß\u2028İ 😀", "a\x00b \x0b\x0c\x1c", "w" * 200
+]
 # Names that the operators use for columns of their own.
 CLASHING = "row document size shard slot count matches pattern draw node kept label a.b".split()
 
@@ -39,7 +41,8 @@ def prose(seed: int, count: int = 60, vocabulary: int = 100_000) -> str:
 def edited(text: str, seed: int, changes: int) -> str:
     """The text with some words replaced."""
     parts = text.split(" ")
-    for at, word in zip(random.Random(seed).sample(range(len(parts)), changes), words(seed, changes)):
+    places = random.Random(seed).sample(range(len(parts)), changes)
+    for at, word in zip(places, words(seed, changes)):
         parts[at] = word
     return " ".join(parts)
 

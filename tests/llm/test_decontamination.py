@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     words,
     write_corpus,
 )
-from tests.support import bag, plan_of, values
+from tests.support import bag, plan_of
 
 
 def split(text: str | None) -> list[bytes]:
@@ -105,7 +105,9 @@ def test_removal_keeps_all_columns_and_shuffles_nothing(spark):
     clean = [(1, prose(1), None), (1, prose(1), None), (None, None, "web")]
     docs = with_clashing_columns(table(spark, "documents", [*clean, (2, prose(2), "web")]))
 
-    kept = decontamination.drop_contaminated(docs, table(spark, "benchmark", [(None, prose(2, 10))]))
+    kept = decontamination.drop_contaminated(
+        docs, table(spark, "benchmark", [(None, prose(2, 10))])
+    )
 
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
     assert bag(kept, "doc_id", "text", "source") == Counter(clean)

@@ -25,7 +25,9 @@ def normalised(line: str) -> tuple[str, ...]:
 
 
 def simhashes(spark, lines) -> dict[tuple, int]:
-    distinct = frame(spark, "word string", [(word,) for word in {w for line in lines for w in line}])
+    distinct = frame(
+        spark, "word string", [(word,) for word in {w for line in lines for w in line}]
+    )
     hashes = dict(values(distinct, "word", F.xxhash64("word")))
 
     def has_bit(line: tuple, bit: int) -> bool:

@@ -40,7 +40,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = store(stage(spark, docs, folder), name)
         after.append(Counter(doc_id for (doc_id,) in values(docs, "doc_id")))
 
-    expected = [[*clean, *copies, leak], [*clean, leak], clean, clean + clean[:20], clean + clean[:20]]
+    expected = [
+        [*clean, *copies, leak], [*clean, leak], clean, clean + clean[:20], clean + clean[:20]
+    ]
     assert after == [Counter(row[0] for row in rows) for rows in expected]
     assert len(set(values(docs, "shard", "slot"))) == 60
     assert set(values(docs, "shard")) == {(shard,) for shard in range(8)}

@@ -91,7 +91,9 @@ def test_rules_run_in_order_of_rejections_per_second_among_survivors(spark):
         return Rule(name, rejects)
 
     docs = table(spark, "documents", [(n, prose(n, n)) for n in range(100)])
-    rules = [rule("echo", range(40), 4e-4), rule("slow", range(90), 2e-3), rule("fast", range(50), 2e-4)]
+    rules = [
+        rule("echo", range(40), 4e-4), rule("slow", range(90), 2e-3), rule("fast", range(50), 2e-4)
+    ]
 
     cascade = quality.plan_cascade(docs, rules)
 

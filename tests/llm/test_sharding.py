@@ -75,7 +75,9 @@ def test_a_huge_group_of_copies_leaves_the_other_shards_even(spark, tmp_path):
 
 def test_a_fixed_capacity_with_own_groups_keeps_the_columns(spark, tmp_path):
     chance = random.Random(0)
-    rows = [(n, "x" * chance.randrange(40), chance.choice([None, *"abcdefghij"])) for n in range(40)]
+    rows = [
+        (n, "x" * chance.randrange(40), chance.choice([None, *"abcdefghij"])) for n in range(40)
+    ]
     rows += [(99, "y" * 3_000_000, "long"), rows[0], (*rows[0][:2], "other")]
     docs = with_clashing_columns(table(spark, "documents", rows))
 

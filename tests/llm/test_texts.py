@@ -65,5 +65,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     found = dict(values(connected_components(frame(spark, "one long, other long", links))))
 
     pairs = {frozenset(link) for link in links}
-    smallest = smallest_reachable({n for link in links for n in link}, lambda *ends: {*ends} in pairs)
+    smallest = smallest_reachable(
+        {n for link in links for n in link}, lambda *ends: {*ends} in pairs
+    )
     assert found == {node: label for node, label in smallest.items() if node != label}

@@ -52,7 +52,9 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     flipped = [(n, toxic ^ (n in held_out)) for n, toxic in stored_rows(folder, "labels")]
     documents = [row[:2] for row in stored_rows(folder, "documents")]
 
-    again = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=documents, labels=flipped))
+    again = queries.toxicity_scores(
+        spark, write_corpus(tmp_path, documents=documents, labels=flipped)
+    )
 
     assert sorted(values(again)) == report
 

@@ -39,7 +39,9 @@ def test_the_longest_fitting_rule_decides_and_else_the_pages_do(spark, tmp_path)
 
 
 def test_templates_separate_bad_branches_and_merge_similar_ones(spark):
-    labelled = [(f"http://a.test/{part}/{n}", "false") for part in ("news", "blog") for n in range(9)]
+    labelled = [
+        (f"http://a.test/{part}/{n}", "false") for part in ("news", "blog") for n in range(9)
+    ]
     labelled += [(f"http://a.test/tag/{n}", "true") for n in range(12)]
     for user in prose(1, 20).split():
         labelled += [(f"http://b.test/{user}/ads", "true"), (f"http://b.test/{user}/bio", "false")]
@@ -60,7 +62,9 @@ def test_templates_separate_bad_branches_and_merge_similar_ones(spark):
 
     assert values(judged.orderBy("page_id"), "template", "verdict") == list(new.values())
     host = (1 + 2 * 0.1) / 3
-    assert values(judged.where("host = 'c.test'"), "purity") == [(pytest.approx((1 + 2 * host) / 3),)]
+    assert values(judged.where("host = 'c.test'"), "purity") == [
+        (pytest.approx((1 + 2 * host) / 3),)
+    ]
 
 
 def test_a_malformed_rule_is_refused(spark):

@@ -44,6 +44,27 @@ def test_pages_survive_a_round_trip_over_many_files(spark, tmp_path):
     assert bag(warc.read_pages(index)) == expected
     assert values(warc.read_pages(index, index.where("page_id = 9"))) == [PAGES[9]]
     assert len(list(tmp_path.glob("*/archives/*.warc.gz"))) > 8
+    scanned = warc.index_archives(spark, str(tmp_path / "a folder é/archives"))
+    assert bag(scanned.drop("file")) == bag(index.drop("file"))
+
+
+def test_archives_of_other_tools_are_indexed_and_read(spark, tmp_path):
+    def record(kind: str, content_type: str, block: str) -> bytes:
+        head = f"warc-type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: {content_type}"
+        text = f"WARC/1.0\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        return gzip.compress(text.encode())
+
+    about = record("warcinfo", "application/warc-fields", "a: b\r\n\r\nc")
+    page = record("response", "application/http", "HTTP/1.0 200 OK\r\n\r\nabc")
+    (tmp_path / "whole.warc.gz").write_bytes(about + page)
+
+    records = warc.read_records(warc.index_archives(spark, str(tmp_path)))
+
+    payloads = dict(values(records, "record_id", "payload"))
+    assert payloads == {"urn:warcinfo": b"a: b\r\n\r\nc", "urn:response": b"abc"}
+    (tmp_path / "cut.warc.gz").write_bytes(about + page[:-9])
+    with pytest.raises(PythonException, match="cut off"):
+        warc.index_archives(spark, str(tmp_path)).collect()
 
 
 def test_a_record_is_standard_and_a_url_cannot_add_headers(spark, tmp_path):
