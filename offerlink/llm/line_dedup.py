@@ -11,7 +11,6 @@ pivots only. A group of copies of any size therefore costs linear time.
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +26,7 @@ from offerlink.llm.frames import document_key, look_up_id, setting, store
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _SHORT_LINE_BYTES = 1 << 14
+_WORDS_PER_ROW = 4
 _MEMBERS_PER_PIECE = 1_000
 _WORDS_PER_STRETCH = 24
 
@@ -139,33 +139,36 @@ def _words(line: Column) -> Column:
 
 
 def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Several of the 64 counters share one long. Their width only has to hold the line's weight."""
+    """Several of the 64 counters share one long. Their width only has to hold the line's weight.
+
+    Updating a group costs more than hashing a word, so each aggregated row brings several words.
+    """
     lowest_bits = sum(1 << bit for bit in range(0, 64, counter_bits))
-    key = [*lines.drop("line").columns, "node"]
-    words = (
+    key, slots = [*lines.drop("line").columns, "node"], range(_WORDS_PER_ROW)
+    rows = (
         lines.withColumn("words", _words(F.col("line")))
         .withColumn("node", F.xxhash64("words"))
-        .select(*key, F.explode_outer("words").alias("word"))
-        .select(*key, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("weight"))
+        .selectExpr(*key, "words", f"explode(sequence(1, size(words) - 1, {_WORDS_PER_ROW})) AS at")
+        .selectExpr(
+            *key,
+            *[f"xxhash64(get(words, at + {n})) AS hash{n}" for n in slots],
+            *[f"coalesce(octet_length(get(words, at + {n})), 0L) AS weight{n}" for n in slots],
+        )
     )
-    counters = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(lowest_bits) * F.col("weight"))
-        for bit in range(counter_bits)
-    ]
+    weight = "sum({})".format(" + ".join(f"weight{n}" for n in slots))
     # Adding this carries into a counter's flag bit exactly if it has over half of the weight.
     flag = counter_bits - 2
-    lift = ((1 << flag) - 1 - F.shiftright(F.sum("weight"), 1)) * lowest_bits
-    majorities = [
-        F.shiftleft(F.shiftright(counter + lift, flag).bitwiseAND(lowest_bits), bit)
-        for bit, counter in enumerate(counters)
-    ]
+    lift = f"({(1 << flag) - 1} - ({weight} >> 1)) * {lowest_bits}"
+
+    def majorities(bit: int) -> str:
+        votes = " + ".join(f"((hash{n} >>> {bit}) & {lowest_bits}) * weight{n}" for n in slots)
+        return f"((((sum({votes}) + {lift}) >> {flag}) & {lowest_bits}) << {bit})"
+
+    simhash = " | ".join(map(majorities, range(counter_bits)))
     return (
-        words.groupBy(key)
-        .agg(
-            reduce(lambda bits, more: bits.bitwiseOR(more), majorities).alias("simhash"),
-            F.sum("weight").alias("line_weight"),
-        )
-        .where(F.col("line_weight") > 0)
+        rows.groupBy(key)
+        .agg(F.expr(simhash).alias("simhash"), F.expr(weight).alias("weight"))
+        .where(F.col("weight") > 0)
         .select(document_key(F.col("text_hash")), "line_no", "simhash", "node")
     )
 
@@ -187,17 +190,18 @@ def _differing_bits() -> Column:
 
 
 def _crowded(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """Each `simhash` that is not alone, and whether it `has_candidate`: a line that is not equal."""
+    """Each `simhash` that is not alone, and whether it `has_candidate` beyond equal lines."""
     prints = lines.groupBy("simhash").agg(
         (F.min("node") != F.max("node")).alias("has_candidate"), F.count("*").alias("lines")
     )
     prints = store(prints, "fingerprints")
-    tables = prints.select("simhash", F.explode(_buckets(method)).alias("bucket"))
+    tables = prints.select(F.zeroifnull("simhash").alias("simhash"))
+    tables = tables.withColumn("bucket", F.explode(_buckets(method)))
     meet = F.col("one.bucket") == F.col("other.bucket")
     are_close = F.bit_count(_differing_bits()).between(1, method.max_distance)
     return (
         tables.alias("one")
-        .join(tables.alias("other"), meet & are_close, "left_semi")
+        .join(tables.hint("shuffle_hash").alias("other"), meet & are_close, "left_semi")
         .select("simhash", F.lit(True).alias("has_candidate"))
         .union(prints.where(F.col("lines") > 1).drop("lines"))
         .groupBy("simhash")
@@ -256,7 +260,9 @@ def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
 
 def _links_across(members: DataFrame, suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     """Links between components that share a bucket. A large bucket is searched in pieces."""
-    pieces = members.groupBy("bucket").agg(F.ceil(F.count("*") / _MEMBERS_PER_PIECE).alias("pieces"))
+    pieces = members.groupBy("bucket").agg(
+        F.ceil(F.count("*") / _MEMBERS_PER_PIECE).alias("pieces")
+    )
     members = look_up_id(members, pieces, "bucket").join(suspects, "node")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     outsiders = members.where(F.col("standing.outsider")).withColumn("piece", every_piece)
@@ -285,7 +291,8 @@ def _are_linked(method: FuzzyLines) -> Column:
     at_least = F.size(F.array_except(F.split(one, ""), F.split(other, "")))
 
     def stretch_edits(_: Column, number: Column) -> Column:
-        return F.levenshtein(*[line.substr(number * width + 1, width) for line in (one, other)])
+        own, facing = (line.substr(number * width + 1, width) for line in (one, other))
+        return F.when(own == facing, 0).otherwise(F.levenshtein(own, facing))
 
     # With `sequence`, which can raise, Spark would test pairs only after the join has listed them.
     stretches = F.array_repeat(F.lit(0), F.ceil(longer / width).cast("int"))
