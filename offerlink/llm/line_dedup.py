@@ -99,12 +99,8 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
     place = F.struct("document", "line_no")
     grouped = with_component(lines.select("document", "line_no", "node"), components)
     firsts = grouped.groupBy("component").agg(F.min(place).alias("first"))
-    return (
-        look_up_id(grouped, firsts, "component")
-        .where(place != F.col("first"))
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
-    )
+    repeats = look_up_id(grouped, firsts, "component").where(place != F.col("first"))
+    return _per_document(repeats, F.col("line_no"), "removed_lines")
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
@@ -127,12 +123,19 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each `document` once, with its `text`. Texts are shuffled only if some row is repeated."""
+    """Each `document` once, with its `text`. Texts are shuffled only if some id is repeated."""
     texts = docs.select(document_key(), "text")
-    repeated = texts.groupBy("document").count().where(F.col("count") > 1).count()
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).count()
     return texts.dropDuplicates(["document"]) if repeated else texts
 
 
+def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each `document` with the sorted values of its lines. Plain columns group faster."""
+    grouped = lines.groupBy("document.text_hash", "document.doc_id")
+    listed = grouped.agg(F.sort_array(F.collect_list(value)).alias(name))
+    return listed.select(document_key(F.col("text_hash")), name)
+
+
 def _words(line: Column) -> Column:
     """The lower-case words, always between two empty ones."""
     return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
@@ -210,14 +213,11 @@ def _crowded(lines: DataFrame, method: FuzzyLines) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `node`, `simhash` and `symbols` of each distinct line that has a candidate."""
-    wanted = (
-        lines.where("has_candidate")
-        .groupBy("node", "simhash")
-        .agg(F.min(F.struct("document", "line_no")).alias("first"))
-        .groupBy("first.document")
-        .agg(F.collect_list(F.struct("node", "simhash", "first.line_no")).alias("wanted"))
-    )
+    """The `node`, `simhash`, `symbols` and `words` of each distinct line with a candidate."""
+    first = F.min(F.struct("document", "line_no")).alias("first")
+    firsts = lines.where("has_candidate").groupBy("node", "simhash").agg(first)
+    firsts = firsts.select("node", "simhash", "first.*")
+    wanted = _per_document(firsts, F.struct("node", "simhash", "line_no"), "wanted")
 
     def described(line: Column) -> Column:
         symbols = _symbols(F.get("lines", line.line_no)).alias("symbols")
@@ -227,6 +227,7 @@ def _suspects(texts: DataFrame, lines: DataFrame) -> DataFrame:
         texts.join(wanted.hint("shuffle_hash"), "document")
         .withColumn("lines", F.split("text", "\n"))
         .select(F.inline(F.transform("wanted", described)))
+        .withColumn("words", F.length("symbols"))
     )
 
 
@@ -252,7 +253,8 @@ def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
     )
     components = connected_components(pairs.where(_are_linked(method)).select("low", "high"))
 
-    apart = store(unsettled(with_component(members.drop("low", "high"), components)), "unsettled")
+    others = members.where("node NOT IN (low, high)").drop("low", "high")
+    apart = store(unsettled(with_component(others, components)), "unsettled")
     if apart.isEmpty():
         return components
     return merge_components(components, _links_across(apart, suspects, method))
@@ -286,7 +288,7 @@ def _are_linked(method: FuzzyLines) -> Column:
     stretch always suffices, and each word that the other line lacks needs an edit.
     """
     one, other = F.col("one.symbols"), F.col("other.symbols")
-    longer, width = F.greatest(F.length(one), F.length(other)), F.lit(_WORDS_PER_STRETCH)
+    longer, width = F.greatest("one.words", "other.words"), F.lit(_WORDS_PER_STRETCH)
     allowed = F.floor(longer * F.lit(1 - Decimal(str(method.similarity))))
     at_least = F.size(F.array_except(F.split(one, ""), F.split(other, "")))
 
@@ -299,7 +301,7 @@ def _are_linked(method: FuzzyLines) -> Column:
     at_most = F.aggregate(F.transform(stretches, stretch_edits), F.lit(0), lambda a, b: a + b)
     return (
         F.when(F.bit_count(_differing_bits()) > method.max_distance, False)
-        .when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+        .when(F.abs(F.col("one.words") - F.col("other.words")) > allowed, False)
         .when(at_most <= allowed, True)
         .when(at_least > allowed, False)
         .otherwise(F.levenshtein(one, other) <= allowed)
