@@ -41,7 +41,7 @@ _STEM_BYTES = 6
 _MINED_LEXICONS = 4
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_PRECISION = 0.5
-_NOMINATIONS = 2
+_NOMINATIONS = 3
 _PENALTIES = (0.01, 3.0)
 _NEWTON_STEPS = 25
 _SUMMARIES = 6
