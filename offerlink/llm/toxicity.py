@@ -131,7 +131,7 @@ def train_toxicity(
     known = store(_hashed_sample(known, F.xxhash64("doc_id"), max_labels), "labels")
     docs = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
 
-    candidates, mined = _mine_terms(docs, max_terms)
+    candidates, mined = _mine_terms(store(docs.dropna(subset="label"), "labelled"), max_terms)
     listed = {name: _word_keys(words) for name, words in lexicons.items()}
     listed |= {f"mined_{n + 1}": mined[n::_MINED_LEXICONS] for n in range(_MINED_LEXICONS)}
     voters = Voters(listed, patterns)
