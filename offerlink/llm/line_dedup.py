@@ -1,9 +1,9 @@
 """Removing repeated and nearly repeated lines, with DataFrame functions only.
 
-A line is normalised to its lower-case words and fingerprinted by a 64-bit SimHash of them. The
-fingerprint is cut into blocks: by the pigeonhole principle, two that differ in few bits agree on
-most blocks, so candidates come from equi-joins. They are verified by edit similarity on words, and
-each connected group keeps its first occurrence.
+A line is normalised to its lower-case words. An edit breaks at most two of its pairs of adjacent
+words, so by the pigeonhole principle similar lines share one of their rarest pairs, and equi-joins
+on those miss no link. Candidates are verified by edit similarity on words, and each connected group
+keeps its first occurrence.
 
 Equal lines become one node before any join, and a bucket's members are first compared with two
 pivots only. A group of copies of any size therefore costs linear time.
@@ -11,7 +11,6 @@ pivots only. A group of copies of any size therefore costs linear time.
 
 from dataclasses import dataclass
 from decimal import Decimal
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,13 @@ from offerlink.llm.components import (
 )
 from offerlink.llm.frames import document_key, look_up_id, setting, store
 
-_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
-_SHORT_LINE_BYTES = 1 << 14
-_WORDS_PER_ROW = 4
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_SEPARATORS = f"[^{_WORD_CHARACTERS}]+"
+_WORD_CODES = 0xF0000
+_LINE_END = _WORD_CODES
+_CODE_BITS = 20
+_FREQUENCY_SLOTS = 1 << 17
+_SKETCH_PARTS = 4
 _MEMBERS_PER_PIECE = 1_000
 _WORDS_PER_STRETCH = 24
 
@@ -35,34 +38,18 @@ _WORDS_PER_STRETCH = 24
 class FuzzyLines:
     """When two different lines are linked.
 
-    They must agree on all but `distance` of the fingerprint's `blocks`, which holds for all within
-    `distance` bits and for many beyond, and differ in at most `max_distance` bits. Their edit
-    similarity, 1 - word edits / words of the longer line, must reach `similarity`.
-
-    Join keys have 64 * (1 - distance / blocks) bits, which should be near log2 of the number of
-    distinct lines: 5 blocks suit 10^8 lines, 6 suit 10^10 and 8 suit 10^12.
+    Their edit similarity, 1 - word edits / words of the longer line, must reach `similarity`.
     """
 
     similarity: float = 0.8
-    distance: int = 3
-    blocks: int = 5
-    max_distance: int = 10
 
     def __post_init__(self) -> None:
-        if not (0 <= self.distance < self.blocks and 2 <= self.blocks <= 16):
-            raise ValueError("There must be 2 to 16 blocks, and more than the distance")
-        if self.max_distance < self.distance:
-            raise ValueError("max_distance must not be below the distance")
-
-    def tables(self) -> list[tuple[tuple[int, int], ...]]:
-        """For each join table, the first bit and the end of each block in its key."""
-        edges = [64 * number // self.blocks for number in range(self.blocks + 1)]
-        return list(combinations(pairwise(edges), self.blocks - self.distance))
+        if not 0.5 <= self.similarity <= 1:
+            raise ValueError("The similarity must be 0.5 to 1, or lines need share no word pair")
 
-    def masks(self) -> list[int]:
-        """The fingerprint bits that make up the key of each table, as signed 64-bit numbers."""
-        masks = [sum((1 << end) - (1 << first) for first, end in table) for table in self.tables()]
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    def edits(self, words: Column) -> Column:
+        """How many edits are allowed if the longer line has so many words."""
+        return F.floor(words * F.lit(1 - Decimal(str(self.similarity)))).cast("int")
 
 
 def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -91,10 +78,9 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
 
 def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
     """The sorted `removed_lines` of each `document` that loses any."""
-    texts = _distinct_texts(docs)
-    lines = store(fingerprint_lines(texts), "lines")
-    lines = store(look_up_id(lines, _crowded(lines, method), "simhash"), "crowded")
-    components = _link(store(_suspects(texts, lines), "suspects"), method)
+    sizes = {"words": F.size("codes"), "edits": method.edits(F.size("codes"))}
+    lines = store(encode_lines(_distinct_texts(docs)).withColumns(sizes), "lines")
+    components = _link(lines.drop("document", "line_no"), method)
 
     place = F.struct("document", "line_no")
     grouped = with_component(lines.select("document", "line_no", "node"), components)
@@ -103,23 +89,52 @@ def repeated_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFr
     return _per_document(repeats, F.col("line_no"), "removed_lines")
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """The `line_no`, `simhash` and `node` of each line with a word, in each distinct `document`.
+def encode_lines(texts: DataFrame) -> DataFrame:
+    """The `line_no`, `node` and `codes` of each line with a word, in each distinct `document`.
+
+    `node` is a 64-bit hash of the words in order. `codes` has one of a million numbers per word.
+    """
+    words = F.array_remove(F.split(F.lower("line"), _SEPARATORS), "")
+    codes = F.transform("words", lambda word: F.pmod(F.hash(word), _WORD_CODES))
+    return (
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
+        .withColumn("words", words)
+        .select("document", "line_no", F.xxhash64("words").alias("node"), codes.alias("codes"))
+    )
+
+
+def line_buckets(lines: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
+    """Each `node` with a `bucket` for each of its rarest word pairs. Linked lines share one.
 
-    `node` is a 64-bit hash of the words in order. In the SimHash a word weighs as much as it is
-    long, so that short, common words do not make all lines of a language alike.
+    The ends of a line count as words. A similar line lacks at most 2 * (1 - similarity) * words of
+    its pairs: a longer one is allowed more edits, but an insertion breaks only one pair. Taking one
+    pair more therefore reaches the rarest pair that both have. That holds for any order common to
+    all lines, so the estimate of rarity decides the cost and never the result.
     """
+    levels = _frequency_levels(lines)
+
+    def level(code: Column) -> Column:
+        return F.get(levels, code % _FREQUENCY_SLOTS)
+
+    def pair(first: Column, second: Column) -> Column:
+        rarest_first = F.shiftleft(level(first) + level(second), _CODE_BITS)
+        return F.shiftleft(rarest_first + first, _CODE_BITS) + second
+
+    end, words = F.array(F.lit(_LINE_END)), F.size("codes")
+    pairs = F.zip_with(F.concat(end, "codes"), F.concat("codes", end), pair)
+    rarest = F.slice(F.sort_array(pairs), 1, method.edits(2 * words) + 1)
+    editable = lines.where(method.edits(words + 1) > 0)
+    return editable.select("node", F.explode(F.array_distinct(rarest)).alias("bucket"))
 
-    def lines_of(rows: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-        return rows.select("document.doc_id", "document.text_hash", lines)
 
-    is_short = F.octet_length("line") < _SHORT_LINE_BYTES
-    long_texts = texts.where(F.octet_length("text") >= _SHORT_LINE_BYTES)
-    # The counters are wide enough by construction, so they are spared the overflow checks.
-    with setting(texts.sparkSession, "spark.sql.ansi.enabled", False):
-        short = _simhash(lines_of(texts).where(is_short), counter_bits=16)
-        return short.union(_simhash(lines_of(long_texts).where(~is_short), counter_bits=32))
+def _frequency_levels(lines: DataFrame) -> Column:
+    """A constant array of fixed size: how common the words of each slot are, on a log scale."""
+    codes = lines.select(F.explode(F.array_append("codes", _LINE_END)).alias("code"))
+    slots = codes.groupBy(F.col("code") % _FREQUENCY_SLOTS)
+    levels = dict(slots.agg(F.floor(2 * F.log2(F.count("*")))).collect())
+    listed = ",".join(str(levels.get(slot, 0)) for slot in range(_FREQUENCY_SLOTS))
+    return F.split(F.lit(listed), ",").cast("array<long>")
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -136,161 +151,113 @@ def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
     return listed.select(document_key(F.col("text_hash")), name)
 
 
-def _words(line: Column) -> Column:
-    """The lower-case words, always between two empty ones."""
-    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
-
-
-def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Several of the 64 counters share one long. Their width only has to hold the line's weight.
-
-    Updating a group costs more than hashing a word, so each aggregated row brings several words.
-    """
-    lowest_bits = sum(1 << bit for bit in range(0, 64, counter_bits))
-    key, slots = [*lines.drop("line").columns, "node"], range(_WORDS_PER_ROW)
-    rows = (
-        lines.withColumn("words", _words(F.col("line")))
-        .withColumn("node", F.xxhash64("words"))
-        .selectExpr(*key, "words", f"explode(sequence(1, size(words) - 1, {_WORDS_PER_ROW})) AS at")
-        .selectExpr(
-            *key,
-            *[f"xxhash64(get(words, at + {n})) AS hash{n}" for n in slots],
-            *[f"coalesce(octet_length(get(words, at + {n})), 0L) AS weight{n}" for n in slots],
-        )
-    )
-    weight = "sum({})".format(" + ".join(f"weight{n}" for n in slots))
-    # Adding this carries into a counter's flag bit exactly if it has over half of the weight.
-    flag = counter_bits - 2
-    lift = f"({(1 << flag) - 1} - ({weight} >> 1)) * {lowest_bits}"
-
-    def majorities(bit: int) -> str:
-        votes = " + ".join(f"((hash{n} >>> {bit}) & {lowest_bits}) * weight{n}" for n in slots)
-        return f"((((sum({votes}) + {lift}) >> {flag}) & {lowest_bits}) << {bit})"
-
-    simhash = " | ".join(map(majorities, range(counter_bits)))
-    return (
-        rows.groupBy(key)
-        .agg(F.expr(simhash).alias("simhash"), F.expr(weight).alias("weight"))
-        .where(F.col("weight") > 0)
-        .select(document_key(F.col("text_hash")), "line_no", "simhash", "node")
-    )
-
-
-def _buckets(method: FuzzyLines) -> Column:
-    """The key of `simhash` in each table: the table's number, followed by its blocks."""
-    keys = []
-    for number, table in enumerate(method.tables()):
-        key = F.lit(number).cast("long")
-        for first, end in table:
-            block = F.shiftrightunsigned("simhash", first).bitwiseAND((1 << end - first) - 1)
-            key = F.shiftleft(key, end - first).bitwiseOR(block)
-        keys.append(key)
-    return F.array(keys)
-
-
-def _differing_bits() -> Column:
-    return F.col("one.simhash").bitwiseXOR(F.col("other.simhash"))
-
-
-def _crowded(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """Each `simhash` that is not alone, and whether it `has_candidate` beyond equal lines."""
-    prints = lines.groupBy("simhash").agg(
-        (F.min("node") != F.max("node")).alias("has_candidate"), F.count("*").alias("lines")
-    )
-    prints = store(prints, "fingerprints")
-    tables = prints.select(F.zeroifnull("simhash").alias("simhash"))
-    tables = tables.withColumn("bucket", F.explode(_buckets(method)))
-    meet = F.col("one.bucket") == F.col("other.bucket")
-    are_close = F.bit_count(_differing_bits()).between(1, method.max_distance)
-    return (
-        tables.alias("one")
-        .join(tables.hint("shuffle_hash").alias("other"), meet & are_close, "left_semi")
-        .select("simhash", F.lit(True).alias("has_candidate"))
-        .union(prints.where(F.col("lines") > 1).drop("lines"))
-        .groupBy("simhash")
-        .agg(F.bool_or("has_candidate").alias("has_candidate"))
-    )
-
-
-def _suspects(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `node`, `simhash`, `symbols` and `words` of each distinct line with a candidate."""
-    first = F.min(F.struct("document", "line_no")).alias("first")
-    firsts = lines.where("has_candidate").groupBy("node", "simhash").agg(first)
-    firsts = firsts.select("node", "simhash", "first.*")
-    wanted = _per_document(firsts, F.struct("node", "simhash", "line_no"), "wanted")
-
-    def described(line: Column) -> Column:
-        symbols = _symbols(F.get("lines", line.line_no)).alias("symbols")
-        return F.struct(line.node.alias("node"), line.simhash.alias("simhash"), symbols)
-
-    return (
-        texts.join(wanted.hint("shuffle_hash"), "document")
-        .withColumn("lines", F.split("text", "\n"))
-        .select(F.inline(F.transform("wanted", described)))
-        .withColumn("words", F.length("symbols"))
-    )
-
-
-def _symbols(line: Column) -> Column:
-    """One of a million characters for each word, so that `levenshtein` counts word edits."""
-    words = F.array_remove(_words(line), "")
-    code_points = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), 0xF0000) + 0x10000))
+def _symbols(codes: Column) -> Column:
+    """One character for each word, so that `levenshtein` counts word edits."""
+    code_points = F.transform(codes, lambda code: F.hex(code + 0x10000))
     return F.decode(F.unhex(F.concat(F.lit("000"), F.concat_ws("000", code_points))), "UTF-32")
 
 
-def _link(suspects: DataFrame, method: FuzzyLines) -> DataFrame:
+def _link(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     """The components of all verified candidates: by pivots first, then by what is still apart."""
-    members = suspects.select("node", F.posexplode(_buckets(method)).alias("table", "bucket"))
+    sketches = store(_sketches(lines), "sketches")
+    members = store(line_buckets(lines, method), "rarest")
     pivots = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = store(look_up_id(members, pivots.where("low != high"), "bucket"), "buckets")
+    pivots = store(pivots.where("low != high"), "pivots")
+    members = look_up_id(members, pivots.hint("shuffle_hash"), "bucket")
+    members = store(members.distinct(), "buckets")
     pairs = (
         members.select("node", F.explode(F.array("low", "high")).alias("pivot"))
         .where(F.col("node") != F.col("pivot"))
         .select(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high"))
         .distinct()
-        .join(suspects.alias("one"), F.col("low") == F.col("one.node"))
-        .join(suspects.alias("other"), F.col("high") == F.col("other.node"))
+        .transform(_pairs_where, sketches, _may_be_linked())
     )
-    components = connected_components(pairs.where(_are_linked(method)).select("low", "high"))
+    components = connected_components(_verified(pairs, lines))
 
     others = members.where("node NOT IN (low, high)").drop("low", "high")
     apart = store(unsettled(with_component(others, components)), "unsettled")
     if apart.isEmpty():
         return components
-    return merge_components(components, _links_across(apart, suspects, method))
+    links = _verified(_pairs_across(apart, sketches), lines)
+    for _ in range(2):
+        links = with_component(links.toDF("node", "end"), components).select("end", "component")
+    return merge_components(components, links)
 
 
-def _links_across(members: DataFrame, suspects: DataFrame, method: FuzzyLines) -> DataFrame:
-    """Links between components that share a bucket. A large bucket is searched in pieces."""
+def _pairs_across(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Lines of different components that share a bucket. A large bucket is searched in pieces."""
     pieces = members.groupBy("bucket").agg(
         F.ceil(F.count("*") / _MEMBERS_PER_PIECE).alias("pieces")
     )
-    members = look_up_id(members, pieces, "bucket").join(suspects, "node")
+    members = look_up_id(members, pieces, "bucket").join(sketches, "node")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     outsiders = members.where(F.col("standing.outsider")).withColumn("piece", every_piece)
     hosts = members.withColumn("piece", F.pmod("node", "pieces"))
-    # Two lines may share many buckets, and are verified in the first only.
-    agreeing = [_differing_bits().bitwiseAND(mask) == 0 for mask in method.masks()]
-    first_shared = F.coalesce(*[F.when(agree, table) for table, agree in enumerate(agreeing)])
-    is_due = F.expr("other.standing < one.standing") & (first_shared == F.col("one.table"))
+    ends = "one.node", "other.node"
     return (
         outsiders.alias("one")
         .join(hosts.alias("other"), ["bucket", "piece"])
-        .where(F.when(is_due, _are_linked(method)))
-        .select("one.component", "other.component")
+        .where(_may_be_linked() & F.expr("other.standing < one.standing"))
+        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .distinct()
     )
 
 
-def _are_linked(method: FuzzyLines) -> Column:
-    """Whether lines `one` and `other` are close enough in bits and in word edits.
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs that are linked. Only lines in some pair are spelled out as symbols."""
+    pairs = store(pairs, "candidates")
+    ends = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
+    suspects = lines.join(ends.hint("shuffle_hash"), "node", "left_semi").distinct()
+    suspects = suspects.withColumn("symbols", _symbols(F.col("codes")))
+    return _pairs_where(pairs, store(suspects, "suspects"), _are_linked())
+
+
+def _pairs_where(pairs: DataFrame, lines: DataFrame, condition: Column) -> DataFrame:
+    """The pairs of lines `low` and `high` whose lines `one` and `other` meet the condition."""
+    return (
+        pairs.join(lines.alias("one"), F.col("low") == F.col("one.node"))
+        .join(lines.alias("other"), F.col("high") == F.col("other.node"))
+        .where(condition)
+        .select("low", "high")
+    )
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Each `node` with its `words`, its `edits` and a bit set, in parts, with a bit per word."""
+    bit = "shiftleft(1L, code & 63)"
+    parts = [
+        F.expr(f"bit_or(if((code >> 6) % {_SKETCH_PARTS} = {n}, {bit}, 0L)) AS bits{n}")
+        for n in range(_SKETCH_PARTS)
+    ]
+    key = ["node", "words", "edits"]
+    return lines.select(*key, F.explode("codes").alias("code")).groupBy(key).agg(*parts)
+
+
+def _may_be_linked() -> Column:
+    """True for all linked lines: each extra word needs an edit, and so does each extra bit."""
+
+    def extra_bits(own: str, facing: str) -> Column:
+        parts = (f"bit_count({own}.bits{n} & ~{facing}.bits{n})" for n in range(_SKETCH_PARTS))
+        return F.expr(" + ".join(parts))
+
+    extra_words = F.abs(F.col("one.words") - F.col("other.words"))
+    at_least = F.greatest(extra_words, extra_bits("one", "other"), extra_bits("other", "one"))
+    return at_least <= _allowed_edits()
+
+
+def _allowed_edits() -> Column:
+    return F.greatest("one.edits", "other.edits")
+
+
+def _are_linked() -> Column:
+    """Whether lines `one` and `other` are close enough in word edits.
 
-    The edit distance takes quadratic time, so two linear bounds come first: editing stretch by
-    stretch always suffices, and each word that the other line lacks needs an edit.
+    The edit distance takes quadratic time, so two linear bounds come first: each word that the
+    other line lacks needs an edit, and editing stretch by stretch always suffices.
     """
     one, other = F.col("one.symbols"), F.col("other.symbols")
     longer, width = F.greatest("one.words", "other.words"), F.lit(_WORDS_PER_STRETCH)
-    allowed = F.floor(longer * F.lit(1 - Decimal(str(method.similarity))))
-    at_least = F.size(F.array_except(F.split(one, ""), F.split(other, "")))
+    allowed, at_least = _allowed_edits(), F.size(F.array_except("one.codes", "other.codes"))
 
     def stretch_edits(_: Column, number: Column) -> Column:
         own, facing = (line.substr(number * width + 1, width) for line in (one, other))
@@ -300,9 +267,7 @@ def _are_linked(method: FuzzyLines) -> Column:
     stretches = F.array_repeat(F.lit(0), F.ceil(longer / width).cast("int"))
     at_most = F.aggregate(F.transform(stretches, stretch_edits), F.lit(0), lambda a, b: a + b)
     return (
-        F.when(F.bit_count(_differing_bits()) > method.max_distance, False)
-        .when(F.abs(F.col("one.words") - F.col("other.words")) > allowed, False)
+        F.when(at_least > allowed, False)
         .when(at_most <= allowed, True)
-        .when(at_least > allowed, False)
         .otherwise(F.levenshtein(one, other) <= allowed)
     )

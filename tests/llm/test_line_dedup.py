@@ -1,9 +1,11 @@
 """Fuzzy line deduplication, against a comparison of all pairs."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
+import pytest
 import regex
-from pyspark.sql import functions as F
 
 from offerlink.llm import line_dedup
 from offerlink.llm.frames import document_key
@@ -24,18 +26,6 @@ def normalised(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhashes(spark, lines) -> dict[tuple, int]:
-    distinct = frame(
-        spark, "word string", [(word,) for word in {w for line in lines for w in line}]
-    )
-    hashes = dict(values(distinct, "word", F.xxhash64("word")))
-
-    def has_bit(line: tuple, bit: int) -> bool:
-        return sum(len(word.encode()) * (2 * (hashes[word] >> bit & 1) - 1) for word in line) > 0
-
-    return {line: sum(has_bit(line, bit) << bit for bit in range(64)) for line in lines}
-
-
 def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for number, word in enumerate(one, 1):
@@ -45,25 +35,18 @@ def edit_distance(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def all_pairs_removals(spark, rows, method: FuzzyLines) -> dict[int, list[int]]:
+def all_pairs_removals(rows) -> dict[int, list[int]]:
     places = {
         (doc_id, number): line
         for doc_id, text in rows
         for number, line in enumerate(map(normalised, (text or "").split("\n")))
         if line
     }
-    prints = simhashes(spark, set(places.values()))
 
     def linked(*pair) -> bool:
         one, other = (places[place] for place in pair)
-        differing = prints[one] ^ prints[other]
-        return (
-            differing.bit_count() <= method.max_distance
-            and any(differing & mask == 0 for mask in masks)
-            and 5 * edit_distance(one, other) <= max(len(one), len(other))
-        )
-
-    masks = method.masks()
+        return 5 * edit_distance(one, other) <= max(len(one), len(other))
+
     removed = sorted(at for at, first in smallest_reachable(places, linked).items() if at != first)
     return {doc_id: [number for owner, number in removed if owner == doc_id] for doc_id, _ in rows}
 
@@ -79,7 +62,7 @@ def test_removals_match_all_pairs_in_a_large_borderline_group(spark, monkeypatch
 
     result = line_dedup.dedup_lines(table(spark, "documents", rows))
 
-    expected = all_pairs_removals(spark, rows, FuzzyLines())
+    expected = all_pairs_removals(rows)
     assert dict(values(result, "doc_id", "removed_lines")) == expected
     assert sum(map(len, expected.values())) > len(lines) - len(set(lines)) + 30
 
@@ -112,19 +95,38 @@ def test_texts_lose_their_repeats_and_nothing_else(spark):
     }
 
 
-def test_packed_counters_give_the_plain_simhash_without_python(spark):
-    lines = ["x", "a b", "İ" * 8_191, "ab " * 5_461, "ab " * 5_462, "z" * 70_000, prose(1, 3_000)]
-    texts = table(spark, "documents", [(1, "\n".join(lines))]).select(document_key(), "text")
+def test_every_line_at_the_edit_limit_goes_and_none_beyond_it(spark):
+    chance, rows = random.Random(0), []
+    for count, kind, extra in product([*range(4, 32), 60, 203], range(3), range(2)):
+        line = words(len(rows), count)
+        changed = [[word] for word in line]
+        for at in chance.sample(range(count), count // 5 + extra):
+            changed[at] = [f"new{at}"] if kind == 0 or (kind == 1 and at % 2) else []
+        both = chance.sample([line, [word for part in changed for word in part]], 2)
+        rows.append((len(rows), "\n".join(map(" ".join, both))))
 
-    prints = line_dedup.fingerprint_lines(texts)
+    result = line_dedup.dedup_lines(table(spark, "documents", rows))
 
-    found = {number: bits % 2**64 for number, bits in values(prints, "line_no", "simhash")}
-    assert found == dict(enumerate(simhashes(spark, list(map(normalised, lines))).values()))
-    assert not regex.search("Python|Pandas|MapInArrow", plan_of(prints))
+    expected = {row[0]: all_pairs_removals([row])[row[0]] for row in rows}
+    assert dict(values(result, "doc_id", "removed_lines")) == expected
+    assert sum(map(len, expected.values())) == len(rows) // 2
 
 
-def test_any_three_differing_bits_leave_a_key_intact():
-    masks = FuzzyLines().masks()
-    flips = {1 << a | 1 << b | 1 << c for a in range(64) for b in range(a) for c in range(b)}
+@pytest.mark.parametrize("tenths", [5, 8])
+def test_all_similar_lines_share_a_bucket_without_python(spark, tenths):
+    lines = [line for count in range(1, 8) for line in product("ab", repeat=count)]
+    lines += [words(n, 3 + n % 9, 4) for n in range(150)]
+    rows = [(1, "\n".join(map(" ".join, lines)))]
+    coded = line_dedup.encode_lines(table(spark, "documents", rows).select(document_key(), "text"))
+
+    members = line_dedup.line_buckets(
+        coded.selectExpr("line_no AS node", "codes"), FuzzyLines(tenths / 10)
+    )
 
-    assert all(any(bits & mask == 0 for mask in masks) for bits in flips)
+    buckets = defaultdict(set)
+    for number, bucket in values(members):
+        buckets[number].add(bucket)
+    for (a, one), (b, other) in combinations(enumerate(lines), 2):
+        if not buckets[a] & buckets[b] and tuple(one) != tuple(other):
+            assert 10 * edit_distance(one, other) > (10 - tenths) * max(len(one), len(other))
+    assert not regex.search("Python|Pandas|MapInArrow", plan_of(members))
