@@ -15,11 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlink.llm.frames import count_keys, per_text, store
+from offerlink.llm.frames import count_keys, look_up_id, per_text, store
 from offerlink.llm.label_model import LabelModel, fit_label_model, sigmoid
+from offerlink.llm.near_dedup import find_near_duplicates
 from offerlink.llm.texts import ALPHANUMERIC, KeyIndex, Texts, lists, run_starts
 
 # Common English terms of abuse, by kind. Other languages come from labels or from the caller.
@@ -116,22 +117,21 @@ def train_toxicity(
     patterns: Mapping[str, str] = PATTERNS,
     max_labels: int = 200_000,
     max_examples: int = 100_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Train on all documents' votes, helped by `labels` with `doc_id` and `toxic` (0 or 1).
 
-    A hashed sample of about `max_labels` labels is mined for at most `max_terms` terms and anchors
-    the label model. The classifier is fitted on a hashed sample of about `max_examples` documents
-    with their posterior labels. Null labels, labels of null or unknown ids, and ids labelled both
-    ways are ignored. Without labels the given voters decide alone, and without documents every
-    score is 0.5.
+    A hashed sample of about `max_labels` labels anchors the label model and is mined for terms, of
+    which all that qualify are kept. The classifier is fitted on a hashed sample of about
+    `max_examples` documents with their posterior labels. Null labels, labels of null or unknown
+    ids, and ids labelled both ways are ignored. Without labels the given voters decide alone, and
+    without documents every score is 0.5.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.avg(F.col("toxic").cast("int")).alias("label")).where("label IN (0, 1)")
     known = store(_hashed_sample(known, F.xxhash64("doc_id"), max_labels), "labels")
     docs = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
 
-    candidates, mined = _mine_terms(store(docs.dropna(subset="label"), "labelled"), max_terms)
+    candidates, mined = _mine_terms(store(docs.dropna(subset="label"), "labelled"))
     listed = {name: _word_keys(words) for name, words in lexicons.items()}
     listed |= {f"mined_{n + 1}": mined[n::_MINED_LEXICONS] for n in range(_MINED_LEXICONS)}
     voters = Voters(listed, patterns)
@@ -170,25 +170,50 @@ def _hashed_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     return rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < size).limit(2 * size)
 
 
-def _mine_terms(docs: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most typical of toxic documents, best first, and those that make a lexicon.
+def _one_per_group(docs: DataFrame) -> DataFrame:
+    """One `text` for each `label` in a group of equal or near-equal texts, with its `text_id`."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "label", "text")
+    groups = find_near_duplicates(texts).select("doc_id", "component_id").distinct()
+    chosen = (
+        texts.select("doc_id", "label")
+        .distinct()
+        .join(groups, "doc_id")
+        .groupBy("component_id", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    kept = texts.join(F.broadcast(store(chosen, "chosen")), ["doc_id", "label"], "left_semi")
+    return kept.distinct().withColumnRenamed("doc_id", "text_id")
+
 
-    Each toxic document nominates its best terms for the lexicons. A much-copied document makes all
-    its rare words look toxic, but can nominate only a few of them.
+def _mine_terms(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms typical of toxic documents, best first, and those that make a lexicon.
+
+    Copies count once, or a much-copied document would make all its rare words look toxic. Each
+    toxic text nominates its best terms, and those that several nominate make the lexicons.
     """
-    toxic, clean = (docs.where(F.col("label") == label) for label in (1, 0))
+    texts = store(_one_per_group(docs), "originals")
+    toxic, clean = (texts.where(F.col("label") == label) for label in (1, 0))
     in_toxic = count_keys(toxic, _distinct_terms).where(F.col("count") >= _MIN_TOXIC_DOCUMENTS)
     in_clean = count_keys(clean, _distinct_terms).withColumnRenamed("count", "clean")
     precision = F.col("count") / (F.col("count") + F.zeroifnull("clean") + 1)
-    best = (
-        in_toxic.join(in_clean, "key", "left")
-        .where(precision > _MIN_PRECISION)
-        .orderBy(F.desc(F.col("count") * F.pow(precision, 4)), "key")
-        .limit(max_terms)
+    typical = in_toxic.join(in_clean, "key", "left").where(precision > _MIN_PRECISION)
+    merit = (F.col("count") * F.pow(precision, 4)).alias("merit")
+    typical = store(typical.select("key", merit), "terms")
+
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("merit"), "key"))
+    nominations = (
+        toxic.select("text_id", per_text(_term_lists, "keys array<long>").alias("terms"))
+        .select("text_id", F.explode(F.array_distinct("terms.keys")).alias("key"))
+        .transform(look_up_id, typical, "key")
+        .withColumn("place", place)
+        .where(F.col("place") <= _NOMINATIONS)
+        .groupBy("key")
+        .count()
     )
-    candidates = np.array([row.key for row in best.collect()], np.int64)
-    nominated = count_keys(toxic, partial(_nominate, KeyIndex(candidates))).collect()
-    return candidates, candidates[sorted(rank for rank, count in nominated if count > 1)]
+    ranked = typical.join(nominations, "key", "left").fillna(0, "count").toArrow()
+    ranked = ranked.sort_by([("merit", "descending"), ("key", "ascending")])
+    candidates = np.array(ranked["key"], np.int64)
+    return candidates, candidates[np.array(ranked["count"]) > 1]
 
 
 def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -211,10 +236,12 @@ def _distinct_terms(texts: Texts) -> Iterator[np.ndarray]:
         yield np.concatenate([own[run_starts(own)] for own in map(np.sort, parts)])
 
 
-def _nominate(candidates: KeyIndex, texts: Texts) -> Iterator[np.ndarray]:
-    hits = _Hits(texts.lower(), candidates, 0)
-    place = np.arange(len(hits.owners)) - np.searchsorted(hits.owners, hits.owners)
-    yield hits.terms[place < _NOMINATIONS]
+def _term_lists(texts: Texts) -> list[pa.Array]:
+    texts = texts.lower()
+    positions, keys = map(np.concatenate, zip(*_terms(texts), strict=True))
+    order = np.argsort(positions, kind="stable")
+    owners = texts.words(ALPHANUMERIC).owners()[positions[order]]
+    return [lists(owners, keys[order].view(np.int64), len(texts))]
 
 
 def _read(voters: Voters, vocabulary: KeyIndex, texts: Texts) -> list:

@@ -7,6 +7,7 @@ from offerlink.llm import queries, toxicity
 from offerlink.llm.label_model import fit_label_model
 from tests.llm.corpus import (
     ODD_TEXTS,
+    edited,
     prose,
     stored_rows,
     table,
@@ -73,3 +74,32 @@ def test_the_voters_suffice_without_usable_labels(spark):
     assert len(scores) == len(rows)
     assert {n for n, score in scores if score >= 0.7} == set(range(30))
     assert {n for n, score in scores if not 0 <= score < 0.3} == set(range(30))
+
+
+def flagged(spark, toxic: list[str], clean: list[str], unseen: list[str]) -> list[bool]:
+    docs = table(spark, "documents", enumerate(toxic + clean))
+    labels = table(spark, "labels", enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = toxicity.train_toxicity(docs, labels)
+    scores = toxicity.score_toxicity(table(spark, "documents", enumerate(unseen)), model)
+    return [score >= 0.7 for _, score in sorted(values(scores))]
+
+
+def test_a_long_much_copied_document_displaces_no_abuse_term(spark):
+    # The terms of abuse are made up for the test.
+    long = prose(0, 3_000)
+    copies = [long] * 30 + [edited(long, n, 5) for n in range(1, 31)]
+    abusive = [f"{prose(100 + n)} zork{n % 3}" for n in range(36)]
+    clean = [prose(n) for n in range(200, 400)]
+    quoted = " ".join(long.split()[:60])
+
+    said = flagged(spark, copies + abusive[:30], clean, [*abusive[30:], quoted, prose(500)])
+
+    assert said == [True] * 6 + [False] * 2
+
+
+def test_every_abuse_term_is_learned_however_many_there_are(spark):
+    # The terms of abuse are made up for the test.
+    abusive = [f"{prose(n, 8, 50)} z{n % 1_200}" for n in range(4_800)]
+    clean = [prose(n, 9, 50) for n in range(5_000, 11_000)]
+
+    assert all(flagged(spark, abusive[:3_600], clean, abusive[3_600:]))
