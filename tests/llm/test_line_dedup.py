@@ -10,6 +10,7 @@ import regex
 from offerlink.llm import line_dedup
 from offerlink.llm.frames import document_key
 from offerlink.llm.line_dedup import FuzzyLines
+from offerlink.sources import folders
 from tests.llm.corpus import (
     ODD_TEXTS,
     edited,
@@ -130,3 +131,32 @@ def test_all_similar_lines_share_a_bucket_without_python(spark, tenths):
         if not buckets[a] & buckets[b] and tuple(one) != tuple(other):
             assert 10 * edit_distance(one, other) > (10 - tenths) * max(len(one), len(other))
     assert not regex.search("Python|Pandas|MapInArrow", plan_of(members))
+
+
+def test_a_search_in_passes_finds_the_links_of_crowded_and_ordinary_buckets(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PASS", 1_500)
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_EXTRA_BUCKET", 8)
+    monkeypatch.setattr(line_dedup, "_CROWD_STRIDE", 2)
+    monkeypatch.setattr(line_dedup, "_MEMBERS_PER_PIECE", 10)
+    base = words(0, 30)
+    turned = [" ".join(base[n:] + base[:n]) for n in (0, 2, 4, 12)]
+    lines = [edited(turned[n % 4], n, n % 5) for n in range(60)]
+    lines += [edited(prose(1 + n // 3, 30), n, n % 7) for n in range(60)]
+    rows = list(enumerate("\n".join(lines[n::25]) for n in range(25)))
+
+    result = line_dedup.dedup_lines(table(spark, "documents", rows))
+
+    assert dict(values(result, "doc_id", "removed_lines")) == all_pairs_removals(rows)
+
+
+def test_unrelated_lines_leave_little_in_scratch_space(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(
+        folders, "scratch_path", lambda _, label: str(tmp_path / folders.fresh_name(label))
+    )
+    rows = [(n, prose(n, 60 if n % 10 else 600)) for n in range(2_000)]
+
+    result = line_dedup.dedup_lines(table(spark, "documents", rows))
+
+    assert sorted(values(result, "doc_id", "text")) == rows
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(len(text) for _, text in rows) / 10
