@@ -62,16 +62,21 @@ class MinHash:
         return 1 - (1 - agree) ** count - count * agree * (1 - agree) ** (count - 1)
 
 
-def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, method: MinHash = MinHash(), bounded: bool = False
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest id that links lead to, the document's own included, and `kept`
     says that it is its own. Whole texts are compared. One that is null or has no words has no
     shingles and no links. Repeated rows get the same answer. A null id is linked like any other,
     and is its group's id only if the group has no other. An empty table gives no rows.
+
+    `bounded` promises so few rows that a hash of each can be broadcast. Only the texts of
+    candidates are then shuffled.
     """
     doc_id, component_id = F.col("document.doc_id"), F.col("first.doc_id")
-    return _groups(docs, method).select(
+    return _groups(docs, method, bounded).select(
         doc_id,
         "n_shingles",
         component_id.alias("component_id"),
@@ -95,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return kept.select("row.*")
 
 
-def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
+def _groups(docs: DataFrame, method: MinHash, bounded: bool = False) -> DataFrame:
     """Each row's `document` and `n_shingles`, and the `first` document of its group."""
     signature = per_text(
         partial(_sign, method), "n_shingles long, digest binary, halves array<long>"
@@ -108,7 +113,7 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
     sets = store(worded.groupBy("digest").agg(F.min("row").alias("node")), "sets")
     nodes = worded.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
 
-    components = _link(docs, nodes, method)
+    components = _link(docs, nodes, method, bounded)
     rows = look_up(worded, with_component(sets, components), ["digest"])
     rows = store(rows.select("document", "n_shingles", "component"), "grouped")
     firsts = rows.groupBy("component").agg(F.min("document").alias("first"))
@@ -117,7 +122,7 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
     return look_up_id(rows, firsts, "component").select(columns).union(wordless.select(columns))
 
 
-def _link(docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
+def _link(docs: DataFrame, nodes: DataFrame, method: MinHash, bounded: bool) -> DataFrame:
     """The components of all confirmed candidate pairs.
 
     First each block is settled, visited by the pivots of its buckets. That joins up a group of
@@ -126,6 +131,9 @@ def _link(docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
     """
     members = store(_shared_buckets(nodes), "buckets")
     homes = store(_blocks(members, nodes), "blocks")
+    if bounded:
+        wanted = F.broadcast(homes.select("document.text_hash"))
+        docs = docs.join(wanted, F.xxhash64("text") == wanted.text_hash, "left_semi")
     texts = docs.select(document_key(), F.col("text").cast("binary")).join(homes, "document")
     suspects = texts.select("node", "block", "halves", "text").dropDuplicates(["node"])
     suspects = store(suspects, "suspects")

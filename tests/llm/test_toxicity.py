@@ -5,6 +5,7 @@ import pytest
 
 from offerlink.llm import queries, toxicity
 from offerlink.llm.label_model import fit_label_model
+from offerlink.sources import folders
 from tests.llm.corpus import (
     ODD_TEXTS,
     edited,
@@ -103,3 +104,18 @@ def test_every_abuse_term_is_learned_however_many_there_are(spark):
     clean = [prose(n, 9, 50) for n in range(5_000, 11_000)]
 
     assert all(flagged(spark, abusive[:3_600], clean, abusive[3_600:]))
+
+
+def test_labelled_texts_are_stored_only_once(spark, monkeypatch):
+    stored, write_and_read = [], folders.write_and_read
+
+    def noting(rows, path):
+        stored.append(write_and_read(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(folders, "write_and_read", noting)
+    docs = table(spark, "documents", [(n, prose(n % 40)) for n in range(50)])
+
+    toxicity.train_toxicity(docs, table(spark, "labels", [(n, n % 2) for n in range(50)]))
+
+    assert sum(rows.count() for rows in stored if "text" in rows.columns) == 50
