@@ -7,9 +7,9 @@ from offerlink import schemas
 from offerlink.functions.clock import utc_text
 from offerlink.functions.json_text import accepted_reply, json_list
 from offerlink.functions.text import to_long
-from offerlink.operators.hot_keys import look_up
+from offerlink.operators.hot_keys import look_up, sift, spread
 from offerlink.operators.ledger import BATCH_ROWS, is_complete, rows_per_run
-from offerlink.operators.ordering import number_rows
+from offerlink.operators.ordering import number_by_id, number_rows
 from offerlink.sources.folders import materialize
 
 BATCH = ["run_id", "batch_no"]
@@ -24,10 +24,11 @@ def run_batches(outbox: DataFrame, settings: DataFrame) -> DataFrame:
     """
     is_usable = F.col("batch_size").between(1, BATCH_ROWS)
     sizes = settings.where(is_usable).select("run_id", "batch_size")
-    numbered = look_up(number_rows(outbox, ["run_id"], ["row_id"], "n"), sizes, ["run_id"], "left")
+    numbered = number_by_id(outbox, ["run_id"], "row_id", "n", sizes)
     size = F.coalesce("batch_size", F.lit(BATCH_ROWS))
     batch_no, position = F.call_function("div", "n", size), F.col("n") % size
-    return numbered.select(*outbox.columns, batch_no.alias("batch_no"), position.alias("position"))
+    placed = numbered.withColumns({"batch_no": batch_no, "position": position})
+    return materialize(placed.select(*outbox.columns, "batch_no", "position"), "batched")
 
 
 def insert_requests(batched: DataFrame) -> DataFrame:
@@ -48,13 +49,14 @@ def repair_batches(batched: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Da
 
     In sending order, each valid row claims one stored row of its run, campaign and account, and is
     restored if it finds none. Unclaimed rows with the same values are dropped, and count under the
-    batch of the last claim. Only entries whose counts differ are put in order. A change has a batch
-    and either the `position` of a restored row or a number of `dropped_rows`.
+    batch of the last claim. Only entries whose counts differ are joined and put in order. A change
+    has a batch and either the `position` of a restored row or a number of `dropped_rows`.
     """
     valid = batched.where(is_complete(batched))
     uneven = (
         valid.select(*_ENTRY, "batch_no")
         .unionByName(ledger.select(_ENTRY), allowMissingColumns=True)
+        .transform(spread, _ENTRY, batched.count() + ledger.count())
         .groupBy(_ENTRY)
         .agg(
             F.count("batch_no").alias("claims"),
@@ -67,11 +69,15 @@ def repair_batches(batched: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Da
     short, doubled = uneven.where("stored < claims"), uneven.where("stored > claims")
 
     names = schemas.LEDGER.names
-    claims = number_rows(look_up(valid, short, _ENTRY), _ENTRY, ["row_id"], "n")
+    types = {name: F.col(name).cast(uneven.schema[name].dataType) for name in _ENTRY}
+    maybe_short, _ = sift(valid.withColumns(types), short, _ENTRY)
+    claims = number_rows(look_up(maybe_short, short, _ENTRY), _ENTRY, ["row_id"], "n")
     restored = claims.where("n >= stored")
     others = [name for name in names if name not in _ENTRY]
-    claimed = number_rows(look_up(ledger, doubled, _ENTRY), _ENTRY, others, "n").where("n < claims")
-    untouched = look_up(ledger, doubled, _ENTRY, "left_anti")
+    maybe_doubled, single = sift(ledger.withColumns(types), doubled, _ENTRY)
+    copies = number_rows(look_up(maybe_doubled, doubled, _ENTRY), _ENTRY, others, "n")
+    claimed = copies.where("n < claims")
+    untouched = single.union(look_up(maybe_doubled, doubled, _ENTRY, "left_anti"))
     dropped = doubled.selectExpr(
         "run_id", "last_batch AS batch_no", "stored - claims AS dropped_rows"
     )

@@ -9,8 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offerlink.operators import hot_keys
 from offerlink.sources.folders import materialize
 
+_DRAWS_PER_SLICE = 20
+
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence, name: str) -> DataFrame:
     """Add each row's position within its group, counted from 0. Group columns must not be null."""
@@ -26,6 +29,31 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence, name: st
     )
 
 
+def number_by_id(
+    rows: DataFrame, group: Sequence[str], id_column: str, name: str, per_group: DataFrame
+) -> DataFrame:
+    """`number_rows` in the order of an id, adding the group's columns from `per_group`, if any.
+
+    A range of ids is a slice that any task can tell, so the rows are shuffled just once, even if
+    the groups are too many to broadcast.
+    """
+    total, part = rows.count(), [*group, "_slice"]
+    sliced = _id_slices(rows, id_column, total)
+    starts = (
+        sliced.groupBy(part)
+        .count()
+        .select(*part, F.zeroifnull(F.sum("count").over(_earlier_slices(group))).alias("_start"))
+        .join(per_group, list(group), "left")
+    )
+    return (
+        hot_keys.spread(sliced, part, total)
+        .withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(id_column)))
+        .join(starts.hint("merge"), part)
+        .withColumn(name, F.col("_start") + F.col(name) - 1)
+        .drop("_slice", "_start")
+    )
+
+
 def accumulate(
     rows: DataFrame,
     group: Sequence[str],
@@ -77,6 +105,21 @@ def sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> Dat
     return materialize(sliced, "slices")
 
 
+def _id_slices(rows: DataFrame, id_column: str, total: int) -> DataFrame:
+    """Add `_slice`, which rises with the id, by a binary search among sampled bounds."""
+    sliced = rows.withColumn("_slice", F.lit(0))
+    if total <= hot_keys.ROWS_PER_TASK:
+        return sliced
+    drawn = rows.select(id_column).dropna().sample(_DRAWS_PER_SLICE / hot_keys.ROWS_PER_TASK, 0)
+    bounds = sorted(row[0] for row in drawn.collect())[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]
+    listed = F.lit(bounds)
+    for power in reversed(range(len(bounds).bit_length())):
+        further = F.col("_slice") + (1 << power)
+        reached = F.col(id_column) >= F.get(listed, further - 1)
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return sliced
+
+
 def _earlier_slices(group: Sequence[str]) -> WindowSpec:
     by_slice = Window.partitionBy(*group).orderBy("_slice")
     return by_slice.rowsBetween(Window.unboundedPreceding, -1)

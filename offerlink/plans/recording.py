@@ -117,5 +117,6 @@ def repair_batches(
     """
     repaired, changes = inserts.repair_batches(batched, ledger)
     workspace.rejects.replace(ledger_ops.split_invalid(batched)[1], keys=batched)
-    workspace.ledger.replace(repaired)
+    # Otherwise each task would sort a whole input split by day before writing it.
+    workspace.ledger.replace(repaired.hint("rebalance", "due_date"))
     return inserts.describe_repair(batched, changes, replies)
