@@ -6,15 +6,16 @@ the package, so executors need no installation of their own.
 
 import time
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
-from threading import Thread, get_ident
+from queue import SimpleQueue
+from threading import Event, Thread, get_ident
 from typing import Any, NamedTuple
 
 MAX_ATTEMPTS = 50
 MAX_CONCURRENT = 5
 WAIT_SECONDS = 600
+_QUEUED_PER_THREAD = 4
 
 
 class Delivery(NamedTuple):
@@ -54,6 +55,13 @@ class RetryPolicy:
         if min(self.pause_seconds, self.max_pause_seconds) < 0:
             raise ValueError("A pause cannot be negative")
 
+    def pause_before(self, attempt_no: int) -> float:
+        """The seconds to wait before a try. The first waits for nothing."""
+        if attempt_no == 1:
+            return 0
+        doubled = self.pause_seconds * 2 ** min(attempt_no - 2, 64)
+        return max(self.pause_seconds, min(doubled, self.max_pause_seconds))
+
 
 class Reply(NamedTuple):
     """What a handler answered, or the error that it raised."""
@@ -84,12 +92,10 @@ class Clock:
         return time.time_ns() // 1000
 
     def wait_for(self, call: Callable[[], Reply], seconds: float) -> Reply | None:
-        """The call's reply, or None after `seconds`. A thread cannot be killed, so it is left."""
-        replies = []
-        thread = Thread(target=lambda: replies.append(call()), daemon=True)
-        thread.start()
-        thread.join(seconds)
-        return replies[0] if replies else None
+        """The call's reply, or None if it took more than `seconds`."""
+        deadline = time.monotonic() + seconds
+        reply = call()
+        return reply if time.monotonic() <= deadline else None
 
 
 class RehearsalClock(Clock):
@@ -121,10 +127,12 @@ def try_until_done(
 ) -> Iterator[Try]:
     """Call the handler until it answers `success`, raises or uses up its tries; yield each try.
 
-    A call that outlasts the policy's limit is given up and counts as one failed try.
+    A call that outlasts the policy's limit counts as one failed try. `Callers` also stops waiting
+    for it.
     """
-    pause = policy.pause_seconds
-    for attempt_no in range(1, policy.max_attempts + 1):
+    for attempt_no in range(delivery.attempt_no, policy.max_attempts + 1):
+        if pause := policy.pause_before(attempt_no):
+            time.sleep(pause)
         started_at = clock.now()
         call = partial(_ask, handler, delivery._replace(attempt_no=attempt_no))
         answer = clock.wait_for(call, policy.timeout_seconds)
@@ -137,21 +145,106 @@ def try_until_done(
         yield Try(attempt_no, started_at, clock.now(), *reply, answer is None, is_last)
         if is_last:
             return
-        if pause:
-            time.sleep(pause)
-            pause = max(pause, min(pause * 2, policy.max_pause_seconds))
-
-
-def in_threads(work: Callable, items: Iterable, threads: int) -> Iterator:
-    """The results in any order. Whichever thread is free takes the next item, and none waits."""
-    with ThreadPoolExecutor(threads) as pool:
-        running = set()
-        for item in items:
-            if len(running) == threads:
-                done, running = wait(running, return_when=FIRST_COMPLETED)
-                yield from (future.result() for future in done)
-            running.add(pool.submit(work, item))
-        yield from (future.result() for future in running)
+
+
+class Callers:
+    """Some threads that make deliveries. Whichever is free takes the next, and none waits.
+
+    Starting or waking a thread costs far more than a quick try, so these call the handler
+    themselves, and one more watches the time. A thread that overruns cannot be killed: it is left,
+    its late reply is ignored, and a new one goes on with its delivery.
+
+    `note` gets each try as it ends, after the label that came with its delivery.
+    """
+
+    def __init__(
+        self,
+        handler: Handler,
+        policy: RetryPolicy,
+        success: str,
+        clock: Clock,
+        note: Callable[[Any, Try], Any],
+    ):
+        self._handler, self._policy, self._success = handler, policy, success
+        self._clock, self._note = clock, note
+        self._waiting, self._done, self._closed = SimpleQueue(), SimpleQueue(), Event()
+        # Whoever takes a call out of here, its thread or the watch, notes the try.
+        self._calls: dict[object, tuple] = {}
+
+    def deliver(self, labelled: Iterable[tuple[Any, Delivery]], threads: int) -> Iterator:
+        """What `note` returned for every try of every delivery, in any order. Call this once."""
+        self._start(self._watch)
+        for _ in range(threads):
+            self._start(self._work)
+        pending = 0
+        try:
+            for label, delivery in labelled:
+                self._waiting.put((label, delivery, []))
+                if pending < threads * _QUEUED_PER_THREAD:
+                    pending += 1
+                else:
+                    yield from self._next_done()
+            for _ in range(pending):
+                yield from self._next_done()
+        finally:
+            self._closed.set()
+            for _ in range(threads):
+                self._waiting.put(None)
+
+    def _start(self, target: Callable, *arguments: Any) -> None:
+        def run() -> None:
+            try:
+                target(*arguments)
+            except BaseException as error:
+                self._closed.set()
+                self._done.put(error)
+
+        Thread(target=run, daemon=True).start()
+
+    def _next_done(self) -> list:
+        if isinstance(notes := self._done.get(), BaseException):
+            raise notes
+        return notes
+
+    def _work(self, taken_over: tuple | None = None) -> None:
+        job = taken_over or self._waiting.get()
+        while not self._closed.is_set() and self._finish(*job):
+            job = self._waiting.get()
+
+    def _finish(self, label: Any, delivery: Delivery, notes: list) -> bool:
+        """Make the remaining tries. False if one was given up, and this thread replaced."""
+        token = None
+
+        def watched(asked: Delivery) -> tuple[str | None, str | None]:
+            nonlocal token
+            token = object()
+            self._calls[token] = time.monotonic(), self._clock.now(), label, asked, notes
+            return self._handler(asked)
+
+        for one in try_until_done(watched, delivery, self._policy, self._success, self._clock):
+            if not self._calls.pop(token, None):
+                return False
+            notes.append(self._note(label, one))
+        self._done.put(notes)
+        return True
+
+    def _watch(self) -> None:
+        rest = limit = self._policy.timeout_seconds
+        while not self._closed.wait(rest):
+            rest = limit
+            for token, (began, *call) in self._calls.copy().items():
+                if (took := time.monotonic() - began) < limit:
+                    rest = min(rest, limit - took)
+                elif self._calls.pop(token, None):
+                    self._start(self._take_over, took, *call)
+
+    def _take_over(
+        self, seconds: float, started_at: int, label: Any, delivery: Delivery, notes: list
+    ) -> None:
+        number, ended_at = delivery.attempt_no, started_at + round(seconds * 1_000_000)
+        is_last = number == self._policy.max_attempts
+        notes.append(self._note(label, Try(number, started_at, ended_at, *Reply(), True, is_last)))
+        self._work((label, delivery._replace(attempt_no=number + 1), notes))
 
 
 def _ask(handler: Handler, delivery: Delivery) -> Reply:

@@ -9,6 +9,7 @@ from contextlib import suppress
 from threading import Lock
 from uuid import uuid4
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 
 
@@ -17,6 +18,7 @@ class Journal:
 
     def __init__(self, uri: str):
         self._file_system, self._folder = FileSystem.from_uri(uri)
+        self._is_mounted = self._file_system.type_name == "local"
         self._lock = Lock()
         self._file = None
 
@@ -30,18 +32,24 @@ class Journal:
 
     def write(self, note: dict) -> None:
         """Store the note before returning."""
-        with self._lock:
-            if self._file is None:
-                self._file_system.create_dir(self._folder)
-                path = f"{self._folder}/{uuid4().hex}.json"
-                self._file = self._file_system.open_output_stream(path)
-            self._file.write(f"{json.dumps(note)}\n".encode())
-            # Only a mounted file system shows a file's content before it is closed.
-            if self._file_system.type_name != "local":
-                self.close()
+        line = f"{json.dumps(note)}\n".encode()
+        # Only a mounted file system shows a file's content before it is closed.
+        if not self._is_mounted:
+            with self._new_file() as file:
+                file.write(line)
+            return
+        if self._file is None:
+            with self._lock:
+                self._file = self._file or self._new_file()
+        # Arrow keeps concurrent writes to a local file apart, so threads need not queue here.
+        self._file.write(line)
 
     def close(self) -> None:
         """Finish the current file."""
         if self._file is not None:
             self._file.close()
             self._file = None
+
+    def _new_file(self) -> NativeFile:
+        self._file_system.create_dir(self._folder)
+        return self._file_system.open_output_stream(f"{self._folder}/{uuid4().hex}.json")

@@ -1,11 +1,11 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
-import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice
+from random import Random
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -22,12 +22,12 @@ from offerlink.functions.status import SUCCEEDED, is_success, status_of
 from offerlink.handler import (
     MAX_ATTEMPTS,
     MAX_CONCURRENT,
+    Callers,
     Clock,
     Delivery,
     Handler,
     RetryPolicy,
-    in_threads,
-    try_until_done,
+    Try,
 )
 from offerlink.journal import Journal
 from offerlink.operators.audience import campaign_sizes
@@ -93,17 +93,17 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
     Each try is noted in the journal as it ends. A task that Spark runs again takes over the notes
     of its lost attempts, and repeats only the deliveries that were under way.
     """
-    attempt = partial(
-        try_until_done, runner.handler, policy=runner.retry, success=SUCCEEDED, clock=runner.clock
-    )
+    callers = partial(Callers, runner.handler, runner.retry, SUCCEEDED, runner.clock)
     at_once, schema = runner.max_concurrent, to_arrow_schema(schemas.TRIES)
 
-    def deliver_one(journal: Journal, row: dict) -> list[dict]:
-        kept, notes = {name: row.get(name) for name in _KEPT_WITH_TRY}, []
-        for one in attempt(Delivery(*map(row.get, _HANDED_OVER))):
-            notes.append({"attempt_id": secrets.randbits(63), **kept, **one._asdict()})
-            journal.write(notes[-1])
-        return notes
+    def note_try(journal: Journal, ids: Random, kept: dict, one: Try) -> dict:
+        note = {"attempt_id": ids.getrandbits(63), **kept, **one._asdict()}
+        journal.write(note)
+        return note
+
+    def labelled(row: dict) -> tuple[dict, Delivery]:
+        kept = {name: row.get(name) for name in _KEPT_WITH_TRY}
+        return kept, Delivery(*map(row.get, _HANDED_OVER))
 
     def deliver_all(journal: Journal, rows: Iterable[dict]) -> Iterator[dict]:
         finished = set()
@@ -112,8 +112,8 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
                 finished.add(note["idempotency_key"])
             yield note
         open_rows = (row for row in rows if row["idempotency_key"] not in finished)
-        for notes in in_threads(partial(deliver_one, journal), open_rows, at_once):
-            yield from notes
+        noting = partial(note_try, journal, Random())
+        yield from callers(noting).deliver(map(labelled, open_rows), at_once)
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Journal(f"{journal_uri}/{TaskContext.get().partitionId()}")) as journal:

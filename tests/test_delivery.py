@@ -1,6 +1,7 @@
 """Handing files to a handler: retries, concurrency, and what stays on record."""
 
 import os
+import threading
 import time
 from collections import Counter
 from dataclasses import replace
@@ -139,6 +140,28 @@ def test_a_hung_handler_is_a_failed_try_and_holds_up_no_other_delivery(send, wor
     assert call_log.calls[-1]["campaign_id"] == 0
 
 
+def test_tries_start_no_threads_of_their_own(send, workspace):
+    retry = RetryPolicy(max_attempts=20, pause_seconds=0)
+    runner = Runner(lambda _: ("FALHA", threading.get_native_id()), retry)
+
+    send(runner, [("r", n) for n in range(100)])
+
+    tries = workspace.tries.read()
+    threads = bag(tries, "log")
+    assert threads.total() == len(bag(tries, "attempt_id")) == 2_000 and len(threads) <= 5
+
+
+def test_a_reply_that_comes_after_the_limit_is_ignored(send, workspace):
+    def answer(delivery):
+        time.sleep(1.2 if delivery.attempt_no == 1 else 0.5)
+        return "SUCCEEDED", delivery.attempt_no
+
+    send(Runner(answer, RetryPolicy(pause_seconds=0, timeout_seconds=1)), [("r", 7)])
+
+    tries = bag(workspace.tries.read(), "attempt_no", "timed_out", "log")
+    assert tries == {(1, True, None): 1, (2, False, "2"): 1}
+
+
 def test_file_bodies_are_read_once(spark, workspace, call_log):
     reads = spark.sparkContext.accumulator(0)
 
