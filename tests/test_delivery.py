@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from offerlink import Delivery, RetryPolicy, Runner, schemas
+from offerlink import Delivery, RetryPolicy, Runner, Streams, schemas
 from offerlink.handler import try_until_done
 from offerlink.operators.attempts import resolve_attempts
 from offerlink.operators.dispatch import call_handler
@@ -151,6 +151,16 @@ def test_tries_start_no_threads_of_their_own(send, workspace):
     assert threads.total() == len(bag(tries, "attempt_id")) == 2_000 and len(threads) <= 5
 
 
+def test_streamed_files_share_their_threads(make_sources, workspace):
+    sources = make_sources(staged_files=[("r", f"{n}.csv", "001\n") for n in range(40)])
+    runner = Runner(lambda _: ("SUCCEEDED", threading.get_native_id()))
+
+    Streams(workspace).dispatch_files(sources.stream("staged_files"), runner).awaitTermination()
+
+    threads = bag(workspace.deliveries.read(), "log")
+    assert threads.total() == 40 and len(threads) <= 5
+
+
 def test_a_reply_that_comes_after_the_limit_is_ignored(send, workspace):
     def answer(delivery):
         time.sleep(1.2 if delivery.attempt_no == 1 else 0.5)
