@@ -161,6 +161,20 @@ def test_streamed_files_share_their_threads(make_sources, workspace):
     assert threads.total() == 40 and len(threads) <= 5
 
 
+def test_a_thread_is_replaced_only_when_its_call_hangs(send):
+    def answer(delivery):
+        if (delivery.campaign_id, delivery.attempt_no) == (5, 1):
+            time.sleep(60)
+        return "SUCCEEDED", threading.get_native_id()
+
+    runner = Runner(answer, RetryPolicy(pause_seconds=0, timeout_seconds=1), max_concurrent=1)
+
+    outcomes = send(runner, [("r", n) for n in range(30)])
+
+    assert bag(outcomes, "status", "tries") == {("SUCCEEDED", 1): 29, ("SUCCEEDED", 2): 1}
+    assert len(bag(outcomes, "log")) <= 2
+
+
 def test_a_reply_that_comes_after_the_limit_is_ignored(send, workspace):
     def answer(delivery):
         time.sleep(1.2 if delivery.attempt_no == 1 else 0.5)
