@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.functions.text import to_long
+from offerlink.operators.hot_keys import spread
 
 PAIR = ["due_date", "account_id", "campaign_id_raw"]
 OFFER = ["due_date", "campaign_id", "account_id"]
@@ -19,7 +20,7 @@ def select_due(audience: DataFrame, due_date: date | None) -> DataFrame:
 
 def distinct_pairs(audience: DataFrame) -> DataFrame:
     """Each due date's distinct pairs. Campaigns are compared as text, so `7` and `07` both stay."""
-    return audience.select(PAIR).distinct()
+    return spread(audience.select(PAIR), PAIR, audience.count()).distinct()
 
 
 def with_campaign_id(audience: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from offerlink.operators import hot_keys, inserts, ledger_reports
+from offerlink.operators import audience, hot_keys, inserts, ledger_reports
 from tests.support import bag, frame, plan_of, values
 
 
@@ -74,3 +74,12 @@ def test_repeated_deliveries_are_found_in_one_shuffle(ledger):
 
     assert tasks_by_account(repeated) == [31]
     assert bag(repeated, "runs") == {(3,): 1_000}
+
+
+def test_distinct_pairs_take_more_tasks_for_more_rows(ledger):
+    rows = ledger.selectExpr("due_date", "account_id", "string(campaign_id) AS campaign_id_raw")
+    pairs = audience.distinct_pairs(rows)
+
+    assert tasks_by_account(pairs) == [31]
+    assert tasks_by_account(audience.distinct_pairs(rows.union(rows))) == [61]
+    assert sorted(values(pairs)) == sorted(set(values(rows)))
