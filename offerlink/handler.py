@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from json.encoder import encode_basestring_ascii
 from queue import SimpleQueue
 from threading import Event, Thread, get_ident
 from typing import Any, NamedTuple
@@ -16,6 +17,7 @@ MAX_ATTEMPTS = 50
 MAX_CONCURRENT = 5
 WAIT_SECONDS = 600
 _QUEUED_PER_THREAD = 4
+_JSON_FLAGS = "false", "true"
 
 
 class Delivery(NamedTuple):
@@ -83,6 +85,16 @@ class Try(NamedTuple):
     timed_out: bool
     is_last: bool
 
+    def json_fields(self) -> str:
+        """The inside of a JSON object. `json.dumps` would cost more than a quick try does."""
+        attempt_no, started_at, ended_at, status, log, error_text, timed_out, is_last = self
+        return (
+            f'"attempt_no":{attempt_no},"started_at":{started_at},"ended_at":{ended_at},'
+            f'"status":{_as_json(status)},"log":{_as_json(log)},'
+            f'"error_text":{_as_json(error_text)},'
+            f'"timed_out":{_JSON_FLAGS[timed_out]},"is_last":{_JSON_FLAGS[is_last]}'
+        )
+
 
 class Clock:
     """Real time."""
@@ -134,7 +146,7 @@ def try_until_done(
         if pause := policy.pause_before(attempt_no):
             time.sleep(pause)
         started_at = clock.now()
-        call = partial(_ask, handler, delivery._replace(attempt_no=attempt_no))
+        call = partial(_ask, handler, Delivery(*delivery[:-1], attempt_no))
         answer = clock.wait_for(call, policy.timeout_seconds)
         reply = answer or Reply()
         is_last = (
@@ -258,3 +270,7 @@ def _ask(handler: Handler, delivery: Delivery) -> Reply:
 def _as_text(value: Any) -> str | None:
     """Whatever a handler returns must be storable, or one odd reply would fail the whole task."""
     return None if value is None else str(value).encode(errors="replace").decode()
+
+
+def _as_json(text: str | None) -> str:
+    return "null" if text is None else encode_basestring_ascii(text)

@@ -6,50 +6,80 @@ Like `handler`, this module runs on the executors and imports nothing else from
 import json
 from collections.abc import Iterator
 from contextlib import suppress
+from mmap import mmap
 from threading import Lock
 from uuid import uuid4
 
-from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 
+_BLOCK_BYTES = 1 << 18
+
 
 class Journal:
-    """One task's notes, as JSON lines in a folder that all attempts of the task share."""
+    """One task's notes, as JSON lines in a folder that all attempts of the task share.
+
+    On a mounted file system, notes are copied into a mapped file. They outlive the process just as
+    written ones do, but need no system call, each of which would also wake all waiting threads.
+    Elsewhere content shows only once its file is closed, so each note gets a file.
+    """
 
     def __init__(self, uri: str):
         self._file_system, self._folder = FileSystem.from_uri(uri)
-        self._is_mounted = self._file_system.type_name == "local"
+        self._can_map = self._file_system.type_name == "local"
         self._lock = Lock()
-        self._file = None
+        self._file = self._block = None
 
     def earlier_notes(self) -> Iterator[dict]:
         """What lost attempts of the task have noted, except for a line that was cut off."""
         for file in self._file_system.get_file_info(FileSelector(self._folder, True)):
             with self._file_system.open_input_stream(file.path) as stream:
-                for line in stream.read().splitlines():
+                for line in filter(None, stream.read().splitlines()):
                     with suppress(ValueError):
                         yield json.loads(line)
 
-    def write(self, note: dict) -> None:
-        """Store the note before returning."""
-        line = f"{json.dumps(note)}\n".encode()
-        # Only a mounted file system shows a file's content before it is closed.
-        if not self._is_mounted:
-            with self._new_file() as file:
-                file.write(line)
-            return
-        if self._file is None:
+    def write(self, note: str) -> None:
+        """Store a JSON object before returning."""
+        line = f"{note}\n".encode()
+        while self._can_map:
+            if (block := self._block) is not None:
+                try:
+                    block.write(line)
+                    return
+                except ValueError:
+                    # The block is full, or another thread has just found it so and closed it.
+                    pass
             with self._lock:
-                self._file = self._file or self._new_file()
-        # Arrow keeps concurrent writes to a local file apart, so threads need not queue here.
-        self._file.write(line)
+                if block is self._block:
+                    self._map_block(len(line))
+        with self._file_system.open_output_stream(self._new_path()) as file:
+            file.write(line)
 
     def close(self) -> None:
-        """Finish the current file."""
-        if self._file is not None:
-            self._file.close()
-            self._file = None
+        """Finish the current file, without the blank lines at its end."""
+        with self._lock:
+            if self._block is not None:
+                # Reading the rest uses it up in one step, so no late note can land in it.
+                with self._block as block:
+                    unused = len(block.read())
+                self._file.truncate(self._file.tell() - unused)
+            if self._file is not None:
+                self._file.close()
+            self._file = self._block = None
+
+    def _map_block(self, at_least: int) -> None:
+        """Add blank lines to write over. Readers skip them, and a full disk raises here."""
+        self._file = self._file or open(self._new_path(), "x+b")
+        full, self._block = self._block, None
+        if full is not None:
+            full.close()
+        start, size = self._file.tell(), (at_least // _BLOCK_BYTES + 1) * _BLOCK_BYTES
+        self._file.write(b"\n" * size)
+        self._file.flush()
+        try:
+            self._block = mmap(self._file.fileno(), size, offset=start)
+        except OSError:
+            self._can_map = False
 
-    def _new_file(self) -> NativeFile:
+    def _new_path(self) -> str:
         self._file_system.create_dir(self._folder)
-        return self._file_system.open_output_stream(f"{self._folder}/{uuid4().hex}.json")
+        return f"{self._folder}/{uuid4().hex}.json"

@@ -1,5 +1,6 @@
 """Handing account files to the runner from the executors, a few at a time."""
 
+import json
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -95,22 +96,24 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
     """
     callers = partial(Callers, runner.handler, runner.retry, SUCCEEDED, runner.clock)
     at_once, schema = runner.max_concurrent, to_arrow_schema(schemas.TRIES)
+    names = ["attempt_id", *_KEPT_WITH_TRY, *Try._fields]
+    as_noted = pa.struct([schema.field(name) for name in names])
 
-    def note_try(journal: Journal, ids: Random, kept: dict, one: Try) -> dict:
-        note = {"attempt_id": ids.getrandbits(63), **kept, **one._asdict()}
-        journal.write(note)
-        return note
-
-    def labelled(row: dict) -> tuple[dict, Delivery]:
+    def labelled(row: dict) -> tuple[tuple, Delivery]:
         kept = {name: row.get(name) for name in _KEPT_WITH_TRY}
-        return kept, Delivery(*map(row.get, _HANDED_OVER))
+        return (kept.values(), json.dumps(kept)[1:-1]), Delivery(*map(row.get, _HANDED_OVER))
+
+    def note_try(journal: Journal, ids: Random, label: tuple, one: Try) -> tuple:
+        (kept, kept_json), attempt_id = label, ids.getrandbits(63)
+        journal.write(f'{{"attempt_id":{attempt_id},{kept_json},{one.json_fields()}}}')
+        return attempt_id, *kept, *one
 
-    def deliver_all(journal: Journal, rows: Iterable[dict]) -> Iterator[dict]:
+    def deliver_all(journal: Journal, rows: Iterable[dict]) -> Iterator[tuple]:
         finished = set()
         for note in journal.earlier_notes():
             if note["is_last"]:
                 finished.add(note["idempotency_key"])
-            yield note
+            yield tuple(map(note.get, names))
         open_rows = (row for row in rows if row["idempotency_key"] not in finished)
         noting = partial(note_try, journal, Random())
         yield from callers(noting).deliver(map(labelled, open_rows), at_once)
@@ -119,7 +122,8 @@ def call_handler(deliveries: DataFrame, runner: Runner, journal_uri: str) -> Dat
         with closing(Journal(f"{journal_uri}/{TaskContext.get().partitionId()}")) as journal:
             notes = deliver_all(journal, (row for batch in batches for row in batch.to_pylist()))
             while some := list(islice(notes, _TRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, schema)
+                tries = pa.RecordBatch.from_struct_array(pa.array(some, as_noted))
+                yield tries.select(schema.names)
 
     return deliveries.mapInArrow(deliver, schemas.TRIES)
 
