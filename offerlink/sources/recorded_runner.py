@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections.abc import Callable
+from threading import get_ident
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +56,10 @@ def timed_runner(
         .groupBy(*DELIVERY, "attempt_no")
         .agg(F.max_by(reply, "attempt_id").alias("reply"))
     )
-    clock = RehearsalClock()
+    clock, replies_of = RehearsalClock(), _reply_reader()
 
     def answer(delivery: Delivery) -> tuple[str | None, None]:
-        reply = json.loads(delivery.options or "{}")[str(delivery.attempt_no)]
+        reply = replies_of(delivery)[str(delivery.attempt_no)]
         clock.spend(max(reply.get("took", math.inf), 0))
         if "error" in reply:
             raise RuntimeError(reply["error"])
@@ -73,8 +75,10 @@ def accepting_runner() -> Runner:
 
 
 def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> Runner:
+    replies_of = _reply_reader()
+
     def answer(delivery: Delivery) -> tuple[str | None, str | None]:
-        recorded = json.loads(delivery.options or "{}")
+        recorded = replies_of(delivery)
         if str(delivery.attempt_no) not in recorded:
             raise LookupError(f"no reply to try {delivery.attempt_no}")
         return tuple(recorded[str(delivery.attempt_no)])
@@ -83,6 +87,19 @@ def _recorded(replies: DataFrame, key: str, log: Column, max_attempts: int) -> R
     return Runner(answer, RetryPolicy(max_attempts, pause_seconds=0), options=options)
 
 
+def _reply_reader() -> Callable[[Delivery], dict]:
+    """Parses a delivery's replies once for all its tries. Each thread keeps only its latest."""
+    latest: dict[int, tuple[str | None, dict]] = {}
+
+    def replies_of(delivery: Delivery) -> dict:
+        held = latest.get(get_ident())
+        if held is None or held[0] != delivery.options:
+            held = latest[get_ident()] = delivery.options, json.loads(delivery.options or "{}")
+        return held[1]
+
+    return replies_of
+
+
 def _as_options(replies: DataFrame, key: list[str], max_attempts: int) -> DataFrame:
     """The replies are joined to the deliveries, as a JSON object of at most `max_attempts`."""
     entries = F.collect_set(F.struct("attempt_no", "reply"))
