@@ -8,6 +8,7 @@ import pytest
 import regex
 
 from offerlink.llm import line_dedup
+from offerlink.llm.components import unsettled
 from offerlink.llm.frames import document_key
 from offerlink.llm.line_dedup import FuzzyLines
 from offerlink.sources import folders
@@ -160,3 +161,39 @@ def test_unrelated_lines_leave_little_in_scratch_space(spark, monkeypatch, tmp_p
     assert sorted(values(result, "doc_id", "text")) == rows
     left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
     assert 0 < left < sum(len(text) for _, text in rows) / 10
+
+
+def test_a_much_quoted_passage_of_rare_words_crowds_no_bucket(spark):
+    chance, passage = random.Random(0), [f"rare{n}" for n in range(20)]
+    lines = [[f"own{chance.randrange(40)}" for _ in range(80)] + passage for _ in range(1_000)]
+    texts = table(spark, "documents", list(enumerate(map(" ".join, lines))))
+    coded = line_dedup.encode_lines(texts.select(document_key(), "text"))
+
+    sizes = Counter(values(line_dedup.line_buckets(coded.select("node", "codes")), "bucket"))
+
+    assert max(sizes.values()) < len(lines) / 5
+
+
+def test_a_pair_is_listed_once_however_many_buckets_it_shares(spark, monkeypatch):
+    rows = [(node, bucket, node) for node in range(12) for bucket in range(20) if bucket != node]
+    members = unsettled(frame(spark, "node long, bucket long, component long", rows))
+    columns = "node long, words int, edits int, bits0 long, bits1 long, bits2 long, bits3 long"
+    sketches = frame(spark, columns, [(node, 50, 10, 1, 1, 1, 1) for node in range(12)])
+    monkeypatch.setattr(type(members), "distinct", lambda listed: listed)
+
+    pairs = line_dedup._pairs_across(members, sketches)
+
+    assert sorted(values(pairs)) == list(combinations(range(12), 2))
+
+
+def test_lines_that_mostly_consist_of_one_passage_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PAIR_STRIDE", 2)
+    monkeypatch.setattr(line_dedup, "_CROWD_STRIDE", 2)
+    passage = [f"rare{n}" for n in range(20)]
+    rows = [(n, " ".join(words(n, 3 + n % 6, 30) + passage)) for n in range(120)]
+
+    result = line_dedup.dedup_lines(table(spark, "documents", rows))
+
+    expected = all_pairs_removals(rows)
+    assert dict(values(result, "doc_id", "removed_lines")) == expected
+    assert 50 < sum(map(len, expected.values())) < 110
