@@ -197,3 +197,70 @@ def test_lines_that_mostly_consist_of_one_passage_match_all_pairs(spark, monkeyp
     expected = all_pairs_removals(rows)
     assert dict(values(result, "doc_id", "removed_lines")) == expected
     assert 50 < sum(map(len, expected.values())) < 110
+
+
+def test_frequency_tables_stay_out_of_plans_and_collected_rows(spark, monkeypatch):
+    rows = [(n, edited(prose(n // 2, 30), n, 2)) for n in range(200)]
+    docs, plans, collected = table(spark, "documents", rows), [], []
+    write, collect = folders.write_and_read, type(docs).collect
+
+    def noting_write(written, path):
+        plans.append(len(plan_of(written)))
+        return write(written, path)
+
+    def noting_collect(asked):
+        plans.append(len(plan_of(asked)))
+        answer = collect(asked)
+        collected.append(len(repr(answer)))
+        return answer
+
+    monkeypatch.setattr(folders, "write_and_read", noting_write)
+    monkeypatch.setattr(type(docs), "collect", noting_collect)
+
+    result = line_dedup.dedup_lines(docs)
+
+    assert dict(values(result, "doc_id", "removed_lines")) == {n: [0] * (n % 2) for n, _ in rows}
+    assert max(plans) < 100_000
+    assert sum(collected) < 1_000
+
+
+def test_frequency_tables_are_not_copied_into_each_line(spark):
+    lines = frame(spark, "node long, codes array<int>", [(n, [*range(n, 20)]) for n in range(9)])
+
+    plan = plan_of(line_dedup._signatures(folders.materialize(lines, "lines"), FuzzyLines()))
+
+    assert "Subquery" in plan
+    assert not regex.search(r" AS \w*(levels|raises)#", plan)
+
+
+def test_lines_that_share_a_passage_but_no_link_are_not_listed_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_CROWD_STRIDE", 2)
+    passage = [f"rare{n}" for n in range(60)]
+    rows = [(n, " ".join([*words(n // 2, 6) * 4, f"own{n}", *passage])) for n in range(200)]
+    verify, listed = line_dedup._verified, []
+
+    def noting_verify(pairs, lines):
+        listed.append(pairs.count())
+        return verify(pairs, lines)
+
+    monkeypatch.setattr(line_dedup, "_verified", noting_verify)
+
+    result = line_dedup.dedup_lines(table(spark, "documents", rows))
+
+    assert dict(values(result, "doc_id", "removed_lines")) == {n: [0] * (n % 2) for n, _ in rows}
+    assert sum(listed) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("tenths", [5, 8])
+def test_fine_sketches_reject_no_link(spark, tenths):
+    lines = [line for count in range(1, 8) for line in product((0, 1), repeat=count)]
+    lines += [tuple(range(start, end)) for start in range(8) for end in range(12, 24)]
+    coded = frame(spark, "node long, codes array<int>", list(enumerate(lines)))
+    members = unsettled(coded.selectExpr("node", "0L AS bucket", "node AS component"))
+    sketches = line_dedup._fine_sketches(line_dedup._with_sizes(coded, FuzzyLines(tenths / 10)))
+
+    pairs = set(values(line_dedup._pairs_across(members, sketches)))
+
+    for (a, one), (b, other) in combinations(enumerate(lines), 2):
+        if (a, b) not in pairs:
+            assert 10 * edit_distance(one, other) > (10 - tenths) * max(len(one), len(other))
