@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from offerlink.llm import line_dedup
 from offerlink.llm.components import unsettled
@@ -264,3 +265,66 @@ def test_fine_sketches_reject_no_link(spark, tenths):
     for (a, one), (b, other) in combinations(enumerate(lines), 2):
         if (a, b) not in pairs:
             assert 10 * edit_distance(one, other) > (10 - tenths) * max(len(one), len(other))
+
+
+def test_long_lines_of_a_few_different_words_need_no_edit_distance(spark, monkeypatch):
+    rows = [(0, [1, 2, 3] * 200), (1, [1, 2, 4] * 200), (2, [1, 2, 3] * 150)]
+    lines = line_dedup._with_sizes(frame(spark, "node long, codes array<int>", rows), FuzzyLines())
+    pairs = frame(spark, "low long, high long", list(combinations(range(3), 2)))
+    monkeypatch.setattr(F, "levenshtein", lambda one, _: F.raise_error(one).cast("int"))
+
+    assert values(line_dedup._verified(pairs, lines)) == []
+
+
+@pytest.mark.parametrize("tenths", [5, 8])
+def test_sketches_and_bounds_leave_exactly_the_linked_pairs(spark, tenths):
+    bound = line_dedup._WORD_CODES // line_dedup._SKETCH_PARTS
+    chance, codes = random.Random(0), [0, bound - 1, bound, 3 * bound, line_dedup._WORD_CODES - 1]
+    lines = [chance.choices(chance.sample(codes, 3), [8, 2, 1], k=1 + n % 30) for n in range(120)]
+    coded = frame(spark, "node long, codes array<int>", list(enumerate(lines)))
+    coded = line_dedup._with_sizes(coded, FuzzyLines(tenths / 10))
+    pairs = frame(spark, "low long, high long", list(combinations(range(len(lines)), 2)))
+
+    left = line_dedup._pairs_where(
+        pairs, line_dedup._with_sketch(coded), line_dedup._may_be_linked()
+    )
+
+    assert sorted(values(line_dedup._verified(left, coded))) == [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 10 * edit_distance(one, other) <= (10 - tenths) * max(len(one), len(other))
+    ]
+
+
+def test_only_lines_with_a_copy_or_a_link_compete_for_first_place(spark, monkeypatch):
+    rows = list(enumerate([*map(prose, range(100)), prose(1), edited(prose(2), 500, 3)]))
+    look_up, competing = line_dedup.look_up_id, []
+
+    def noting_look_up(lines, found, key, *how):
+        if key == "component":
+            competing.append(lines.count())
+        return look_up(lines, found, key, *how)
+
+    monkeypatch.setattr(line_dedup, "look_up_id", noting_look_up)
+    docs = table(spark, "documents", rows)
+    settings = spark.conf.getAll
+
+    result = line_dedup.dedup_lines(docs)
+
+    assert dict(values(result, "doc_id", "removed_lines")) == {n: [0] * (n > 99) for n, _ in rows}
+    assert competing == [4]
+    assert spark.conf.getAll == settings
+
+
+def test_lines_are_split_at_every_run_of_other_characters(spark):
+    # Every short mix of awkward characters, and very long runs of them, made up for the test.
+    lines = ["".join(mix) for mix in product("a7 ,Σİ\u0301\u00a0😀𐐀", repeat=4)]
+    lines += ["é" * 50_000, "aé " * 20_000, "x" + "!" * 200_000, " " * 50_000 + "x"]
+    texts = table(spark, "documents", [(1, "\n".join(lines))]).select(document_key(), "text")
+
+    coded = values(line_dedup.encode_lines(texts), "line_no", "node", "codes")
+
+    expected = {number: line for number, line in enumerate(map(normalised, lines)) if line}
+    assert {n: len(codes) for n, _, codes in coded} == {n: len(w) for n, w in expected.items()}
+    named = {(node, expected[number]) for number, node, _ in coded}
+    assert len(named) == len(dict(named)) == len(set(expected.values()))
