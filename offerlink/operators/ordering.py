@@ -4,6 +4,8 @@ A window sends a whole group to one task. These operators cut the sorted rows in
 equal size instead, whatever the group sizes, and carry one total per slice into the later ones.
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,22 +36,30 @@ def number_by_id(
 ) -> DataFrame:
     """`number_rows` in the order of an id, adding the group's columns from `per_group`, if any.
 
-    A range of ids is a slice that any task can tell, so the rows are shuffled just once, even if
-    the groups are too many to broadcast.
+    A sample sizes the tasks and tells whether any group must be cut into slices, which take a pass
+    of their own to count. A range of ids is a slice that any task can tell, so the rows are
+    shuffled just once, even if the groups are too many to broadcast.
     """
-    total, part = rows.count(), [*group, "_slice"]
-    sliced = _id_slices(rows, id_column, total)
-    starts = (
-        sliced.groupBy(part)
-        .count()
-        .select(*part, F.zeroifnull(F.sum("count").over(_earlier_slices(group))).alias("_start"))
-        .join(per_group, list(group), "left")
-    )
+    rows, part = rows.dropna(subset=list(group)), list(group)
+    share = _DRAWS_PER_SLICE / hot_keys.ROWS_PER_TASK
+    drawn = rows.select(id_column, *group).sample(share, 0).collect()
+    # Three standard deviations to spare, so that a thin sample does not make the tasks larger.
+    at_most = math.ceil((len(drawn) + 3 * math.sqrt(len(drawn))) / share)
+    if any(draws > _DRAWS_PER_SLICE / 2 for draws in Counter(row[1:] for row in drawn).values()):
+        rows, part = _id_slices(rows, id_column, [row[0] for row in drawn]), [*group, "_slice"]
+        starts = (
+            rows.groupBy(part)
+            .count()
+            .select(*part, F.sum("count").over(_earlier_slices(group)).alias("_start"))
+            .join(per_group, list(group), "left")
+        )
+    else:
+        starts = per_group.withColumn("_start", F.lit(0).cast("long"))
     return (
-        hot_keys.spread(sliced, part, total)
+        hot_keys.spread(rows, part, at_most)
         .withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(id_column)))
-        .join(starts.hint("merge"), part)
-        .withColumn(name, F.col("_start") + F.col(name) - 1)
+        .join(starts.hint("merge"), part, "left")
+        .withColumn(name, F.zeroifnull("_start") + F.col(name) - 1)
         .drop("_slice", "_start")
     )
 
@@ -105,13 +115,10 @@ def sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence) -> Dat
     return materialize(sliced, "slices")
 
 
-def _id_slices(rows: DataFrame, id_column: str, total: int) -> DataFrame:
-    """Add `_slice`, which rises with the id, by a binary search among sampled bounds."""
+def _id_slices(rows: DataFrame, id_column: str, drawn: list) -> DataFrame:
+    """Add `_slice`, which rises with the id, by a binary search among some of the `drawn` ids."""
     sliced = rows.withColumn("_slice", F.lit(0))
-    if total <= hot_keys.ROWS_PER_TASK:
-        return sliced
-    drawn = rows.select(id_column).dropna().sample(_DRAWS_PER_SLICE / hot_keys.ROWS_PER_TASK, 0)
-    bounds = sorted(row[0] for row in drawn.collect())[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]
+    bounds = sorted(each for each in drawn if each is not None)[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]
     listed = F.lit(bounds)
     for power in reversed(range(len(bounds).bit_length())):
         further = F.col("_slice") + (1 << power)

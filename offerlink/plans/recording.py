@@ -115,8 +115,9 @@ def repair_batches(
     `batched` are the runs' prepared rows, from `inserts.run_batches`. Invalid ones go to the
     rejects. Repairing the repaired ledger changes nothing.
     """
-    repaired, changes = inserts.repair_batches(batched, ledger)
-    workspace.rejects.replace(ledger_ops.split_invalid(batched)[1], keys=batched)
+    sizes = materialize(inserts.batch_sizes(batched), "sizes")
+    repaired, changes, invalid = inserts.repair_batches(batched, sizes, ledger)
+    workspace.rejects.replace(invalid, keys=sizes)
     # Otherwise each task would sort a whole input split by day before writing it.
     workspace.ledger.replace(repaired.hint("rebalance", "due_date"))
-    return inserts.describe_repair(batched, changes, replies)
+    return inserts.describe_repair(sizes, changes, replies)
