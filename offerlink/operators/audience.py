@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlink.functions.account_csv import campaign_file_name
 from offerlink.functions.text import to_long
-from offerlink.operators.hot_keys import spread
+from offerlink.operators.hot_keys import distinct_ranges, spread
 
 PAIR = ["due_date", "account_id", "campaign_id_raw"]
 OFFER = ["due_date", "campaign_id", "account_id"]
@@ -41,11 +41,15 @@ def for_cutoffs(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def clean_audiences(audience: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each cutoff's distinct pairs with a usable campaign, next to the cutoff's own columns.
 
-    Rows that no cutoff wants are dropped before the one shuffle. Its key includes the account, so
-    a large campaign or date makes no large task.
+    Rows that no cutoff wants are dropped before the one shuffle, and the cutoffs' columns are added
+    after it. Each task gets a bounded range of dates, campaigns and accounts, so a large campaign
+    or date makes no large task and a small one stays together.
     """
-    selected = for_cutoffs(clean_campaign_ids(audience.select(PAIR)), cutoffs)
-    return selected.distinct()
+    wanted = audience.join(cutoffs, "due_date", "left_semi")
+    pairs = distinct_ranges(wanted.select("due_date", "campaign_id_raw", "account_id"))
+    # Spark tests the campaign texts before the shuffle. A plain cast saves testing them again.
+    campaign_id = F.col("campaign_id_raw").try_cast("long").alias("campaign_id")
+    return for_cutoffs(clean_campaign_ids(pairs).select(*PAIR, campaign_id), cutoffs.distinct())
 
 
 def offer_rows(audience: DataFrame) -> DataFrame:

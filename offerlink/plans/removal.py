@@ -12,7 +12,7 @@ from offerlink.context import RunContext
 from offerlink.functions.status import is_success
 from offerlink.operators import ledger_reports
 from offerlink.operators.dispatch import Runner
-from offerlink.operators.hot_keys import look_up
+from offerlink.operators.hot_keys import distinct_ranges, look_up
 from offerlink.operators.staged import DELIVERY
 from offerlink.plans import staging
 from offerlink.plans.delivery import REMOVAL, deliver
@@ -83,7 +83,7 @@ def _plan(workspace: Workspace, context: RunContext, sources: Sources) -> DataFr
 
 def _write_files(workspace: Workspace, rows: DataFrame, column: str) -> DataFrame:
     """Write one file of distinct accounts for each value of `column`, and list the files."""
-    accounts = materialize(rows.select(column, "account_id").distinct(), "accounts")
+    accounts = materialize(distinct_ranges(rows.select(column, "account_id")), "accounts")
     layout = schemas.columns(**{column: schemas.LONG})
     files = staging.export(workspace, fresh_name("removal"), layout)
     files.write(accounts)

@@ -14,8 +14,6 @@ from offerlink.sources.frames import empty_rows
 BY_CUTOFF = schemas.columns(cutoff_date=schemas.DATE, campaign_id=schemas.LONG)
 RECORDS_PER_PIECE = 500_000
 BYTES_PER_PIECE = 256 << 20
-# Creating a small file takes longer than filling it, so even a small export gets several tasks.
-_MIN_TASKS = 8
 
 # By default Spark skips a row whose only value is null, trims values, escapes with a backslash
 # and quotes a value that starts with the comment character, `#`.
@@ -48,23 +46,20 @@ class CampaignFiles:
     def write(self, rows: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> None:
         """Write one record per row of a stored table. The root must not exist yet.
 
-        Each task takes an equal range of rows, so a small campaign usually gets one piece and a
-        large one is spread over many tasks, even if its rows are all one account. A piece is read
-        back as one text, so it gets no more records than would fit if all were the longest.
+        Each task takes one file of the table, which should be stored in bounded ranges of the
+        layout, as `distinct_ranges` gives them. A small campaign then usually gets one piece and a
+        large one is spread over many tasks. A piece is read back as one text, so it gets no more
+        records than would fit if all were the longest.
         """
-        columns = [*self.layout.names, "account_id"]
-        count, longest = rows.agg(F.count("*"), F.max(F.octet_length("account_id"))).first()
-        wanted = max(_MIN_TASKS, math.ceil(count / records_per_piece))
+        (longest,) = rows.agg(F.max(F.octet_length("account_id"))).first()
         records_per_piece = min(records_per_piece, math.ceil(BYTES_PER_PIECE / (longest or 1)))
-        tasks = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        (
-            rows.select(*columns, F.spark_partition_id().alias("origin"))
-            .repartitionByRange(tasks, *columns, "origin")
-            .drop("origin")
-            .write.partitionBy(self.layout.names)
-            .options(maxRecordsPerFile=records_per_piece, **_LOSSLESS_CSV, **_PIECES_ONLY)
-            .csv(self.root)
-        )
+        with folders.file_by_file(rows.sparkSession):
+            (
+                rows.select(*self.layout.names, "account_id")
+                .write.partitionBy(self.layout.names)
+                .options(maxRecordsPerFile=records_per_piece, **_LOSSLESS_CSV, **_PIECES_ONLY)
+                .csv(self.root)
+            )
 
     def read_accounts(self) -> DataFrame:
         """One row per record: the layout columns and `account_id`, null where it is empty."""

@@ -36,7 +36,8 @@ class Table:
     different keys.
 
     `day` names a date column, never null, by which loads are partitioned. `days/` then lists the
-    loads of each day, so that reading some days or keys opens no others.
+    loads of each day, so that reading some days or keys opens no others. A task that writes more
+    than `rows_per_file` rows goes on in a new file.
     """
 
     def __init__(
@@ -46,12 +47,14 @@ class Table:
         schema: StructType,
         key: Sequence[str] = ("run_id",),
         day: str | None = None,
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.day = day
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._locates_keys = day is not None and day not in key
         self._noted = [*key, day] if self._locates_keys else self.key
 
@@ -180,7 +183,8 @@ class Table:
 
     def _write(self, rows: DataFrame, load: _Load, keys: DataFrame | None = None) -> DataFrame:
         folder = self._folder("rows", load)
-        conform(rows, self.schema, self.path).write.parquet(folder, partitionBy=self.day)
+        writer = conform(rows, self.schema, self.path).write.options(**self._options)
+        writer.parquet(folder, partitionBy=self.day)
         stored = self._scan("rows", [load]).select(self.schema.names)
         if load.kind == "replace" or self._locates_keys:
             self._keys_of(stored, keys).write.parquet(self._folder("keys", load))

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from offerlink import schemas
 from offerlink.sources import folders
+from offerlink.sources.campaign_files import RECORDS_PER_PIECE
 from offerlink.sources.tables import JournaledTable, Table
 
 
@@ -20,7 +21,9 @@ class Workspace:
         table = self.table
 
         self.starts = table("starts", schemas.STARTS, "run_id")
-        self.snapshots = table("snapshots", schemas.SNAPSHOT, "run_id")
+        self.snapshots = Table(
+            spark, self.path("snapshots"), schemas.SNAPSHOT, rows_per_file=RECORDS_PER_PIECE
+        )
         self.manifests = table("manifests", schemas.MANIFEST, "run_id")
         self.tries = JournaledTable(spark, self.path("tries"), schemas.TRIES)
         self.deliveries = table("deliveries", schemas.DELIVERIES, "run_id", "campaign_id")
