@@ -1,6 +1,7 @@
 """The link job from end to end: daily, as a backfill, as a replay, or after a stop."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -22,7 +23,7 @@ from offerlink.plans import staging
 from offerlink.plans.delivery import deliver, tries_of
 from offerlink.plans.recording import record
 from offerlink.plans.run_log import RunLog, RunReport
-from offerlink.sources.folders import materialize
+from offerlink.sources.folders import file_by_file, materialize
 from offerlink.sources.frames import empty_rows, one_row, pad
 from offerlink.sources.inputs import Sources
 from offerlink.sources.workspace import Workspace
@@ -246,7 +247,8 @@ class LinkJob:
         """Deliver, record and close `runs`, whose staged rows the filter `own` selects."""
         manifest = self.workspace.manifests.read(own)
         files = staging.listed_files(self.workspace, manifest)
-        return self._send_and_record(runs, self.workspace.snapshots.read(own), manifest, files)
+        snapshots = self.workspace.snapshots.read(own)
+        return self._send_and_record(runs, snapshots, manifest, files, bounded_files=True)
 
     def _replay_one(self, run: _Run) -> DataFrame:
         """Replay a run of this workspace from the files that are still on disk."""
@@ -269,11 +271,21 @@ class LinkJob:
         )
 
     def _send_and_record(
-        self, runs: DataFrame, snapshots: DataFrame, sizes: DataFrame, files: DataFrame
+        self,
+        runs: DataFrame,
+        snapshots: DataFrame,
+        sizes: DataFrame,
+        files: DataFrame,
+        bounded_files: bool = False,
     ) -> DataFrame:
-        """The second half of any run. `sizes` has the `snapshot_rows` of each delivery."""
+        """The second half of any run. `sizes` has the `snapshot_rows` of each delivery.
+
+        The ledger write sorts all that a task has read. `bounded_files` says that the snapshots are
+        stored in files of bounded size, as staging writes them; a task then takes only one.
+        """
         statuses = self._save_results(deliver(self.workspace, self.runner, sizes, files))
-        ledger = record(self.workspace, self.context, snapshots, statuses)
+        with file_by_file(self.workspace.spark) if bounded_files else nullcontext():
+            ledger = record(self.workspace, self.context, snapshots, statuses)
         cleaned = sizes.groupBy("run_id").agg(F.sum("snapshot_rows").alias("clean_rows"))
         clean_rows = F.when(F.col("errored"), None).otherwise(F.zeroifnull("clean_rows"))
         counted = runs.drop("clean_rows").join(cleaned, "run_id", "left")

@@ -277,3 +277,16 @@ def test_a_killed_run_is_found_and_finished_without_its_sources(
     summary = values(workspace.summaries.read(), "run_id", "due_date", "is_replay", *COUNTS)
     assert summary == [("killed", DUE, False, 2, 7, 4, 2, 0, 3)]
     assert healthy.resume_own().isEmpty() and len(call_log.calls) == 3
+
+
+def test_a_ledger_task_takes_one_snapshot_file(job, make_sources, workspace, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    odd = [(DUE, None, "7"), (DUE, "", "7"), (DUE, "1", "07"), (DUE, "1", None), (None, "1", "7")]
+    audience = [(DUE, str(n), "7") for n in range(400)] + odd * 2
+
+    job().backfill(make_sources(cutoff_calendar=CALENDAR[:1], audience_raw=audience))
+
+    staged = bag(workspace.snapshots.read(), F.input_file_name()).values()
+    recorded = bag(workspace.ledger.read(), F.input_file_name()).values()
+    assert (sum(recorded), workspace.rejects.read().count()) == (402, 1)
+    assert max(recorded) <= max(staged)
